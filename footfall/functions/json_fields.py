@@ -12,4 +12,5 @@ def json_member(text: Column | str, name: str) -> Column:
     # Spark's parser ignores whatever follows the first value. Inside an envelope, that becomes a syntax error.
     envelope = StructType().add("body", StructType().add(name, StringType())).add("closed", "boolean")
     parsed = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')), envelope, _STRICT)
-    return F.when(parsed["closed"], parsed["body"][name])
+    # The one-element array lets the parsed value be used twice while it is computed once.
+    return F.transform(F.array(parsed), lambda value: F.when(value["closed"], value["body"][name]))[0]

@@ -5,12 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, days_covered, plus_seconds, week_of
-from footfall.jobs.stored_sessions import Merge, StoredSessions
-from footfall.operators.joins import stack
-from footfall.operators.spans import fuse_spans
+from footfall.functions.clock import DAY, days_covered, midnight, plus_seconds, week_of
+from footfall.jobs.stored_sessions import StoredSessions
 from footfall.reports.traffic import daily_report
-from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, SESSION_SCHEMA, START
+from footfall.schema import DEFAULT_GAP, END, SESSION_SCHEMA, START
 from footfall.sources.events import usable_events
 from footfall.sources.scratch import pin
 from footfall.sources.store import Store, Table, partition_names
@@ -43,10 +41,9 @@ class WeeklySessions:
     def catch_up(self, feed: DataFrame) -> None:
         """Deliver a feed by the week of ``received_at``, oldest first. Each week in it must be complete."""
         received = F.col("received_at")
-        for monday in sorted(partition_names(feed, week_of(received))):
-            opening = F.lit(monday).cast("timestamp_ntz")
-            week = feed.where((received >= opening) & (received < plus_seconds(opening, 7 * DAY)))
-            self.deliver(date.fromisoformat(monday), week)
+        for monday in sorted(map(date.fromisoformat, partition_names(feed, week_of(received)))):
+            opening = midnight(monday)
+            self.deliver(monday, feed.where((received >= opening) & (received < plus_seconds(opening, 7 * DAY))))
 
     def sessions(self) -> DataFrame:
         """The stored sessions."""
@@ -57,7 +54,7 @@ class SessionUpserts:
     """A session table that logs which sessions each late delivery made ``new``, ``grown`` or ``fused``."""
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = DEFAULT_GAP):
-        self._store, self._gap = Store(spark, folder), gap
+        self._store = Store(spark, folder)
         self._sessions = StoredSessions(self._store, gap)
 
     def load(self, events: DataFrame) -> None:
@@ -70,7 +67,7 @@ class SessionUpserts:
         """Merge a late delivery and log its changes, unless one of that name is applied already."""
         if not self._store.has_applied(delivery):
             with self._store.transaction(delivery):
-                changes = session_changes(self._sessions.merge(usable_events(events)), self._gap)
+                changes = self._sessions.merge(usable_events(events)).changes()
                 self._store.append(CHANGE_LOG, changes.withColumn("delivery", F.lit(delivery)))
 
     def sessions(self) -> DataFrame:
@@ -86,23 +83,24 @@ class RestatedReport:
     """The daily session report, stored by day and corrected for late events."""
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = DEFAULT_GAP):
-        self._store, self._gap = Store(spark, folder), gap
+        self._store = Store(spark, folder)
         self._sessions = StoredSessions(self._store, gap)
 
     def load(self, events: DataFrame) -> None:
         """Store the sessions and the report of the events so far, unless that is done already."""
         if not self._store.has_applied("initial load"):
             with self._store.transaction("initial load"):
-                self._sessions.merge(usable_events(events))
-                report = daily_report(self._sessions.read())
+                report = daily_report(self._sessions.merge(usable_events(events)).arrivals)
                 self._store.replace(DAILY_REPORT, report.withColumn("restated", F.lit(False)))
 
     def restate(self, delivery: str, events: DataFrame) -> set[str]:
         """Apply a late delivery, unless one of that name is applied already, and return the days rewritten."""
+        if not self._store.has_applied("initial load"):
+            raise RuntimeError("the report must be loaded before it can be restated")
         if self._store.has_applied(delivery):
             return set()
         with self._store.transaction(delivery):
-            changes = session_changes(self._sessions.merge(usable_events(events)), self._gap)
+            changes = self._sessions.merge(usable_events(events)).changes()
             # A changed session covers the start days of all the sessions that it replaces.
             suspects = partition_names(changes, days_covered(START, END))
             current = daily_report(self._sessions.starting_on(suspects))
@@ -117,19 +115,6 @@ class RestatedReport:
         return self._store.read(DAILY_REPORT)
 
 
-def session_changes(merge: Merge, gap: int = DEFAULT_GAP) -> DataFrame:
-    """The sessions that gained events in a merge, with ``added_events``, ``replaced_sessions`` and the ``change``."""
-    keys = list(SESSION_KEYS)
-    parts = stack(
-        merge.before.join(merge.arrivals, keys, "left_semi").withColumn("replaced_sessions", F.lit(1)),
-        merge.arrivals.withColumns({"added_events": F.col("event_count"), "replaced_sessions": F.lit(0)}),
-    )
-    fused = fuse_spans(parts, keys, gap, dict.fromkeys(["event_count", "added_events", "replaced_sessions"], F.sum))
-    replaced = F.col("replaced_sessions")
-    change = F.when(replaced == 0, "new").when(replaced == 1, "grown").otherwise("fused")
-    return fused.where(F.col("added_events") > 0).withColumn("change", change)
-
-
 def _compare_reports(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The current rows and those that vanished, each with whether it ``differs`` from the stored one."""
     keys = ["session_day", "category"]

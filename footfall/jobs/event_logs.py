@@ -12,6 +12,7 @@ from footfall.schema import EVENT_COLUMNS
 from footfall.sources.csv_events import parse_lines
 from footfall.sources.csv_exports import export_csv, write_csv
 from footfall.sources.events import usable_events
+from footfall.sources.files import require_separate
 from footfall.sources.scratch import pin
 from footfall.sources.tables import replace_table
 
@@ -23,6 +24,7 @@ def run_aggregate_sessions(
     spark: SparkSession, input_folder: str, output_folder: str, gap: int = LONG_GAP, single_file: bool = False
 ) -> DataFrame:
     """Replace a CSV folder with the input's events, labelled with opaque session ids and bounds, and return it."""
+    require_separate(spark, input_folder, output_folder)
     events = usable_events(load_events(spark, input_folder))
     return export_csv(aggregate_sessions(events, gap=gap), output_folder, single_file)
 

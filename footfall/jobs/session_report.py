@@ -16,6 +16,7 @@ from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, EVENT_COLUMNS
 from footfall.sources.csv_events import read_events_csv
 from footfall.sources.csv_exports import export_csv
 from footfall.sources.events import usable_events
+from footfall.sources.files import require_separate
 from footfall.sources.scratch import pin
 
 Numbering = Literal["keyed", "global"]
@@ -61,6 +62,7 @@ def run_session_report(
     single_file: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace five CSV folders under ``output_folder``, and return their contents by name."""
+    require_separate(spark, input_folder, output_folder)
     tables = session_report(load_events(spark, input_folder), gap, top_n, numbering)
     exports = [partial(export_csv, rows, f"{output_folder}/{name}", single_file) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, *exports)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of, days_covered, plus_seconds
 from footfall.operators.gaps import gap_session_table
+from footfall.operators.joins import stack
 from footfall.operators.spans import Folds, fuse_spans
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, SESSION_SCHEMA, START
 from footfall.sources.scratch import pin
@@ -15,11 +16,30 @@ from footfall.sources.store import Store, Table, partition_names
 
 
 class Merge(NamedTuple):
-    """What a merge did: the sessions of the new events alone, and the rewritten part of the table before and after."""
+    """What went into a merge: the sessions of the new events alone, and the stored partitions they were fused with."""
 
     arrivals: DataFrame
-    before: DataFrame
-    after: DataFrame
+    stored: DataFrame
+    gap: int
+
+    def before(self) -> DataFrame:
+        """The stored sessions of the users and categories that got new events."""
+        return self.stored.join(self.arrivals.select(*SESSION_KEYS).distinct(), list(SESSION_KEYS), "left_semi")
+
+    def after(self) -> DataFrame:
+        """What became of them, with the ``added_events`` and the number of ``replaced_sessions`` in each."""
+        parts = stack(
+            self.before().withColumns({"added_events": F.lit(0), "replaced_sessions": F.lit(1)}),
+            self.arrivals.withColumns({"added_events": F.col("event_count"), "replaced_sessions": F.lit(0)}),
+        )
+        counters = dict.fromkeys(["event_count", "added_events", "replaced_sessions"], F.sum)
+        return _fuse(parts, self.gap, counters)
+
+    def changes(self) -> DataFrame:
+        """The sessions that gained events, each with its ``change``: ``new``, ``grown`` or ``fused``."""
+        replaced = F.col("replaced_sessions")
+        change = F.when(replaced == 0, "new").when(replaced == 1, "grown").otherwise("fused")
+        return self.after().where(F.col("added_events") > 0).withColumn("change", change)
 
 
 class StoredSessions:
@@ -52,15 +72,21 @@ class StoredSessions:
         arrivals = pin(gap_session_table(events, gap=self._gap, folds=self._folds))
         reach = days_covered(plus_seconds(START, -self._gap), plus_seconds(END, self._gap))
         touched = self._partitions_touching(partition_names(arrivals, reach))
-        before = self._store.read(self._table, touched)
-        fused = fuse_spans(before.unionByName(arrivals), SESSION_KEYS, self._gap, self._folds) if touched else arrivals
-        return Merge(arrivals, before, self._store.replace(self._table, fused, touched))
+        stored = self._store.read(self._table, touched)
+        fused = _fuse(stored.unionByName(arrivals), self._gap, self._folds) if touched else arrivals
+        self._store.replace(self._table, fused, touched)
+        return Merge(arrivals, stored, self._gap)
 
     def _partitions_touching(self, days: Collection[str]) -> list[str]:
         ranges = {name: name.split("_") for name in self._store.partitions(self._table)}
         return [name for name, (first, last) in ranges.items() if any(first <= day <= last for day in days)]
 
 
+def _fuse(sessions: DataFrame, gap: int, folds: Folds) -> DataFrame:
+    # Two session tables hold at most two rows per key and cell, so one shuffle by key is safe and is all it takes.
+    return fuse_spans(sessions.repartition(*SESSION_KEYS), SESSION_KEYS, gap, folds)
+
+
 def _day_range() -> Column:
     first, last = day_of(START), day_of(END)
     whole_months = F.concat_ws("_", F.trunc(first, "month"), F.last_day(last))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import seconds_between
 from footfall.functions.sessions import session_duration
 from footfall.operators.gaps import label_events
-from footfall.operators.joins import join_null_safe
+from footfall.operators.joins import look_up
 from footfall.schema import DEFAULT_GAP, END, SESSION_COLUMNS, SESSION_KEYS, START
 from footfall.sources.scratch import pin
 
@@ -39,7 +39,7 @@ def unusual_sessions(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
         .when(F.abs(pace) >= F.abs(length), F.when(pace < 0, "fast").otherwise("slow"))
         .otherwise(F.when(length < 0, "short").otherwise("long"))
     )
-    return sessions.join(norms, "category").select(
+    return look_up(sessions, norms, ["category"]).select(
         *SESSION_COLUMNS,
         length.alias("length_z"),
         pace.alias("pace_z"),
@@ -61,7 +61,7 @@ def _session_traits(events: DataFrame, gap: int) -> DataFrame:
     g_statistic = 2 * F.sum(F.col("observed") * F.log(F.col("observed") / expected))
     mean_pause = F.try_divide(seconds_between(START, END), F.col("event_count") - 1)
     return (
-        join_null_safe(actions, usual, ["category", "event_type"])
+        look_up(actions, usual, ["category", "event_type"])
         .groupBy(*SESSION_COLUMNS)
         .agg(F.sqrt(F.greatest(g_statistic, F.lit(0.0))).alias("mix"))
         .withColumns({"length": F.log(session_duration()), "pace": F.log1p(mean_pause)})

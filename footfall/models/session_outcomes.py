@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import midnight, plus_seconds
 from footfall.functions.sessions import session_duration
 from footfall.operators.gaps import gap_session_table
+from footfall.operators.joins import look_up
 from footfall.schema import CART_ADD, DEFAULT_GAP, END, SESSION_KEYS, START
 from footfall.sources.scratch import pin
 
@@ -39,7 +40,7 @@ def predict_session_duration(events: DataFrame, cutoff: date, gap: int = DEFAULT
 
 
 def predict_session_cart(events: DataFrame, cutoff: date, gap: int = DEFAULT_GAP) -> DataFrame:
-    """The sessions from ``cutoff`` on, with whether they ``carted`` after their first second and its ``probability``."""
+    """The sessions from ``cutoff`` on: whether each ``carted`` after its first second, and the ``probability``."""
     training, upcoming, mean, varies = _examples(events, F.col("carted").cast("double"), cutoff, gap)
     chance = F.lit(mean)
     if varies:
@@ -62,7 +63,7 @@ def _examples(events: DataFrame, label: Column, cutoff: date, gap: int) -> tuple
         history = sessions.groupBy(*keys).agg(F.sum(deviation).alias("total"), F.count("label").alias("known"))
         others_total = F.zeroifnull("total") - F.zeroifnull(deviation)
         others = F.col("known") - F.isnotnull("label").cast("int")
-        featured = featured.join(history, keys).withColumn(name, others_total / (others + half_trust))
+        featured = look_up(featured, history, keys).withColumn(name, others_total / (others + half_trust))
         featured = featured.drop("total", "known")
     featured = pin(featured.withColumn("features", array_to_vector(F.array(*_HISTORIES))))
     return featured.dropna(subset=["label"]), featured.where(F.col(START) >= midnight(cutoff)), mean, bool(varies)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import session_duration
+from footfall.operators.joins import look_up
 from footfall.schema import END, SESSION_KEYS, START
 
 
@@ -27,4 +28,4 @@ def attach_bounds(
     """
     identity = [*keys, "session_id"]
     bounds = session_bounds(labelled, keys) if bounds is None else bounds
-    return labelled.join(bounds.select(*identity, START, END), identity, "left").select(*labelled.columns, START, END)
+    return look_up(labelled, bounds.select(*identity, START, END), identity)

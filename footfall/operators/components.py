@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up
 from footfall.operators.python_tasks import runs_on_executors
 from footfall.sources.scratch import pin
 
@@ -53,8 +54,9 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by what they were merged into."""
-    return rows.join(merged.toDF(column, "_merged"), column).drop(column).withColumnRenamed("_merged", column)
+    """Replace the nodes in a column by what they were merged into. Finished components keep their name."""
+    joined = look_up(rows, merged.toDF(column, "_merged"), [column])
+    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
 @runs_on_executors

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.components import connected_components
 from footfall.operators.gaps import gap_session_table
+from footfall.operators.joins import look_up
 from footfall.operators.spans import label_spans
 from footfall.schema import DEFAULT_GAP, END, START
 
@@ -17,7 +18,7 @@ def stitch_user_ids(links: DataFrame) -> DataFrame:
     ).where(F.col("a").isNotNull())
     members = connected_components(edges)
     persons = members.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("id_count"))
-    return members.join(persons, "component").select(F.col("node").alias("user_id"), "person_id", "id_count")
+    return look_up(members, persons, ["component"]).select(F.col("node").alias("user_id"), "person_id", "id_count")
 
 
 def stitched_sessions(events: DataFrame, persons: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up
 from footfall.operators.python_tasks import runs_on_executors
 from footfall.sources.scratch import pin
 
@@ -40,7 +41,7 @@ def frequent_product_sets(
 
     frequent = seen.groupBy("product").count().where(F.col("count") >= support)
     sharded = (
-        seen.join(frequent, "product", "left_semi")
+        look_up(seen, frequent, ["product"], "left_semi")
         .withColumn("shard", F.pmod(F.xxhash64("user_id"), F.lit(shards)).cast("int"))
         .groupBy("shard")
     )

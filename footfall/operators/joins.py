@@ -22,11 +22,16 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null equals null. The keys of the result are those of ``left``."""
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a table with one row per key, in a way that lets a hot key be split. Null equals null.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing later relies
+    on their partitioning. A plain join with an aggregate on the same keys reuses that aggregate's shuffle and so is
+    never split; a null-safe one is shuffled on keys of its own.
+    """
     twins = {key: f"_other_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+    return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
 def stack(*tables: DataFrame) -> DataFrame:

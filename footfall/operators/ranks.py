@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.frames import all_rows, rows_so_far
+
 
 def lower_medians(
     rows: DataFrame,
@@ -26,8 +28,7 @@ def lower_medians(
     ascending = Window.partitionBy(*keys).orderBy("_value")
 
     def in_upper_half(count: str) -> Column:
-        so_far = F.sum(count).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        total = F.sum(count).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        so_far, total = F.sum(count).over(rows_so_far(ascending)), F.sum(count).over(all_rows(ascending))
         return (so_far > 0) & (2 * so_far >= total)
 
     return (

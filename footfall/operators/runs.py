@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds_between
+from footfall.functions.frames import all_rows, rows_before, rows_so_far
 from footfall.functions.sessions import readable_session_id
 from footfall.operators.copies import fold_copies, unfold_copies
 from footfall.operators.scans import SLICE, time_slice
@@ -18,7 +19,7 @@ from footfall.schema import END, EVENT_ORDER, START
 
 
 def count_steps(events: DataFrame, *detail: str) -> DataFrame:
-    """The ``event_count`` of every user, second, product and any further columns: the input of :func:`run_table`."""
+    """The ``event_count`` of every user, second, product and any further columns. Such rows are called steps."""
     return events.groupBy("user_id", "event_time", "product", *detail).agg(F.count("*").alias("event_count"))
 
 
@@ -38,13 +39,13 @@ def run_table(
     folds = {"event_count": F.sum} if folds is None else folds
     time = F.col("event_time")
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, *by)
-    opens_piece = ~_continues(by, in_slice, seconds_between(F.lag(time).over(in_slice), time), timeout)
-    last_piece = F.count_if("_opens").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    opens_piece = ~_continues(by, in_slice, timeout, seconds_between(F.lag(time).over(in_slice), time))
+    last_piece = F.count_if("_opens").over(all_rows(in_slice))
     is_inner = (F.col("_piece") > 1) & (F.col("_piece") < F.col("_last_piece"))
     pieces = (
         steps.withColumn(SLICE, time_slice(time))
         .withColumn("_opens", opens_piece)
-        .withColumns({"_piece": F.count_if("_opens").over(_so_far(in_slice)), "_last_piece": last_piece})
+        .withColumns({"_piece": F.count_if("_opens").over(rows_so_far(in_slice)), "_last_piece": last_piece})
         .withColumns({START: time, END: time, "_lane": F.when(is_inner, F.col(SLICE))})
         .groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail)
         .agg(*hull(folds))
@@ -52,13 +53,13 @@ def run_table(
 
     # Inner pieces keep their slice as a lane; the outer pieces of a key share the null lane.
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece", START)
-    reached = F.max(END).over(in_lane.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(END).over(rows_before(in_lane))
     opens_run = F.when(
         F.col(SLICE) == F.lag(SLICE).over(in_lane), F.col("_piece") != F.lag("_piece").over(in_lane)
-    ).otherwise(~_continues(by, in_lane, seconds_between(reached, START), timeout))
+    ).otherwise(~_continues(by, in_lane, timeout, seconds_between(reached, START)))
     runs = (
         pieces.withColumn("_opens", opens_run)
-        .withColumn("_run", F.count_if("_opens").over(_so_far(in_lane)))
+        .withColumn("_run", F.count_if("_opens").over(rows_so_far(in_lane)))
         .groupBy(*keys, "_lane", "_run", *by, *detail)
         .agg(*hull(folds))
     )
@@ -81,66 +82,73 @@ def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), colu
 
     An event whose ``column`` is null always counts as a start; identical ones share the last of their numbers.
     """
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*dict.fromkeys(["event_time", column, *EVENT_ORDER]))
-    starts = F.when(F.col(column).isNull(), F.col("copies")).when(_continues([column], in_slice), 0).otherwise(1)
-    piece = Window.partitionBy(*keys, SLICE, "_piece")
+    time = F.col("event_time")
+    order = ["event_time", column, *EVENT_ORDER]
+    with_ties = Window.partitionBy(*keys, SLICE).orderBy(*dict.fromkeys(order))
+    # Ordering by every column makes both uses of these rows need the same ones, so that they share one shuffle.
+    in_slice = with_ties.orderBy(*dict.fromkeys([*order, *events.drop(*keys).columns]))
+    previous_time, next_time = F.lag(time).over(in_slice), F.lead(time).over(in_slice)
+    starts = F.when(F.isnull(column), F.col("copies")).otherwise(F.col("opens_run").cast("int"))
     local = (
         fold_copies(events)
-        .withColumn(SLICE, time_slice("event_time"))
-        .withColumn("_starts", starts)
-        .withColumn("_piece", F.sum("_starts").over(in_slice))
-        .withColumns({START: F.min("event_time").over(piece), END: F.max("event_time").over(piece)})
+        .withColumn(SLICE, time_slice(time))
+        .withColumns({"opens_run": ~_continues([column], in_slice), "_reached": previous_time, "_next": next_time})
+        .withColumns({"_piece": F.sum(starts).over(with_ties), **_run_bounds(in_slice, "event_time", "event_time")})
+        .withColumns({"_is_first": F.isnull("_reached"), "_is_last": F.isnull("_next")})
     )
-    start = F.when(F.col("_piece") == F.col("_first_piece"), F.col("_carried_start"))
-    end = F.when(F.col("_piece") == F.col("_last_piece"), F.col("_carried_end"))
-    labelled = local.join(_seams(local, keys, column).hint("merge"), [*keys, SLICE]).select(
+    seams = _seams(local.where(F.col("_is_first") | F.col("_is_last")), keys, column)
+    labelled = local.join(seams, [*keys, SLICE], "left").select(
         *events.columns,
         "copies",
         (F.col("_offset") + F.col("_piece")).alias("session_number"),
-        F.coalesce(start, START).alias(START),
-        F.coalesce(end, END).alias(END),
+        F.when(F.col("_piece") == F.col("_first_piece"), F.col("_first_start")).otherwise(F.col(START)).alias(START),
+        F.when(F.col("_piece") == F.col("_last_piece"), F.col("_last_end")).otherwise(F.col(END)).alias(END),
     )
     return unfold_copies(labelled).select(*events.columns, readable_session_id(keys).alias("session_id"), START, END)
 
 
-def _seams(local: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per slice: what to add to its piece numbers, and the bounds that its outer pieces take from other slices."""
-    piece = F.struct("_piece", F.col(column).alias("value"), START, END)
-    slices = local.groupBy(*keys, SLICE).agg(F.min(piece).alias("head"), F.max(piece).alias("tail"))
-    forwards = Window.partitionBy(*keys).orderBy(SLICE)
-    backwards = Window.partitionBy(*keys).orderBy(F.desc(SLICE))
-    head, tail = F.col("head"), F.col("tail")
-    linked = slices.withColumns(
+def _seams(outer_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """From the first and last row of each slice: what to add to its piece numbers, and how far its outer runs go."""
+    in_order = Window.partitionBy(*keys).orderBy(SLICE, "_is_last")
+    is_first, is_last = F.col("_is_first"), F.col("_is_last")
+    carries_on = is_first & _continues([column], in_order)
+    marked = outer_rows.withColumns(
         {
-            "joins_previous": F.coalesce(head["value"] == F.lag(tail["value"]).over(forwards), F.lit(False)),
-            "joins_next": F.coalesce(tail["value"] == F.lead(head["value"]).over(forwards), F.lit(False)),
+            "opens_run": F.when(is_first, ~carries_on).otherwise(F.col("_piece") != F.lag("_piece").over(in_order)),
+            "_reached": F.lag(END).over(in_order),
+            "_new_runs": F.when(is_last, F.col("_piece")).otherwise(0) - carries_on.cast("int"),
         }
     )
-
-    def carried(bound: Column, joins: str, direction: WindowSpec) -> Column:
-        passes_through = F.col(joins) & (head["_piece"] == tail["_piece"])
-        nearest = F.last(F.when(~passes_through, bound), ignorenulls=True)
-        return F.when(F.col(joins), nearest.over(direction.rowsBetween(Window.unboundedPreceding, -1)))
-
-    runs_so_far = F.sum(tail["_piece"] - F.col("joins_previous").cast("int")).over(_so_far(forwards))
-    return linked.select(
-        *keys,
-        SLICE,
-        head["_piece"].alias("_first_piece"),
-        tail["_piece"].alias("_last_piece"),
-        (runs_so_far - tail["_piece"]).alias("_offset"),
-        carried(tail[START], "joins_previous", forwards).alias("_carried_start"),
-        carried(head[END], "joins_next", backwards).alias("_carried_end"),
+    return (
+        marked.withColumns({"_runs": F.sum("_new_runs").over(rows_so_far(in_order)), **_run_bounds(in_order)})
+        .groupBy(*keys, SLICE)
+        .agg(
+            F.max(F.when(is_last, F.col("_runs") - F.col("_piece"))).alias("_offset"),
+            F.min("_piece").alias("_first_piece"),
+            F.max("_piece").alias("_last_piece"),
+            F.min(START).alias("_first_start"),
+            F.max(END).alias("_last_end"),
+        )
     )
 
 
-def _continues(by: Sequence[str], window: WindowSpec, pause: Column | None = None, timeout: int | None = None) -> Column:
+def _run_bounds(window: WindowSpec, start: str = START, end: str = END) -> dict[str, Column]:
+    """The bounds of each row's run, given ``opens_run`` and the latest end ``_reached`` before each row.
+
+    Reading them off the nearest openings saves the second sort that a window per run would need.
+    """
+    reached_at_next_opening = F.expr("lead(CASE WHEN opens_run THEN _reached END) IGNORE NULLS").over(window)
+    return {
+        START: F.max(F.when(F.col("opens_run"), F.col(start))).over(rows_so_far(window)),
+        END: F.coalesce(reached_at_next_opening, F.max(end).over(all_rows(window))),
+    }
+
+
+def _continues(
+    by: Sequence[str], window: WindowSpec, timeout: int | None = None, pause: Column | None = None
+) -> Column:
     """Whether a row carries on the run of the row before it."""
     same = F.lit(True) if timeout is None else pause <= timeout
     for name in by:
         same &= F.col(name) == F.lag(name).over(window)
     return F.coalesce(same, F.lit(False))
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

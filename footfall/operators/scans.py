@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, time_cell
+from footfall.functions.frames import rows_before
 from footfall.operators.joins import stack
 from footfall.sources.scratch import pin
 
@@ -51,7 +52,7 @@ def running(
     """
     over_rows, combine = _AGGREGATES[aggregate]
     blocked = rows.withColumn("_block", block)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = rows_before(Window.partitionBy(*keys).orderBy("_block"))
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(over_rows(value).alias("_carried"))

@@ -47,8 +47,8 @@ def collect_sessions(
 def merge_sessions(*tables: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP) -> DataFrame:
     """Fuse the sessions of one or more tables wherever they overlap or lie within the gap.
 
-    A fused session keeps the id of its first part, and ``buffer_count`` counts the parts. Within one table, rows
-    with the same id are copies and count once.
+    A fused session keeps the id of its first part, and ``buffer_count`` counts the parts. A session that one table
+    holds twice counts once.
     """
     fused = _fuse_parts(stack(*(_stored_parts(table, keys) for table in tables)), keys, gap)
     return fused.select(*keys, "session_id", START, END, "buffer_count", "events")
@@ -89,16 +89,21 @@ def match_sessions(
 
 
 def explode_sessions(sessions: DataFrame) -> DataFrame:
-    """One labelled event per member, exactly as stored. Rows with the same id are copies and count once.
+    """One labelled event per member, exactly as stored. A session that is stored twice counts once.
 
     An event column that the members do not carry is taken from the session.
     """
     carried = sessions.schema["events"].dataType.elementType.names
-    members = sessions.dropDuplicates(["session_id"]).withColumn("member", F.explode("events"))
+    members = _without_copies(sessions).withColumn("member", F.explode("events"))
     columns = [F.col(f"member.{name}" if name in carried else name) for name in EVENT_COLUMNS]
     return members.select(*columns, "session_id", START, END)
 
 
+def _without_copies(sessions: DataFrame) -> DataFrame:
+    """Each stored row once. Copies are told by their other columns, which spares comparing the lists."""
+    return sessions.dropDuplicates(sessions.drop("events").columns)
+
+
 def _member_fields(keys: Sequence[str]) -> list[str]:
     return ["event_time", *(name for name in EVENT_COLUMNS if name not in ("event_time", *keys))]
 
@@ -108,13 +113,8 @@ def _stored_parts(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
         time, *others = _member_fields(keys)
         return F.struct(whole_seconds(entry[time]).alias(time), *(entry[name].alias(name) for name in others))
 
-    return sessions.select(
-        *keys,
-        "session_id",
-        F.col(START).alias("part_start"),
-        F.col(END).alias("part_end"),
-        F.transform("events", member).alias("events"),
-    ).dropDuplicates([*keys, "session_id", "part_start", "part_end"])
+    parts = _without_copies(sessions.withColumn("events", F.transform("events", member)))
+    return parts.select(*keys, "session_id", F.col(START).alias("part_start"), F.col(END).alias("part_end"), "events")
 
 
 def _fuse_parts(parts: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds_between, time_cell
+from footfall.functions.frames import rows_before, rows_so_far
 from footfall.schema import END, START
 
 CELL = "_cell"
@@ -40,9 +41,9 @@ def number_cells(cells: DataFrame, keys: Sequence[str], gap: Column | int) -> Da
     """Add whether each cell ``opens_session``, and the ``session_number`` it belongs to, counted from 1."""
     in_order = Window.partitionBy(*keys).orderBy(CELL)
     # The latest end so far, not the previous one: a long span can contain those that follow it.
-    reached = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max(END).over(rows_before(in_order))
     opens = F.coalesce(seconds_between(reached, START) > gap, F.lit(True))
-    number = F.count_if("opens_session").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    number = F.count_if("opens_session").over(rows_so_far(in_order))
     return cells.withColumn("opens_session", opens).withColumn("session_number", number)
 
 

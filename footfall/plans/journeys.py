@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import cooccurrence, itemsets
 from footfall.plans.inputs import category_events
 from footfall.plans.sql_parts import DURATION, LABELLED
-from footfall.reports import journeys
+from footfall.reports import journeys, paths
 from footfall.sources.tables import read_table
 
 SESSION_FUNNEL_SQL = f"""
@@ -48,7 +48,8 @@ WITH changes AS (
     QUALIFY event_type IS DISTINCT FROM lag(event_type) OVER (
         PARTITION BY user_id, category, n ORDER BY event_time, event_type)),
 paths AS (
-    SELECT category, user_id, n, {DURATION} AS seconds, string_agg(event_type, '>' ORDER BY event_time, event_type) AS path
+    SELECT category, user_id, n, {DURATION} AS seconds,
+           string_agg(event_type, '>' ORDER BY event_time, event_type) AS path
     FROM changes GROUP BY ALL)
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, path)::INT AS path_rank, path,
        count(*) AS sessions, sum(seconds)::BIGINT AS total_seconds
@@ -57,7 +58,7 @@ FROM paths GROUP BY category, path QUALIFY path_rank <= 10"""
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common sequences of actions within the sessions of each category."""
-    return journeys.top_session_paths(category_events(spark, data_dir))
+    return paths.top_session_paths(category_events(spark, data_dir))
 
 
 ABANDONED_CARTS_SQL = f"""
@@ -86,8 +87,8 @@ pairs AS (
            count(*) * any_value(a.all_sessions) / any_value(a.sessions * b.sessions) AS lift
     FROM members a JOIN members b USING (category, user_id, n) WHERE a.product <> b.product GROUP BY ALL)
 SELECT category, product,
-       row_number() OVER (PARTITION BY category, product ORDER BY shared_sessions DESC, other_product)::INT AS pair_rank,
-       other_product, shared_sessions, lift
+       row_number() OVER (PARTITION BY category, product ORDER BY shared_sessions DESC, other_product)::INT
+       AS pair_rank, other_product, shared_sessions, lift
 FROM pairs WHERE shared_sessions >= 2 QUALIFY pair_rank <= 5"""
 
 

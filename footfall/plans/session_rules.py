@@ -94,7 +94,8 @@ WITH sized AS (
            count(*) OVER (PARTITION BY user_id, category, session_id) AS in_tracker,
            count(*) OVER (PARTITION BY user_id, category, n, session_id) AS in_both
     FROM {gap_labelled(usable("tagged_events", "user_id, category, session_id"))})
-SELECT category, count(DISTINCT (user_id, n)) AS gap_sessions, count(DISTINCT (user_id, session_id)) AS tracker_sessions,
+SELECT category, count(DISTINCT (user_id, n)) AS gap_sessions,
+       count(DISTINCT (user_id, session_id)) AS tracker_sessions,
        count(DISTINCT (user_id, n)) FILTER (in_both = in_gap AND in_both = in_tracker) AS identical_sessions,
        sum(in_both - 1) / nullif(sum(in_tracker - 1), 0) AS pair_precision,
        sum(in_both - 1) / nullif(sum(in_gap - 1), 0) AS pair_recall

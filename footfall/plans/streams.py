@@ -1,4 +1,4 @@
-"""Queries that read a table as a stream up to its present end. Run again on the same folder, they take only new files."""
+"""Queries that read a table as a stream up to its present end. Run again on the same folder, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -70,7 +70,8 @@ SELECT * FROM (
     SELECT category, count(*) AS sessions, quantile_disc(seconds, 0.5) AS median_seconds FROM {SESSIONS} GROUP BY ALL)
 JOIN (
     SELECT category, count(*) FILTER (seconds < 60) AS under_1_min,
-           count(*) FILTER (seconds BETWEEN 60 AND 300) AS from_1_to_5_min, count(*) FILTER (seconds > 300) AS over_5_min
+           count(*) FILTER (seconds BETWEEN 60 AND 300) AS from_1_to_5_min,
+           count(*) FILTER (seconds > 300) AS over_5_min
     FROM (SELECT category, user_id, sum(seconds) AS seconds FROM {SESSIONS} GROUP BY ALL) GROUP BY ALL)
 USING (category)"""
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of, epoch_seconds, seconds_between, week_of
+from footfall.functions.frames import rows_before
 from footfall.functions.sessions import session_duration
 from footfall.operators.scans import with_nearby
 from footfall.schema import END, START
@@ -15,7 +16,7 @@ _SAMPLE_RESOLUTION = 1 << 32
 
 def user_engagement(sessions: DataFrame) -> DataFrame:
     """A profile of each user. ``active_seconds`` counts a second once, even if it is spent in several categories."""
-    earlier = Window.partitionBy("user_id").orderBy(START, "category").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows_before(Window.partitionBy("user_id").orderBy(START, "category"))
     beyond_earlier = seconds_between(F.max(END).over(earlier), END)
     categories = (
         sessions.withColumn("new_seconds", F.greatest(F.least(session_duration(), beyond_earlier), F.lit(0)))

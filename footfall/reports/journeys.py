@@ -1,15 +1,14 @@
-"""What users do within sessions: funnels, paths, entries, exits and carts."""
+"""What users do within sessions: funnels, entries, exits and carts."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY, plus_seconds
-from footfall.functions.sessions import session_duration
 from footfall.operators.gaps import label_events, session_products
-from footfall.operators.ranks import first_rows
 from footfall.operators.scans import least_from
 from footfall.operators.spans import event_spans, span_cells
 from footfall.schema import CART_ADD, CHECKOUT, DEFAULT_GAP, END, OPEN_PAGE, SESSION_KEYS, START
+from footfall.sources.scratch import pin
 
 
 def session_funnel(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
@@ -56,23 +55,6 @@ def entry_exit_products(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     )
 
 
-def top_session_paths(events: DataFrame, n: int = 10, gap: int = DEFAULT_GAP) -> DataFrame:
-    """Each category's ``n`` most common sequences of event types, immediate repeats reduced to one."""
-    actions = F.sort_array(F.collect_set(F.struct("event_time", "event_type")))["event_type"]
-    sessions = (
-        label_events(events, gap=gap)
-        .where(F.col("event_type").isNotNull())
-        .groupBy(*SESSION_KEYS, START, END)
-        .agg(actions.alias("actions"))
-    )
-    changes = F.filter("actions", lambda action, index: ~action.eqNullSafe(F.get("actions", index - 1)))
-    paths = sessions.groupBy("category", F.array_join(changes, ">").alias("path")).agg(
-        F.count("*").alias("sessions"), F.sum(session_duration()).alias("total_seconds")
-    )
-    leaders = first_rows(paths, ["category"], [F.desc("sessions"), "path"], n, "path_rank")
-    return leaders.select("category", "path_rank", "path", "sessions", "total_seconds")
-
-
 def with_next_checkout(carts: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Add the first ``checkout_time`` of each cart's user and product at or after its ``cart_time``, or null."""
     marks = checkouts.withColumn("cart_time", F.col("checkout_time"))
@@ -90,7 +72,7 @@ def abandoned_carts(events: DataFrame, catalog: DataFrame, patience: int = DAY,
 
     Carts whose time had not run out at the last event are left out.
     """
-    carts = (
+    carts = pin(
         label_events(events, gap=gap)
         .where((F.col("event_type") == CART_ADD) & F.col("product").isNotNull())
         .groupBy(*SESSION_KEYS, END, "product")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds_between
+from footfall.functions.frames import rows_so_far
 from footfall.functions.sessions import session_duration
 from footfall.operators.gaps import gap_session_table, label_events
 from footfall.operators.ranks import lower_medians
-from footfall.operators.spans import fuse_spans
+from footfall.operators.spans import CELL, event_spans, span_cells
 from footfall.schema import DEFAULT_GAP, END, SESSION_COLUMNS, SESSION_KEYS, START
 from footfall.sources.events import usable_events
 
@@ -61,13 +62,30 @@ def site_visits(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
 def gap_sensitivity(events: DataFrame, gaps: Sequence[int] = TRIAL_GAPS) -> DataFrame:
     """Session counts and lengths of each category under several gaps.
 
-    Sessions under a longer gap are unions of those under a shorter one, so the events are read and reduced once.
+    A cell of the shortest gap lies within one session under every gap. So the events are reduced once, and a single
+    pass over the cells finds for each gap where the current session began and whether it ends here.
     """
-    finest = gap_session_table(events, gap=min(gaps)).withColumn("gap_seconds", F.explode(F.lit(sorted(set(gaps)))))
-    sessions = fuse_spans(finest, [*SESSION_KEYS, "gap_seconds"], F.col("gap_seconds"), {"event_count": F.sum})
+    gaps = sorted(set(gaps))
+    in_order = Window.partitionBy(*SESSION_KEYS).orderBy(CELL)
+    cells = span_cells(event_spans(events), SESSION_KEYS, gaps[0], {"event_count": F.sum}).withColumns(
+        {
+            "pause_before": seconds_between(F.lag(END).over(in_order), START),
+            "pause_after": seconds_between(END, F.lead(START).over(in_order)),
+        }
+    )
+
+    def exceeds(pause: str, gap: Column | int) -> Column:
+        return F.isnull(pause) | (F.col(pause) > gap)
+
+    openings = [F.max(F.when(exceeds("pause_before", gap), F.col(START))).over(rows_so_far(in_order)) for gap in gaps]
+    sessions = (
+        cells.withColumn("openings", F.arrays_zip(F.lit(gaps), F.array(*openings)))
+        .select("category", END, "event_count", "pause_after", F.inline("openings").alias("gap_seconds", START))
+        .where(exceeds("pause_after", F.col("gap_seconds")))
+    )
     sums = {
         "sessions": F.lit(1),
-        "single_event_sessions": (F.col("event_count") == 1).cast("int"),
+        "single_event_sessions": ((F.col(START) == F.col(END)) & (F.col("event_count") == 1)).cast("int"),
         "total_seconds": session_duration(),
     }
     keys = ["category", "gap_seconds"]

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY, HOUR, day_of, epoch_seconds, from_epoch_seconds, time_cell, week_of
 from footfall.functions.sessions import session_duration, session_weight
-from footfall.operators.joins import join_null_safe
+from footfall.operators.joins import look_up
 from footfall.operators.ranks import lower_medians
 from footfall.schema import END, START
+from footfall.sources.scratch import pin
 
 
 def hourly_time_spent(sessions: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def daily_report(sessions: DataFrame) -> DataFrame:
 def session_summary_cube(sessions: DataFrame) -> DataFrame:
     """Session figures by category and week, with subtotals; null in either column stands for all."""
     keys = ["category", "week_start"]
-    weekly = sessions.withColumns({"week_start": week_of(START), "seconds": session_duration()})
+    weekly = pin(sessions.withColumns({"week_start": week_of(START), "seconds": session_duration()}).drop(START, END))
     lengths = weekly.groupBy(*keys, "seconds").agg(
         F.count("*").alias("sessions"), F.count_if(F.col("event_count") == 1).alias("bounces")
     )
@@ -71,7 +72,7 @@ def session_summary_cube(sessions: DataFrame) -> DataFrame:
     sums = {"sessions": count, "total_seconds": count * F.col("seconds"), "bounces": F.col("bounces")}
     figures = lower_medians(lengths, keys, F.col("seconds"), {"median_seconds": count}, sums)
     users = weekly.select(*keys, "user_id").distinct().cube(*keys).agg(F.count_distinct("user_id").alias("users"))
-    return join_null_safe(figures, users, keys).select(
+    return look_up(figures, users, keys).select(
         *keys, "sessions", "users", "total_seconds", "median_seconds", (F.col("bounces") / count).alias("bounce_rate")
     )
 

@@ -32,9 +32,13 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def events_from_text(lines: DataFrame) -> DataFrame:
     """The events in a batch of :func:`text_lines`. A header never passes as an event, since it holds no time."""
     # One task reads a split from top to bottom, so the lowest position in a file's first split is its header.
+    # Lines that cannot be a usable header are pooled first, which spares sorting them.
+    possible_header = F.when(F.col("line_text").contains(header_name("event_time")), F.col("line_text"))
     headers = (
         lines.where("in_first_split")
-        .withColumn("position", F.monotonically_increasing_id())
+        .select("file_path", possible_header.alias("line_text"), F.monotonically_increasing_id().alias("position"))
+        .groupBy("file_path", "line_text")
+        .agg(F.min("position").alias("position"))
         .groupBy("file_path")
         .agg(F.min_by("line_text", "position").alias("line_text"))
     )

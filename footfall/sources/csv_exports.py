@@ -16,9 +16,11 @@ HEADER_NAMES = {
     "session_duration": "sessionDuration",
 }
 
+# Quotes are doubled, and no other character is special or trimmed.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

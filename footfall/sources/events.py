@@ -1,6 +1,8 @@
 """Bring a table into the five typed event columns and keep the rows that a session rule can use."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,5 @@ def usable_events(events: DataFrame, required: Sequence[str] = SESSION_KEYS) ->
 
     The session operators expect their input in this form, with their keys among the required columns.
     """
-    for name in ("event_time", *required):
-        events = events.where(F.col(name).isNotNull())
-    return events.withColumn("event_time", whole_seconds("event_time"))
+    present = reduce(and_, map(F.isnotnull, ("event_time", *required)))
+    return events.where(present).withColumn("event_time", whole_seconds("event_time"))

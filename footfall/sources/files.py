@@ -45,3 +45,14 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._files.delete(self._locate(name), True)
+
+    def address(self) -> str:
+        """The folder's full URI, ending in a slash."""
+        return self._files.makeQualified(self._hadoop.Path(self.path)).toString().rstrip("/") + "/"
+
+
+def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output that would replace the input, or be read as input by the next run."""
+    source, target = Folder(spark, input_path).address(), Folder(spark, output_path).address()
+    if source.startswith(target) or target.startswith(source):
+        raise ValueError(f"the input {input_path} and the output {output_path} must not lie inside each other")

@@ -23,12 +23,16 @@ from footfall.sources.files import Folder
 from footfall.sources.scratch import pin
 
 
+def _undivided() -> Column:
+    return F.lit("all")
+
+
 class Table(NamedTuple):
     """A stored table: its name, its columns as DDL, and the expression that names a row's partition."""
 
     name: str
     schema: str
-    partition: Callable[[], Column] = lambda: F.lit("all")
+    partition: Callable[[], Column] = _undivided
 
 
 def partition_names(rows: DataFrame, partition: Column) -> set[str]:
@@ -44,10 +48,9 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._made_here: set[str] = set()
-        manifests = [name for name in self._folder.entries("_manifests") if name.endswith(".json")]
-        self._state = {"version": 0, "applied": {}, "notes": {}, "tables": {}}
-        if manifests:
-            self._state = json.loads(self._folder.read_text(f"_manifests/{manifests[-1]}"))
+        self._state = {"version": self._latest_version(), "applied": {}, "notes": {}, "tables": {}}
+        if self._state["version"]:
+            self._state = json.loads(self._folder.read_text(_manifest_name(self._state)))
 
     @property
     def notes(self) -> dict[str, str]:
@@ -70,6 +73,8 @@ class Store:
         previous = copy.deepcopy(self._state)
         try:
             yield
+            if self._latest_version() != previous["version"]:
+                raise FileExistsError(f"{self._folder.path} was changed by another job")
             self._state["applied"][source] = sequence
             self._state["version"] += 1
             self._folder.publish_text(_manifest_name(self._state), json.dumps(self._state))
@@ -90,31 +95,33 @@ class Store:
         """The table as it is now, or only the given partitions."""
         live = self._folders(table)
         chosen = live if partitions is None else partitions
-        return self._load(table, [folder for name in sorted(chosen) for folder in live.get(name, [])])
+        paths = [f"{self._folder.path}/{folder}" for name in sorted(chosen) for folder in live.get(name, [])]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return them as read from storage."""
-        return self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows. Columns that the table does not have are left out."""
+        self.replace(table, rows, partitions=())
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Put the rows in place of the given partitions, or of all, and return them as read from storage."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Put the rows in place of the given partitions, or of all."""
         target = f"{table.name}/{self._state['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
         typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition().cast("string"))
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        typed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._folder.path}/{target}")
+        if table.partition is not _undivided:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            typed = typed.hint("rebalance", "part")
+        typed.write.partitionBy("part").parquet(f"{self._folder.path}/{target}")
 
         written = {
             entry.removeprefix("part="): f"{target}/{entry}"
             for entry in self._folder.entries(target)
             if entry.startswith("part=")
         }
-        self._made_here.update(written.values())
+        self._made_here.update([target, *written.values()])
         live = self._folders(table)
         for name in list(live) if partitions is None else partitions:
             live.pop(name, None)
         for name, folder in written.items():
             live.setdefault(name, []).append(folder)
-        return self._load(table, list(written.values()))
 
     def add(self, table: Table, changes: DataFrame, counters: Sequence[str]) -> DataFrame:
         """Add signed ``counters`` to the rows that agree in all other columns, and return the net changes.
@@ -126,14 +133,13 @@ class Store:
             self.replace(table, net_counts(self.read(table, touched).unionByName(changes), counters), touched)
         return changes
 
+    def _latest_version(self) -> int:
+        published = [name for name in self._folder.entries("_manifests") if name.endswith(".json")]
+        return int(published[-1].removesuffix(".json")) if published else 0
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._state["tables"].setdefault(table.name, {})
 
-    def _load(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self._folder.path}/{name}" for name in folders))
-
 
 def net_counts(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Sum the counters over rows that agree in all other columns, and drop those that come to nothing."""
@@ -148,4 +154,4 @@ def _manifest_name(state: dict) -> str:
 
 def _in_use(state: dict) -> set[str]:
     folders = {folder for table in state["tables"].values() for part in table.values() for folder in part}
-    return folders | {_manifest_name(state)}
+    return folders | {folder.rpartition("/")[0] for folder in folders} | {_manifest_name(state)}

@@ -11,6 +11,7 @@ from footfall.operators.ranks import lower_medians
 from footfall.reports.time_spent import STANDARD_BUCKETS
 from footfall.schema import DEFAULT_GAP, SESSION_KEYS
 from footfall.sources.events import usable_events
+from footfall.sources.scratch import pin
 from footfall.sources.store import Table
 from footfall.streaming.job import StreamJob
 
@@ -50,9 +51,9 @@ class CategoryReportStream(GapSessionStream):
 
     def absorb(self, batch: DataFrame) -> None:
         merge = self.sessions.merge(usable_events(batch))
-        signed = stack(merge.before.withColumn("sessions", F.lit(-1)), merge.after.withColumn("sessions", F.lit(1)))
-        by_length = signed.withColumn("seconds", session_weight())
-        by_user = signed.withColumn("seconds", session_weight() * F.col("sessions"))
+        signed = stack(merge.before().withColumn("sessions", F.lit(-1)), merge.after().withColumn("sessions", F.lit(1)))
+        by_length = pin(signed.select(*SESSION_KEYS, "sessions", session_weight().alias("seconds")))
+        by_user = by_length.withColumn("seconds", F.col("seconds") * F.col("sessions"))
         _, gains = run_together(
             self.store.spark,
             lambda: self.store.add(HISTOGRAM, by_length, ["sessions"]),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.runs import count_steps, run_table
 from footfall.reports.time_spent import leading_products, time_spent
 from footfall.schema import DEFAULT_TOP_N, END, START
 from footfall.sources.events import usable_events
-from footfall.sources.scratch import pin
 from footfall.sources.store import Table
 from footfall.streaming.job import StreamJob
 
@@ -44,12 +44,12 @@ class ProductSessionStream(StreamJob):
 
     def _update_runs(self, batch: DataFrame) -> DataFrame:
         """Return the runs that changed; those taken back have a negative ``event_count``."""
-        arrivals = self.store.append(self._steps, count_steps(usable_events(batch, ["user_id"]), *self._detail))
-        steps, stale = arrivals, self.store.read(self._runs)
+        events = usable_events(batch, ["user_id"])
+        self.store.append(self._steps, count_steps(events, *self._detail))
+        steps, stale = self.store.read(self._steps), self.store.read(self._runs)
         if self.store.partitions(self._runs):
-            restarts = pin(_restart_points(arrivals, stale))
-            steps = _from_restart(self.store.read(self._steps), "event_time", restarts)
-            stale = _from_restart(stale, START, restarts)
+            restarts = broadcast_if_small(_restart_points(events, stale))
+            steps, stale = _from_restart(steps, "event_time", restarts), _from_restart(stale, START, restarts)
         taken_back = stale.withColumn("event_count", -F.col("event_count"))
         changes = run_table(steps, detail=self._detail).unionByName(taken_back)
         return self.store.add(self._runs, changes, ["event_count"])
@@ -71,9 +71,9 @@ class TopProductStream(ProductSessionStream):
         return self.store.read(RANKING)
 
 
-def _restart_points(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each user with new steps, the time and product of the last run that starts before them; null if none does."""
-    earliest = arrivals.groupBy("user_id").agg(F.min("event_time").alias("earliest"))
+def _restart_points(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each user of the events, the time and product of the last run that starts before them, or null."""
+    earliest = broadcast_if_small(events.groupBy("user_id").agg(F.min("event_time").alias("earliest")))
     opening = F.when(F.col(START) < F.col("earliest"), F.struct(F.col(START).alias("time"), "product"))
     stored = runs.join(earliest, "user_id").groupBy("user_id").agg(F.max(opening).alias("restart"))
     return earliest.select("user_id").join(stored, "user_id", "left")
