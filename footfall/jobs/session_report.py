@@ -7,9 +7,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.concurrency import run_together
-from footfall.operators.bounds import session_bounds
+from footfall.operators.bounds import attach_bounds, session_bounds
 from footfall.operators.gaps import gap_session_table, gap_sessions
-from footfall.operators.numbering import global_session_ids
+from footfall.operators.numbering import global_session_numbers
 from footfall.operators.runs import product_session_table, product_sessions
 from footfall.reports.time_spent import median_session_duration, top_products, user_time_buckets
 from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, EVENT_COLUMNS
@@ -25,17 +25,18 @@ Numbering = Literal["keyed", "global"]
 def session_report(
     events: DataFrame, gap: int = DEFAULT_GAP, top_n: int = DEFAULT_TOP_N, numbering: Numbering = "keyed"
 ) -> dict[str, DataFrame]:
-    """The job's five tables by name. Nothing is written.
+    """The job's five tables by name. The session table behind two of the reports is computed at once.
 
     With ``numbering="global"`` gap sessions carry one counter through the table, and the median and buckets follow
     the sessions as that counter cuts them.
     """
     in_category, by_user = usable_events(events), usable_events(events, ["user_id"])
     if numbering == "keyed":
-        labelled, sessions = gap_sessions(in_category, gap=gap), gap_session_table(in_category, gap=gap)
+        labelled, sessions = gap_sessions(in_category, gap=gap), pin(gap_session_table(in_category, gap=gap))
     elif numbering == "global":
-        labelled = global_session_ids(in_category, gap)
-        sessions = session_bounds(labelled)
+        numbered = global_session_numbers(in_category, gap)
+        sessions = pin(session_bounds(numbered))
+        labelled = attach_bounds(numbered, bounds=sessions)
     else:
         raise ValueError(f"numbering must be 'keyed' or 'global', not {numbering!r}")
     return {

@@ -2,17 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import midnight
+from footfall.functions.clock import midnight, plus_seconds, seconds_between
+from footfall.operators.joins import look_up
 from footfall.operators.ranks import first_rows
-from footfall.operators.scans import total_before
+from footfall.operators.scans import total_before, with_nearby
 from footfall.sources.scratch import pin
 
 # The site-wide shelf is there to fill up short lists, so it must not outweigh a category the user has been to.
 _SITE_SHELF_WEIGHT = 1e-6
 
+# How long after leaving a product a user still counts as having just come from it.
+_LOOK_BACK_SECONDS = 900
+
 
 def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     """For each user the ``n`` best products they have not seen, or all if fewer are left, by ``pick_rank``.
@@ -32,11 +36,9 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
 
     deepest = F.least(F.col("first_place") + F.col("seen") + (n - 1), "last_place")
     interest = F.col("seen") / F.col("attention") * F.when(F.col("shelf") == "site", _SITE_SHELF_WEIGHT).otherwise(1)
+    visited = views.join(places, "product").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     candidates = (
-        views.join(places.select("product", "shelf"), "product")
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("seen"))
-        .join(extents, "shelf")
+        look_up(visited, extents, ["shelf"])
         .select("user_id", interest.alias("interest"), F.explode(F.sequence("first_place", deepest)).alias("place"))
         .join(places, "place")
         .select("user_id", "product", (F.col("interest") * F.col("users")).alias("score"))
@@ -54,25 +56,30 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
 def predict_next_product(moves: DataFrame, cutoff: date, n: int = 3) -> DataFrame:
     """The moves from ``cutoff`` on, each with up to ``n`` ``guesses`` of where it leads, best first.
 
-    The guesses are the most frequent earlier successors of ``from_product``. Ties go to the product that more moves
-    lead to overall, and the site's most entered products fill up a short list.
+    The guesses are the most frequent earlier successors of ``from_product``, except that the last place goes to the
+    product the user has just come from, since about one move in seven goes back. The site's most entered products
+    fill up a short list.
     """
     moves = pin(moves)
     is_past = F.col("move_time") < midnight(cutoff)
     routes = moves.where(is_past).groupBy("from_product", "to_product").agg(F.count("*").alias("moves"))
-    arrivals = routes.groupBy("to_product").agg(F.sum("moves").alias("arrivals"))
+    best_first = [F.desc("moves"), "to_product"]
+    ranked_list = F.sort_array(F.collect_list(F.struct(-F.col("moves"), "to_product")))["to_product"]
+    leaders = first_rows(routes, ["from_product"], best_first, n, "rank")
+    successors = leaders.groupBy("from_product").agg(ranked_list.alias("successors"))
+    arrivals = routes.groupBy("to_product").agg(F.sum("moves").alias("moves"))
+    favourites = arrivals.orderBy(*best_first).limit(n + 1).select(ranked_list).scalar()
 
-    best_first = [F.desc("moves"), F.desc("arrivals"), "to_product"]
-    successors = (
-        first_rows(routes.join(arrivals, "to_product"), ["from_product"], best_first, n, "rank")
-        .groupBy("from_product")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "to_product")))["to_product"].alias("successors"))
-    )
-    favourites = (
-        arrivals.orderBy(F.desc("arrivals"), "to_product")
-        .limit(n + 1)
-        .select(F.sort_array(F.collect_list(F.struct(-F.col("arrivals"), "to_product")))["to_product"])
-    )
-    ranked = F.array_union(F.coalesce("successors", F.array()), favourites.scalar())
-    guesses = F.slice(F.array_remove(ranked, F.col("from_product")), 1, n).alias("guesses")
-    return moves.where(~is_past).join(successors, "from_product", "left").select(*moves.columns, guesses)
+    usual = F.coalesce("successors", F.array())
+    ranked = F.array_distinct(F.concat(F.slice(usual, 1, n - 1), F.array("came_from"), usual, favourites))
+    guesses = F.slice(F.array_remove(F.array_compact(ranked), F.col("from_product")), 1, n)
+    recent = moves.where(F.col("move_time") >= plus_seconds(midnight(cutoff), -_LOOK_BACK_SECONDS))
+    upcoming = with_nearby(recent, _came_from, ["user_id"], "move_time", before=_LOOK_BACK_SECONDS).where(~is_past)
+    return look_up(upcoming, successors, ["from_product"]).select(*moves.columns, guesses.alias("guesses"))
+
+
+def _came_from(user: WindowSpec) -> dict[str, Column]:
+    previous = F.lag(F.struct("move_time", "from_product", "to_product")).over(user.orderBy("move_time", "to_product"))
+    is_recent = seconds_between(previous["move_time"], "move_time").between(1, _LOOK_BACK_SECONDS)
+    led_here = previous["to_product"] == F.col("from_product")
+    return {"came_from": F.when(is_recent & led_here, previous["from_product"])}

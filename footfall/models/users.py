@@ -60,20 +60,22 @@ def classify_robots(events: DataFrame, verdicts: DataFrame, cutoff: date) -> Dat
     ``split`` is ``train`` for those users, ``test`` for users with a later verdict, and otherwise ``unlabelled``.
     """
     habits = browsing_habits(events)
+    # Robots stand out at both ends of a habit, such as very fast or very slow, which takes the squares to express.
+    features = [habits[name] ** power for name in habits.drop("user_id").columns for power in (1, 2)]
     split = F.when(F.isnull("is_robot"), "unlabelled").when(F.col("reviewed_at") < midnight(cutoff), "train")
     users = pin(
         habits.join(verdicts, "user_id", "left").select(
             "user_id",
             split.otherwise("test").alias("split"),
             F.col("is_robot").cast("double").alias("label"),
-            array_to_vector(F.array(*habits.drop("user_id").columns)).alias("features"),
+            array_to_vector(F.array(*features)).alias("features"),
         )
     )
     training = users.where(F.col("split") == "train")
     robot_share = training.select(F.zeroifnull(F.avg("label"))).first()[0]
     score = F.lit(robot_share)
     if 0 < robot_share < 1:
-        users = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(users)
+        users = LogisticRegression(regParam=0.003, tol=1e-4).fit(training).transform(users)
         score = vector_to_array(F.col("probability"))[1]
     return users.select("user_id", "split", score.alias("robot_score"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.gaps import label_events
+from footfall.operators.joins import look_up
 from footfall.operators.python_tasks import runs_on_executors
 from footfall.operators.ranks import first_rows
 from footfall.schema import DEFAULT_GAP
@@ -47,9 +48,9 @@ def products_seen_together(
     totals = members.select(*_SESSION).distinct().groupBy("category").agg(F.count("*").alias("all_sessions"))
     lift = F.col("shared_sessions") / F.col("sessions") * F.col("all_sessions") / F.col("other_sessions")
     return (
-        leaders.join(popularity, ["category", "product"])
+        look_up(leaders, totals, ["category"])
+        .join(popularity, ["category", "product"])
         .join(popularity.toDF("category", "other_product", "other_sessions"), ["category", "other_product"])
-        .join(totals, "category")
         .select("category", "product", "pair_rank", "other_product", "shared_sessions", lift.alias("lift"))
     )
 
@@ -60,7 +61,7 @@ def _tiles(members: DataFrame, popularity: DataFrame, block_size: int) -> DataFr
     layout = popularity.groupBy("category").agg(
         blocks.alias("blocks"), F.ceil(F.sum("sessions") / blocks / block_size**2).alias("shards")
     )
-    placed = popularity.join(layout, "category").select(
+    placed = look_up(popularity, layout, ["category"]).select(
         "category", "product", "shards", F.pmod(F.xxhash64("product"), "blocks").alias("block")
     )
     parts = (

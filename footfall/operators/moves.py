@@ -11,14 +11,19 @@ from footfall.schema import DEFAULT_GAP
 def with_move(steps: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     """Add ``to_product`` and ``move_time`` where a user's next step is on another product and within the gap.
 
-    ``steps`` has one row per user, second and product, and is ordered by time, then product.
+    ``ends_stay`` is true for such a step and for one that nothing follows within the gap. ``steps`` has one row per
+    user, second and product, and is ordered by time, then product.
     """
 
     def move(user: WindowSpec) -> dict[str, Column]:
         in_order = user.orderBy("event_time", "product")
         product, time = F.lead("product").over(in_order), F.lead("event_time").over(in_order)
-        is_move = (product != F.col("product")) & (seconds_between("event_time", time) <= gap)
-        return {"to_product": F.when(is_move, product), "move_time": F.when(is_move, time)}
+        is_move = F.when(seconds_between("event_time", time) <= gap, product != F.col("product"))
+        return {
+            "to_product": F.when(is_move, product),
+            "move_time": F.when(is_move, time),
+            "ends_stay": F.coalesce(is_move, F.lit(True)),
+        }
 
     return with_nearby(steps, move, ["user_id"], "event_time", after=gap)
 

@@ -14,21 +14,30 @@ from footfall.operators.spans import CELL, event_spans, span_cells
 from footfall.schema import DEFAULT_GAP, EVENT_ORDER, SESSION_KEYS, START
 
 
-def keyed_session_ids(flagged: DataFrame, flag: str, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
+def keyed_session_ids(
+    flagged: DataFrame, flag: str, keys: Sequence[str] = SESSION_KEYS, ties: Sequence[str] = EVENT_ORDER[1:]
+) -> DataFrame:
     """Add ``session_id`` for any rule of your own, given as a 0/1 column that marks the events that start a session.
 
-    The id is the keys and the number of starts up to the event, joined by underscores.
+    The id is the keys and the number of starts up to the event, joined by underscores. Events of one second are
+    ordered by ``ties``; those that are still level share a number.
     """
     folded = fold_copies(flagged).withColumn("_starts", F.col(flag) * F.col("copies"))
-    counted = running(folded, "session_number", "sum", "_starts", keys, EVENT_ORDER, time_slice("event_time"))
+    order = ["event_time", *ties]
+    counted = running(folded, "session_number", "sum", "_starts", keys, order, time_slice("event_time"))
     return unfold_copies(counted).select(*flagged.columns, readable_session_id(keys).alias("session_id"))
 
 
 def global_session_ids(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
-    """Label events with one session counter that runs through the table in user and time order, and with bounds.
+    """Every event with its number from :func:`global_session_numbers`, and bounds per user, category and number."""
+    return attach_bounds(global_session_numbers(events, gap))
+
+
+def global_session_numbers(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
+    """Add a ``session_id`` from one counter that runs through the table in user and time order.
 
     Sessions start per user and category, but the counter ticks at a start in any category. Events in categories
-    A, B, A therefore get the numbers n, n + 1, n + 1, and bounds are kept per user, category and number.
+    A, B, A therefore get the numbers n, n + 1, n + 1.
     """
     # A cell holds at most one start for each category.
     starts = (
@@ -38,9 +47,8 @@ def global_session_ids(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     )
     counters = total_before(starts, "_earlier", F.size("_starts"), ["user_id", CELL])
     started_here = F.size(F.filter("_starts", lambda start: start <= F.col("event_time")))
-    numbered = (
+    return (
         events.withColumn(CELL, time_cell("event_time", gap + 1))
         .join(counters.hint("merge"), ["user_id", CELL], "left")
         .select(*events.columns, (F.col("_earlier") + started_here).alias("session_id"))
     )
-    return attach_bounds(numbered)

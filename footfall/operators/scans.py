@@ -5,8 +5,10 @@ consecutive blocks, work on the blocks independently, and pass only a little con
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from footfall.sources.scratch import pin
 SLICE = "_slice"
 SLICE_SECONDS = HOUR
 
+_RANGE_OFFSETS = pa.schema({"_range": pa.int32(), "_offset": pa.int64()})
 _AGGREGATES = {
     "sum": (F.sum, lambda here, carried: F.zeroifnull(here) + F.zeroifnull(carried)),
     "min": (F.min, F.least),
@@ -72,9 +75,16 @@ def total_before(rows: DataFrame, name: str, value: Column, order: Sequence[Colu
     The table is cut into ranges of similar size. Their limits come from a sample, so the ranges are pinned before
     they are read twice; only one total per range is then gathered.
     """
-    ranged = pin(rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_value": value}))
-    totals = running(ranged, "_total", "sum", "_value", (), order, F.col("_range"))
-    return totals.select(*rows.columns, (F.col("_total") - F.col("_value")).alias(name))
+    ranged = pin(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = sorted(ranged.groupBy("_range").agg(F.sum(value)).collect())
+    offsets = [0, *accumulate(total for _, total in totals)][:-1]
+    # One row per shuffle partition, so its size does not depend on the data.
+    ranges = rows.sparkSession.createDataFrame(
+        pa.table([[number for number, _ in totals], offsets], schema=_RANGE_OFFSETS)
+    )
+    in_range = F.sum(value).over(rows_before(Window.partitionBy("_range").orderBy(*order)))
+    before = F.col("_offset") + F.zeroifnull(in_range)
+    return ranged.join(F.broadcast(ranges), "_range").select(*rows.columns, before.alias(name))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Previous) -> DataFrame:

@@ -69,6 +69,7 @@ def label_spans(rows: DataFrame, keys: Sequence[str], gap: Column | int, start:
         F.max(END).over(session).alias(END),
         F.sum("session_rows").over(session).alias("session_rows"),
     )
+    # The labels grow with the table, so they are never broadcast, whatever Spark estimates their size to be.
     return rows.select("*", _cell(start, gap)).join(labels.hint("merge"), [*keys, CELL], "left").drop(CELL)
 
 

@@ -1,14 +1,15 @@
 """Queries that return events, each labelled with its session."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.sessions import session_duration
 from footfall.operators import boundaries, bounds, gaps, numbering, runs
 from footfall.plans.inputs import category_events, tracked_events, user_events
-from footfall.plans.sql_parts import BOUNDS, DURATION, EVENT, LABELLED, RUN_LABELLED, bounded, usable
-from footfall.schema import EVENT_COLUMNS
+from footfall.plans.sql_parts import BOUNDS, DURATION, EVENT, GLOBALLY_LABELLED, LABELLED, RUN_LABELLED, bounded, usable
+from footfall.schema import EVENT_COLUMNS, OPEN_PAGE
 from footfall.sources.csv_exports import export_csv
-from footfall.sources.scratch import scratch_folder
+from footfall.sources.scratch import pin, scratch_folder
 
 GAP_SESSIONS_SQL = f"SELECT {EVENT}, concat_ws('_', user_id, category, n) AS session_id, {BOUNDS} FROM {LABELLED}"
 
@@ -19,9 +20,7 @@ def gap_sessions(spark: SparkSession, data_dir: str, folder: str | None = None)
     return export_csv(labelled, folder or scratch_folder(spark, "gap_sessions"))
 
 
-_GLOBALLY_NUMBERED = f"""(
-    SELECT {EVENT}, sum(opens) OVER (ORDER BY user_id, event_time)::BIGINT AS session_id FROM {LABELLED})"""
-GAP_SESSIONS_GLOBAL_IDS_SQL = f"SELECT * FROM {bounded(_GLOBALLY_NUMBERED, 'user_id, category, session_id')}"
+GAP_SESSIONS_GLOBAL_IDS_SQL = f"SELECT * FROM {GLOBALLY_LABELLED}"
 
 
 def gap_sessions_global_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -39,6 +38,24 @@ def product_sessions(spark: SparkSession, data_dir: str, folder: str | None = No
     return export_csv(labelled, folder or scratch_folder(spark, "product_sessions"))
 
 
+_PAGE_VIEWS = f"""(
+    SELECT {EVENT}, user_id || '_' || count(*) FILTER (event_type = 'open_page') OVER (
+        PARTITION BY user_id ORDER BY event_time, product NULLS FIRST, category NULLS FIRST) AS session_id
+    FROM {usable(required="user_id")})"""
+PAGE_VIEW_SESSIONS_SQL = f"SELECT * FROM {bounded(_PAGE_VIEWS, 'user_id, session_id')}"
+
+
+def page_view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the id and bounds of the page view it belongs to, a reload counting as a new one.
+
+    Actions in the second in which their page opens belong to that view; those before a user's first have number 0.
+    """
+    opens_page = F.col("event_type").eqNullSafe(OPEN_PAGE).cast("int").alias("opens_page")
+    flagged = user_events(spark, data_dir).select(*EVENT_COLUMNS, opens_page)
+    numbered = numbering.keyed_session_ids(flagged, "opens_page", ["user_id"], ties=["product", "category"])
+    return bounds.attach_bounds(pin(numbered.drop("opens_page")), ["user_id"])
+
+
 SESSION_BOUNDARIES_SQL = f"""
 WITH ordered AS (
     SELECT *, row_number() OVER (

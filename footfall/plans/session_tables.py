@@ -58,6 +58,17 @@ def collect_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.collect_sessions(category_events(spark, data_dir))
 
 
+COLLECT_SESSION_PAGES_SQL = f"""
+SELECT user_id, category, {OPAQUE_ID} AS session_id, {BOUNDS},
+       date_diff('second', session_start_time, event_time) // 900 AS page, count(*) AS event_count, {_MEMBERS} AS events
+FROM {LABELLED} GROUP BY ALL"""
+
+
+def collect_session_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sessions with one row per quarter of an hour of each, so that an endless session makes no huge row."""
+    return tables.collect_sessions(category_events(spark, data_dir), page_seconds=900)
+
+
 MERGE_SESSIONS_SQL = f"""
 SELECT user_id, category, first_id AS session_id, {BOUNDS}, buffer_count, events FROM {_fused(BUFFERS)}"""
 

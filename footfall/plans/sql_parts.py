@@ -53,6 +53,10 @@ WITHIN_GAP = "date_diff('second', lag(event_time) OVER w, event_time) <= 300"
 
 LABELLED = gap_labelled(usable())
 SESSIONS = session_table(LABELLED)
+GLOBALLY_LABELLED = bounded(
+    f"(SELECT {EVENT}, sum(opens) OVER (ORDER BY user_id, event_time)::BIGINT AS session_id FROM {LABELLED})",
+    "user_id, category, session_id",
+)
 RUN_LABELLED = run_labelled(usable(required="user_id"))
 
 MOVES = f"""(

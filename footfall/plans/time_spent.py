@@ -2,15 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.bounds import session_bounds
+from footfall.operators.numbering import global_session_numbers
 from footfall.operators.runs import product_session_table
 from footfall.plans.inputs import category_events, shop_sessions, user_events
-from footfall.plans.sql_parts import DURATION, LABELLED, RUN_LABELLED, SESSIONS
+from footfall.plans.sql_parts import DURATION, GLOBALLY_LABELLED, LABELLED, RUN_LABELLED, SESSIONS, session_table
 from footfall.reports import time_spent as reports
 from footfall.sources.csv_exports import export_csv
-from footfall.sources.scratch import scratch_folder
+from footfall.sources.scratch import pin, scratch_folder
 from footfall.sources.tables import read_table
 
-MEDIAN_SESSION_DURATION_SQL = f"SELECT category, quantile_disc(total, 0.5) AS median FROM {SESSIONS} GROUP BY ALL"
+
+def _median_sql(sessions: str) -> str:
+    return f"SELECT category, quantile_disc(total, 0.5) AS median FROM {sessions} GROUP BY ALL"
+
+
+def _buckets_sql(sessions: str) -> str:
+    return f"""
+        SELECT category, count(*) FILTER (total < 60) AS less_1_min,
+               count(*) FILTER (total BETWEEN 60 AND 89) AS from_1_to_1_5_min,
+               count(*) FILTER (total >= 90) AS more_5_min
+        FROM (SELECT category, user_id, sum(total) AS total FROM {sessions} GROUP BY ALL) GROUP BY ALL"""
+
+
+MEDIAN_SESSION_DURATION_SQL = _median_sql(SESSIONS)
 
 
 def median_session_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -20,15 +35,12 @@ def median_session_duration(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def approx_median_session_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export the same median from a summary of bounded size. Its rank is off by at most 0.002%."""
+    """Export the same median from a summary of bounded size. Its rank is off by at most 0.005%."""
     report = reports.median_session_duration(shop_sessions(spark, data_dir), exact=False)
     return export_csv(report, folder or scratch_folder(spark, "approx_median_session_duration"))
 
 
-USER_TIME_BUCKETS_SQL = f"""
-SELECT category, count(*) FILTER (total < 60) AS less_1_min,
-       count(*) FILTER (total BETWEEN 60 AND 89) AS from_1_to_1_5_min, count(*) FILTER (total >= 90) AS more_5_min
-FROM (SELECT category, user_id, sum(total) AS total FROM {SESSIONS} GROUP BY ALL) GROUP BY ALL"""
+USER_TIME_BUCKETS_SQL = _buckets_sql(SESSIONS)
 
 
 def user_time_buckets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -37,6 +49,17 @@ def user_time_buckets(spark: SparkSession, data_dir: str, folder: str | None = N
     return export_csv(report, folder or scratch_folder(spark, "user_time_buckets"))
 
 
+_GLOBAL_SESSIONS = session_table(GLOBALLY_LABELLED)
+REPORT_BY_GLOBAL_IDS_SQL = f"""
+SELECT * FROM ({_median_sql(_GLOBAL_SESSIONS)}) JOIN ({_buckets_sql(_GLOBAL_SESSIONS)}) USING (category)"""
+
+
+def report_by_global_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and the user buckets when a start in any category also cuts the user's other open sessions."""
+    sessions = pin(session_bounds(global_session_numbers(category_events(spark, data_dir))))
+    return reports.median_session_duration(sessions).join(reports.user_time_buckets(sessions), "category")
+
+
 TOP_PRODUCTS_SQL = f"""
 SELECT product, category, sum({DURATION})::BIGINT AS session_duration FROM {RUN_LABELLED} GROUP BY product, category
 QUALIFY dense_rank() OVER (PARTITION BY category ORDER BY session_duration DESC) <= 10"""

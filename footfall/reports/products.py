@@ -9,6 +9,7 @@ from footfall.operators.moves import with_move
 from footfall.operators.pagerank import page_rank
 from footfall.operators.ranks import top_ranks
 from footfall.operators.runs import product_session_table, run_table
+from footfall.operators.scans import Previous, with_previous
 from footfall.reports.session_rules import with_category_setting
 from footfall.reports.time_spent import time_spent
 from footfall.schema import CHECKOUT, DEFAULT_GAP, DEFAULT_TOP_N
@@ -82,7 +83,13 @@ def checkout_reach(events: DataFrame, pages: int = 10, gap: int = DEFAULT_GAP) -
     steps = events.groupBy("user_id", "event_time", "product").agg(
         F.bool_or(F.col("event_type").eqNullSafe(CHECKOUT)).alias("bought")
     )
-    stays = run_table(with_move(steps, gap), timeout=gap, folds={"bought": F.max, "to_product": F.max})
+    # A stay is known by its last step. Among last steps and checkouts, a checkout just before one is in its stay.
+    marks = with_move(steps, gap).where(F.col("ends_stay") | F.col("bought"))
+    stays = (
+        with_previous(marks, ["user_id"], ["event_time", "product"], follows_end=Previous("ends_stay"))
+        .where("ends_stay")
+        .withColumn("bought", F.col("bought") | F.col("follows_end").eqNullSafe(False))
+    )
     outcomes = pin(stays.groupBy("product", "bought", "to_product").agg(F.count("*").alias("stays")))
 
     def chances(continuations: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from footfall.operators.ranks import lower_medians, top_ranks
 from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, START
 
 # An approximate median lies within one part in this many of the middle rank.
-MEDIAN_ACCURACY = 50_000
+MEDIAN_ACCURACY = 20_000
 
 
 class Buckets(NamedTuple):

@@ -59,7 +59,8 @@ class CategoryActivityStream(StreamJob):
         )
         overlap = self._length - self._step
         reach = days_covered(plus_seconds("step_start", -overlap), plus_seconds("step_start", overlap))
-        known = self.store.read(PRESENCE, partition_names(arrivals, reach)).withColumn("known", F.lit(1))
+        nearby = self.store.read(PRESENCE, partition_names(arrivals, reach))
+        known = nearby.join(arrivals, ["category", "user_id"], "left_semi").withColumn("known", F.lit(1))
 
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("event_count", "checkouts")]
         gains = (

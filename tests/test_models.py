@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import midnight, plus_seconds
 from footfall.models import anomalies, forecast, session_gap, session_outcomes, suggestions, users
 from footfall.operators.gaps import gap_session_table
+from footfall.operators.moves import product_moves
 from footfall.plans import learning
 from footfall.plans.inputs import category_events, user_events
 from footfall.plans.learning import EVENT_CUTOFF, VERDICT_CUTOFF
@@ -173,7 +174,7 @@ def test_a_user_who_saw_nearly_everything_gets_the_rest(spark):
     assert values(picks.where("user_id = 'crawler'")) == [("crawler", 1, "rare")]
 
 
-def test_next_product_guesses_match_the_most_frequent_successors(spark, small_shop):
+def test_next_product_guesses_beat_the_most_frequent_successors(spark, small_shop):
     moves = frame(small_shop, f"FROM {MOVES}")
     routes = moves[moves.move_time < CUTOFF].groupby(["from_product", "to_product"]).size()
     usual = set(routes.sort_values(ascending=False, kind="stable").groupby("from_product").head(3).index)
@@ -181,7 +182,15 @@ def test_next_product_guesses_match_the_most_frequent_successors(spark, small_sh
     assert len(guessed) == len(guessed.merge(moves)) == (moves.move_time >= CUTOFF).sum()
     assert all(len(guesses) == len(set(guesses)) == 3 for guesses in guessed.guesses)
     hits = sum(move.to_product in move.guesses for move in guessed.itertuples())
-    assert hits / sum((move.from_product, move.to_product) in usual for move in guessed.itertuples()) > 0.95
+    assert hits / sum((move.from_product, move.to_product) in usual for move in guessed.itertuples()) > 1.05
+
+
+def test_next_product_guesses_ignore_where_the_move_leads_and_all_that_follows(spark):
+    now = (CUTOFF - MIDNIGHT).total_seconds()
+    past = [event(0, "a"), event(10, "b"), event(20, "c"), event(now - 10, "a"), event(now - 5, "b")]
+    for sequel in ([event(now, "a")], [event(now, "x"), event(now + 1, "b"), event(now + 2, "x")]):
+        guessed = suggestions.predict_next_product(product_moves(events(spark, *past, *sequel)), EVENT_CUTOFF)
+        assert values(guessed, "move_time", "guesses")[0] == (now, ["c", "a"])
 
 
 def test_forecast_beats_repeating_last_week(spark, small_shop):
