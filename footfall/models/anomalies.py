@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds_between
 from footfall.functions.sessions import session_duration
-from footfall.operators.gaps import label_events
+from footfall.operators.gaps import session_details
 from footfall.operators.joins import look_up
 from footfall.schema import DEFAULT_GAP, END, SESSION_COLUMNS, SESSION_KEYS, START
 from footfall.sources.scratch import pin
@@ -50,11 +50,9 @@ def unusual_sessions(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
 
 
 def _session_traits(events: DataFrame, gap: int) -> DataFrame:
-    actions = pin(
-        label_events(events, gap=gap)
-        .groupBy(*SESSION_KEYS, START, END, F.col("session_rows").alias("event_count"), "event_type")
-        .agg(F.count("*").alias("observed"))
-    )
+    counts = [F.col("session_rows").alias("event_count"), F.col("event_count").alias("observed")]
+    details = session_details(events, "event_type", gap=gap)
+    actions = pin(details.select(*SESSION_KEYS, START, END, "event_type", *counts))
     of_type = actions.groupBy("category", "event_type").agg(F.sum("observed").alias("of_type"))
     usual = of_type.join(of_type.groupBy("category").agg(F.sum("of_type").alias("of_any_type")), "category")
     expected = F.col("of_type") / F.col("of_any_type") * F.col("event_count")

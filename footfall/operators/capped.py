@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import epoch_seconds, from_epoch_seconds, time_cell
+from footfall.functions.clock import epoch_seconds, from_epoch_seconds
 from footfall.operators.python_tasks import runs_on_executors
-from footfall.operators.spans import CELL, hull, number_cells
+from footfall.operators.spans import CELL, cell_of, hull, number_cells
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, START
 
 DEFAULT_CAP = 900
@@ -28,7 +28,7 @@ def capped_sessions(
     time = F.col("event_time")
     seconds = events.groupBy(*keys, time).agg(F.count("*").alias("event_count")).withColumns({START: time, END: time})
     ticks = F.sort_array(F.collect_list(F.struct(epoch_seconds(time).alias("second"), "event_count")))
-    cells = seconds.groupBy(*keys, time_cell(time, min(gap, cap) + 1).alias(CELL)).agg(*hull({}), ticks.alias("ticks"))
+    cells = seconds.groupBy(*keys, cell_of("event_time", min(gap, cap))).agg(*hull({}), ticks.alias("ticks"))
     ordered = (
         number_cells(cells, keys, gap)
         .sortWithinPartitions(*keys, CELL)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.gaps import label_events
+from footfall.operators.gaps import labelled_groups
 from footfall.operators.joins import look_up
 from footfall.operators.python_tasks import runs_on_executors
 from footfall.operators.ranks import first_rows
@@ -29,7 +29,7 @@ def products_seen_together(
     events: DataFrame, n: int = 5, min_shared: int = 2, gap: int = DEFAULT_GAP, block_size: int = PRODUCTS_PER_BLOCK
 ) -> DataFrame:
     """Each product's first ``n`` partners in its category by ``shared_sessions``, with the ``lift`` of the pair."""
-    members = pin(label_events(events, gap=gap).select(*_SESSION, "product").distinct())
+    members = pin(labelled_groups(events, ["product"], gap=gap).select(*_SESSION, "product").distinct())
     popularity = pin(
         members.dropna(subset=["product"])
         .groupBy("category", "product")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import opaque_session_id, readable_session_id
-from footfall.operators.spans import Folds, event_spans, fuse_spans, label_spans
+from footfall.operators.spans import Folds, cell_labels, cell_of, event_spans, fuse_spans, join_labels, label_spans
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, START
 
 
@@ -37,17 +37,35 @@ def aggregate_sessions(events: DataFrame, keys: Sequence[str] = SESSION_KEYS, ga
     return label_events(events, keys, gap).select(*events.columns, session_id, START, END)
 
 
-def session_products(events: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP) -> DataFrame:
-    """One row per session and product, null included.
+def labelled_groups(
+    events: DataFrame,
+    by: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
+    keys: Sequence[str] = SESSION_KEYS,
+    gap: int = DEFAULT_GAP,
+) -> DataFrame:
+    """Groups of events that lie in one session and agree in ``by``, labelled as by :func:`label_events`.
 
-    It has the bounds of the whole session, and the ``event_count``, ``first_time`` and ``last_time`` of the product.
+    A session may have several groups per value. Each has ``event_count``, ``first_time``, ``last_time`` and any
+    other ``aggregates``. Analyses that look inside sessions start here, so that they never shuffle single events.
     """
+    groups = events.groupBy(*keys, cell_of("event_time", gap), *by).agg(
+        F.count("*").alias("event_count"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        *aggregates,
+    )
+    return join_labels(groups, cell_labels(event_spans(events), keys, gap), keys)
+
+
+def session_details(events: DataFrame, *detail: str, gap: int = DEFAULT_GAP) -> DataFrame:
+    """The :func:`labelled_groups` put together: one row per session and value of ``detail``, null included."""
     return (
-        label_events(events, keys, gap)
-        .groupBy(*keys, START, END, "product")
+        labelled_groups(events, detail, gap=gap)
+        .groupBy(*SESSION_KEYS, "session_number", START, END, "session_rows", *detail)
         .agg(
-            F.count("*").alias("event_count"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
+            F.sum("event_count").alias("event_count"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
         )
     )

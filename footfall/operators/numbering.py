@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import time_cell
 from footfall.functions.sessions import readable_session_id
 from footfall.operators.bounds import attach_bounds
 from footfall.operators.copies import fold_copies, unfold_copies
 from footfall.operators.scans import running, time_slice, total_before
-from footfall.operators.spans import CELL, event_spans, span_cells
+from footfall.operators.spans import CELL, cell_of, event_spans, span_cells
 from footfall.schema import DEFAULT_GAP, EVENT_ORDER, SESSION_KEYS, START
 
 
@@ -48,7 +47,7 @@ def global_session_numbers(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFra
     counters = total_before(starts, "_earlier", F.size("_starts"), ["user_id", CELL])
     started_here = F.size(F.filter("_starts", lambda start: start <= F.col("event_time")))
     return (
-        events.withColumn(CELL, time_cell("event_time", gap + 1))
+        events.select("*", cell_of("event_time", gap))
         .join(counters.hint("merge"), ["user_id", CELL], "left")
         .select(*events.columns, (F.col("_earlier") + started_here).alias("session_id"))
     )

@@ -34,7 +34,7 @@ def hull(folds: Folds) -> list[Column]:
 
 def span_cells(spans: DataFrame, keys: Sequence[str], gap: Column | int, folds: Folds) -> DataFrame:
     """One numbered span per key and cell. ``gap`` is in seconds and may be an expression over the keys."""
-    return number_cells(spans.groupBy(*keys, _cell(START, gap)).agg(*hull(folds)), keys, gap)
+    return number_cells(spans.groupBy(*keys, cell_of(START, gap)).agg(*hull(folds)), keys, gap)
 
 
 def number_cells(cells: DataFrame, keys: Sequence[str], gap: Column | int) -> DataFrame:
@@ -53,15 +53,10 @@ def fuse_spans(spans: DataFrame, keys: Sequence[str], gap: Column | int, folds:
     return cells.groupBy(*keys, "session_number").agg(*hull(folds)).drop("session_number")
 
 
-def label_spans(rows: DataFrame, keys: Sequence[str], gap: Column | int, start: str, end: str) -> DataFrame:
-    """Give each row, spanning its columns ``start`` to ``end``, the facts of the fused group that it falls in.
-
-    These are ``session_number``, ``session_start_time``, ``session_end_time`` and ``session_rows``. Rows meet
-    their labels in an equi-join on key and cell, which adaptive execution splits further if one cell is hot.
-    """
-    spans = rows.select(*keys, F.col(start).alias(START), F.col(end).alias(END), F.lit(1).alias("session_rows"))
+def cell_labels(spans: DataFrame, keys: Sequence[str], gap: Column | int) -> DataFrame:
+    """For each key and cell, its fused group's ``session_number``, bounds and number of spans (``session_rows``)."""
     session = Window.partitionBy(*keys, "session_number")
-    labels = span_cells(spans, keys, gap, {"session_rows": F.sum}).select(
+    return span_cells(spans.withColumn("session_rows", F.lit(1)), keys, gap, {"session_rows": F.sum}).select(
         *keys,
         CELL,
         "session_number",
@@ -69,11 +64,22 @@ def label_spans(rows: DataFrame, keys: Sequence[str], gap: Column | int, start:
         F.max(END).over(session).alias(END),
         F.sum("session_rows").over(session).alias("session_rows"),
     )
+
+
+def join_labels(rows: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace the cell of each row by its labels. Adaptive execution splits the join further if one cell is hot."""
     # The labels grow with the table, so they are never broadcast, whatever Spark estimates their size to be.
-    return rows.select("*", _cell(start, gap)).join(labels.hint("merge"), [*keys, CELL], "left").drop(CELL)
+    return rows.join(labels.hint("merge"), [*keys, CELL], "left").drop(CELL)
+
+
+def label_spans(rows: DataFrame, keys: Sequence[str], gap: Column | int, start: str, end: str) -> DataFrame:
+    """Give each row, spanning its columns ``start`` to ``end``, the :func:`cell_labels` of the group it falls in."""
+    labels = cell_labels(rows.select(*keys, F.col(start).alias(START), F.col(end).alias(END)), keys, gap)
+    return join_labels(rows.select("*", cell_of(start, gap)), labels, keys)
 
 
-def _cell(time: str, gap: Column | int) -> Column:
+def cell_of(time: str, gap: Column | int) -> Column:
+    """The cell that holds a time."""
     if not isinstance(gap, Column) and gap < 0:
         raise ValueError(f"gap must not be negative, got {gap}")
     return time_cell(time, F.lit(gap).cast("bigint") + 1).alias(CELL)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY, plus_seconds
-from footfall.operators.gaps import label_events, session_products
+from footfall.operators.gaps import session_details
 from footfall.operators.scans import least_from
 from footfall.operators.spans import event_spans, span_cells
 from footfall.schema import CART_ADD, CHECKOUT, DEFAULT_GAP, END, OPEN_PAGE, SESSION_KEYS, START
@@ -47,7 +47,7 @@ def entry_exit_products(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
         "only_product_sessions": F.count("*").over(session) == 1,
     }
     return (
-        session_products(events, gap=gap)
+        session_details(events, "product", gap=gap)
         .where(F.col("product").isNotNull())
         .withColumns(roles)
         .groupBy("category", "product")
@@ -73,10 +73,9 @@ def abandoned_carts(events: DataFrame, catalog: DataFrame, patience: int = DAY,
     Carts whose time had not run out at the last event are left out.
     """
     carts = pin(
-        label_events(events, gap=gap)
+        session_details(events, "product", "event_type", gap=gap)
         .where((F.col("event_type") == CART_ADD) & F.col("product").isNotNull())
-        .groupBy(*SESSION_KEYS, END, "product")
-        .agg(F.min("event_time").alias("cart_time"))
+        .select(*SESSION_KEYS, END, "product", F.col("first_time").alias("cart_time"))
     )
     deadline = plus_seconds(END, patience)
     return (

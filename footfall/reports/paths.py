@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import session_duration
-from footfall.operators.gaps import label_events
+from footfall.operators.gaps import labelled_groups
 from footfall.operators.ranks import first_rows
-from footfall.operators.scans import SLICE, time_slice
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, START
 from footfall.sources.scratch import pin
 
@@ -21,17 +20,16 @@ def top_session_paths(
 ) -> DataFrame:
     """Each category's ``n`` most common sequences of event types, immediate repeats reduced to one.
 
-    Paths are never cut short. They are built slice by slice, and the pieces of a session with more than
+    Paths are never cut short. They are built in pieces of a few minutes, and those of a session with more than
     ``huge_session`` events are put together only if its path could be among the leaders.
     """
-    actions = F.sort_array(F.collect_set(F.struct("event_time", "event_type")))["event_type"]
+    action = F.when(F.isnotnull("event_type"), F.struct("event_time", "event_type"))
+    actions = F.sort_array(F.collect_set(action))["event_type"]
     pieces = pin(
-        label_events(events, gap=gap)
-        .where(F.isnotnull("event_type"))
-        .withColumns({"is_huge": F.col("session_rows") > huge_session, SLICE: time_slice("event_time")})
-        .groupBy(*_SESSION, "is_huge", SLICE)
-        .agg(actions.alias("actions"))
-        .withColumn("actions", _without_repeats("actions"))
+        labelled_groups(events, aggregates=[actions.alias("actions")], gap=gap)
+        .where(F.size("actions") > 0)
+        .withColumns({"is_huge": F.col("session_rows") > huge_session, "actions": _without_repeats("actions")})
+        .select(*_SESSION, "is_huge", "first_time", "actions")
     )
     if not pieces.where("is_huge").isEmpty():
         pieces = pieces.join(_hopeless_sessions(pieces, n), _SESSION, "left_anti")
@@ -39,7 +37,7 @@ def top_session_paths(
 
 
 def _leading_paths(pieces: DataFrame, n: int) -> DataFrame:
-    actions = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "actions")))["actions"])
+    actions = F.flatten(F.sort_array(F.collect_list(F.struct("first_time", "actions")))["actions"])
     paths = (
         pieces.groupBy(*_SESSION)
         .agg(actions.alias("actions"))
@@ -52,7 +50,7 @@ def _leading_paths(pieces: DataFrame, n: int) -> DataFrame:
 
 def _hopeless_sessions(pieces: DataFrame, n: int) -> DataFrame:
     """The huge sessions that cannot lead: fewer paths have their length than sessions have the last leader's path."""
-    previous_action = F.lag(F.element_at("actions", -1)).over(Window.partitionBy(*_SESSION).orderBy(SLICE))
+    previous_action = F.lag(F.element_at("actions", -1)).over(Window.partitionBy(*_SESSION).orderBy("first_time"))
     first_new = F.when(F.element_at("actions", 1) == previous_action, 2).otherwise(1)
     new_actions = F.slice("actions", "first_new", F.size("actions"))
     characters = F.length(F.array_join(new_actions, "")) + F.size(new_actions) * len(SEPARATOR)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import seconds_between
 from footfall.functions.frames import rows_so_far
 from footfall.functions.sessions import session_duration
-from footfall.operators.gaps import gap_session_table, label_events
+from footfall.operators.gaps import gap_session_table, labelled_groups, session_details
 from footfall.operators.ranks import lower_medians
 from footfall.operators.spans import CELL, event_spans, span_cells
 from footfall.schema import DEFAULT_GAP, END, SESSION_COLUMNS, SESSION_KEYS, START
@@ -46,10 +46,10 @@ def sessions_with_repaired_categories(raw_events: DataFrame, catalog: DataFrame,
 def site_visits(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     """Sessions across all categories, numbered per user, with their breadth and the time since the one before."""
     visits = (
-        label_events(events, ["user_id"], gap)
+        labelled_groups(events, ["category", "product"], keys=["user_id"], gap=gap)
         .groupBy("user_id", F.col("session_number").alias("visit_number"), START, END)
         .agg(
-            F.count("*").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.count_distinct("category").alias("categories"),
             F.count_distinct("product").alias("products"),
         )
@@ -102,12 +102,8 @@ def compare_tracker_sessions(tagged: DataFrame, gap: int = DEFAULT_GAP) -> DataF
     def pairs(rows: Column, group_size: Column) -> Column:
         return rows.cast("double") * (group_size - 1) / 2
 
-    shared, in_gap_session, in_tracker_session = F.col("shared"), F.col("session_rows"), F.col("tracker_rows")
-    overlaps = (
-        label_events(tagged, gap=gap)
-        .groupBy(*SESSION_KEYS, "session_id", "session_number", in_gap_session)
-        .agg(F.count("*").alias("shared"))
-    )
+    shared, in_gap_session, in_tracker_session = F.col("event_count"), F.col("session_rows"), F.col("tracker_rows")
+    overlaps = session_details(tagged, "session_id", gap=gap)
     tracker_sessions = overlaps.groupBy(*SESSION_KEYS, "session_id").agg(
         F.sum(shared).alias("tracker_rows"),
         F.max("session_number").alias("session_number"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import Weighting, session_duration, session_weight
-from footfall.operators.gaps import gap_session_table, session_products
+from footfall.operators.gaps import gap_session_table, session_details
 from footfall.operators.joins import stack
 from footfall.operators.ranks import lower_medians, top_ranks
 from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, START
@@ -85,7 +85,7 @@ def time_spent_by_level(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     return stack(
         level("session", sessions, "user_id", START),
         level("user", sessions, "user_id"),
-        level("product", session_products(events, gap=gap), "product"),
+        level("product", session_details(events, "product", gap=gap), "product"),
     ).select("level", "category", "user_id", START, "product", "event_weighted_seconds", "session_seconds")
 
 

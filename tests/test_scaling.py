@@ -15,7 +15,8 @@ from footfall.operators.joins import broadcast_if_small
 from footfall.operators.moves import product_moves
 from footfall.plans.inputs import category_events, shop_sessions, user_events
 from footfall.reports.audience import flag_bursty_users
-from footfall.reports.journeys import session_funnel
+from footfall.reports.journeys import entry_exit_products, session_funnel
+from footfall.reports.paths import top_session_paths
 from footfall.reports.quality import event_quality_by_day
 from footfall.reports.session_rules import gap_sensitivity, site_visits
 from footfall.reports.time_spent import elapsed_time_report
@@ -42,6 +43,8 @@ SKEW_PROOF = {
     "capped_sessions": capped_sessions,
     "product_moves": product_moves,
     "site_visits": site_visits,
+    "entry_exit_products": entry_exit_products,
+    "top_session_paths": top_session_paths,
     "flag_bursty_users": flag_bursty_users,
     "attach_bounds": lambda events: footfall.attach_bounds(events.withColumn("session_id", F.upper("user_id"))),
     "event_quality_by_day": lambda events: event_quality_by_day(events.withColumn("received_at", events.event_time)),
