@@ -109,8 +109,8 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     width = max(map(len, QUERIES))
-    for name, query in QUERIES.items():
-        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}\n" for name, query in QUERIES.items()]
+    print("".join(lines), end="")
 
 
 def _preview(tables: Mapping[str, DataFrame]) -> None:

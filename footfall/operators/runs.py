@@ -30,11 +30,13 @@ def run_table(
     detail: Sequence[str] = (),
     timeout: int | None = None,
     folds: Folds | None = None,
+    keep_pieces: bool = False,
 ) -> DataFrame:
     """One row per run and value of ``detail``, with the bounds of the whole run.
 
     A key's steps are ordered by ``event_time``, then ``by``. A run ends where a ``by`` column changes or is null,
-    or after a pause of more than ``timeout`` seconds. ``folds`` defaults to summing ``event_count``.
+    or after a pause of more than ``timeout`` seconds. ``folds`` defaults to summing ``event_count``. With
+    ``keep_pieces``, a row also lists the bounds and folded columns of its ``pieces``, at most one per slice.
     """
     folds = {"event_count": F.sum} if folds is None else folds
     time = F.col("event_time")
@@ -57,11 +59,12 @@ def run_table(
     opens_run = F.when(
         F.col(SLICE) == F.lag(SLICE).over(in_lane), F.col("_piece") != F.lag("_piece").over(in_lane)
     ).otherwise(~_continues(by, in_lane, timeout, seconds_between(reached, START)))
+    piece_list = [F.collect_list(F.struct(START, END, *folds)).alias("pieces")] if keep_pieces else []
     runs = (
         pieces.withColumn("_opens", opens_run)
         .withColumn("_run", F.count_if("_opens").over(rows_so_far(in_lane)))
         .groupBy(*keys, "_lane", "_run", *by, *detail)
-        .agg(*hull(folds))
+        .agg(*hull(folds), *piece_list)
     )
     if detail:
         whole_run = Window.partitionBy(*keys, "_lane", "_run")

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of, week_of
@@ -11,8 +11,10 @@ from footfall.functions.sessions import session_duration
 from footfall.operators.scans import total_before
 from footfall.schema import START
 
-# HyperLogLog with 2^14 registers: 8 KiB at most, and a standard error of 0.8%.
+# HyperLogLog with 2^14 registers: 16 KiB at most, and a standard error of 0.8%. An overlap adds up the errors of
+# three estimates, so its sketches are four times as large.
 USER_SKETCH_BITS = 14
+OVERLAP_SKETCH_BITS = 16
 
 # KLL with k = 800: about 20 KiB at most, and a rank error below 0.4%.
 DURATION_SKETCH_K = 800
@@ -20,7 +22,7 @@ DURATION_SKETCH_K = 800
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One ``sketch`` of the distinct users per category and ``day``."""
-    return _user_sketches(events.withColumn("day", day_of("event_time")), ["category", "day"])
+    return _user_sketches(events.withColumn("day", day_of("event_time")), ["category", "day"], USER_SKETCH_BITS)
 
 
 def distinct_users(daily_sketches: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def distinct_users(daily_sketches: DataFrame) -> DataFrame:
     return (
         daily_sketches.select("category", "sketch", periods.alias("period", "period_start"))
         .groupBy("category", "period", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+        .agg(_estimate(F.hll_union_agg("sketch")).alias("users"))
     )
 
 
@@ -75,23 +77,29 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 
     The result has a row per pair by definition. Only the categories' sketches are paired, never users or events.
     """
-    numbered = total_before(_user_sketches(events, ["category"]), "position", F.lit(1), ["category"])
+    audiences = _user_sketches(events, ["category"], OVERLAP_SKETCH_BITS)
+    numbered = total_before(audiences, "position", F.lit(1), ["category"])
 
     def side(letter: str) -> DataFrame:
         return numbered.toDF(*(f"{name}_{letter}" for name in numbered.columns))
 
     earlier = F.explode(F.sequence(F.lit(0), F.col("position") - 1)).alias("position_a")
     pairs = numbered.where(F.col("position") > 0).select(earlier, F.col("position").alias("position_b"))
-    in_a, in_b, either = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b"), F.col("either_users")
+    in_a, in_b, either = _estimate("sketch_a"), _estimate("sketch_b"), F.col("either_users")
     shared = F.greatest(F.least(in_a + in_b - either, either), F.lit(0))
     return (
         pairs.join(side("a"), "position_a")
         .join(side("b"), "position_b")
-        .withColumn("either_users", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
+        .withColumn("either_users", _estimate(F.hll_union("sketch_a", "sketch_b")))
         .select("category_a", "category_b", either, shared.alias("shared_users"))
     )
 
 
-def _user_sketches(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _estimate(sketch: Column | str) -> Column:
+    # A sketch that has been through a union is estimated from its registers alone, whatever order its ids came in.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def _user_sketches(events: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
     # Ids are hashed first because the sketch would ignore the empty id.
-    return events.groupBy(*keys).agg(F.hll_sketch_agg(F.xxhash64("user_id"), USER_SKETCH_BITS).alias("sketch"))
+    return events.groupBy(*keys).agg(F.hll_sketch_agg(F.xxhash64("user_id"), bits).alias("sketch"))

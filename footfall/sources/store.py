@@ -98,12 +98,12 @@ class Store:
         paths = [f"{self._folder.path}/{folder}" for name in sorted(chosen) for folder in live.get(name, [])]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows. Columns that the table does not have are left out."""
-        self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame) -> set[str]:
+        """Add the rows, without any columns that the table lacks, and return the partitions they went to."""
+        return self.replace(table, rows, partitions=())
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Put the rows in place of the given partitions, or of all."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> set[str]:
+        """Put the rows in place of the given partitions, or of all, and return the partitions they went to."""
         target = f"{table.name}/{self._state['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
         typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition().cast("string"))
         if table.partition is not _undivided:
@@ -122,6 +122,7 @@ class Store:
             live.pop(name, None)
         for name, folder in written.items():
             live.setdefault(name, []).append(folder)
+        return set(written)
 
     def add(self, table: Table, changes: DataFrame, counters: Sequence[str]) -> DataFrame:
         """Add signed ``counters`` to the rows that agree in all other columns, and return the net changes.

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.joins import broadcast_if_small, look_up
 from footfall.operators.runs import count_steps, run_table
 from footfall.reports.time_spent import leading_products, time_spent
 from footfall.schema import DEFAULT_TOP_N, END, START
@@ -15,70 +15,91 @@ from footfall.sources.store import Table
 from footfall.streaming.job import StreamJob
 
 PRODUCT_TOTALS = Table("product_totals", "product string, category string, session_duration bigint")
-RANKING = PRODUCT_TOTALS._replace(name="ranking")
+RANKING = Table("ranking", PRODUCT_TOTALS.schema)
+
+# The partition of runs whose user has not come back yet. Its name sorts after every day.
+_NOT_YET = "open"
 
 
 class ProductSessionStream(StreamJob):
     """Keeps the table of product sessions current.
 
-    A late event on another product splits the run that it falls into, so the seconds of all events are kept as
-    ``steps``. A batch rebuilds only the runs of its own users, from the last one that starts before their new events.
+    Runs have no timeout, so a new event can prolong a run that ended weeks ago. A run is therefore filed under the
+    day on which its user next came back: events from some day on can only change runs filed under that day or a
+    later one. These are rebuilt, for the batch's users, from the stored steps of those days and from an outline that
+    each run keeps of its earlier part. Nothing older is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, detail: Sequence[str] = ()):
         super().__init__(spark, folder)
         self._detail = tuple(detail)
-        shared = ", ".join(f"{name} string" for name in ("user_id", "product", *detail))
-        self._steps = Table("steps", f"{shared}, event_time timestamp_ntz, event_count bigint")
-        self._runs = Table(
+        labels = ", ".join(f"{name} string" for name in ("user_id", "product", *detail))
+        span = f"{START} timestamp_ntz, {END} timestamp_ntz, event_count bigint"
+        self.steps = Table(
+            "steps", f"{labels}, event_time timestamp_ntz, event_count bigint", lambda: day_of("event_time")
+        )
+        self.runs = Table(
             "product_sessions",
-            f"{shared}, {START} timestamp_ntz, {END} timestamp_ntz, event_count bigint",
-            lambda: day_of(START),
+            f"{labels}, {span}, pieces array<struct<{span}>>, next_active_day date",
+            lambda: F.coalesce(F.col("next_active_day").cast("string"), F.lit(_NOT_YET)),
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        self._update_runs(batch)
+        events = usable_events(batch, ["user_id"])
+        if days := self.store.append(self.steps, count_steps(events, *self._detail)):
+            self._rebuild(events.select("user_id").distinct(), min(days))
 
     def result(self) -> DataFrame:
-        return self.store.read(self._runs).where(F.col("product").isNotNull())
+        return self.store.read(self.runs).where(F.isnotnull("product")).drop("pieces", "next_active_day")
 
-    def _update_runs(self, batch: DataFrame) -> DataFrame:
-        """Return the runs that changed; those taken back have a negative ``event_count``."""
-        events = usable_events(batch, ["user_id"])
-        self.store.append(self._steps, count_steps(events, *self._detail))
-        steps, stale = self.store.read(self._steps), self.store.read(self._runs)
-        if self.store.partitions(self._runs):
-            restarts = broadcast_if_small(_restart_points(events, stale))
-            steps, stale = _from_restart(steps, "event_time", restarts), _from_restart(stale, START, restarts)
-        taken_back = stale.withColumn("event_count", -F.col("event_count"))
-        changes = run_table(steps, detail=self._detail).unionByName(taken_back)
-        return self.store.add(self._runs, changes, ["event_count"])
+    def _rebuild(self, users: DataFrame, first_day: str) -> None:
+        steps = self._read_from(self.steps, first_day)
+        if reopened := self._partitions_from(self.runs, first_day):
+            stored, users = self.store.read(self.runs, reopened), broadcast_if_small(users)
+            steps = steps.unionByName(_outline(stored, first_day).select(*steps.columns))
+            rebuilt = self._filed_runs(steps.join(users, "user_id", "left_semi"))
+            runs = rebuilt.unionByName(stored.join(users, "user_id", "left_anti"))
+        else:
+            runs = self._filed_runs(steps)
+        self.store.replace(self.runs, runs, reopened)
+
+    def _filed_runs(self, steps: DataFrame) -> DataFrame:
+        active = steps.select("user_id", day_of("event_time").alias("day")).distinct()
+        returns = active.withColumn("next_active_day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")))
+        runs = run_table(steps, detail=self._detail, keep_pieces=True)
+        return look_up(runs.withColumn("day", day_of(END)), returns, ["user_id", "day"]).drop("day")
+
+    def _partitions_from(self, table: Table, first_day: str) -> list[str]:
+        return [name for name in self.store.partitions(table) if name >= first_day]
+
+    def _read_from(self, table: Table, first_day: str) -> DataFrame:
+        return self.store.read(table, self._partitions_from(table, first_day))
 
 
 class TopProductStream(ProductSessionStream):
-    """Keeps each category's top products current, from the runs that each batch adds and takes back."""
+    """Keeps each category's top products current, by the difference that each batch makes to the runs it reopens."""
 
     def __init__(self, spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N):
         super().__init__(spark, folder, detail=["category"])
         self._n = n
 
-    def absorb(self, batch: DataFrame) -> None:
-        gains = time_spent(self._update_runs(batch), ["product", "category"])
-        self.store.add(PRODUCT_TOTALS, gains, ["session_duration"])
-        self.store.replace(RANKING, leading_products(self.store.read(PRODUCT_TOTALS), self._n))
-
     def result(self) -> DataFrame:
         return self.store.read(RANKING)
 
-
-def _restart_points(events: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each user of the events, the time and product of the last run that starts before them, or null."""
-    earliest = broadcast_if_small(events.groupBy("user_id").agg(F.min("event_time").alias("earliest")))
-    opening = F.when(F.col(START) < F.col("earliest"), F.struct(F.col(START).alias("time"), "product"))
-    stored = runs.join(earliest, "user_id").groupBy("user_id").agg(F.max(opening).alias("restart"))
-    return earliest.select("user_id").join(stored, "user_id", "left")
+    def _rebuild(self, users: DataFrame, first_day: str) -> None:
+        taken_back = self._read_from(self.runs, first_day).withColumn("event_count", -F.col("event_count"))
+        super()._rebuild(users, first_day)
+        gains = time_spent(self._read_from(self.runs, first_day).unionByName(taken_back), ["product", "category"])
+        self.store.add(PRODUCT_TOTALS, gains, ["session_duration"])
+        self.store.replace(RANKING, leading_products(self.store.read(PRODUCT_TOTALS), self._n))
 
 
-def _from_restart(rows: DataFrame, time: str, restarts: DataFrame) -> DataFrame:
-    position = F.struct(F.col(time).alias("time"), "product")
-    return rows.join(restarts, "user_id").where(F.isnull("restart") | (position >= F.col("restart"))).drop("restart")
+def _outline(runs: DataFrame, first_day: str) -> DataFrame:
+    """Steps in place of the runs' events before the day: each piece's first second, and its last with the count."""
+    return (
+        runs.drop(START, END, "event_count")
+        .select("*", F.inline("pieces"))
+        .where(day_of(END) < F.lit(first_day).cast("date"))
+        .withColumn("event_time", F.explode(F.array_distinct(F.array(START, END))))
+        .withColumn("event_count", F.when(F.col("event_time") == F.col(END), F.col("event_count")).otherwise(0))
+    )

@@ -98,6 +98,17 @@ def test_sketches_stay_small_and_accurate_far_beyond_their_exact_range(spark):
     assert (hot.user_id, hot.events) == ("hot", pytest.approx(rows / 3, abs=0.001 * rows))
 
 
+def test_order_and_repeats_do_not_change_a_distinct_count(spark):
+    ids = spark.range(0, 50_000, 1, 1).select(
+        F.lit("c").alias("category"),
+        F.col("id").cast("string").alias("user_id"),
+        from_epoch_seconds(F.lit(0)).alias("event_time"),
+    )
+    variants = [ids, ids.sortWithinPartitions(F.desc("user_id")), ids.union(ids).repartition(5)]
+    counts = [sketches.distinct_users(sketches.daily_user_sketches(rows)).collect() for rows in variants]
+    assert len({row.users for rows in counts for row in rows}) == 1
+
+
 def test_sampled_users_keep_all_their_sessions(spark, shop):
     sessions = exact(shop, f"SELECT {SESSION} FROM {SESSIONS}")
     sample = traffic.sample_user_sessions(spark, shop).collect()

@@ -3,12 +3,14 @@
 import random
 from collections.abc import Callable
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.functions.clock import DAY
 from footfall.plans import streams
 from footfall.schema import END, EVENT_SCHEMA, START
 from footfall.sources.tables import read_table, stream_table
@@ -105,6 +107,39 @@ def test_a_late_event_splits_a_product_run(spark, tmp_path):
     assert values(job.result(), START, END, "product") == expected
 
 
+def test_an_old_run_is_prolonged_and_split_without_reading_old_files(spark, tmp_path):
+    job = ProductSessionStream(spark, str(tmp_path))
+    job.apply_batch(events(spark, event(-DAY, "first"), 0, 10, 10, 5000), 0)
+    (settled,) = job.store.read(job.runs, ["2024-01-01"]).inputFiles()
+    # The stored steps are emptied on purpose: reading any of them again would fail.
+    for path in job.store.read(job.steps).inputFiles():
+        Path(urlparse(path).path).write_bytes(b"")
+    job.apply_batch(events(spark, 20 * DAY + 50), 1)
+    job.apply_batch(events(spark, event(20 * DAY, "other")), 2)
+    assert settled in job.result().inputFiles()
+    assert values(job.result(), START, END, "product", "event_count")[1:] == [
+        (0, 5000, "p", 4),
+        (20 * DAY, 20 * DAY, "other", 1),
+        (20 * DAY + 50, 20 * DAY + 50, "p", 1),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        (TopProductStream, streams.STREAM_TOP_PRODUCTS_SQL),
+        (CategoryActivityStream, streams.STREAM_CATEGORY_ACTIVITY_SQL),
+    ],
+    ids=["top products", "activity"],
+)
+def test_batches_in_arrival_order_which_leave_most_partitions_alone(spark, tiny_shop, tmp_path, job_type, sql):
+    job = job_type(spark, str(tmp_path))
+    schema = read_table(spark, tiny_shop, "shop_events").schema
+    for number, part in enumerate(batches(tiny_shop, "shop_events", "received_at")):
+        job.apply_batch(spark.createDataFrame(part, schema), number)
+    assert_matches_sql(job.result(), tiny_shop, sql)
+
+
 def test_a_checkout_after_midnight_stays_with_its_cart(spark, tmp_path):
     job = CartCheckoutStream(spark, str(tmp_path))
     job.apply_batch(events(spark, event(100, action="checkout")), 0)
