@@ -44,9 +44,11 @@ def page_rank(
             .applyInArrow(lambda held, links: _drain_block(held, links, damping), _MASS_SCHEMA)
         )
         mass = pin(pushed.groupBy("node").agg(F.sum("kept").alias("kept"), F.sum("pending").alias("pending")))
-        kept, pending = mass.select(F.sum("kept"), F.sum("pending")).first()
-        if not pending or 2 * pending / (1 - damping) < tolerance * kept:
+        kept, unsettled, mean = mass.select(F.sum("kept"), F.sum(F.abs("pending")), F.avg("pending")).first()
+        if not unsettled or 2 * unsettled / (1 - damping) < tolerance * kept:
             return mass.select("node", (F.col("kept") / F.lit(kept)).alias("score"))
+        # Taking the same amount from every node only rescales x, and lets the rest cancel out instead of fading.
+        mass = mass.withColumn("pending", F.col("pending") - mean)
 
 
 @runs_on_executors
@@ -60,7 +62,7 @@ def _drain_block(held: pa.Table, links: pa.Table, damping: float) -> pa.Table:
     own = slice(len(held))
     kept, pending = np.zeros((2, len(nodes)))
     kept[own], pending[own] = held["kept"].to_numpy(), held["pending"].to_numpy()
-    while pending[own].sum() > np.finfo(float).eps * kept.sum():
+    while np.abs(pending[own]).sum() > np.finfo(float).eps * len(held):
         flow = pending[source] * share
         kept[own] += pending[own]
         pending[own] = 0

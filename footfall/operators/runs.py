@@ -39,35 +39,12 @@ def run_table(
     ``keep_pieces``, a row also lists the bounds and folded columns of its ``pieces``, at most one per slice.
     """
     folds = {"event_count": F.sum} if folds is None else folds
-    time = F.col("event_time")
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, *by)
-    opens_piece = ~_continues(by, in_slice, timeout, seconds_between(F.lag(time).over(in_slice), time))
-    last_piece = F.count_if("_opens").over(all_rows(in_slice))
-    is_inner = (F.col("_piece") > 1) & (F.col("_piece") < F.col("_last_piece"))
-    pieces = (
-        steps.withColumn(SLICE, time_slice(time))
-        .withColumn("_opens", opens_piece)
-        .withColumns({"_piece": F.count_if("_opens").over(rows_so_far(in_slice)), "_last_piece": last_piece})
-        .withColumns({START: time, END: time, "_lane": F.when(is_inner, F.col(SLICE))})
-        .groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail)
-        .agg(*hull(folds))
-    )
-
-    # Inner pieces keep their slice as a lane; the outer pieces of a key share the null lane.
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece", START)
-    reached = F.max(END).over(rows_before(in_lane))
-    opens_run = F.when(
-        F.col(SLICE) == F.lag(SLICE).over(in_lane), F.col("_piece") != F.lag("_piece").over(in_lane)
-    ).otherwise(~_continues(by, in_lane, timeout, seconds_between(reached, START)))
+    pieces = _pieces(steps, keys, by, timeout).groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail).agg(*hull(folds))
+    run = [*keys, "_lane", "_run"]
     piece_list = [F.collect_list(F.struct(START, END, *folds)).alias("pieces")] if keep_pieces else []
-    runs = (
-        pieces.withColumn("_opens", opens_run)
-        .withColumn("_run", F.count_if("_opens").over(rows_so_far(in_lane)))
-        .groupBy(*keys, "_lane", "_run", *by, *detail)
-        .agg(*hull(folds), *piece_list)
-    )
+    runs = _stitched(pieces, keys, by, timeout).groupBy(*run, *by, *detail).agg(*hull(folds), *piece_list)
     if detail:
-        whole_run = Window.partitionBy(*keys, "_lane", "_run")
+        whole_run = Window.partitionBy(*run)
         runs = runs.withColumns({START: F.min(START).over(whole_run), END: F.max(END).over(whole_run)})
     return runs.drop("_lane", "_run")
 
@@ -110,6 +87,34 @@ def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), colu
     return unfold_copies(labelled).select(*events.columns, readable_session_id(keys).alias("session_id"), START, END)
 
 
+def _pieces(steps: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: int | None) -> DataFrame:
+    """The steps as spans, with the number of their ``_piece`` within the slice and the ``_lane`` it is stitched in.
+
+    Inner pieces are complete and keep their slice as a lane. The outer pieces of a key share the null lane.
+    """
+    time = F.col("event_time")
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, *by)
+    opens = ~_continues(by, in_slice, timeout, seconds_between(F.lag(time).over(in_slice), time))
+    openings = F.count_if("_opens")
+    is_inner = (F.col("_piece") > 1) & (F.col("_piece") < F.col("_last_piece"))
+    return (
+        steps.withColumn(SLICE, time_slice(time))
+        .withColumn("_opens", opens)
+        .withColumns({"_piece": openings.over(rows_so_far(in_slice)), "_last_piece": openings.over(all_rows(in_slice))})
+        .withColumns({START: time, END: time, "_lane": F.when(is_inner, F.col(SLICE))})
+    )
+
+
+def _stitched(pieces: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: int | None) -> DataFrame:
+    """Add the number of each piece's ``_run`` within its lane. Two pieces of one slice are never the same run."""
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece", START)
+    pause = seconds_between(F.max(END).over(rows_before(in_lane)), START)
+    in_same_slice = F.col(SLICE) == F.lag(SLICE).over(in_lane)
+    is_new_piece = F.col("_piece") != F.lag("_piece").over(in_lane)
+    opens = F.when(in_same_slice, is_new_piece).otherwise(~_continues(by, in_lane, timeout, pause))
+    return pieces.withColumn("_opens", opens).withColumn("_run", F.count_if("_opens").over(rows_so_far(in_lane)))
+
+
 def _seams(outer_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """From the first and last row of each slice: what to add to its piece numbers, and how far its outer runs go."""
     in_order = Window.partitionBy(*keys).orderBy(SLICE, "_is_last")

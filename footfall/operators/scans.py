@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, time_cell
+from footfall.functions.clock import time_cell
 from footfall.functions.frames import rows_before
 from footfall.operators.joins import stack
 from footfall.sources.scratch import pin
 
 SLICE = "_slice"
-SLICE_SECONDS = HOUR
+
+# Long enough to hold most visits whole, and short enough to spread a burst of an hour over several tasks.
+SLICE_SECONDS = 600
 
 _RANGE_OFFSETS = pa.schema({"_range": pa.int32(), "_offset": pa.int64()})
 _AGGREGATES = {
@@ -126,9 +128,9 @@ def with_nearby(
     """Add window columns that look at most ``before`` seconds back and ``after`` seconds ahead within a key.
 
     ``build_columns`` receives a partitioned window and returns the new columns by name. Every slice gets a copy of
-    the rows just outside it, so one shuffle is enough.
+    the rows just outside it, so one shuffle is enough. Slices are widened to keep the copies to about a fifth.
     """
-    width = max(SLICE_SECONDS, 4 * (before + after))
+    width = max(SLICE_SECONDS, 5 * (before + after))
     slices = F.sequence(time_cell(time, width, -after), time_cell(time, width, before))
     return (
         rows.withColumn(SLICE, F.explode(slices))

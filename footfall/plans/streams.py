@@ -12,6 +12,7 @@ from footfall.streaming.deadline import DeadlineSessionStream
 from footfall.streaming.gap_sessions import CategoryReportStream, GapSessionStream
 from footfall.streaming.intake import SessionMatchStream, match_summary
 from footfall.streaming.job import StreamJob
+from footfall.streaming.monitor import feed_health, start_health_log
 from footfall.streaming.product_sessions import ProductSessionStream, TopProductStream
 
 
@@ -97,3 +98,20 @@ def stream_match_sessions(spark: SparkSession, data_dir: str, folder: str | None
     sessions = read_table(spark, data_dir, "session_buffers")
     job = SessionMatchStream(spark, folder or scratch_folder(spark, "matched_events"), sessions)
     return match_summary(job.catch_up(stream_table(spark, data_dir, "late_events")).result())
+
+
+STREAM_FEED_HEALTH_SQL = """
+SELECT time_bucket(INTERVAL 5 MINUTE, received_at) AS period_start, count(*) AS row_count,
+       count(*) FILTER (user_id IS NULL OR category IS NULL OR event_time IS NULL) AS unusable_rows,
+       count(*) FILTER (product IS NULL) AS null_product_rows,
+       count(*) FILTER (received_at > event_time + INTERVAL 300 SECOND) AS late_rows,
+       count(*) FILTER (received_at < event_time) AS early_rows
+FROM shop_events WHERE period_start + INTERVAL 6 MINUTE <= (SELECT max(received_at) FROM shop_events) GROUP BY ALL"""
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """A log of arrivals and faulty rows for every finished five minutes of the feed, to notice an outage at once."""
+    folder = folder or scratch_folder(spark, "feed_health")
+    health = feed_health(stream_table(spark, data_dir, "shop_events"))
+    start_health_log(health, folder).awaitTermination()
+    return spark.read.schema(health.schema).parquet(folder)

@@ -21,22 +21,28 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     )
 
 
-def event_quality_by_day(feed: DataFrame, late_after: int = DEFAULT_GAP) -> DataFrame:
-    """Per day of arrival, the rows that are unusable, lack a product, repeat, or come late, early or out of order."""
+def fault_counts(late_after: int = DEFAULT_GAP) -> list[Column]:
+    """Aggregates that count a feed's rows, and those whose fault shows in the row itself."""
     time, received = F.col("event_time"), F.col("received_at")
-    day = day_of(received).alias("received_day")
-    is_unusable = F.isnull("user_id") | F.isnull("category") | F.isnull(time)
-    plain = feed.groupBy(day).agg(
+    return [
         F.count("*").alias("row_count"),
-        F.count_if(is_unusable).alias("unusable_rows"),
+        F.count_if(F.isnull("user_id") | F.isnull("category") | F.isnull(time)).alias("unusable_rows"),
         F.count_if(F.isnull("product")).alias("null_product_rows"),
         F.count_if(received > plus_seconds(time, late_after)).alias("late_rows"),
         F.count_if(received < time).alias("early_rows"),
-    )
+    ]
+
+
+def event_quality_by_day(feed: DataFrame, late_after: int = DEFAULT_GAP) -> DataFrame:
+    """Per day of arrival, the rows that are unusable, lack a product, repeat, or come late, early or out of order."""
+    time, received = F.col("event_time"), F.col("received_at")
+    day = day_of(received).alias("received_day")
+    plain = feed.groupBy(day).agg(*fault_counts(late_after))
     originals = distinct_events(feed).select(day_of("first_received_at").alias("received_day"), F.lit(1).alias("new"))
 
     # Rows that arrive together are ordered by event time, so they cannot overtake each other.
-    arrivals = feed.where(~is_unusable).groupBy(*SESSION_KEYS, received, time).agg(F.count("*").alias("rows"))
+    usable = feed.dropna(subset=[*SESSION_KEYS, "event_time"])
+    arrivals = usable.groupBy(*SESSION_KEYS, received, time).agg(F.count("*").alias("rows"))
     tracked = running(arrivals, "latest", "max", "event_time", SESSION_KEYS, [received, time], time_slice(received))
     overtaken = tracked.where(F.col("latest") > time).select(day, F.col("rows").alias("out_of_order_rows"))
 

@@ -134,6 +134,14 @@ class Store:
             self.replace(table, net_counts(self.read(table, touched).unionByName(changes), counters), touched)
         return changes
 
+    def unused_folders(self) -> list[str]:
+        """Paths left by earlier runs or failed writes, which a retention job may clear while no writer is running."""
+        in_use, unused = _in_use(self._state) | self._made_here, []
+        for write in (f"{table}/{name}" for table in self._state["tables"] for name in self._folder.entries(table)):
+            parts = [f"{write}/{entry}" for entry in self._folder.entries(write) if entry.startswith("part=")]
+            unused += [name for name in parts if name not in in_use] if write in in_use else [write]
+        return [f"{self._folder.path}/{name}" for name in unused]
+
     def _latest_version(self) -> int:
         published = [name for name in self._folder.entries("_manifests") if name.endswith(".json")]
         return int(published[-1].removesuffix(".json")) if published else 0

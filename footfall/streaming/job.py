@@ -9,6 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.sources.store import Store
 
 
+def trigger(every: str | None) -> dict[str, object]:
+    """Trigger arguments for running at an interval or, without one, up to the stream's present end."""
+    return {"availableNow": True} if every is None else {"processingTime": every}
+
+
 class StreamJob(ABC):
     """A job whose tables and progress live in one folder. Built again on that folder, it resumes where it stopped."""
 
@@ -32,8 +37,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or, without one, up to its present end."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger(every))
         return writer.option("checkpointLocation", f"{self.folder}/_progress").start()
 
     def catch_up(self, stream: DataFrame) -> Self:

@@ -60,6 +60,7 @@ def test_a_run_clears_away_only_its_own_old_versions(spark, tmp_path: Path):
         add(store, source, a=1)
     assert inherited <= set(tmp_path.rglob("*.parquet"))
     assert len(list((tmp_path / "counts").iterdir())) == 3
+    assert store.unused_folders() == [str(path.parents[1]) for path in inherited]
 
 
 def test_weekly_deliveries_resume_after_a_failure_and_ignore_replays(spark, awkward_shop, tmp_path):

@@ -4,11 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import footfall
-from footfall.functions.clock import DAY, from_epoch_seconds
+from footfall.functions.clock import DAY, HOUR, from_epoch_seconds
 from footfall.operators.boundaries import session_boundaries
 from footfall.operators.capped import capped_sessions
 from footfall.operators.joins import broadcast_if_small
@@ -20,7 +20,7 @@ from footfall.reports.paths import top_session_paths
 from footfall.reports.quality import event_quality_by_day
 from footfall.reports.session_rules import gap_sensitivity, site_visits
 from footfall.reports.time_spent import elapsed_time_report
-from footfall.sources.scratch import shared_folder
+from footfall.sources.scratch import pin, shared_folder
 from tests.settings import temporary_settings
 
 ROWS = 120_000
@@ -59,19 +59,20 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def skewed_events(spark, copies: bool) -> DataFrame:
-    """A third of the rows are one user's: either one endless session, or copies of a single event."""
+def skewed_events(spark, shape: str) -> DataFrame:
+    """A third of the rows are one user's: an endless session, a burst of two hours, or copies of a single event."""
     is_hot = F.col("id") % 3 == 0
-    number = F.when(is_hot & F.lit(copies), 0).otherwise(F.col("id"))
+    number = F.when(is_hot & F.lit(shape == "copies"), 0).otherwise(F.col("id"))
+    span = F.when(is_hot & F.lit(shape == "burst"), 2 * HOUR).otherwise(10 * DAY)
 
-    def spread(salt: int, choices: int):
+    def spread(salt: int, choices: Column | int) -> Column:
         return F.pmod(F.xxhash64(number, F.lit(salt)), F.lit(choices))
 
     return spark.range(0, ROWS, 1, 16).select(
         F.lit("c").alias("category"),
         spread(1, 50).cast("string").alias("product"),
         F.when(is_hot, "hot").otherwise(spread(2, 5000).cast("string")).alias("user_id"),
-        from_epoch_seconds(spread(3, 10 * DAY)).alias("event_time"),
+        from_epoch_seconds(spread(3, span)).alias("event_time"),
         F.lit("open_page").alias("event_type"),
     )
 
@@ -87,12 +88,12 @@ def most_rows_shuffled_to_one_task(spark, job_group: str) -> int:
     return most
 
 
-@pytest.mark.parametrize("copies", [False, True], ids=["hot user", "copies"])
+@pytest.mark.parametrize("shape", ["endless", "burst", "copies"])
 @pytest.mark.parametrize("name", SKEW_PROOF)
-def test_no_task_receives_the_hot_third(spark, request, name, copies):
+def test_no_task_receives_the_hot_third(spark, request, name, shape):
     spark.sparkContext.setJobGroup(request.node.name, "skew test")
     with temporary_settings(spark, CLUSTER_IN_MINIATURE):
-        SKEW_PROOF[name](skewed_events(spark, copies)).write.format("noop").mode("overwrite").save()
+        SKEW_PROOF[name](skewed_events(spark, shape)).write.format("noop").mode("overwrite").save()
     assert 0 < most_rows_shuffled_to_one_task(spark, request.node.name) < ROWS / 6
 
 
@@ -133,6 +134,15 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     assert "Broadcast" in small and "Broadcast" not in large
 
 
+def test_pinned_rows_live_in_the_shared_folder_and_need_no_source(spark, tmp_path):
+    source = tmp_path / "lines.txt"
+    source.write_text("a\nb\n")
+    pinned = pin(spark.read.text(str(source)))
+    source.write_text("")
+    assert pinned.count() == 2
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -85,6 +85,14 @@ def test_every_streamed_event_is_matched_or_kept_for_later(spark, awkward_shop,
     assert_matches_sql(job.unmatched_events(), awkward_shop, f"{unmatched} WHERE session_id IS NULL")
 
 
+def test_the_health_log_resumes_with_the_periods_that_were_still_open(spark, awkward_shop, tmp_path):
+    (tmp_path / "shop_events.parquet").mkdir()
+    for number, part in enumerate(batches(awkward_shop, "shop_events", "received_at")):
+        pq.write_table(part, tmp_path / "shop_events.parquet" / f"{number}.parquet")
+        log = streams.stream_feed_health(spark, str(tmp_path), str(tmp_path / "log"))
+    assert_matches_sql(log, awkward_shop, streams.STREAM_FEED_HEALTH_SQL)
+
+
 def test_each_csv_file_is_loaded_once_by_its_own_header(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
