@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, days_covered, midnight, plus_seconds, week_of
+from footfall.functions.clock import days_covered, week_of
 from footfall.jobs.stored_sessions import StoredSessions
+from footfall.operators.gaps import gap_session_table
 from footfall.reports.traffic import daily_report
-from footfall.schema import DEFAULT_GAP, END, SESSION_SCHEMA, START
+from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, SESSION_SCHEMA, START
 from footfall.sources.events import usable_events
-from footfall.sources.scratch import pin
+from footfall.sources.scratch import pin, scratch_folder
 from footfall.sources.store import Store, Table, partition_names
+from footfall.sources.tables import replace_table
 
 CHANGE_LOG = Table(
     "change_log", f"delivery string, {SESSION_SCHEMA}, added_events bigint, replaced_sessions bigint, change string"
@@ -28,7 +30,7 @@ class WeeklySessions:
     """A session table fed by weekly deliveries. Each session knows the ``last_delivery`` that gave it an event."""
 
     def __init__(self, spark: SparkSession, folder: str, gap: int = DEFAULT_GAP):
-        self._store = Store(spark, folder)
+        self._store, self._gap = Store(spark, folder), gap
         schema = f"{SESSION_SCHEMA}, last_delivery date"
         self._sessions = StoredSessions(self._store, gap, schema, {"last_delivery": F.max})
 
@@ -39,11 +41,19 @@ class WeeklySessions:
                 self._sessions.merge(usable_events(events).withColumn("last_delivery", F.lit(monday)))
 
     def catch_up(self, feed: DataFrame) -> None:
-        """Deliver a feed by the week of ``received_at``, oldest first. Each week in it must be complete."""
-        received = F.col("received_at")
-        for monday in sorted(map(date.fromisoformat, partition_names(feed, week_of(received)))):
-            opening = midnight(monday)
-            self.deliver(monday, feed.where((received >= opening) & (received < plus_seconds(opening, 7 * DAY))))
+        """Deliver a feed by the week of ``received_at``, oldest first. Each week in it must be complete.
+
+        One pass reduces every outstanding week to its own sessions, in a folder of its own, so that no delivery
+        has to scan the feed for its rows.
+        """
+        week = F.col("last_delivery")
+        dated = usable_events(feed).withColumn("last_delivery", week_of("received_at"))
+        outstanding = dated.where(~week.cast("string").isin(*self._store.sources()))
+        reduced = gap_session_table(outstanding, [*SESSION_KEYS, "last_delivery"], self._gap)
+        backlog = replace_table(reduced, scratch_folder(feed.sparkSession, "deliveries"), "last_delivery")
+        for monday in sorted(partition_names(backlog, week)):
+            with self._store.transaction(monday):
+                self._sessions.merge_table(backlog.where(week == date.fromisoformat(monday)))
 
     def sessions(self) -> DataFrame:
         """The stored sessions."""

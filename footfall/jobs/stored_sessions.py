@@ -69,7 +69,10 @@ class StoredSessions:
 
     def merge(self, events: DataFrame) -> Merge:
         """Widen, fuse and add sessions, rewriting only the partitions within the gap of a new event."""
-        arrivals = pin(gap_session_table(events, gap=self._gap, folds=self._folds))
+        return self.merge_table(pin(gap_session_table(events, gap=self._gap, folds=self._folds)))
+
+    def merge_table(self, arrivals: DataFrame) -> Merge:
+        """The same for new events that are already reduced to their own session table. It is read more than once."""
         reach = days_covered(plus_seconds(START, -self._gap), plus_seconds(END, self._gap))
         touched = self._partitions_touching(partition_names(arrivals, reach))
         stored = self._store.read(self._table, touched)

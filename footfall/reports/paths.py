@@ -1,8 +1,9 @@
 """The most common sequences of actions within sessions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import without_repeats
 from footfall.functions.sessions import session_duration
 from footfall.operators.gaps import labelled_groups
 from footfall.operators.ranks import first_rows
@@ -28,7 +29,7 @@ def top_session_paths(
     pieces = pin(
         labelled_groups(events, aggregates=[actions.alias("actions")], gap=gap)
         .where(F.size("actions") > 0)
-        .withColumns({"is_huge": F.col("session_rows") > huge_session, "actions": _without_repeats("actions")})
+        .withColumns({"is_huge": F.col("session_rows") > huge_session, "actions": without_repeats("actions")})
         .select(*_SESSION, "is_huge", "first_time", "actions")
     )
     if not pieces.where("is_huge").isEmpty():
@@ -41,7 +42,7 @@ def _leading_paths(pieces: DataFrame, n: int) -> DataFrame:
     paths = (
         pieces.groupBy(*_SESSION)
         .agg(actions.alias("actions"))
-        .groupBy("category", F.array_join(_without_repeats("actions"), SEPARATOR).alias("path"))
+        .groupBy("category", F.array_join(without_repeats("actions"), SEPARATOR).alias("path"))
         .agg(F.count("*").alias("sessions"), F.sum(session_duration()).alias("total_seconds"))
     )
     leaders = first_rows(paths, ["category"], [F.desc("sessions"), "path"], n, "path_rank")
@@ -64,7 +65,3 @@ def _hopeless_sessions(pieces: DataFrame, n: int) -> DataFrame:
         .join(last_leaders, "category")
         .where(F.col("count") < F.col("sessions"))
     )
-
-
-def _without_repeats(actions: str) -> Column:
-    return F.filter(actions, lambda action, index: ~action.eqNullSafe(F.get(actions, index - 1)))

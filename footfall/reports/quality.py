@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import with_predecessors
 from footfall.functions.clock import day_of, plus_seconds, seconds_between, whole_seconds
 from footfall.operators.joins import stack
 from footfall.operators.scans import running, time_slice
@@ -72,11 +73,10 @@ def audit_sessions(sessions: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
         return reduce(or_, (~member[key].eqNullSafe(F.col(key)) for key in SESSION_KEYS))
 
     times = F.sort_array(F.transform(F.array_compact("events.event_time"), whole_seconds))
-    pauses = F.transform("times", lambda time, index: seconds_between(F.get("times", index - 1), time))
     faults = {
         "no_events": F.array_min("times").isNull(),
         "wrong_bounds": (F.array_min("times") != whole_seconds(START)) | (F.array_max("times") != whole_seconds(END)),
-        "inner_gap": F.array_max(pauses) > gap,
+        "inner_gap": F.array_max(with_predecessors("times", seconds_between)) > gap,
         "foreign_event": F.exists("events", is_foreign),
     }
     inspected = sessions.withColumn("times", times).withColumns(faults).select("session_id", *faults)
@@ -86,5 +86,5 @@ def audit_sessions(sessions: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     unmerged = grouped.select("session_id", (F.col("session_rows") > 1).alias("unmerged"))
 
     flags = [*faults, "unmerged"]
-    faulty = stack(inspected, unmerged).fillna(False, flags).where(F.greatest(*flags))
-    return faulty.groupBy("session_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    verdicts = stack(inspected, unmerged).groupBy("session_id").agg(*(F.bool_or(flag).alias(flag) for flag in flags))
+    return verdicts.where(F.greatest(*flags)).fillna(False, flags)

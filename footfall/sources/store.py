@@ -63,6 +63,10 @@ class Store:
         if saved != str(value):
             raise ValueError(f"{self._folder.path} was built with {name}={saved}, not {value}")
 
+    def sources(self) -> set[str]:
+        """The names of the inputs applied so far."""
+        return set(self._state["applied"])
+
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether a named input, or a numbered batch of a stream, is already part of the tables."""
         return self._state["applied"].get(source, -1) >= sequence

@@ -60,7 +60,7 @@ class SessionMatchStream(StreamJob):
         return self.store.read(UNMATCHED_EVENTS)
 
     def _sessions_near(self, events: DataFrame) -> DataFrame:
-        """The sessions in the events' time range, given as literals so that the scan can skip the others."""
+        """The sessions within the gap of the events' time range, so that the others are never shuffled."""
         limits = events.select(*(limit.cast("string") for limit in _time_range())).first()
         first, last = (F.lit(limit).cast("timestamp_ntz") for limit in limits)
         starts_in_time = F.col(START) < plus_seconds(last, self._gap + 1)

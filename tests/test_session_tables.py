@@ -1,7 +1,11 @@
 """Building, merging, extending, searching and flattening session tables."""
 
+from pyspark.sql import functions as F
+
 import footfall
+from footfall.functions.clock import plus_seconds
 from footfall.plans.inputs import category_events
+from footfall.reports.quality import audit_sessions
 from footfall.schema import END, EVENT_COLUMNS, START
 from footfall.sources.tables import read_table
 from tests.builders import events, stored_sessions, values
@@ -43,3 +47,11 @@ def test_collecting_and_exploding_equals_labelling(spark, awkward_shop):
 def test_pages_split_the_members_but_not_the_session(spark):
     pages = footfall.collect_sessions(events(spark, 0, 299, 300, 600), page_seconds=300)
     assert values(pages, "page", START, END, "event_count") == [(0, 0, 600, 2), (1, 0, 600, 1), (2, 0, 600, 1)]
+
+
+def test_the_audit_finds_one_long_pause_among_very_many_members(spark):
+    seconds = F.concat(F.sequence(F.lit(0), F.lit(200_000)), F.lit([200_301]))
+    first = F.col("events")[0]
+    members = F.transform(seconds, lambda second: first.withField("event_time", plus_seconds(START, second)))
+    audited = audit_sessions(stored_sessions(spark, (0, 200_301)).withColumn("events", members))
+    assert values(audited) == [("s1", False, False, True, False, False)]
