@@ -7,9 +7,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.concurrency import run_together
-from footfall.operators.bounds import attach_bounds, session_bounds
+from footfall.operators.bounds import session_bounds
 from footfall.operators.gaps import gap_session_table, gap_sessions
-from footfall.operators.numbering import global_session_numbers
+from footfall.operators.numbering import global_session_ids
 from footfall.operators.runs import product_session_table, product_sessions
 from footfall.reports.time_spent import median_session_duration, top_products, user_time_buckets
 from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, EVENT_COLUMNS
@@ -34,9 +34,8 @@ def session_report(
     if numbering == "keyed":
         labelled, sessions = gap_sessions(in_category, gap=gap), pin(gap_session_table(in_category, gap=gap))
     elif numbering == "global":
-        numbered = global_session_numbers(in_category, gap)
-        sessions = pin(session_bounds(numbered))
-        labelled = attach_bounds(numbered, bounds=sessions)
+        labelled = global_session_ids(in_category, gap)
+        sessions = pin(session_bounds(labelled))
     else:
         raise ValueError(f"numbering must be 'keyed' or 'global', not {numbering!r}")
     return {

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import readable_session_id
-from footfall.operators.bounds import attach_bounds
 from footfall.operators.copies import fold_copies, unfold_copies
 from footfall.operators.scans import running, time_slice, total_before
-from footfall.operators.spans import CELL, cell_of, event_spans, span_cells
-from footfall.schema import DEFAULT_GAP, EVENT_ORDER, SESSION_KEYS, START
+from footfall.operators.spans import CELL, cell_of, event_spans, hull, join_labels, number_cells
+from footfall.schema import DEFAULT_GAP, END, EVENT_ORDER, SESSION_KEYS, START
+from footfall.sources.scratch import pin
 
 
 def keyed_session_ids(
@@ -28,26 +28,45 @@ def keyed_session_ids(
 
 
 def global_session_ids(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
-    """Every event with its number from :func:`global_session_numbers`, and bounds per user, category and number."""
-    return attach_bounds(global_session_numbers(events, gap))
+    """Label events with one session counter that runs through the table in user and time order, and with bounds.
 
+    Sessions start per user and category, but the counter ticks at a start in any category. Events in categories
+    A, B, A therefore get the numbers n, n + 1, n + 1, and bounds are kept per user, category and number.
+    """
+    parts = pin(_parts_numbered_per_user(events, gap))
+    users = parts.groupBy("user_id").agg(F.max("_number").alias("_starts"))
+    offsets = total_before(users, "_offset", F.col("_starts"), ["user_id"])
+    labels = parts.join(offsets, "user_id").withColumn("session_id", F.col("_offset") + F.col("_number"))
+    return (
+        join_labels(events.select("*", cell_of("event_time", gap)), labels, SESSION_KEYS)
+        .where(F.col("event_time").between(F.col("_since"), F.col("_until")))
+        .select(*events.columns, "session_id", START, END)
+    )
 
-def global_session_numbers(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
-    """Add a ``session_id`` from one counter that runs through the table in user and time order.
 
-    Sessions start per user and category, but the counter ticks at a start in any category. Events in categories
-    A, B, A therefore get the numbers n, n + 1, n + 1.
+def _parts_numbered_per_user(events: DataFrame, gap: int) -> DataFrame:
+    """The cells of all sessions, cut wherever the user starts a session in another category.
+
+    A part has its own first and last time, the ``_number`` of the user's starts so far, and the bounds of all parts
+    of its category with that number.
     """
+    time = F.col("event_time")
+    cells = event_spans(events).groupBy(*SESSION_KEYS, cell_of(START, gap)).agg(*hull({"event_time": F.collect_set}))
+    by_cell = Window.partitionBy("user_id").orderBy(CELL)
+    start = F.when(F.col("opens_session"), F.col(START))
     # A cell holds at most one start for each category.
-    starts = (
-        span_cells(event_spans(events), SESSION_KEYS, gap, {})
-        .groupBy("user_id", CELL)
-        .agg(F.collect_list(F.when(F.col("opens_session"), F.col(START))).alias("_starts"))
-    )
-    counters = total_before(starts, "_earlier", F.size("_starts"), ["user_id", CELL])
-    started_here = F.size(F.filter("_starts", lambda start: start <= F.col("event_time")))
+    starts = {
+        "_starts_here": F.collect_list(start).over(by_cell.rangeBetween(Window.currentRow, Window.currentRow)),
+        "_starts_before": F.count(start).over(by_cell.rangeBetween(Window.unboundedPreceding, -1)),
+    }
+    is_cut = F.exists("_starts_here", lambda other: (other > F.col(START)) & (other <= F.col(END)))
+    number = F.col("_starts_before") + F.size(F.filter("_starts_here", lambda other: other <= time))
+    session = Window.partitionBy(*SESSION_KEYS, "_number")
     return (
-        events.select("*", cell_of("event_time", gap))
-        .join(counters.hint("merge"), ["user_id", CELL], "left")
-        .select(*events.columns, (F.col("_earlier") + started_here).alias("session_id"))
+        number_cells(cells.repartition("user_id"), SESSION_KEYS, gap)
+        .withColumns(starts)
+        .withColumn("event_time", F.explode(F.when(is_cut, time).otherwise(F.array(START, END))))
+        .groupBy(*SESSION_KEYS, CELL, number.alias("_number"))
+        .agg(F.min(time).alias("_since"), F.max(time).alias("_until"))
+        .withColumns({START: F.min("_since").over(session), END: F.max("_until").over(session)})
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.bounds import session_bounds
-from footfall.operators.numbering import global_session_numbers
+from footfall.operators.numbering import global_session_ids
 from footfall.operators.runs import product_session_table
 from footfall.plans.inputs import category_events, shop_sessions, user_events
 from footfall.plans.sql_parts import DURATION, GLOBALLY_LABELLED, LABELLED, RUN_LABELLED, SESSIONS, session_table
@@ -56,7 +56,7 @@ SELECT * FROM ({_median_sql(_GLOBAL_SESSIONS)}) JOIN ({_buckets_sql(_GLOBAL_SESS
 
 def report_by_global_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the user buckets when a start in any category also cuts the user's other open sessions."""
-    sessions = pin(session_bounds(global_session_numbers(category_events(spark, data_dir))))
+    sessions = pin(session_bounds(global_session_ids(category_events(spark, data_dir))))
     return reports.median_session_duration(sessions).join(reports.user_time_buckets(sessions), "category")
 
 
