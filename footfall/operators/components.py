@@ -27,23 +27,23 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     Blocks are drawn by a hash of the whole edge, so the edges of a hub are spread over all of them.
     """
     edges, members = _undirected(edges), None
-    size = edges.count()
     for seed in count():
-        stars = pin(_block_stars(edges, max(1, math.ceil(size / edges_per_block)), seed))
+        blocks = max(1, math.ceil(edges.count() / edges_per_block))
+        stars = pin(_block_stars(edges, blocks, seed))
         merged = pin(stars.groupBy("node").agg(F.min(F.struct("priority", "root"))["root"].alias("component")))
         members = merged if members is None else pin(_renamed(members, "component", merged))
+        if blocks == 1:
+            return members
         links = _renamed(_renamed(stars.select("node", "root").toDF("a", "b"), "a", merged), "b", merged)
         edges = pin(_undirected(links.where(F.col("a") != F.col("b"))))
-        size = edges.count()
-        if size == 0:
-            return members
 
 
 def _block_stars(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     """Replace the edges of each block by fewer ones that connect the same nodes: from each ``node`` to its ``root``."""
     return (
         edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .withColumn("block", F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(blocks)))
+        .withColumn("block", F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(blocks)).cast("int"))
+        .repartitionById(blocks, "block")
         .groupBy("block")
         .applyInArrow(_local_roots, "node string, root string, priority bigint")
     )

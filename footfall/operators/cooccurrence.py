@@ -3,7 +3,8 @@
 The counts are the product A'A of the session-by-product matrix of a category, computed in tiles. Products are hashed
 into blocks and sessions into shards, and one task multiplies two blocks over one shard. If a category needs one
 shard only, a task's counts are final and it emits just each product's leaders. Otherwise it emits its sums, which
-are no more than about the rows it read. So neither a huge session nor a hot product makes a large task or shuffle.
+are no more than about the rows it read. So neither a huge session nor a hot product makes a large task. The
+arithmetic itself still grows with the square of a session's products, as exact counts demand.
 """
 
 import numpy as np

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY, plus_seconds
 from footfall.operators.gaps import session_details
+from footfall.operators.joins import stack
 from footfall.operators.scans import least_from
 from footfall.operators.spans import event_spans, span_cells
 from footfall.schema import CART_ADD, CHECKOUT, DEFAULT_GAP, END, OPEN_PAGE, SESSION_KEYS, START
@@ -39,20 +40,19 @@ def session_funnel(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
 
 def entry_exit_products(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     """Per category and product, the sessions that contain it, begin with it, end with it and hold nothing else."""
-    session = Window.partitionBy(*SESSION_KEYS, START)
-    arrival, departure = F.struct("first_time", "product"), F.struct("last_time", "product")
-    roles = {
-        "entries": arrival == F.min(arrival).over(session),
-        "exits": departure == F.max(departure).over(session),
-        "only_product_sessions": F.count("*").over(session) == 1,
-    }
-    return (
-        session_details(events, "product", gap=gap)
-        .where(F.col("product").isNotNull())
-        .withColumns(roles)
-        .groupBy("category", "product")
-        .agg(F.count("*").alias("sessions"), *(F.count_if(role).alias(role) for role in roles))
+    members = pin(session_details(events, "product", gap=gap).where(F.isnotnull("product")))
+    sessions = members.groupBy(*SESSION_KEYS, START).agg(
+        F.min(F.struct("first_time", "product"))["product"].alias("entries"),
+        F.max(F.struct("last_time", "product"))["product"].alias("exits"),
+        F.when(F.count("*") == 1, F.min("product")).alias("only_product_sessions"),
+    )
+    roles = ["entries", "exits", "only_product_sessions"]
+    mentions = stack(
+        members.select("category", "product", F.lit("sessions").alias("role")),
+        sessions.unpivot("category", roles, "role", "product").where(F.isnotnull("product")),
     )
+    counts = [F.count_if(F.col("role") == role).alias(role) for role in ["sessions", *roles]]
+    return mentions.groupBy("category", "product").agg(*counts)
 
 
 def with_next_checkout(carts: DataFrame, checkouts: DataFrame) -> DataFrame:

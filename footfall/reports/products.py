@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import week_of
 from footfall.functions.sessions import session_duration
+from footfall.operators.joins import look_up
 from footfall.operators.moves import with_move
 from footfall.operators.pagerank import page_rank
 from footfall.operators.ranks import top_ranks
@@ -36,10 +37,12 @@ def weekly_top_product_moves(events: DataFrame, n: int = DEFAULT_TOP_N) -> DataF
     """Each category's top products of every week, with the rank they had the week before, however low."""
     sessions = product_session_table(events.withColumn("week_start", week_of("event_time")), "category", "week_start")
     totals = time_spent(sessions.dropna(subset=["category", "product"]), ["category", "week_start", "product"])
-    rank = F.dense_rank().over(Window.partitionBy("category", "week_start").orderBy(F.desc("session_duration")))
+    # Ranks of any depth are needed, so only the distinct totals are sorted, not all products of a category.
+    ranked = ["category", "week_start", "session_duration"]
+    rank = F.row_number().over(Window.partitionBy("category", "week_start").orderBy(F.desc("session_duration")))
     week_before = Window.partitionBy("category", "product").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return (
-        totals.withColumn("time_rank", rank)
+        look_up(totals, totals.select(*ranked).distinct().withColumn("time_rank", rank), ranked)
         .withColumn("previous_rank", F.max("time_rank").over(week_before))
         .where(F.col("time_rank") <= n)
     )
@@ -63,10 +66,11 @@ def catalog_attention(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def product_transitions(moves: DataFrame) -> DataFrame:
     """For each route between two products, its moves, its users and its ``share`` of the moves from the first."""
-    routes = moves.groupBy("from_product", "to_product").agg(
-        F.count("*").alias("moves"), F.count_distinct("user_id").alias("users")
-    )
-    return routes.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_product")))
+    counts = [F.count("*").alias("moves"), F.count_distinct("user_id").alias("users")]
+    routes = pin(moves.groupBy("from_product", "to_product").agg(*counts))
+    departures = routes.groupBy("from_product").agg(F.sum("moves").alias("departures"))
+    share = (F.col("moves") / F.col("departures")).alias("share")
+    return look_up(routes, departures, ["from_product"]).select(*routes.columns, share)
 
 
 def product_rank(moves: DataFrame, damping: float = 0.85) -> DataFrame:

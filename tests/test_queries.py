@@ -1,20 +1,40 @@
 """Every named query against its SQL statement, on realistic, awkward and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from footfall.plans.catalog import QUERIES, query_sql
+from footfall.sources.scratch import pin
 from tests.comparison import assert_matches_sql
 
 WITH_SQL = [name for name in QUERIES if query_sql(name)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of the selected cases, computed side by side: on such small tables one query uses about one core."""
+
+    def compute(name: str, data_dir: str):
+        return pin(QUERIES[name](spark, data_dir))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["shop"]): pool.submit(compute, case["name"], request.getfixturevalue(case["shop"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("shop", ["tiny_shop", "awkward_shop"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, request, name, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, query_sql(name))
+def test_query_equals_its_sql(results, request, name, shop):
+    assert_matches_sql(results[name, shop].result(), request.getfixturevalue(shop), query_sql(name))
 
 
+@pytest.mark.parametrize("shop", ["empty_shop"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_shop, name):
-    assert QUERIES[name](spark, empty_shop).collect() == []
+def test_empty_tables_give_no_rows(results, name, shop):
+    assert results[name, shop].result().collect() == []

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether a query holds up on a large, skewed table."""
 
 import re
+import uuid
+from collections.abc import Callable
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +19,7 @@ from footfall.plans.inputs import category_events, shop_sessions, user_events
 from footfall.reports.audience import flag_bursty_users
 from footfall.reports.journeys import entry_exit_products, session_funnel
 from footfall.reports.paths import top_session_paths
+from footfall.reports.products import weekly_top_product_moves
 from footfall.reports.quality import event_quality_by_day
 from footfall.reports.session_rules import gap_sensitivity, site_visits
 from footfall.reports.time_spent import elapsed_time_report
@@ -77,7 +80,11 @@ def skewed_events(spark, shape: str) -> DataFrame:
     )
 
 
-def most_rows_shuffled_to_one_task(spark, job_group: str) -> int:
+def most_rows_shuffled_to_one_task(operator: Callable[[DataFrame], DataFrame], events: DataFrame) -> int:
+    spark, job_group = events.sparkSession, uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(job_group, "skew test")
+    with temporary_settings(spark, CLUSTER_IN_MINIATURE):
+        operator(events).write.format("noop").mode("overwrite").save()
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     tracker, most = spark.sparkContext.statusTracker(), 0
@@ -90,11 +97,14 @@ def most_rows_shuffled_to_one_task(spark, job_group: str) -> int:
 
 @pytest.mark.parametrize("shape", ["endless", "burst", "copies"])
 @pytest.mark.parametrize("name", SKEW_PROOF)
-def test_no_task_receives_the_hot_third(spark, request, name, shape):
-    spark.sparkContext.setJobGroup(request.node.name, "skew test")
-    with temporary_settings(spark, CLUSTER_IN_MINIATURE):
-        SKEW_PROOF[name](skewed_events(spark, shape)).write.format("noop").mode("overwrite").save()
-    assert 0 < most_rows_shuffled_to_one_task(spark, request.node.name) < ROWS / 6
+def test_no_task_receives_the_hot_third(spark, name, shape):
+    assert 0 < most_rows_shuffled_to_one_task(SKEW_PROOF[name], skewed_events(spark, shape)) < ROWS / 6
+
+
+@pytest.mark.parametrize("report", [entry_exit_products, weekly_top_product_moves], ids=lambda report: report.__name__)
+def test_no_task_receives_all_products_of_a_session_or_category(spark, report):
+    all_different = skewed_events(spark, "endless").withColumn("product", F.concat_ws("-", "product", "event_time"))
+    assert 0 < most_rows_shuffled_to_one_task(report, all_different) < ROWS / 6
 
 
 def test_the_median_reads_three_columns_once_with_filters_pushed_down(spark, tiny_shop):
