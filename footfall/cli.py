@@ -4,6 +4,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,12 @@ from footfall.jobs.session_report import load_events, run_session_report, sessio
 from footfall.operators.gaps import aggregate_sessions
 from footfall.plans.catalog import QUERIES
 from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N
+from footfall.sources.csv_events import check_exports
 from footfall.sources.events import usable_events
 from footfall.sources.files import require_separate
 
 PREVIEW_ROWS = 50
+PREVIEW_WIDTH = 40
 
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": HOUR, "day": DAY}
 
@@ -66,11 +69,16 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(run=_report)
     csv_job("label", "label events with opaque session ids and session bounds", LONG_GAP).set_defaults(run=_label)
 
+    check = commands.add_parser("check", help="count the lines of each CSV file that would be loaded or skipped")
+    check.add_argument("input", help="CSV file, or folder of CSV files, with events")
+    check.set_defaults(run=_check)
+
     query = commands.add_parser("query", help="run a named query over a folder of Parquet tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
     query.add_argument("output", nargs="?", help="new Parquet folder for the result; without it, a preview is shown")
     query.add_argument("--folder", help="where the query keeps its export, tables or progress, if it has any")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="for a model, the first day it may not learn from")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
@@ -93,13 +101,19 @@ def _label(options: argparse.Namespace) -> None:
         _preview({"labelled events": aggregate_sessions(events, gap=options.gap)})
 
 
+def _check(options: argparse.Namespace) -> None:
+    files = check_exports(_spark(), options.input)
+    skipped = files.bad_header + files.blank + files.malformed + files.bad_time
+    _preview({"files with the most skipped lines": files.orderBy(skipped.desc()).drop("file_path")})
+
+
 def _query(options: argparse.Namespace) -> None:
-    query, extra = QUERIES[options.name], {}
+    query = QUERIES[options.name]
+    extra = {name: value for name in ("folder", "cutoff") if (value := getattr(options, name))}
+    if unknown := sorted(extra.keys() - inspect.signature(query).parameters.keys()):
+        raise SystemExit(f"{options.name} takes no --{unknown[0]}")
     if options.folder:
-        if "folder" not in inspect.signature(query).parameters:
-            raise SystemExit(f"{options.name} stores nothing, so it takes no --folder")
         require_separate(_spark(), options.data_dir, options.folder)
-        extra["folder"] = options.folder
     result = query(_spark(), options.data_dir, **extra)
     if options.output:
         result.write.parquet(options.output)
@@ -116,7 +130,7 @@ def _list(_: argparse.Namespace) -> None:
 def _preview(tables: Mapping[str, DataFrame]) -> None:
     for name, table in tables.items():
         print(name)
-        table.show(PREVIEW_ROWS)
+        table.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
 
 
 def _spark() -> SparkSession:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import midnight, plus_seconds, seconds_between
+from footfall.functions.clock import midnight, seconds_between
 from footfall.operators.joins import look_up
 from footfall.operators.ranks import first_rows
 from footfall.operators.scans import total_before, with_nearby
@@ -17,6 +17,9 @@ _SITE_SHELF_WEIGHT = 1e-6
 # How long after leaving a product a user still counts as having just come from it.
 _LOOK_BACK_SECONDS = 900
 
+# With this many moves, a user's own habit of going back counts as much as everyone's.
+_HALF_TRUST_MOVES = 30
+
 
 def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
     """For each user the ``n`` best products they have not seen, or all if fewer are left, by ``pick_rank``.
@@ -56,26 +59,43 @@ def recommend_products(history: DataFrame, n: int = 5) -> DataFrame:
 def predict_next_product(moves: DataFrame, cutoff: date, n: int = 3) -> DataFrame:
     """The moves from ``cutoff`` on, each with up to ``n`` ``guesses`` of where it leads, best first.
 
-    The guesses are the most frequent earlier successors of ``from_product``, except that the last place goes to the
-    product the user has just come from, since about one move in seven goes back. The site's most entered products
+    The guesses are the most frequent earlier successors of ``from_product``. The last of them gives way to the
+    product the user has just come from, if that user is more likely to go back. The site's most entered products
     fill up a short list.
     """
-    moves = pin(moves)
+    traced = pin(with_nearby(moves, _came_from, ["user_id"], "move_time", before=_LOOK_BACK_SECONDS))
     is_past = F.col("move_time") < midnight(cutoff)
-    routes = moves.where(is_past).groupBy("from_product", "to_product").agg(F.count("*").alias("moves"))
-    best_first = [F.desc("moves"), "to_product"]
-    ranked_list = F.sort_array(F.collect_list(F.struct(-F.col("moves"), "to_product")))["to_product"]
-    leaders = first_rows(routes, ["from_product"], best_first, n, "rank")
-    successors = leaders.groupBy("from_product").agg(ranked_list.alias("successors"))
+    routes = traced.where(is_past).groupBy("from_product", "to_product").agg(F.count("*").alias("moves"))
     arrivals = routes.groupBy("to_product").agg(F.sum("moves").alias("moves"))
-    favourites = arrivals.orderBy(*best_first).limit(n + 1).select(ranked_list).scalar()
+    favourites = arrivals.orderBy(F.desc("moves"), "to_product").limit(n + 1).select(_busiest_first()).scalar()
+
+    went_back = (F.col("to_product") == F.col("came_from")).cast("int")
+    habits = traced.where(is_past).groupBy("user_id").agg(F.sum(went_back), F.count(went_back))
+    usual_returns = _HALF_TRUST_MOVES * traced.where(is_past).select(F.avg(went_back)).scalar()
+    back_chance = (F.zeroifnull("returns") + usual_returns) / (F.zeroifnull("chances") + _HALF_TRUST_MOVES)
 
+    upcoming = look_up(traced.where(~is_past), habits.toDF("user_id", "returns", "chances"), ["user_id"])
     usual = F.coalesce("successors", F.array())
-    ranked = F.array_distinct(F.concat(F.slice(usual, 1, n - 1), F.array("came_from"), usual, favourites))
+    ahead_of_going_back = F.slice(usual, 1, F.when(back_chance > F.col("last_chance"), n - 1).otherwise(n))
+    ranked = F.array_distinct(F.concat(ahead_of_going_back, F.array("came_from"), usual, favourites))
     guesses = F.slice(F.array_remove(F.array_compact(ranked), F.col("from_product")), 1, n)
-    recent = moves.where(F.col("move_time") >= plus_seconds(midnight(cutoff), -_LOOK_BACK_SECONDS))
-    upcoming = with_nearby(recent, _came_from, ["user_id"], "move_time", before=_LOOK_BACK_SECONDS).where(~is_past)
-    return look_up(upcoming, successors, ["from_product"]).select(*moves.columns, guesses.alias("guesses"))
+    return look_up(upcoming, _successors(routes, n), ["from_product"]).select(*moves.columns, guesses.alias("guesses"))
+
+
+def _successors(routes: DataFrame, n: int) -> DataFrame:
+    """Each product's first ``n`` ``successors``, and the chance of the last, discounted by the move that found it."""
+    leaders = first_rows(routes, ["from_product"], [F.desc("moves"), "to_product"], n, "rank")
+    departures = routes.groupBy("from_product").agg(F.sum("moves").alias("departures"))
+    chance = (F.col("moves") - 1) / F.col("departures")
+    return (
+        leaders.join(departures, "from_product")
+        .groupBy("from_product")
+        .agg(_busiest_first().alias("successors"), F.min(chance).alias("last_chance"))
+    )
+
+
+def _busiest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct(-F.col("moves"), "to_product")))["to_product"]
 
 
 def _came_from(user: WindowSpec) -> dict[str, Column]:

@@ -94,12 +94,14 @@ def segment_users(events: DataFrame, segments: int = 4, gap: int = DEFAULT_GAP,
         F.count_distinct("product").alias("products"), F.count_if(F.col("event_type") == CART_ADD).alias("cart_adds")
     )
     users = pin(rhythm.join(breadth, "user_id"))
-    if users.isEmpty():
+    # KMeans fails unless its initialisation finds k different centres, each of its steps adding at least one.
+    k = users.select(*_SEGMENT_FEATURES).distinct().limit(segments).count()
+    if k < 2:
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _SEGMENT_FEATURES))))
     points = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.01).fit(points)
     centres = model.clusterCenters()
     by_engagement = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = (F.array_position(F.lit(by_engagement), F.col("prediction")) - 1).cast("int")

@@ -65,7 +65,7 @@ FROM {LABELLED} GROUP BY ALL"""
 
 
 def collect_session_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sessions with one row per quarter of an hour of each, so that an endless session makes no huge row."""
+    """Sessions with their events listed by the quarter of an hour, so that an endless one makes no huge row."""
     return tables.collect_sessions(category_events(spark, data_dir), page_seconds=900)
 
 

@@ -35,7 +35,7 @@ def median_session_duration(spark: SparkSession, data_dir: str, folder: str | No
 
 
 def approx_median_session_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export the same median from a summary of bounded size. Its rank is off by at most 0.005%."""
+    """Export each category's event-weighted median from a summary of bounded size, its rank off by at most 0.005%."""
     report = reports.median_session_duration(shop_sessions(spark, data_dir), exact=False)
     return export_csv(report, folder or scratch_folder(spark, "approx_median_session_duration"))
 

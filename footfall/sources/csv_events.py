@@ -19,6 +19,28 @@ def read_events_csv(spark: SparkSession, folder: str) -> DataFrame:
     return events_from_text(text_lines(spark.read, folder))
 
 
+def check_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, how many lines after the header :func:`read_events_csv` would load, and skip for each fault."""
+
+    def lines_with(fault: str | None) -> Column:
+        return F.count_if(F.col("fault").eqNullSafe(fault))
+
+    def without_header(fault: str) -> Column:
+        return F.greatest(lines_with(fault) - 1, F.lit(0))
+
+    return (
+        parse_files(text_lines(spark.read, folder))
+        .groupBy("file_path", "file_name")
+        .agg(
+            lines_with(None).alias("loaded"),
+            without_header("bad_header").alias("bad_header"),
+            lines_with("blank").alias("blank"),
+            lines_with("malformed").alias("malformed"),
+            without_header("bad_time").alias("bad_time"),
+        )
+    )
+
+
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of all files under a folder, as a batch or a stream. Large files are split between tasks."""
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
@@ -30,7 +52,12 @@ def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def events_from_text(lines: DataFrame) -> DataFrame:
-    """The events in a batch of :func:`text_lines`. A header never passes as an event, since it holds no time."""
+    """The events in a batch of :func:`text_lines`."""
+    return parse_files(lines).where(F.isnull("fault")).select("file_path", "file_name", *EVENT_COLUMNS)
+
+
+def parse_files(lines: DataFrame) -> DataFrame:
+    """Apply :func:`parse_lines` to a batch of :func:`text_lines`. A sound header itself comes out as ``bad_time``."""
     # One task reads a split from top to bottom, so the lowest position in a file's first split is its header.
     # Lines that cannot be a usable header are pooled first, which spares sorting them.
     possible_header = F.when(F.col("line_text").contains(header_name("event_time")), F.col("line_text"))
@@ -43,11 +70,7 @@ def events_from_text(lines: DataFrame) -> DataFrame:
         .agg(F.min_by("line_text", "position").alias("line_text"))
     )
     plain_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return (
-        parse_lines(lines, headers, "file_path")
-        .where(F.col("fault").isNull())
-        .select("file_path", plain_name.alias("file_name"), *EVENT_COLUMNS)
-    )
+    return parse_lines(lines, headers, "file_path").withColumn("file_name", plain_name)
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:

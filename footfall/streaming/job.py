@@ -31,6 +31,8 @@ class StreamJob(ABC):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Absorb a batch, unless Spark is offering it again after a stop that came too late to record it."""
+        if self.store.has_applied("stream", batch_id + 1):
+            raise RuntimeError(f"the saved progress in {self.folder} is behind its tables, so rows would be skipped")
         if not self.store.has_applied("stream", batch_id):
             with self.store.transaction("stream", batch_id):
                 self.absorb(batch)

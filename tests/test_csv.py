@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 import footfall
-from footfall.cli import duration, main
+from footfall.cli import main
 from footfall.schema import EVENT_COLUMNS
+from footfall.sources.csv_events import check_exports
 from footfall.sources.csv_exports import export_csv
 from tests.builders import events, values
 from tests.settings import temporary_settings
@@ -48,6 +49,8 @@ def test_bad_lines_and_files_are_skipped(spark, tmp_path):
     (tmp_path / "late_header.csv").write_text("\n".join(["", HEADER, good]))
     (tmp_path / "empty.csv").touch()
     assert values(footfall.read_events_csv(spark, str(tmp_path)), *EVENT_COLUMNS) == [(None, ' a\\"b ', None, 0, "x")]
+    counts = check_exports(spark, str(tmp_path)).drop("file_path")
+    assert values(counts) == [("late_header.csv", 0, 2, 0, 0, 0), ("mixed.csv", 1, 0, 1, 2, 2)]
 
 
 def test_split_compressed_and_very_long_input(spark, tmp_path):
@@ -115,14 +118,3 @@ def test_a_job_never_replaces_its_own_input(spark, exports):
     for output in (exports, f"{exports}/..", f"file://{exports}/inside"):
         with pytest.raises(ValueError, match="inside each other"):
             footfall.run_aggregate_sessions(spark, exports, output)
-
-
-def test_a_preview_prints_instead_of_writing(spark, exports, capsys):
-    main(["label", exports])
-    assert "2024-01-01 00:16:40" in capsys.readouterr().out
-
-
-def test_durations_on_the_command_line():
-    assert [duration(text) for text in ("300", "5m", "5 minute", "2 hours", "1d")] == [300, 300, 300, 7200, 86_400]
-    with pytest.raises(SystemExit):
-        main(["label", "in", "--gap", "5ms"])

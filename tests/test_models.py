@@ -146,6 +146,13 @@ def test_segments_are_tighter_than_four_equal_groups(spark, small_shop):
     assert scatter(segmented.segment) / scatter(pd.qcut(points.sum(axis=1), 4, labels=False)) < 1
 
 
+@pytest.mark.parametrize("kinds", [1, 2, 3])
+def test_fewer_kinds_of_user_than_segments(spark, kinds):
+    expected = [(f"{kind}{twin}", kind) for kind in range(kinds) for twin in "ab"]
+    rows = [event(1000 * visit, user=user) for user, kind in expected for visit in range(kind + 1)]
+    assert values(users.segment_users(events(spark, *rows)), "user_id", "segment") == expected
+
+
 def test_recommendations_beat_the_most_popular_products(spark, small_shop):
     seen = frame(small_shop, f"FROM {usable(required='user_id, product')}")
     past = seen[seen.event_time < CUTOFF]
@@ -193,6 +200,14 @@ def test_next_product_guesses_ignore_where_the_move_leads_and_all_that_follows(s
         assert values(guessed, "move_time", "guesses")[0] == (now, ["c", "a"])
 
 
+def test_a_crawler_that_never_goes_back_is_not_expected_to(spark):
+    now = (CUTOFF - MIDNIGHT).total_seconds()
+    pages = np.cumsum(np.random.default_rng(0).integers(1, 4, 1000)) % 10
+    crawl = events(spark, *(event(now - 900 + second, f"p{page}") for second, page in enumerate(pages)))
+    guessed = suggestions.predict_next_product(product_moves(crawl), EVENT_CUTOFF).collect()
+    assert len(guessed) == 100 and all(move.to_product in move.guesses for move in guessed)
+
+
 def test_forecast_beats_repeating_last_week(spark, small_shop):
     hour = f"date_trunc('hour', {START})"
     starts = frame(small_shop, f"SELECT category, {hour} AS hour_start, count(*) AS n FROM {SESSIONS} GROUP BY ALL")

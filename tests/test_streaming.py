@@ -183,6 +183,13 @@ def test_a_session_is_finished_exactly_when_it_can_no_longer_change(spark, tmp_p
     assert values(job.store.read(RECENT_EVENTS), "user_id") == [("fast clock",)]
 
 
+def test_a_job_refuses_batch_numbers_that_start_over(spark, tmp_path):
+    job = GapSessionStream(spark, str(tmp_path))
+    job.apply_batch(events(spark, 0), 5)
+    with pytest.raises(RuntimeError, match="behind its tables"):
+        job.apply_batch(events(spark, 1), 0)
+
+
 def test_a_job_refuses_to_resume_under_another_gap(spark, tmp_path):
     GapSessionStream(spark, str(tmp_path), gap=60).apply_batch(events(spark, 0), 0)
     with pytest.raises(ValueError, match="gap=60"):
