@@ -1,73 +1,45 @@
-"""Connected components by repeated contraction.
+"""Connected components by alternating large-star and small-star steps.
 
-After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018): nodes get random
-priorities and merge into the best node they can see, which shrinks the graph by a constant factor per pass whatever
-its shape. Here a node sees everything it is connected to within one block of edges.
+After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is an aggregation and a join,
+so a hub's links are combined on the map side and its part of the join can be split. A chain takes a number of passes
+that grows with the logarithm of its length.
 """
 
-import math
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up
-from footfall.operators.python_tasks import runs_on_executors
 from footfall.sources.scratch import pin
 
-EDGES_PER_BLOCK = 1_000_000
-
-
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """For every ``node`` of the undirected edges ``(a, b)``, the ``component`` it is in, named by one of its nodes.
-
-    Blocks are drawn by a hash of the whole edge, so the edges of a hub are spread over all of them.
-    """
-    edges, members = _undirected(edges), None
-    for seed in count():
-        blocks = max(1, math.ceil(edges.count() / edges_per_block))
-        stars = pin(_block_stars(edges, blocks, seed))
-        merged = pin(stars.groupBy("node").agg(F.min(F.struct("priority", "root"))["root"].alias("component")))
-        members = merged if members is None else pin(_renamed(members, "component", merged))
-        if blocks == 1:
-            return members
-        links = _renamed(_renamed(stars.select("node", "root").toDF("a", "b"), "a", merged), "b", merged)
-        edges = pin(_undirected(links.where(F.col("a") != F.col("b"))))
-
 
-def _block_stars(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
-    """Replace the edges of each block by fewer ones that connect the same nodes: from each ``node`` to its ``root``."""
-    return (
-        edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .withColumn("block", F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(blocks)).cast("int"))
-        .repartitionById(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(_local_roots, "node string, root string, priority bigint")
-    )
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For every ``node`` of the undirected edges ``(a, b)``, the smallest node it is connected to, as ``component``."""
+    node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
+    # A link always leads from a node to a smaller one, its parent.
+    given = pin(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct())
+    links = given.where(node != parent)
+    while True:
+        around = pin(_neighbourhoods(links))
+        if not around.where((lowest < node) & (F.col("degree") > 1)).count():
+            members = around.select(node, lowest).union(given.where(node == parent))
+            return members.groupBy("node").agg(F.min(lowest).alias("component"))
+        links = pin(_small_star(_large_star(links, around)))
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and the ``lowest`` of itself and its neighbours."""
+    ends = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    return ends.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("degree"))
 
 
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by what they were merged into. Finished components keep their name."""
-    joined = look_up(rows, merged.toDF(column, "_merged"), [column])
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+def _large_star(links: DataFrame, around: DataFrame) -> DataFrame:
+    """Hand each node's larger neighbours to the lowest node around it."""
+    moved = look_up(links, around.select(F.col("node").alias("parent"), "lowest"), ["parent"])
+    return moved.select("node", F.col("lowest").alias("parent")).distinct()
 
 
-@runs_on_executors
-def _local_roots(edges: pa.Table) -> pa.Table:
-    """For every node of a block, the node of lowest priority that it is connected to within the block."""
-    ends = pa.concat_tables(edges.select([end, f"{end}_priority"]).rename_columns(["node", "priority"]) for end in "ab")
-    nodes = ends.group_by(["node", "priority"]).aggregate([]).sort_by("priority")
-    a, b = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes["node"], "root": nodes["node"].take(root), "priority": nodes["priority"].take(root)})
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and all its parents to the smallest of those parents."""
+    known = look_up(links, links.groupBy("node").agg(F.min("parent").alias("lowest")), ["node"])
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return known.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()

@@ -16,9 +16,8 @@ def stitch_user_ids(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.coalesce("user_id", "linked_user_id").alias("a"), F.coalesce("linked_user_id", "user_id").alias("b")
     ).where(F.col("a").isNotNull())
-    members = connected_components(edges)
-    persons = members.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("id_count"))
-    return look_up(members, persons, ["component"]).select(F.col("node").alias("user_id"), "person_id", "id_count")
+    members = connected_components(edges).toDF("user_id", "person_id")
+    return look_up(members, members.groupBy("person_id").agg(F.count("*").alias("id_count")), ["person_id"])
 
 
 def stitched_sessions(events: DataFrame, persons: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:

@@ -1,70 +1,54 @@
-"""PageRank of a weighted directed graph.
+"""PageRank of a weighted directed graph, by repeated joins and sums.
 
 With uniform jumps, also from dead ends, the scores are proportional to the solution of x = 1 + damping * P'x. It is
 found by pushing mass: every node starts with one unit, keeps what it receives and passes the damped amount on.
-Nodes are hashed into blocks. In each pass a task pushes mass around its own block until none is left there, and
-Spark shuffles only the mass that crossed into other blocks.
+The join on a hub's routes can be split, and the mass that flows into a hub is summed on the map side.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.python_tasks import runs_on_executors
+from footfall.operators.joins import look_up, stack
 from footfall.sources.scratch import pin
 
-EDGES_PER_BLOCK = 2_000_000
-
-_MASS_SCHEMA = "node string, kept double, pending double"
+_STEPS_PER_CHECKPOINT = 5
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of every ``node`` of the distinct edges ``(source, target, weight)``. Scores add up to 1.
 
-    Their summed absolute error is below ``tolerance``.
+    It goes on until their summed absolute error is below ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    edges = pin(edges)
-    blocks = F.lit(max(1, math.ceil(edges.count() / edges_per_block)))
-    outgoing = edges.withColumn("block", F.pmod(F.xxhash64("source"), blocks)).groupBy("block")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    mass = nodes.withColumns({"kept": F.lit(0.0), "pending": F.lit(1.0)})
+    routes = pin(_routes(pin(edges), damping))
+    mass = routes.where("stays").select("source", F.lit(0.0).alias("kept"), F.lit(1.0).alias("pending"))
     while True:
-        pushed = (
-            mass.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-            .groupBy("block")
-            .cogroup(outgoing)
-            .applyInArrow(lambda held, links: _drain_block(held, links, damping), _MASS_SCHEMA)
-        )
-        mass = pin(pushed.groupBy("node").agg(F.sum("kept").alias("kept"), F.sum("pending").alias("pending")))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            mass = _push(mass, routes)
+        mass = pin(mass)
         kept, unsettled, mean = mass.select(F.sum("kept"), F.sum(F.abs("pending")), F.avg("pending")).first()
         if not unsettled or 2 * unsettled / (1 - damping) < tolerance * kept:
-            return mass.select("node", (F.col("kept") / F.lit(kept)).alias("score"))
+            return mass.select(F.col("source").alias("node"), (F.col("kept") / F.lit(kept)).alias("score"))
         # Taking the same amount from every node only rescales x, and lets the rest cancel out instead of fading.
         mass = mass.withColumn("pending", F.col("pending") - mean)
 
 
-@runs_on_executors
-def _drain_block(held: pa.Table, links: pa.Table, damping: float) -> pa.Table:
-    """Push the pending mass of a block's nodes along their links until it has been kept or has left the block."""
-    nodes = pc.unique(pa.chunked_array([*held["node"].chunks, *links["target"].chunks]))
-    source, target = (pc.index_in(links[end], nodes).to_numpy() for end in ("source", "target"))
-    weight = links["weight"].to_numpy().astype(float)
-    share = damping * weight / np.bincount(source, weight, len(nodes))[source]
-
-    own = slice(len(held))
-    kept, pending = np.zeros((2, len(nodes)))
-    kept[own], pending[own] = held["kept"].to_numpy(), held["pending"].to_numpy()
-    while np.abs(pending[own]).sum() > np.finfo(float).eps * len(held):
-        flow = pending[source] * share
-        kept[own] += pending[own]
-        pending[own] = 0
-        pending += np.bincount(target, flow, len(nodes))
-    return pa.table({"node": nodes, "kept": kept, "pending": pending})
+def _routes(edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its source's mass that each edge carries, and for every node a route on which it ``stays``."""
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = damping * F.col("weight") / F.col("total")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    return stack(
+        look_up(edges, totals, ["source"]).select("source", "target", share.alias("share")),
+        nodes.withColumns({"target": F.col("source"), "share": F.lit(0.0), "stays": F.lit(True)}),
+    )
+
+
+def _push(mass: DataFrame, routes: DataFrame) -> DataFrame:
+    kept = F.sum(F.when(F.col("stays"), F.col("kept") + F.col("pending")))
+    return (
+        look_up(routes, mass, ["source"])
+        .groupBy(F.col("target").alias("source"))
+        .agg(kept.alias("kept"), F.sum(F.col("pending") * F.col("share")).alias("pending"))
+    )
