@@ -23,7 +23,7 @@ def end_to_end(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarray]
     """The bytes of all texts, each followed by ``ending``, and the bounds of each. Null counts as empty."""
     closed = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", ending)
     bounds = bounds_of(pc.binary_length(closed).to_numpy())
-    return closed.buffers()[2][: bounds[-1]].to_pybytes(), bounds
+    return bytes(memoryview(closed.buffers()[2] or b"")[: bounds[-1]]), bounds
 
 
 def cut_at(data: bytes, bounds: np.ndarray) -> pa.Array:
@@ -66,18 +66,27 @@ class Words:
         """Every word with one space after it."""
         return cut_at(self.spaced, self.offsets)
 
+    def runs(self, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """The runs of words that begin at ``first``, every word with one space after it."""
+        starts, ends = self.offsets[first].tolist(), self.offsets[first + sizes].tolist()
+        return pa.array([self.spaced[start:end] for start, end in zip(starts, ends)], pa.binary())
+
     def inside(self, spans: pa.ListArray) -> np.ndarray:
         """Which words lie in their text's list of ``first_word`` and ``n_words`` pairs."""
         flat = spans.flatten()
         first = np.repeat(self.bounds[:-1], spans.value_lengths().fill_null(0)) + flat.field("first_word").to_numpy()
         return covered(first, first + flat.field("n_words").to_numpy(), len(self))
 
-    def spans(self, marked: np.ndarray) -> pa.ListArray:
-        """For every text, its unbroken runs of marked words as :data:`SPANS`."""
+    def marked_runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the size of each unbroken run of marked words within one text."""
         word = np.flatnonzero(marked)
-        text = np.searchsorted(self.bounds, word, "right") - 1
-        runs = np.flatnonzero(np.diff(word + text, prepend=-2) != 1)
-        first, sizes, text = word[runs], np.diff(runs, append=len(word)), text[runs]
+        runs = np.flatnonzero(np.diff(word + self.text_of[word], prepend=-2) != 1)
+        return word[runs], np.diff(runs, append=len(word))
+
+    def spans(self, marked: np.ndarray) -> pa.ListArray:
+        """For every text, its runs of marked words as :data:`SPANS`."""
+        first, sizes = self.marked_runs(marked)
+        text = self.text_of[first]
         fields = {
             "first_word": first - self.bounds[text],
             "n_words": sizes,
