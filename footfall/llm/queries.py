@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from footfall.llm.additive_model import AdditiveModel
 from footfall.llm.byte_bpe import encode_texts
 from footfall.llm.decontamination import find_contamination
+from footfall.llm.licenses import scan_licenses
+from footfall.llm.neighbours import nearest_neighbours
 from footfall.llm.quality import THRESHOLD, score_quality, train_quality_model
 from footfall.llm.sharding import rebalance, record_size, write_shards
+from footfall.llm.simhash import near_duplicate_groups
+from footfall.llm.substrings import remove_repeats
+from footfall.llm.surrogates import replace_entities
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokens import vocabulary_path
 from footfall.sources.scratch import scratch_folder
@@ -20,6 +25,11 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SHARDS = 24
+QUERY_EVERY = 50
+
+# The setting that holds the key for surrogates. The fallback is public, and so is fit for trials only.
+KEY_SETTING = "spark.footfall.surrogates.secret"
+_TRIAL_KEY = "footfall trial key"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +46,48 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, among all others, of each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates."""
+    return spark.conf.get(KEY_SETTING, _TRIAL_KEY).encode()
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data replaced by surrogates, and what was replaced."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_entities(docs, surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("bigint").alias("n_replaced"),
+        F.array_join(F.array_sort(F.array_distinct("replaced")), ",").alias("kinds"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and how often and where it names one of the four common families."""
+    starts = F.col("base_matches.first_word").cast("array<bigint>")
+    return (
+        scan_licenses(read_table(spark, data_dir, "documents"))
+        .select("doc_id", "licenses.*")
+        .select(
+            "doc_id",
+            "n_words",
+            F.size(starts).cast("bigint").alias("n_base"),
+            F.array_min(starts).alias("first_word"),
+            F.array_max(starts).alias("last_word"),
+            F.array_join(F.array_sort(F.array_distinct("base_matches.label")), ",").alias("base_labels"),
+            F.array_join("labels", ",").alias("labels"),
+            "score",
+            F.array_join(F.array_sort(F.array_distinct("detections.label")), ",").alias("prevailing_labels"),
+        )
+    )
+
+
 def packed_token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the documents' token ids as packed files, and report each document as it is read back from them."""
     folder = folder or scratch_folder(spark, "token-files")
@@ -98,3 +150,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into byte-level BPE ids and decode them again."""
     docs = read_table(spark, data_dir, "documents")
     return encode_texts(docs, vocabulary_path(BYTE_RANKS), ["doc_id"], decode=True).select("doc_id", *token_digests())
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat 13 or more of an earlier one, and a digest of the words that stay."""
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"]).select(
+        "doc_id", "n_words", F.col("n_repeated").alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
