@@ -99,20 +99,25 @@ def _blank(features: tuple[int, ...], limits: list[np.ndarray]) -> Term:
 
 
 def _tree(sums: np.ndarray, levels: int, boosting: Boosting) -> tuple[np.ndarray, float]:
-    """The Newton step of a greedy tree for every cell, and its gain.
+    """The Newton step of a tree for every cell, and its gain.
 
-    ``sums`` holds the gradients, curvatures and row counts of a box of cells along its first axis.
+    ``sums`` holds the gradients, curvatures and row counts of a box of cells along its first axis. A pair's first cut
+    is judged together with the best cuts across it, since a pure interaction gains nothing from one cut alone.
     """
 
     def gain(totals: np.ndarray) -> np.ndarray:
         return totals[0] ** 2 / (totals[1] + boosting.ridge)
 
+    def prospect(side: np.ndarray) -> np.ndarray:
+        near = side.cumsum(axis=2) if levels > 1 else side.sum(axis=2, keepdims=True)
+        best_across = (gain(near) + gain(near[:, :, -1:] - near)).max(axis=1)
+        return np.where(near[2, :, -1] >= boosting.min_leaf, best_across, -np.inf)
+
     total = sums.reshape(3, -1).sum(axis=1)
     best, split = gain(total), None
     for axis in range(1, sums.ndim if levels else 0):
-        left = np.moveaxis(sums, axis, 1).reshape(3, sums.shape[axis], -1).sum(axis=2).cumsum(axis=1)
-        right = total[:, None] - left
-        gains = np.where(np.minimum(left[2], right[2]) >= boosting.min_leaf, gain(left) + gain(right), 0)
+        left = np.moveaxis(sums, axis, 1).reshape(3, sums.shape[axis], -1).cumsum(axis=1)
+        gains = prospect(left) + prospect(left[:, -1:] - left)
         if gains.max() > best:
             best, split = gains.max(), (axis, gains.argmax() + 1)
     if split is None:
