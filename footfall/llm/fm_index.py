@@ -42,6 +42,10 @@ class WaveletTree:
         self._start = bounds_of(sizes)
         self._ones_at_start = self._ones(self._start)
 
+    def bits_per_symbol(self) -> float:
+        """The size of the nodes' bits, without their counts."""
+        return 8 * self._bits.nbytes / max(1, self.below[-1])
+
     def rank(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """How often each symbol occurs before each of its two ``bounds``, which are the rows of that array."""
         return self._descend(bounds, symbols)[1]
