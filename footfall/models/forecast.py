@@ -15,28 +15,30 @@ WEEK_HOURS = 168
 _HALF_TRUST_SESSIONS = 2000
 
 
-def forecast_hourly_sessions(sessions: DataFrame, cutoff: date, history_weeks: int = 8) -> DataFrame:
+def forecast_hourly_sessions(sessions: DataFrame, cutoff: date, half_weight_weeks: float = 8) -> DataFrame:
     """The true ``sessions`` and the ``forecast`` of every known category for each hour of the week from ``cutoff``.
 
     One hour of one category is mostly noise, so the forecast multiplies three pooled factors: the category's
     sessions per day, the site's pattern over the weekdays, and the category's pattern over the hours of the day,
-    shrunk towards the site's.
+    shrunk towards the site's. Every day on which the site had a session counts, however old. Its weight is one half
+    after ``half_weight_weeks``, and from there falls with the square of its age.
     """
     hour = F.col("hour")
     since_cutoff = (time_cell(START, HOUR) - time_cell(midnight(cutoff), HOUR)).alias("hour")
     counts = pin(sessions.groupBy("category", since_cutoff).agg(F.count("*").alias("starts")).where(hour < WEEK_HOURS))
-    is_history = hour.between(-history_weeks * WEEK_HOURS, -1)
-    days = counts.where(is_history).select(F.ceil(-F.min(hour) / 24)).first()[0] or 1
+    weight = F.when(hour < 0, 1 / (1 + (F.floor(hour / WEEK_HOURS) / half_weight_weeks) ** 2))
+    past_days = counts.where(hour < 0).select(F.floor(hour / 24).alias("day"), weight.alias("weight")).distinct()
+    by_weekday = dict(past_days.groupBy(F.pmod("day", F.lit(7))).sum("weight").collect())
+    days = [by_weekday.get(weekday, 0.0) for weekday in range(7)]
 
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("hour")
     grid = counts.where(hour < 0).select("category").distinct().select("category", every_hour)
     folded = counts.groupBy("category", F.pmod(hour, F.lit(WEEK_HOURS)).alias("hour")).agg(
-        F.sum(F.when(is_history, F.col("starts"))).alias("past"),
-        F.sum(F.when(hour >= 0, F.col("starts"))).alias("sessions"),
+        F.sum(weight * F.col("starts")).alias("past"), F.sum(F.when(hour >= 0, F.col("starts"))).alias("sessions")
     )
     week = grid.join(folded, ["category", "hour"], "left").fillna(0, ["past", "sessions"])
 
-    site = [0] * WEEK_HOURS
+    site = [0.0] * WEEK_HOURS
     for row in folded.groupBy(hour).agg(F.zeroifnull(F.sum("past")).alias("past")).collect():
         site[row.hour] = row.past
     weekday, hour_of_day = (hour / 24).cast("int"), hour % 24
@@ -44,18 +46,19 @@ def forecast_hourly_sessions(sessions: DataFrame, cutoff: date, history_weeks: i
     own_at_hour = F.sum("past").over(Window.partitionBy("category", hour_of_day))
     prior = _HALF_TRUST_SESSIONS * F.get(F.lit(_hour_shares(site)), hour_of_day)
     hour_share = (own_at_hour + prior) / (own + _HALF_TRUST_SESSIONS)
-    forecast = own / days * F.get(F.lit(_weekday_factors(site, days)), weekday) * hour_share
+    forecast = own * F.get(F.lit(_day_shares(site, days)), weekday) * hour_share
     hour_start = plus_seconds(midnight(cutoff), hour * HOUR)
     return week.select("category", hour_start.alias("hour_start"), "sessions", forecast.alias("forecast"))
 
 
-def _hour_shares(site: list[int]) -> list[float]:
+def _hour_shares(site: list[float]) -> list[float]:
     """The share of sessions in each hour of the day, with one session added to every hour."""
     return [(sum(site[hour::24]) + 1) / (sum(site) + 24) for hour in range(24)]
 
 
-def _weekday_factors(site: list[int], days: int) -> list[float]:
-    """How each day of the coming week has compared with the mean day; 1 where the history lacks that weekday."""
-    mean_day = sum(site) / days
-    expected = [mean_day * ((days + weekday) // 7) for weekday in range(7)]
-    return [sum(site[24 * weekday : 24 * weekday + 24]) / due if due else 1.0 for weekday, due in enumerate(expected)]
+def _day_shares(site: list[float], days: list[float]) -> list[float]:
+    """The share of all weighted sessions that one day of each weekday has had; a mean day's where there was none."""
+    return [
+        sum(site[24 * weekday : 24 * weekday + 24]) / sum(site) / seen if seen else 1 / (sum(days) or 1)
+        for weekday, seen in enumerate(days)
+    ]

@@ -18,7 +18,6 @@ MIN_DEVIATION = 0.1
 
 # Pauses of up to a century fall into fewer than 6000 bins of this fineness, which is all a fitting task sees.
 _BINS_PER_LOG_UNIT = 256
-_MAX_STEPS = 5000
 _CONVERGED_GAIN = 1e-9
 _FIT_SCHEMA = (
     "category string, pauses bigint, short_weight double, short_mean double, short_sd double, "
@@ -52,11 +51,14 @@ def learn_session_gap(events: DataFrame, first_guess: int = DEFAULT_GAP, min_pau
 
 @runs_on_executors
 def _fit_mixture(bins: pa.Table) -> pa.Table:
-    """Expectation-maximisation on one category's histogram, starting from the split at the first guess."""
+    """Expectation-maximisation on one category's histogram, starting from the split at the first guess.
+
+    It goes on until it has converged. It must get there, since the least deviation bounds the likelihood.
+    """
     count, centre, spread = (bins[name].to_numpy() for name in ("pauses", "mean", "variance"))
     is_short = bins["is_short"].to_numpy()
     membership, likelihood = np.array([is_short, ~is_short], float), -np.inf
-    for _ in range(_MAX_STEPS):
+    while True:
         mass = membership * count
         size = mass.sum(axis=1, keepdims=True)
         weight, mean = size / count.sum(), (mass * centre).sum(axis=1, keepdims=True) / size
@@ -65,6 +67,8 @@ def _fit_mixture(bins: pa.Table) -> pa.Table:
         joint = np.log(weight / sd) - squared / (2 * sd**2)
         total = np.logaddexp(*joint)
         membership, previous, likelihood = np.exp(joint - total), likelihood, np.average(total, weights=count)
+        if not np.isfinite(likelihood):
+            raise ArithmeticError(f"the pauses of {bins['category'][0]} cannot be fitted with two distributions")
         if likelihood - previous < _CONVERGED_GAIN:
             break
 

@@ -17,6 +17,7 @@ from footfall.schema import CART_ADD, CHECKOUT, DEFAULT_GAP, OPEN_PAGE
 from footfall.sources.scratch import pin
 
 _NIGHT_ENDS_AT_HOUR = 6
+_MOST_STEPS = 10_000
 _SEGMENT_FEATURES = ("sessions", "mean_seconds", "products", "cart_adds")
 
 
@@ -83,7 +84,7 @@ def classify_robots(events: DataFrame, verdicts: DataFrame, cutoff: date) -> Dat
 def segment_users(events: DataFrame, segments: int = 4, gap: int = DEFAULT_GAP, seed: int = 1) -> DataFrame:
     """Group users by k-means on the standardised logarithms of how often, how long and how widely they browse.
 
-    Segments are numbered from 0, the least engaged, upwards.
+    Segments are numbered from 0, the least engaged, upwards. The fit goes on until the centres settle, or raises.
     """
     rhythm = (
         gap_session_table(events, gap=gap)
@@ -101,7 +102,9 @@ def segment_users(events: DataFrame, segments: int = 4, gap: int = DEFAULT_GAP,
 
     points = users.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _SEGMENT_FEATURES))))
     points = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(points).transform(points)
-    model = KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=k, initSteps=k, seed=seed, maxIter=_MOST_STEPS, tol=0.01).fit(points)
+    if model.summary.numIter >= _MOST_STEPS:
+        raise RuntimeError(f"the segments have not settled after {_MOST_STEPS} steps")
     centres = model.clusterCenters()
     by_engagement = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     segment = (F.array_position(F.lit(by_engagement), F.col("prediction")) - 1).cast("int")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import midnight, plus_seconds
+from footfall.functions.clock import DAY, midnight, plus_seconds
 from footfall.models import anomalies, forecast, session_gap, session_outcomes, suggestions, users
 from footfall.operators.gaps import gap_session_table
 from footfall.operators.moves import product_moves
@@ -229,6 +229,20 @@ def test_forecast_ignores_the_week_it_predicts(spark, awkward_shop):
     assert full and full == blind
 
 
+def test_a_category_whose_history_is_all_old_is_forecast_lower_but_not_at_zero(spark):
+    days = {"old": range(-100, -93), "recent": range(-7, 0)}
+    rows = [event(day * DAY, category=category) for category, own in days.items() for day in own]
+    week = forecast.forecast_hourly_sessions(gap_session_table(events(spark, *rows)), MIDNIGHT.date())
+    (_, old), (_, recent) = values(week.groupBy("category").sum("forecast"))
+    assert 1 < old < recent and old + recent == pytest.approx(7)
+
+
+def test_segments_that_have_not_settled_are_refused(spark, small_shop, monkeypatch):
+    monkeypatch.setattr(users, "_MOST_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        learning.segment_users(spark, small_shop)
+
+
 def test_planted_sessions_score_highest_each_for_its_own_reason(spark):
     def session(user: str, pause: int, actions: list[str]) -> list[tuple]:
         return [event(index * pause, user=user, action=action) for index, action in enumerate(actions)]
