@@ -1,67 +1,81 @@
-"""The most common sequences of actions within sessions."""
+"""The most common sequences of actions within sessions.
 
-from pyspark.sql import DataFrame, Window
+Paths are never cut short, yet they are counted without being put together. Each is held in pieces of a few minutes,
+and sessions are grouped by a 128-bit digest that their pieces add up to. Only the paths that can be returned are
+then spelled out, each from one of its sessions.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import without_repeats
+from footfall.functions.frames import all_rows, rows_before
 from footfall.functions.sessions import session_duration
-from footfall.operators.gaps import labelled_groups
 from footfall.operators.ranks import first_rows
+from footfall.operators.spans import CELL, event_spans, span_cells
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, START
 from footfall.sources.scratch import pin
 
 SEPARATOR = ">"
-HUGE_SESSION_EVENTS = 100_000
-
-_SESSION = [*SESSION_KEYS, START, END]
-
-
-def top_session_paths(
-    events: DataFrame, n: int = 10, gap: int = DEFAULT_GAP, huge_session: int = HUGE_SESSION_EVENTS
-) -> DataFrame:
-    """Each category's ``n`` most common sequences of event types, immediate repeats reduced to one.
 
-    Paths are never cut short. They are built in pieces of a few minutes, and those of a session with more than
-    ``huge_session`` events are put together only if its path could be among the leaders.
-    """
-    action = F.when(F.isnotnull("event_type"), F.struct("event_time", "event_type"))
-    actions = F.sort_array(F.collect_set(action))["event_type"]
-    pieces = pin(
-        labelled_groups(events, aggregates=[actions.alias("actions")], gap=gap)
-        .where(F.size("actions") > 0)
-        .withColumns({"is_huge": F.col("session_rows") > huge_session, "actions": without_repeats("actions")})
-        .select(*_SESSION, "is_huge", "first_time", "actions")
-    )
-    if not pieces.where("is_huge").isEmpty():
-        pieces = pieces.join(_hopeless_sessions(pieces, n), _SESSION, "left_anti")
-    return _leading_paths(pieces, n)
+# Ties in the count are settled by so many characters where they can be, and by the whole paths where not.
+_HEAD_CHARACTERS = 200
+_DIGEST = ["digest_high", "digest_low"]
+_SESSION = [*SESSION_KEYS, START]
 
 
-def _leading_paths(pieces: DataFrame, n: int) -> DataFrame:
-    actions = F.flatten(F.sort_array(F.collect_list(F.struct("first_time", "actions")))["actions"])
-    paths = (
-        pieces.groupBy(*_SESSION)
-        .agg(actions.alias("actions"))
-        .groupBy("category", F.array_join(without_repeats("actions"), SEPARATOR).alias("path"))
-        .agg(F.count("*").alias("sessions"), F.sum(session_duration()).alias("total_seconds"))
+def top_session_paths(events: DataFrame, n: int = 10, gap: int = DEFAULT_GAP) -> DataFrame:
+    """Each category's ``n`` most common sequences of event types, immediate repeats reduced to one."""
+    pieces = pin(_path_pieces(events, gap))
+    head = F.left(_spelled(F.col("characters_before") <= _HEAD_CHARACTERS), F.lit(_HEAD_CHARACTERS))
+    rank = F.rank().over(Window.partitionBy("category").orderBy(F.desc("sessions"), "head"))
+    contenders = (
+        pieces.groupBy(*_SESSION, END)
+        .agg(head.alias("head"), *(F.bit_xor(half).alias(half) for half in _DIGEST))
+        .groupBy("category", "head", *_DIGEST)
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum(session_duration()).alias("total_seconds"),
+            F.min(F.struct("user_id", START)).alias("example"),
+        )
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= n)
+        .select("category", "example.*", "sessions", "total_seconds")
     )
+    paths = pieces.join(contenders, _SESSION).groupBy(*contenders.columns).agg(_spelled(F.lit(True)).alias("path"))
     leaders = first_rows(paths, ["category"], [F.desc("sessions"), "path"], n, "path_rank")
     return leaders.select("category", "path_rank", "path", "sessions", "total_seconds")
 
 
-def _hopeless_sessions(pieces: DataFrame, n: int) -> DataFrame:
-    """The huge sessions that cannot lead: fewer paths have their length than sessions have the last leader's path."""
-    previous_action = F.lag(F.element_at("actions", -1)).over(Window.partitionBy(*_SESSION).orderBy("first_time"))
-    first_new = F.when(F.element_at("actions", 1) == previous_action, 2).otherwise(1)
-    new_actions = F.slice("actions", "first_new", F.size("actions"))
-    characters = F.length(F.array_join(new_actions, "")) + F.size(new_actions) * len(SEPARATOR)
-    lengths = (
-        pieces.withColumn("first_new", first_new).groupBy(*_SESSION, "is_huge").agg(F.sum(characters).alias("length"))
-    )
-    last_leaders = _leading_paths(pieces.where(~F.col("is_huge")), n).where(F.col("path_rank") == n)
+def _path_pieces(events: DataFrame, gap: int) -> DataFrame:
+    """The ``text`` that each cell adds to its session's path, where it stands there, and its share of the digest."""
+    action = F.when(F.isnotnull("event_type"), F.struct("event_time", "event_type"))
+    cells = span_cells(event_spans(events).withColumn("actions", action), SESSION_KEYS, gap, {"actions": F.collect_set})
+    session = Window.partitionBy(*SESSION_KEYS, "session_number").orderBy(CELL)
+    continues = F.element_at("actions", 1) == F.lag(F.element_at("actions", -1)).over(session)
+    # A type may hold the separator itself, so the digest goes by the parts of the text and not by the actions.
+    parts = F.split("text", SEPARATOR)
+
+    def before(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(rows_before(session)))
+
+    def digest(seed: str) -> Column:
+        hashes = F.transform(parts, lambda part, place: F.xxhash64(F.lit(seed), F.col("parts_before") + place, part))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)).alias(seed)
+
     return (
-        lengths.where("is_huge")
-        .join(lengths.groupBy("category", "length").count(), ["category", "length"])
-        .join(last_leaders, "category")
-        .where(F.col("count") < F.col("sessions"))
+        cells.withColumns({START: F.min(START).over(all_rows(session)), END: F.max(END).over(all_rows(session))})
+        .where(F.size("actions") > 0)
+        .withColumn("actions", without_repeats(F.sort_array("actions")["event_type"]))
+        .withColumn("actions", F.slice("actions", F.when(continues, 2).otherwise(1), F.size("actions")))
+        .where(F.size("actions") > 0)
+        .withColumn("text", F.array_join("actions", SEPARATOR))
+        .withColumns({"characters_before": before(F.length("text") + 1), "parts_before": before(F.size(parts))})
+        .select(*_SESSION, END, "text", "characters_before", *map(digest, _DIGEST))
     )
+
+
+def _spelled(wanted: Column) -> Column:
+    """An aggregate that joins a session's wanted pieces in order."""
+    pieces = F.sort_array(F.collect_list(F.when(wanted, F.struct("characters_before", "text"))))
+    return F.array_join(pieces["text"], SEPARATOR)
