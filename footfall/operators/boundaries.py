@@ -39,7 +39,10 @@ def _change_marks(column: str) -> dict[str, Column]:
 
 def _look_back(events: DataFrame, keys: Sequence[str], **wanted: Previous) -> DataFrame:
     order = [*EVENT_ORDER, *(name for name in events.columns if name not in EVENT_ORDER)]
-    unfolded = unfold_copies(with_previous(fold_copies(events), keys, order, **wanted))
+    folded = fold_copies(events)
+    # Later copies follow an event like themselves, so they need nothing from the windows.
+    later = folded.withColumns({name: F.col(ask.column) for name, ask in wanted.items()})
+    unfolded = unfold_copies(with_previous(folded, keys, order, **wanted), later)
     is_first_copy = F.col("copy_number") == 1
     previous = {name: F.when(is_first_copy, F.col(name)).otherwise(F.col(ask.column)) for name, ask in wanted.items()}
     return unfolded.withColumns(previous).drop("copy_number")

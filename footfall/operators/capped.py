@@ -3,69 +3,96 @@
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import epoch_seconds, from_epoch_seconds
+from footfall.functions.clock import epoch_seconds, seconds_between
+from footfall.operators.joins import broadcast_if_small
 from footfall.operators.python_tasks import runs_on_executors
-from footfall.operators.spans import CELL, cell_of, hull, number_cells
+from footfall.operators.spans import CELL, cell_of, event_spans, hull, number_cells
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, START
+from footfall.sources.scratch import pin
 
 DEFAULT_CAP = 900
 
+_WORD_BITS = 64
+_WIDEST_CELL = 5 * _WORD_BITS
+
 
 def capped_sessions(
     events: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP, cap: int = DEFAULT_CAP
 ) -> DataFrame:
     """One row per session, with the reason it was ``opened_by``: ``first``, ``gap`` or ``cap``.
 
-    An event more than ``cap`` seconds after the one that opened its session opens the next. Each cut depends on
-    the one before, which no window can express, so a task walks over a key's cells in time order. Cells are no
-    wider than the cap and thus hold at most one cut; the walk keeps one number from cell to cell.
+    An event more than ``cap`` seconds after the one that opened its session opens the next. Gap sessions within the
+    cap are finished as they are. In a longer one each cut depends on the one before, which no window can express, so
+    a task walks over its cells. It sees one bit for each second, and the events are counted afterwards by a join.
     """
-    time = F.col("event_time")
-    seconds = events.groupBy(*keys, time).agg(F.count("*").alias("event_count")).withColumns({START: time, END: time})
-    ticks = F.sort_array(F.collect_list(F.struct(epoch_seconds(time).alias("second"), "event_count")))
-    cells = seconds.groupBy(*keys, cell_of("event_time", min(gap, cap))).agg(*hull({}), ticks.alias("ticks"))
+    reach = min(gap, cap, _WIDEST_CELL - 1)
+    cells = pin(_occupied_cells(events, keys, gap, reach))
+    is_long = seconds_between(START, END) > cap
+    short = cells.where(~is_long & F.col("opens_session")).select(*keys, START, END, "event_count", "opened_by")
+
+    session = [*keys, "session_start"]
     ordered = (
-        number_cells(cells, keys, gap)
-        .sortWithinPartitions(*keys, CELL)
-        .select(*keys, "session_number", "opens_session", "ticks")
+        cells.where(is_long)
+        .select(*keys, CELL, "opened_by", epoch_seconds(START).alias("session_start"), "opens_session", "occupied")
+        .repartition(*session)
+        .sortWithinPartitions(*session, CELL)
     )
-    schema = ordered.withColumns({"carried": F.lit(0).cast("bigint"), "opened": F.lit(0).cast("bigint")}).schema
-    walked = ordered.mapInArrow(partial(_walk_cells, cap=cap), schema)
+    schema = ordered.withColumns({"carried": F.col(CELL), "opened": F.col(CELL)}).schema
+    walked = ordered.mapInArrow(partial(_walk_cells, width=reach + 1, cap=cap), schema).drop("occupied")
+    opening = F.when(epoch_seconds(START) >= F.col("opened"), F.col("opened")).otherwise(F.col("carried"))
+    reason = F.when(opening == F.col("session_start"), F.col("opened_by")).otherwise("cap")
+    cut = (
+        event_spans(events.select(*keys, "event_time", cell_of("event_time", reach)))
+        .join(broadcast_if_small(walked), [*keys, CELL])
+        .groupBy(*keys, opening.alias("opening"), reason.alias("opened_by"))
+        .agg(*hull({"event_count": F.sum}))
+    )
+    return short.unionByName(cut.drop("opening"))
+
 
-    opening = F.when(F.col("second") >= F.col("opened"), F.col("opened")).otherwise(F.col("carried"))
-    after_pause = F.when(F.col("opens_session"), F.when(F.col("session_number") == 1, "first").otherwise("gap"))
-    return (
-        walked.select("*", F.inline("ticks"))
-        .groupBy(*keys, opening.alias("opening"))
-        .agg(
-            from_epoch_seconds(F.min("second")).alias(START),
-            from_epoch_seconds(F.max("second")).alias(END),
-            F.sum("event_count").alias("event_count"),
-            F.coalesce(F.min(after_pause), F.lit("cap")).alias("opened_by"),
-        )
-        .drop("opening")
+def _occupied_cells(events: DataFrame, keys: Sequence[str], gap: int, reach: int) -> DataFrame:
+    """Cells of ``reach + 1`` seconds, with a bitmap of those ``occupied`` and the figures of their gap session."""
+    second = F.pmod(epoch_seconds(START), F.lit(reach + 1)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), second % _WORD_BITS)
+    words = [
+        F.bit_or(F.when(F.floor(second / _WORD_BITS) == word, bit).otherwise(0))
+        for word in range(reach // _WORD_BITS + 1)
+    ]
+    cells = (
+        event_spans(events)
+        .groupBy(*keys, cell_of(START, reach))
+        .agg(*hull({"event_count": F.sum}), F.array(*words).alias("occupied"))
+    )
+    session = Window.partitionBy(*keys, "session_number")
+    return number_cells(cells, keys, gap).withColumns(
+        {
+            START: F.min(START).over(session),
+            END: F.max(END).over(session),
+            "event_count": F.sum("event_count").over(session),
+            "opened_by": F.when(F.col("session_number") == 1, "first").otherwise("gap"),
+        }
     )
 
 
 @runs_on_executors
-def _walk_cells(batches: Iterator[pa.RecordBatch], cap: int) -> Iterator[pa.RecordBatch]:
-    """Add the second at which the current session opened, on entering (``carried``) and on leaving each cell."""
+def _walk_cells(batches: Iterator[pa.RecordBatch], width: int, cap: int) -> Iterator[pa.RecordBatch]:
+    """Add the second at which the current session opened, on entering (``carried``) and on leaving each cell.
+
+    A cell is no wider than the cap, and so holds at most one cut.
+    """
     current = 0
     for cells in batches:
-        ticks = cells["ticks"]
-        seconds, offsets = ticks.values.field("second").to_numpy(), ticks.offsets.to_numpy()
-        carried, opened = np.empty((2, len(cells)), np.int64)
-        for row, opens_session in enumerate(cells["opens_session"].to_pylist()):
-            carried[row] = current
-            inside = seconds[offsets[row] : offsets[row + 1]]
-            if opens_session:
-                current = inside[0]
-            elif inside[-1] > current + cap:
-                current = inside[np.searchsorted(inside, current + cap, side="right")]
-            opened[row] = current
+        carried, opened = [], []
+        for cell in cells.select([CELL, "session_start", "opens_session", "occupied"]).to_pylist():
+            current = cell["session_start"] if cell["opens_session"] else current
+            carried.append(current)
+            within_cap = max(0, current + cap + 1 - cell[CELL] * width)
+            bitmap = sum(word % 2**_WORD_BITS << _WORD_BITS * place for place, word in enumerate(cell["occupied"]))
+            if beyond := bitmap >> within_cap:
+                current = cell[CELL] * width + within_cap + (beyond & -beyond).bit_length() - 1
+            opened.append(current)
         yield cells.append_column("carried", pa.array(carried)).append_column("opened", pa.array(opened))

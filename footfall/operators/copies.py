@@ -1,6 +1,6 @@
 """Fold identical rows into one before a window, and unfold them after it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
@@ -11,16 +11,24 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def unfold_copies(rows: DataFrame, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
+def has_many_copies(chunk_size: int = COPIES_PER_CHUNK) -> Column:
+    """Whether a folded row stands for more copies than one task should unfold."""
+    return F.col("copies") > chunk_size
+
+
+def unfold_copies(rows: DataFrame, heavy: DataFrame | None = None, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times, numbered from 1 by ``copy_number``.
 
-    Copies are dealt out in chunks first, so a row that stands for much of a table is unfolded by many tasks.
+    A row's first chunk of copies is unfolded where it lies, and only further chunks are dealt out to other tasks.
+    Those are taken from ``heavy`` if it is given: a table that is cheaper to compute again than ``rows``, and holds
+    at least the rows with many copies.
     """
+
+    def unfolded(chunks: DataFrame, first: Column) -> DataFrame:
+        numbers = F.sequence(first, F.least(first + (chunk_size - 1), "copies"))
+        return chunks.select(*rows.drop("copies").columns, F.explode(numbers).alias("copy_number"))
+
     one = F.lit(1).cast("bigint")
-    chunks = rows.withColumn("_first_copy", F.explode(F.sequence(one, "copies", F.lit(chunk_size))))
-    last_copy = F.least(F.col("_first_copy") + (chunk_size - 1), "copies")
-    return (
-        chunks.repartition(*chunks.columns)
-        .withColumn("copy_number", F.explode(F.sequence("_first_copy", last_copy)))
-        .drop("_first_copy", "copies")
-    )
+    heavy = (rows if heavy is None else heavy).where(has_many_copies(chunk_size)).select(*rows.columns)
+    further = heavy.withColumn("_first_copy", F.explode(F.sequence(one + chunk_size, "copies", F.lit(chunk_size))))
+    return unfolded(rows, one).union(unfolded(further.repartition(*further.columns), F.col("_first_copy")))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from footfall.functions.sessions import readable_session_id
 from footfall.operators.copies import fold_copies, unfold_copies
 from footfall.operators.scans import running, time_slice, total_before
-from footfall.operators.spans import CELL, cell_of, event_spans, hull, join_labels, number_cells
+from footfall.operators.spans import CELL, cell_of, event_spans, join_labels, span_cells
 from footfall.schema import DEFAULT_GAP, END, EVENT_ORDER, SESSION_KEYS, START
-from footfall.sources.scratch import pin
 
 
 def keyed_session_ids(
@@ -32,41 +31,34 @@ def global_session_ids(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
 
     Sessions start per user and category, but the counter ticks at a start in any category. Events in categories
     A, B, A therefore get the numbers n, n + 1, n + 1, and bounds are kept per user, category and number.
+    Only the starts are counted through the table. The seconds of a cell meet its few starts and nothing else.
     """
-    parts = pin(_parts_numbered_per_user(events, gap))
-    users = parts.groupBy("user_id").agg(F.max("_number").alias("_starts"))
-    offsets = total_before(users, "_offset", F.col("_starts"), ["user_id"])
-    labels = parts.join(offsets, "user_id").withColumn("session_id", F.col("_offset") + F.col("_number"))
+    time = F.col("event_time")
+    seconds = events.groupBy("user_id", cell_of("event_time", gap)).agg(
+        F.collect_set(F.struct("category", time)).alias("_seconds")
+    )
+    number = F.col("_before") + F.size(F.filter("_starts", lambda start: start <= time))
+    session = Window.partitionBy(*SESSION_KEYS, "session_id")
+    parts = (
+        seconds.join(_starts_by_cell(events, gap).hint("merge"), ["user_id", CELL])
+        .select("user_id", CELL, "_before", "_starts", F.inline("_seconds"))
+        .groupBy(*SESSION_KEYS, CELL, number.alias("session_id"))
+        .agg(F.min(time).alias("_since"), F.max(time).alias("_until"))
+        .withColumns({START: F.min("_since").over(session), END: F.max("_until").over(session)})
+    )
     return (
-        join_labels(events.select("*", cell_of("event_time", gap)), labels, SESSION_KEYS)
-        .where(F.col("event_time").between(F.col("_since"), F.col("_until")))
+        join_labels(events.select("*", cell_of("event_time", gap)), parts, SESSION_KEYS)
+        .where(time.between(F.col("_since"), F.col("_until")))
         .select(*events.columns, "session_id", START, END)
     )
 
 
-def _parts_numbered_per_user(events: DataFrame, gap: int) -> DataFrame:
-    """The cells of all sessions, cut wherever the user starts a session in another category.
-
-    A part has its own first and last time, the ``_number`` of the user's starts so far, and the bounds of all parts
-    of its category with that number.
-    """
-    time = F.col("event_time")
-    cells = event_spans(events).groupBy(*SESSION_KEYS, cell_of(START, gap)).agg(*hull({"event_time": F.collect_set}))
-    by_cell = Window.partitionBy("user_id").orderBy(CELL)
-    start = F.when(F.col("opens_session"), F.col(START))
-    # A cell holds at most one start for each category.
-    starts = {
-        "_starts_here": F.collect_list(start).over(by_cell.rangeBetween(Window.currentRow, Window.currentRow)),
-        "_starts_before": F.count(start).over(by_cell.rangeBetween(Window.unboundedPreceding, -1)),
-    }
-    is_cut = F.exists("_starts_here", lambda other: (other > F.col(START)) & (other <= F.col(END)))
-    number = F.col("_starts_before") + F.size(F.filter("_starts_here", lambda other: other <= time))
-    session = Window.partitionBy(*SESSION_KEYS, "_number")
+def _starts_by_cell(events: DataFrame, gap: int) -> DataFrame:
+    """For each user and cell, its ``_starts``, at most one per category, and how many the table has ``_before`` it."""
+    cells = span_cells(event_spans(events), SESSION_KEYS, gap, {})
+    starts = cells.select(*SESSION_KEYS, CELL, F.when(F.col("opens_session"), F.col(START)).alias("_start"))
     return (
-        number_cells(cells.repartition("user_id"), SESSION_KEYS, gap)
-        .withColumns(starts)
-        .withColumn("event_time", F.explode(F.when(is_cut, time).otherwise(F.array(START, END))))
-        .groupBy(*SESSION_KEYS, CELL, number.alias("_number"))
-        .agg(F.min(time).alias("_since"), F.max(time).alias("_until"))
-        .withColumns({START: F.min("_since").over(session), END: F.max("_until").over(session)})
+        total_before(starts, "_before", F.isnotnull("_start").cast("int"), ["user_id", CELL, "category"])
+        .groupBy("user_id", CELL)
+        .agg(F.min("_before").alias("_before"), F.collect_list("_start").alias("_starts"))
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds_between
 from footfall.functions.frames import all_rows, rows_before, rows_so_far
-from footfall.functions.sessions import readable_session_id
-from footfall.operators.copies import fold_copies, unfold_copies
+from footfall.functions.sessions import readable_session_id, session_weight
+from footfall.operators.copies import fold_copies, has_many_copies, unfold_copies
+from footfall.operators.joins import stack
 from footfall.operators.scans import SLICE, time_slice
 from footfall.operators.spans import Folds, hull
 from footfall.schema import END, EVENT_ORDER, START
@@ -30,23 +31,14 @@ def run_table(
     detail: Sequence[str] = (),
     timeout: int | None = None,
     folds: Folds | None = None,
-    keep_pieces: bool = False,
 ) -> DataFrame:
     """One row per run and value of ``detail``, with the bounds of the whole run.
 
     A key's steps are ordered by ``event_time``, then ``by``. A run ends where a ``by`` column changes or is null,
-    or after a pause of more than ``timeout`` seconds. ``folds`` defaults to summing ``event_count``. With
-    ``keep_pieces``, a row also lists the bounds and folded columns of its ``pieces``, at most one per slice.
+    or after a pause of more than ``timeout`` seconds. ``folds`` defaults to summing ``event_count``.
     """
     folds = {"event_count": F.sum} if folds is None else folds
-    pieces = _pieces(steps, keys, by, timeout).groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail).agg(*hull(folds))
-    run = [*keys, "_lane", "_run"]
-    piece_list = [F.collect_list(F.struct(START, END, *folds)).alias("pieces")] if keep_pieces else []
-    runs = _stitched(pieces, keys, by, timeout).groupBy(*run, *by, *detail).agg(*hull(folds), *piece_list)
-    if detail:
-        whole_run = Window.partitionBy(*run)
-        runs = runs.withColumns({START: F.min(START).over(whole_run), END: F.max(END).over(whole_run)})
-    return runs.drop("_lane", "_run")
+    return _runs(_folded_pieces(steps, keys, by, detail, timeout, folds), keys, by, detail, timeout, folds)
 
 
 def product_session_table(events: DataFrame, *detail: str) -> DataFrame:
@@ -57,6 +49,18 @@ def product_session_table(events: DataFrame, *detail: str) -> DataFrame:
     return run_table(count_steps(events, *detail), detail=detail)
 
 
+def product_time(events: DataFrame, *detail: str) -> DataFrame:
+    """The ``session_duration`` of each product and value of ``detail``: the length of each event's run, summed.
+
+    Runs that lie inside a slice are summed where they are found. Only a slice's outer pieces are shuffled again.
+    """
+    keys, by, folds = ["user_id"], ["product"], {"event_count": F.sum}
+    pieces = _folded_pieces(count_steps(events, *detail), keys, by, detail, None, folds)
+    inner = _with_whole_bounds(pieces.where(F.isnotnull("_lane")), [*keys, SLICE, "_piece"])
+    outer = _runs(pieces.where(F.isnull("_lane")), keys, by, detail, None, folds)
+    return stack(inner, outer).groupBy(*by, *detail).agg(F.sum(session_weight()).alias("session_duration"))
+
+
 def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), column: str = "product") -> DataFrame:
     """Every event with the bounds of its run and an id made of the keys and the run's number within them.
 
@@ -65,8 +69,9 @@ def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), colu
     time = F.col("event_time")
     order = ["event_time", column, *EVENT_ORDER]
     with_ties = Window.partitionBy(*keys, SLICE).orderBy(*dict.fromkeys(order))
-    # Ordering by every column makes both uses of these rows need the same ones, so that they share one shuffle.
-    in_slice = with_ties.orderBy(*dict.fromkeys([*order, *events.drop(*keys).columns]))
+    # Ordering by every column makes all uses of these rows need the same ones, so that they share their shuffles.
+    full_order = list(dict.fromkeys([*order, *events.drop(*keys).columns, "copies"]))
+    in_slice = with_ties.orderBy(*full_order)
     previous_time, next_time = F.lag(time).over(in_slice), F.lead(time).over(in_slice)
     starts = F.when(F.isnull(column), F.col("copies")).otherwise(F.col("opens_run").cast("int"))
     local = (
@@ -76,15 +81,18 @@ def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), colu
         .withColumns({"_piece": F.sum(starts).over(with_ties), **_run_bounds(in_slice, "event_time", "event_time")})
         .withColumns({"_is_first": F.isnull("_reached"), "_is_last": F.isnull("_next")})
     )
-    seams = _seams(local.where(F.col("_is_first") | F.col("_is_last")), keys, column)
-    labelled = local.join(seams, [*keys, SLICE], "left").select(
+    # Rows with many copies go along with the outer ones, so that their further copies need no second look at a slice.
+    is_outer = F.col("_is_first") | F.col("_is_last") | has_many_copies()
+    outer = _in_whole_runs(local.where(is_outer), keys, column, full_order)
+    labelled = local.join(_seams(outer, keys), [*keys, SLICE], "left").select(
         *events.columns,
         "copies",
         (F.col("_offset") + F.col("_piece")).alias("session_number"),
         F.when(F.col("_piece") == F.col("_first_piece"), F.col("_first_start")).otherwise(F.col(START)).alias(START),
         F.when(F.col("_piece") == F.col("_last_piece"), F.col("_last_end")).otherwise(F.col(END)).alias(END),
     )
-    return unfold_copies(labelled).select(*events.columns, readable_session_id(keys).alias("session_id"), START, END)
+    session_id = readable_session_id(keys).alias("session_id")
+    return unfold_copies(labelled, outer).select(*events.columns, session_id, START, END)
 
 
 def _pieces(steps: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: int | None) -> DataFrame:
@@ -105,6 +113,25 @@ def _pieces(steps: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: i
     )
 
 
+def _folded_pieces(
+    steps: DataFrame, keys: Sequence[str], by: Sequence[str], detail: Sequence[str], timeout: int | None, folds: Folds
+) -> DataFrame:
+    return _pieces(steps, keys, by, timeout).groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail).agg(*hull(folds))
+
+
+def _runs(
+    pieces: DataFrame, keys: Sequence[str], by: Sequence[str], detail: Sequence[str], timeout: int | None, folds: Folds
+) -> DataFrame:
+    run = [*keys, "_lane", "_run"]
+    runs = _stitched(pieces, keys, by, timeout).groupBy(*run, *by, *detail).agg(*hull(folds))
+    return (_with_whole_bounds(runs, run) if detail else runs).drop("_lane", "_run")
+
+
+def _with_whole_bounds(parts: DataFrame, run: Sequence[str]) -> DataFrame:
+    whole_run = Window.partitionBy(*run)
+    return parts.withColumns({START: F.min(START).over(whole_run), END: F.max(END).over(whole_run)})
+
+
 def _stitched(pieces: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: int | None) -> DataFrame:
     """Add the number of each piece's ``_run`` within its lane. Two pieces of one slice are never the same run."""
     in_lane = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece", START)
@@ -115,9 +142,9 @@ def _stitched(pieces: DataFrame, keys: Sequence[str], by: Sequence[str], timeout
     return pieces.withColumn("_opens", opens).withColumn("_run", F.count_if("_opens").over(rows_so_far(in_lane)))
 
 
-def _seams(outer_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """From the first and last row of each slice: what to add to its piece numbers, and how far its outer runs go."""
-    in_order = Window.partitionBy(*keys).orderBy(SLICE, "_is_last")
+def _in_whole_runs(outer_rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[str]) -> DataFrame:
+    """Give the first and last row of each slice, and any between, the ``session_number`` and bounds of their runs."""
+    in_order = Window.partitionBy(*keys).orderBy(SLICE, *order)
     is_first, is_last = F.col("_is_first"), F.col("_is_last")
     carries_on = is_first & _continues([column], in_order)
     marked = outer_rows.withColumns(
@@ -127,16 +154,18 @@ def _seams(outer_rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
             "_new_runs": F.when(is_last, F.col("_piece")).otherwise(0) - carries_on.cast("int"),
         }
     )
-    return (
-        marked.withColumns({"_runs": F.sum("_new_runs").over(rows_so_far(in_order)), **_run_bounds(in_order)})
-        .groupBy(*keys, SLICE)
-        .agg(
-            F.max(F.when(is_last, F.col("_runs") - F.col("_piece"))).alias("_offset"),
-            F.min("_piece").alias("_first_piece"),
-            F.max("_piece").alias("_last_piece"),
-            F.min(START).alias("_first_start"),
-            F.max(END).alias("_last_end"),
-        )
+    number = F.sum("_new_runs").over(rows_so_far(in_order)) + F.when(is_last, 0).otherwise(F.col("_piece"))
+    return marked.withColumns({"session_number": number, **_run_bounds(in_order)})
+
+
+def _seams(outer_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each slice: what to add to its piece numbers, and how far its outer runs go."""
+    return outer_rows.groupBy(*keys, SLICE).agg(
+        F.max(F.col("session_number") - F.col("_piece")).alias("_offset"),
+        F.min("_piece").alias("_first_piece"),
+        F.max("_piece").alias("_last_piece"),
+        F.min(START).alias("_first_start"),
+        F.max(END).alias("_last_end"),
     )
 
 

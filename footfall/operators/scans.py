@@ -92,8 +92,8 @@ def total_before(rows: DataFrame, name: str, value: Column, order: Sequence[Colu
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Previous) -> DataFrame:
     """Add, under each keyword, a value of the key's previous row. ``order`` begins with a time and leaves no ties.
 
-    Only the first row of a slice has its predecessor elsewhere. A second window therefore brings together the
-    first and last rows of a key's slices, and leaves all other rows grouped by slice.
+    Only the first row of a slice has its predecessor elsewhere. So only the first and last rows of a key's slices
+    go through a second shuffle and window, and all others are finished where they lie.
     """
     in_slice = {name: Window.partitionBy(*keys, SLICE, *ask.within).orderBy(*order) for name, ask in wanted.items()}
     at_edge = F.lit(False)
@@ -106,15 +106,14 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
         .repartition(*keys, SLICE)
         .select(
             *rows.columns,
-            F.when(~at_edge, F.col(SLICE)).alias("_lane"),
+            at_edge.alias("_at_edge"),
             *(F.lag(boxed[name]).over(window).alias(name) for name, window in in_slice.items()),
         )
     )
-    in_lane = {name: Window.partitionBy(*keys, "_lane", *ask.within).orderBy(*order) for name, ask in wanted.items()}
-    return local.repartition(*keys, "_lane").select(
-        *rows.columns,
-        *(F.coalesce(name, F.lag(boxed[name]).over(window))["value"].alias(name) for name, window in in_lane.items()),
-    )
+    in_key = {name: Window.partitionBy(*keys, *ask.within).orderBy(*order) for name, ask in wanted.items()}
+    stitched = {name: F.coalesce(name, F.lag(boxed[name]).over(window)) for name, window in in_key.items()}
+    both = local.where(~F.col("_at_edge")).union(local.where("_at_edge").repartition(*keys).withColumns(stitched))
+    return both.select(*rows.columns, *(F.col(name)["value"].alias(name) for name in wanted))
 
 
 def with_nearby(

@@ -53,12 +53,13 @@ def fuse_spans(spans: DataFrame, keys: Sequence[str], gap: Column | int, folds:
     return cells.groupBy(*keys, "session_number").agg(*hull(folds)).drop("session_number")
 
 
-def cell_labels(spans: DataFrame, keys: Sequence[str], gap: Column | int) -> DataFrame:
-    """For each key and cell, its fused group's ``session_number``, bounds and number of spans (``session_rows``)."""
+def cell_labels(spans: DataFrame, keys: Sequence[str], gap: Column | int, rows: Column | int = 1) -> DataFrame:
+    """For each key and cell, its fused group's ``session_number``, bounds and sum of ``rows`` (``session_rows``)."""
     session = Window.partitionBy(*keys, "session_number")
-    return span_cells(spans.withColumn("session_rows", F.lit(1)), keys, gap, {"session_rows": F.sum}).select(
+    return span_cells(spans.withColumn("session_rows", F.lit(rows)), keys, gap, {"session_rows": F.sum}).select(
         *keys,
         CELL,
+        "opens_session",
         "session_number",
         F.min(START).over(session).alias(START),
         F.max(END).over(session).alias(END),
@@ -66,10 +67,15 @@ def cell_labels(spans: DataFrame, keys: Sequence[str], gap: Column | int) -> Dat
     )
 
 
+def labelled_sessions(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The session table that some :func:`cell_labels` describe. It takes no shuffle."""
+    return labels.where("opens_session").select(*keys, START, END, F.col("session_rows").alias("event_count"))
+
+
 def join_labels(rows: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the cell of each row by its labels. Adaptive execution splits the join further if one cell is hot."""
     # The labels grow with the table, so they are never broadcast, whatever Spark estimates their size to be.
-    return rows.join(labels.hint("merge"), [*keys, CELL], "left").drop(CELL)
+    return rows.join(labels.drop("opens_session").hint("merge"), [*keys, CELL], "left").drop(CELL)
 
 
 def label_spans(rows: DataFrame, keys: Sequence[str], gap: Column | int, start: str, end: str) -> DataFrame:
