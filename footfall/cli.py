@@ -21,6 +21,7 @@ from footfall.sources.files import require_separate
 PREVIEW_ROWS = 50
 PREVIEW_WIDTH = 40
 
+_QUERY_OPTIONS = ("folder", "cutoff", "gap", "top_n", "single_file")
 _UNIT_SECONDS = {"second": 1, "minute": 60, "hour": HOUR, "day": DAY}
 
 
@@ -66,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     report = csv_job("report", "label events with gap and product sessions, and report time spent", DEFAULT_GAP)
     report.add_argument("--top-n", type=positive_number, default=DEFAULT_TOP_N, help="product ranks per category")
     report.add_argument("--numbering", choices=["keyed", "global"], default="keyed", help="form of gap session ids")
+    report.add_argument("--approximate-median", action="store_true", help="estimate the median from a bounded summary")
     report.set_defaults(run=_report)
     csv_job("label", "label events with opaque session ids and session bounds", LONG_GAP).set_defaults(run=_label)
 
@@ -79,6 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("output", nargs="?", help="new Parquet folder for the result; without it, a preview is shown")
     query.add_argument("--folder", help="where the query keeps its export, tables or progress, if it has any")
     query.add_argument("--cutoff", type=date.fromisoformat, help="for a model, the first day it may not learn from")
+    query.add_argument("--gap", type=duration, help="longest pause in a session")
+    query.add_argument("--top-n", type=positive_number, help="product ranks per category")
+    query.add_argument("--single-file", action="store_const", const=True, help="write the export as one CSV file")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
@@ -86,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(options: argparse.Namespace) -> None:
-    settings = options.gap, options.top_n, options.numbering
+    settings = options.gap, options.top_n, options.numbering, not options.approximate_median
     if options.output:
         run_session_report(_spark(), options.input, options.output, *settings, options.single_file)
     else:
@@ -109,9 +114,9 @@ def _check(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    extra = {name: value for name in ("folder", "cutoff") if (value := getattr(options, name))}
+    extra = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name)) is not None}
     if unknown := sorted(extra.keys() - inspect.signature(query).parameters.keys()):
-        raise SystemExit(f"{options.name} takes no --{unknown[0]}")
+        raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}")
     if options.folder:
         require_separate(_spark(), options.data_dir, options.folder)
     result = query(_spark(), options.data_dir, **extra)

@@ -5,14 +5,16 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.functions.sessions import readable_session_id
 from footfall.jobs.concurrency import run_together
 from footfall.operators.bounds import session_bounds
-from footfall.operators.gaps import gap_session_table, gap_sessions
 from footfall.operators.numbering import global_session_ids
-from footfall.operators.runs import product_session_table, product_sessions
+from footfall.operators.runs import product_sessions
+from footfall.operators.spans import cell_labels, cell_of, event_spans, join_labels, labelled_sessions
 from footfall.reports.time_spent import median_session_duration, top_products, user_time_buckets
-from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, EVENT_COLUMNS
+from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, END, EVENT_COLUMNS, SESSION_KEYS, START
 from footfall.sources.csv_events import read_events_csv
 from footfall.sources.csv_exports import export_csv
 from footfall.sources.events import usable_events
@@ -23,27 +25,31 @@ Numbering = Literal["keyed", "global"]
 
 
 def session_report(
-    events: DataFrame, gap: int = DEFAULT_GAP, top_n: int = DEFAULT_TOP_N, numbering: Numbering = "keyed"
+    events: DataFrame,
+    gap: int = DEFAULT_GAP,
+    top_n: int = DEFAULT_TOP_N,
+    numbering: Numbering = "keyed",
+    exact_median: bool = True,
 ) -> dict[str, DataFrame]:
-    """The job's five tables by name. The session table behind two of the reports is computed at once.
+    """The job's five tables by name. Each kind of session is computed once, right away, and feeds all its tables.
 
     With ``numbering="global"`` gap sessions carry one counter through the table, and the median and buckets follow
     the sessions as that counter cuts them.
     """
-    in_category, by_user = usable_events(events), usable_events(events, ["user_id"])
-    if numbering == "keyed":
-        labelled, sessions = gap_sessions(in_category, gap=gap), pin(gap_session_table(in_category, gap=gap))
-    elif numbering == "global":
-        labelled = global_session_ids(in_category, gap)
-        sessions = pin(session_bounds(labelled))
-    else:
+    if numbering not in ("keyed", "global"):
         raise ValueError(f"numbering must be 'keyed' or 'global', not {numbering!r}")
+    label = _with_keyed_ids if numbering == "keyed" else _with_global_ids
+    (labelled, sessions), stays = run_together(
+        events.sparkSession,
+        lambda: label(usable_events(events), gap),
+        lambda: pin(product_sessions(usable_events(events, ["user_id"]))),
+    )
     return {
         "gap_sessions": labelled,
-        "product_sessions": product_sessions(by_user),
-        "median_session_duration": median_session_duration(sessions),
+        "product_sessions": stays,
+        "median_session_duration": median_session_duration(sessions, exact=exact_median),
         "user_time_buckets": user_time_buckets(sessions),
-        "top_products": top_products(product_session_table(by_user, "category"), top_n),
+        "top_products": top_products(stays.withColumn("event_count", F.lit(1)), top_n),
     }
 
 
@@ -59,11 +65,12 @@ def run_session_report(
     gap: int = DEFAULT_GAP,
     top_n: int = DEFAULT_TOP_N,
     numbering: Numbering = "keyed",
+    exact_median: bool = True,
     single_file: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace five CSV folders under ``output_folder``, and return their contents by name."""
     require_separate(spark, input_folder, output_folder)
-    tables = session_report(load_events(spark, input_folder), gap, top_n, numbering)
+    tables = session_report(load_events(spark, input_folder), gap, top_n, numbering, exact_median)
     exports = [partial(export_csv, rows, f"{output_folder}/{name}", single_file) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, *exports)))
 
@@ -72,3 +79,16 @@ def report_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The three reports on one sheet: each top product beside the median and buckets of its category."""
     with_median = tables["top_products"].join(tables["median_session_duration"], "category", "left")
     return with_median.join(tables["user_time_buckets"], "category", "left")
+
+
+def _with_keyed_ids(events: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
+    """The labelled events and their session table, both from one set of cell labels."""
+    labels = pin(cell_labels(event_spans(events), SESSION_KEYS, gap))
+    labelled = join_labels(events.select("*", cell_of("event_time", gap)), labels, SESSION_KEYS)
+    session_id = readable_session_id(SESSION_KEYS).alias("session_id")
+    return labelled.select(*events.columns, session_id, START, END), labelled_sessions(labels, SESSION_KEYS)
+
+
+def _with_global_ids(events: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
+    labelled = pin(global_session_ids(events, gap))
+    return labelled, pin(session_bounds(labelled))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.gaps import gap_session_table
+from footfall.schema import DEFAULT_GAP
 from footfall.sources.events import usable_events
 from footfall.sources.tables import read_table
 
@@ -22,6 +23,6 @@ def tracked_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_events(read_table(spark, data_dir, "tagged_events"), ["user_id", "category", "session_id"])
 
 
-def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_sessions(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP) -> DataFrame:
     """The shop's gap sessions per user and category."""
-    return gap_session_table(category_events(spark, data_dir))
+    return gap_session_table(category_events(spark, data_dir), gap=gap)

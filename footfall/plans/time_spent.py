@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.bounds import session_bounds
 from footfall.operators.numbering import global_session_ids
-from footfall.operators.runs import product_session_table
+from footfall.operators.runs import product_time
 from footfall.plans.inputs import category_events, shop_sessions, user_events
 from footfall.plans.sql_parts import DURATION, GLOBALLY_LABELLED, LABELLED, RUN_LABELLED, SESSIONS, session_table
 from footfall.reports import time_spent as reports
+from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N
 from footfall.sources.csv_exports import export_csv
 from footfall.sources.scratch import pin, scratch_folder
 from footfall.sources.tables import read_table
@@ -28,25 +29,31 @@ def _buckets_sql(sessions: str) -> str:
 MEDIAN_SESSION_DURATION_SQL = _median_sql(SESSIONS)
 
 
-def median_session_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def median_session_duration(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap: int = DEFAULT_GAP, single_file: bool = False
+) -> DataFrame:
     """Export each category's median session time, a session's duration counted once for each of its events."""
-    report = reports.median_session_duration(shop_sessions(spark, data_dir))
-    return export_csv(report, folder or scratch_folder(spark, "median_session_duration"))
+    report = reports.median_session_duration(shop_sessions(spark, data_dir, gap))
+    return export_csv(report, folder or scratch_folder(spark, "median_session_duration"), single_file)
 
 
-def approx_median_session_duration(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def approx_median_session_duration(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap: int = DEFAULT_GAP, single_file: bool = False
+) -> DataFrame:
     """Export each category's event-weighted median from a summary of bounded size, its rank off by at most 0.005%."""
-    report = reports.median_session_duration(shop_sessions(spark, data_dir), exact=False)
-    return export_csv(report, folder or scratch_folder(spark, "approx_median_session_duration"))
+    report = reports.median_session_duration(shop_sessions(spark, data_dir, gap), exact=False)
+    return export_csv(report, folder or scratch_folder(spark, "approx_median_session_duration"), single_file)
 
 
 USER_TIME_BUCKETS_SQL = _buckets_sql(SESSIONS)
 
 
-def user_time_buckets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def user_time_buckets(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap: int = DEFAULT_GAP, single_file: bool = False
+) -> DataFrame:
     """Export how many of each category's users spent a short, medium or long event-weighted time in it."""
-    report = reports.user_time_buckets(shop_sessions(spark, data_dir))
-    return export_csv(report, folder or scratch_folder(spark, "user_time_buckets"))
+    report = reports.user_time_buckets(shop_sessions(spark, data_dir, gap))
+    return export_csv(report, folder or scratch_folder(spark, "user_time_buckets"), single_file)
 
 
 _GLOBAL_SESSIONS = session_table(GLOBALLY_LABELLED)
@@ -65,10 +72,12 @@ SELECT product, category, sum({DURATION})::BIGINT AS session_duration FROM {RUN_
 QUALIFY dense_rank() OVER (PARTITION BY category ORDER BY session_duration DESC) <= 10"""
 
 
-def top_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, folder: str | None = None, top_n: int = DEFAULT_TOP_N, single_file: bool = False
+) -> DataFrame:
     """Export the ten products of each category with the most event-weighted page time, ties kept."""
-    report = reports.top_products(product_session_table(user_events(spark, data_dir), "category"))
-    return export_csv(report, folder or scratch_folder(spark, "top_products"))
+    report = reports.leading_products(product_time(user_events(spark, data_dir), "category"), top_n)
+    return export_csv(report, folder or scratch_folder(spark, "top_products"), single_file)
 
 
 TIME_SPENT_SQL = f"""

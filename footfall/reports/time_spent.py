@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import Weighting, session_duration, session_weight
-from footfall.operators.gaps import gap_session_table, session_details
 from footfall.operators.joins import stack
 from footfall.operators.ranks import lower_medians, top_ranks
-from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, START
+from footfall.operators.spans import CELL, cell_labels, cell_of, event_spans, hull, join_labels, labelled_sessions
+from footfall.schema import DEFAULT_GAP, DEFAULT_TOP_N, END, SESSION_KEYS, START
+from footfall.sources.scratch import pin
 
 # An approximate median lies within one part in this many of the middle rank.
 MEDIAN_ACCURACY = 20_000
@@ -73,8 +74,19 @@ def leading_products(totals: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def time_spent_by_level(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
-    """Time per session, per user and per product of each category under both weightings, stacked by ``level``."""
-    sessions = gap_session_table(events, gap=gap)
+    """Time per session, per user and per product of each category under both weightings, stacked by ``level``.
+
+    The events are read once, into a span for each cell and product, and all three levels are derived from those.
+    """
+    by_product = event_spans(events).groupBy(*SESSION_KEYS, cell_of(START, gap), "product")
+    spans = pin(by_product.agg(*hull({"event_count": F.sum})))
+    labels = cell_labels(spans.drop(CELL), SESSION_KEYS, gap, F.col("event_count"))
+    sessions = labelled_sessions(labels, SESSION_KEYS)
+    details = (
+        join_labels(spans.drop(START, END), labels, SESSION_KEYS)
+        .groupBy(*SESSION_KEYS, START, END, "session_rows", "product")
+        .agg(F.sum("event_count").alias("event_count"))
+    )
 
     def level(name: str, rows: DataFrame, *by: str) -> DataFrame:
         return rows.groupBy(F.lit(name).alias("level"), "category", *by).agg(
@@ -85,7 +97,7 @@ def time_spent_by_level(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     return stack(
         level("session", sessions, "user_id", START),
         level("user", sessions, "user_id"),
-        level("product", session_details(events, "product", gap=gap), "product"),
+        level("product", details, "product"),
     ).select("level", "category", "user_id", START, "product", "event_weighted_seconds", "session_seconds")
 
 

@@ -1,5 +1,7 @@
 """The command line, apart from the CSV jobs' outputs."""
 
+import csv
+
 import pytest
 
 from footfall.cli import duration, main
@@ -19,6 +21,19 @@ def test_a_named_query_takes_its_cutoff_and_writes_parquet(spark, tiny_shop, tmp
     assert spark.read.parquet(output).selectExpr("string(min(hour_start))").first()[0] == "2025-03-20 00:00:00"
 
 
+def test_a_named_query_takes_its_gap_and_depth_and_can_export_one_file(spark, tiny_shop, tmp_path):
+    def exported(name: str, *options: str) -> list[dict]:
+        main(["query", name, tiny_shop, "--folder", str(tmp_path / name), "--single-file", *options])
+        (file,) = (tmp_path / name).glob("*.csv")
+        return list(csv.DictReader(file.read_text().splitlines()))
+
+    leaders = exported("top_products", "--top-n", "1")
+    assert len({(row["category"], row["sessionDuration"]) for row in leaders if row["category"]}) == len(
+        {row["category"] for row in leaders} - {""}
+    )
+    assert {row["median"] for row in exported("median_session_duration", "--gap", "0")} == {"1"}
+
+
 def test_an_option_that_the_query_lacks_is_refused():
     with pytest.raises(SystemExit, match="takes no --folder"):
         main(["query", "session_funnel", "tables", "--folder", "state"])
