@@ -1,59 +1,80 @@
 """Queries that return events, each labelled with its session."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions.sessions import session_duration
 from footfall.operators import boundaries, bounds, gaps, numbering, runs
+from footfall.operators.page_views import page_views
 from footfall.plans.inputs import category_events, tracked_events, user_events
-from footfall.plans.sql_parts import BOUNDS, DURATION, EVENT, GLOBALLY_LABELLED, LABELLED, RUN_LABELLED, bounded, usable
-from footfall.schema import EVENT_COLUMNS, OPEN_PAGE
+from footfall.plans.sql_parts import (
+    BOUNDS,
+    DURATION,
+    EVENT,
+    GLOBALLY_LABELLED,
+    LABELLED,
+    RUN_LABELLED,
+    WITHIN_GAP,
+    bounded,
+    usable,
+)
+from footfall.schema import DEFAULT_GAP, EVENT_COLUMNS
 from footfall.sources.csv_exports import export_csv
-from footfall.sources.scratch import pin, scratch_folder
+from footfall.sources.scratch import scratch_folder
 
 GAP_SESSIONS_SQL = f"SELECT {EVENT}, concat_ws('_', user_id, category, n) AS session_id, {BOUNDS} FROM {LABELLED}"
 
 
-def gap_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def gap_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap: int = DEFAULT_GAP, single_file: bool = False
+) -> DataFrame:
     """Export every event with the id and bounds of its user's inactivity session in that category."""
-    labelled = gaps.gap_sessions(category_events(spark, data_dir).select(*EVENT_COLUMNS))
-    return export_csv(labelled, folder or scratch_folder(spark, "gap_sessions"))
+    labelled = gaps.gap_sessions(category_events(spark, data_dir).select(*EVENT_COLUMNS), gap=gap)
+    return export_csv(labelled, folder or scratch_folder(spark, "gap_sessions"), single_file)
 
 
 GAP_SESSIONS_GLOBAL_IDS_SQL = f"SELECT * FROM {GLOBALLY_LABELLED}"
 
 
-def gap_sessions_global_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def gap_sessions_global_ids(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap: int = DEFAULT_GAP, single_file: bool = False
+) -> DataFrame:
     """Export every event with a session number that runs through the whole table in user and time order."""
-    labelled = numbering.global_session_ids(category_events(spark, data_dir).select(*EVENT_COLUMNS))
-    return export_csv(labelled, folder or scratch_folder(spark, "gap_sessions_global_ids"))
+    labelled = numbering.global_session_ids(category_events(spark, data_dir).select(*EVENT_COLUMNS), gap=gap)
+    return export_csv(labelled, folder or scratch_folder(spark, "gap_sessions_global_ids"), single_file)
 
 
 PRODUCT_SESSIONS_SQL = f"SELECT {EVENT}, concat_ws('_', user_id, n) AS session_id, {BOUNDS} FROM {RUN_LABELLED}"
 
 
-def product_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def product_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export every event with the id and bounds of its run of consecutive events on one product."""
     labelled = runs.product_sessions(user_events(spark, data_dir).select(*EVENT_COLUMNS))
-    return export_csv(labelled, folder or scratch_folder(spark, "product_sessions"))
+    return export_csv(labelled, folder or scratch_folder(spark, "product_sessions"), single_file)
 
 
 _PAGE_VIEWS = f"""(
-    SELECT {EVENT}, user_id || '_' || count(*) FILTER (event_type = 'open_page') OVER (
-        PARTITION BY user_id ORDER BY event_time, product NULLS FIRST, category NULLS FIRST) AS session_id
-    FROM {usable(required="user_id")})"""
-PAGE_VIEW_SESSIONS_SQL = f"SELECT * FROM {bounded(_PAGE_VIEWS, 'user_id, session_id')}"
-
-
-def page_view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event with the id and bounds of the page view it belongs to, a reload counting as a new one.
-
-    Actions in the second in which their page opens belong to that view; those before a user's first have number 0.
-    """
-    opens_page = F.col("event_type").eqNullSafe(OPEN_PAGE).cast("int").alias("opens_page")
-    flagged = user_events(spark, data_dir).select(*EVENT_COLUMNS, opens_page)
-    numbered = numbering.keyed_session_ids(flagged, "opens_page", ["user_id"], ties=["product", "category"])
-    return bounds.attach_bounds(pin(numbered.drop("opens_page")), ["user_id"])
+    WITH events AS {usable(required="user_id")},
+    steps AS (
+        SELECT user_id, event_time, product, count(*) FILTER (event_type = 'open_page') > 0 AS opens
+        FROM events GROUP BY ALL),
+    flagged AS (
+        SELECT *, CASE WHEN (product IS NOT DISTINCT FROM lag(product) OVER w) AND {WITHIN_GAP} AND NOT opens
+                       THEN 0 ELSE 1 END AS starts
+        FROM steps WINDOW w AS (PARTITION BY user_id ORDER BY event_time, product NULLS FIRST)),
+    numbered AS (
+        SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_time, product NULLS FIRST) AS n FROM flagged)
+    SELECT e.*, e.user_id || '_' || n AS session_id, bool_or(opens) OVER (PARTITION BY e.user_id, n) AS page_was_opened
+    FROM events e JOIN numbered s
+      ON s.user_id = e.user_id AND s.event_time = e.event_time AND (s.product IS NOT DISTINCT FROM e.product))"""
+PAGE_VIEW_SESSIONS_SQL = f"""
+SELECT {EVENT}, session_id, {BOUNDS}, page_was_opened FROM {bounded(_PAGE_VIEWS, "user_id, session_id")}"""
+
+
+def page_view_sessions(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP) -> DataFrame:
+    """Every event with the id and bounds of its page view, which a reload, another product or a long pause ends."""
+    return page_views(user_events(spark, data_dir).select(*EVENT_COLUMNS), gap)
 
 
 SESSION_BOUNDARIES_SQL = f"""

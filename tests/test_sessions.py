@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 import footfall
 from footfall.operators.capped import capped_sessions
-from footfall.operators.copies import fold_copies, unfold_copies
+from footfall.operators.copies import COPIES_PER_CHUNK, fold_copies, unfold_copies
+from footfall.operators.page_views import page_views
 from footfall.plans.inputs import category_events, user_events
 from footfall.plans.labelling import GAP_SESSIONS_SQL, PRODUCT_SESSIONS_SQL
 from footfall.schema import END, EVENT_COLUMNS, START
@@ -97,6 +98,32 @@ def test_the_cap_starts_again_at_each_opening_event(spark):
     ]
 
 
+def test_a_page_view_ends_on_a_reload_another_product_or_a_long_pause(spark):
+    actions = [(0, "p", "zoom"), (0, "p", "open_page"), (300, "p", "zoom"), (601, "p", "zoom"), (602, "q", "zoom")]
+    actions += [(603, "q", "open_page"), (604, "q", "open_page"), (605, "q", None)]
+    views = page_views(events(spark, *(event(second, product, action=action) for second, product, action in actions)))
+    assert values(views, "session_id", START, END, "page_was_opened") == [
+        *[("u_1", 0, 300, True)] * 3,
+        ("u_2", 601, 601, False),
+        ("u_3", 602, 602, False),
+        ("u_4", 603, 603, True),
+        *[("u_5", 604, 605, True)] * 2,
+    ]
+
+
+def test_very_many_copies_in_the_middle_of_a_slice_get_the_labels_of_the_first(spark):
+    many = COPIES_PER_CHUNK * 2 + 1
+    copies = F.explode(F.array_repeat(F.lit(0), F.when(F.second("event_time").isin(20, 40), many).otherwise(1)))
+    rows = events(spark, event(-9000, "a"), event(10, "b"), event(20, "c"), 30, 40, 50, 9000)
+    rows = rows.withColumn("copy", copies).drop("copy")
+    assert values(footfall.product_sessions(rows).groupBy("session_id", START, END).count())[2:] == [
+        ("u_3", 20, 20, many),
+        ("u_4", 30, 9000, many + 3),
+    ]
+    marks = footfall.change_boundaries(rows).groupBy("starts_product_session").count()
+    assert values(marks) == [(0, 2 * many + 1), (1, 4)]
+
+
 def test_copies_survive_folding_and_unfolding_in_chunks(spark):
     unfolded = unfold_copies(fold_copies(events(spark, *[0] * 25, 1)), chunk_size=10)
     assert values(unfolded, "event_time", "copy_number") == [*((0, number) for number in range(1, 26)), (1, 1)]
