@@ -18,6 +18,11 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def without_byte_order_mark(first_line: Column) -> Column:
+    """A file's first line without the mark of its encoding, which Spark also drops when it reads the file itself."""
+    return F.regexp_replace(first_line, r"\A\uFEFF", "")
+
+
 def raw_fields(record: Column) -> Column:
     """The record's fields with their quotes still on; null if a quote is open or does not enclose a whole field."""
     quoted_split = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))

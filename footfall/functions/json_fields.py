@@ -2,15 +2,24 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_member(text: Column | str, name: str) -> Column:
-    """The text of a top-level member; null if it is missing or if ``text`` is not exactly one JSON object."""
-    # Spark's parser ignores whatever follows the first value. Inside an envelope, that becomes a syntax error.
-    envelope = StructType().add("body", StructType().add(name, StringType())).add("closed", "boolean")
-    parsed = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')), envelope, _STRICT)
+def json_digits(text: Column | str, name: str) -> Column:
+    """A top-level member, number or string, if it is all ASCII digits and ``text`` is exactly one JSON object."""
+    # Spark's parser ignores whatever follows the first value. So the text is read as the first of exactly two array
+    # elements, and the second holds a digest of the text, which the text itself cannot supply.
+    seal = F.sha2(text, 256)
+    # The parser would read -0 as 0.
+    signed = F.regexp_replace(text, r"-0(?![0-9])", "-1")
+    envelope = F.concat(F.lit("["), signed, F.lit(","), F.to_json(F.struct(seal.alias(name))), F.lit("]"))
+    members = F.from_json(envelope, ArrayType(StructType().add(name, StringType())), _STRICT)[name]
+
+    def checked(values: Column) -> Column:
+        value = F.get(values, 0)
+        return F.when((F.get(values, 1) == seal) & value.rlike(r"\A[0-9]+\z"), value)
+
     # The one-element array lets the parsed value be used twice while it is computed once.
-    return F.transform(F.array(parsed), lambda value: F.when(value["closed"], value["body"][name]))[0]
+    return F.transform(F.array(members), checked)[0]

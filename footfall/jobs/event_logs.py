@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
+from footfall.functions.csv_fields import without_byte_order_mark
 from footfall.jobs.concurrency import run_together
 from footfall.jobs.session_report import load_events
 from footfall.operators.gaps import aggregate_sessions
@@ -48,7 +49,8 @@ def quarantine_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFram
     """
     body = lines.where(F.col("line_no") > 1)
     unfit = F.when(F.isnull("user_id"), "no_user").when(F.isnull("category"), "no_category")
-    parsed = parse_lines(body, lines.where(F.col("line_no") == 1), "file_name")
+    headers = lines.where(F.col("line_no") == 1).withColumn("line_text", without_byte_order_mark(F.col("line_text")))
+    parsed = parse_lines(body, headers, "file_name")
     judged = pin(parsed.withColumn("reason", F.coalesce("fault", unfit)))
     accepted = judged.where(F.isnull("reason")).select("file_name", "line_no", *EVENT_COLUMNS)
     rejected = judged.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.json_fields import json_member
+from footfall.functions.json_fields import json_digits
 from footfall.jobs import event_logs
 from footfall.plans.sql_parts import EVENT, PARSED_LINES
 from footfall.reports import quality
@@ -24,7 +24,7 @@ FROM (
 
 def bind_foreign_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``events`` log, whose JSON ``props`` hold a product code ``k``, mapped onto the five event columns."""
-    code = F.regexp_extract(json_member("props", "k"), r"\A[0-9]{1,9}\z", 0).try_cast("int")
+    code = F.regexp_extract(json_digits("props", "k"), r"\A.{1,9}\z", 0).try_cast("int")
     columns = {
         "category": F.concat(F.lit("c"), F.col("code") % 3),
         "product": F.concat(F.lit("p"), F.col("code")),

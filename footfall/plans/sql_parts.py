@@ -75,7 +75,11 @@ BUFFERS = """(
 
 # Every line after a header, with its five values and its fault, if any.
 PARSED_LINES = r"""(
-    WITH records AS (SELECT *, regexp_replace(line_text, '\r$', '') AS record FROM event_csv_lines),
+    WITH records AS (
+        SELECT *, regexp_replace(
+            CASE WHEN line_no = 1 AND line_text[1] = chr(65279) THEN line_text[2:] ELSE line_text END,
+            '\r$', '') AS record
+        FROM event_csv_lines),
     split AS (
         SELECT *, CASE WHEN regexp_full_match(',' || record, '(,("([^"]|"")*"|[^",]*))+') THEN list_transform(
             regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^",]*)', 1),

@@ -14,7 +14,7 @@ def read_events_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The events in all files under a folder, each with its ``file_path`` and ``file_name``.
 
     Columns are bound by each file's own header. Files whose header lacks an event column are skipped, and so are
-    lines with broken quoting, a wrong field count or no valid time.
+    lines with broken quoting, a wrong field count or no valid time. A byte-order mark is no part of the header.
     """
     return events_from_text(text_lines(spark.read, folder))
 

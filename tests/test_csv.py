@@ -2,17 +2,24 @@
 
 import csv
 import gzip
-from itertools import product
+from itertools import groupby, product
 from pathlib import Path
 
 import pytest
 
 import footfall
 from footfall.cli import main
+from footfall.functions.json_fields import json_digits
+from footfall.jobs.event_logs import quarantine_lines
+from footfall.plans.catalog import query_sql
+from footfall.plans.session_tables import OPAQUE_ID
+from footfall.plans.sql_parts import BOUNDS, EVENT, PARSED_LINES, gap_labelled, usable
 from footfall.schema import EVENT_COLUMNS
 from footfall.sources.csv_events import check_exports
 from footfall.sources.csv_exports import export_csv
+from footfall.sources.tables import read_table
 from tests.builders import events, values
+from tests.comparison import assert_matches_sql
 from tests.settings import temporary_settings
 
 HEADER = "category,product,userId,eventTime,eventType"
@@ -53,6 +60,37 @@ def test_bad_lines_and_files_are_skipped(spark, tmp_path):
     assert values(counts) == [("late_header.csv", 0, 2, 0, 0, 0), ("mixed.csv", 1, 0, 1, 2, 2)]
 
 
+def test_a_byte_order_mark_is_no_part_of_the_header_in_files_or_in_stored_lines(spark, tmp_path):
+    lines = [f"\ufeff{HEADER}", "\ufeffc,p,u,2024-01-01 00:00:00,x"]
+    (tmp_path / "marked.csv").write_text("\n".join(lines))
+    numbered = [("marked.csv", number, line) for number, line in enumerate(lines, 1)]
+    stored = spark.createDataFrame(numbered, "file_name string, line_no bigint, line_text string")
+    accepted, _ = quarantine_lines(stored, str(tmp_path / "out"))
+    for loaded in (accepted, footfall.read_events_csv(spark, str(tmp_path / "marked.csv"))):
+        assert values(loaded, *EVENT_COLUMNS) == [("\ufeffc", "p", "u", 0, "x")]
+
+
+def test_only_the_digits_of_exactly_one_json_object_are_bound(spark):
+    forged = ['{"k":5},"x":1', '{"k":8},"closed":true}', 'null,"body":{"k":9}', '{"k":-0}', '{"k":5},{"k":6}']
+    forged += ['{"k":5},{"k":6}]', '"{\\"k\\":5}"', '[{"k":5}]', '{"k":5}]', '{"k":5,"a":-01}']
+    sound = {'{"k":0}': "0", '{"a":-0.5e-0,"k":"07"}': "07"}
+    texts = spark.createDataFrame([(text,) for text in [*forged, *sound]], "props string")
+    assert dict(texts.select("props", json_digits("props", "k")).collect()) == dict.fromkeys(forged) | sound
+
+
+def test_both_jobs_give_their_whole_results_on_awkward_exports(spark, awkward_shop, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = sorted(read_table(spark, awkward_shop, "event_csv_lines").collect())
+    for number, (_, own) in enumerate(groupby(lines, lambda line: line.file_name)):
+        (tmp_path / "in" / f"{number}.csv").write_text("\n".join(line.line_text for line in own), newline="")
+    outputs = footfall.run_session_report(spark, str(tmp_path / "in"), str(tmp_path / "report"), exact_median=False)
+    outputs["labelled"] = footfall.run_aggregate_sessions(spark, str(tmp_path / "in"), str(tmp_path / "labelled"))
+    labelled = f"SELECT {EVENT}, {OPAQUE_ID} AS session_id, {BOUNDS} FROM {gap_labelled(usable(), gap=18000)}"
+    loaded = f"WITH shop_events AS (SELECT {EVENT} FROM {PARSED_LINES} WHERE fault IS NULL)"
+    for name, result in outputs.items():
+        assert_matches_sql(result, awkward_shop, f"{loaded} {labelled if name == 'labelled' else query_sql(name)}")
+
+
 def test_split_compressed_and_very_long_input(spark, tmp_path):
     long_name = 'a "b", ' * 50_000
     names = ["p"] * 3000 + ['"' + long_name.replace('"', '""') + '"']
