@@ -12,6 +12,7 @@ from footfall.operators.gaps import aggregate_sessions, gap_session_table, gap_s
 from footfall.operators.numbering import global_session_ids, keyed_session_ids
 from footfall.operators.runs import product_session_table, product_sessions
 from footfall.operators.session_tables import (
+    collect_session_pages,
     collect_sessions,
     explode_sessions,
     extend_sessions,
@@ -30,6 +31,7 @@ __all__ = [
     "attach_bounds",
     "bind_events",
     "change_boundaries",
+    "collect_session_pages",
     "collect_sessions",
     "explode_sessions",
     "extend_sessions",

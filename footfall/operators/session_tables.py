@@ -1,8 +1,8 @@
 """Session tables that hold their member events: build, merge, extend, search and flatten them.
 
 A session's members are one array value, so each session has to fit in a task's memory; the sessions of one user are
-spread over many tasks. For feeds with endless sessions, label the events instead, or pass ``page_seconds`` to
-:func:`collect_sessions`.
+spread over many tasks. For feeds with endless sessions, label the events instead, or use
+:func:`collect_session_pages`.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import plus_seconds, seconds_between, whole_seconds
+from footfall.functions.clock import plus_seconds, seconds_between, time_cell, whole_seconds
 from footfall.functions.sessions import opaque_session_id
+from footfall.operators.copies import fold_copies, unfold_copies
 from footfall.operators.gaps import label_events
 from footfall.operators.joins import stack
-from footfall.operators.scans import least_from
+from footfall.operators.scans import least_from, running
 from footfall.operators.spans import label_spans
 from footfall.schema import DEFAULT_GAP, END, EVENT_COLUMNS, SESSION_KEYS, START
+from footfall.sources.scratch import pin
 
 
 def usable_sessions(sessions: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
@@ -25,23 +27,29 @@ def usable_sessions(sessions: DataFrame, keys: Sequence[str] = SESSION_KEYS) ->
     return cut.where(F.col(START) <= F.col(END))
 
 
-def collect_sessions(
-    events: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP, page_seconds: int | None = None
+def collect_sessions(events: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP) -> DataFrame:
+    """One row per gap session with an opaque id, its bounds, and its members in time order as ``events``."""
+    return _collected(label_events(events, keys, gap), keys)
+
+
+def collect_session_pages(
+    events: DataFrame,
+    keys: Sequence[str] = SESSION_KEYS,
+    gap: int = DEFAULT_GAP,
+    page_seconds: int = 900,
+    part_events: int = 1000,
 ) -> DataFrame:
-    """One row per gap session with an opaque id, its bounds, and its members in time order as ``events``.
+    """The same in rows of bounded size, with no member lost.
 
-    With ``page_seconds``, a session takes one row for each such stretch of its life, numbered by ``page`` from 0.
+    Each ``page_seconds`` of a session's life are a ``page``, and each ``part_events`` members of a page, in order,
+    are a ``part``. Both count from 0.
     """
-    pages = [] if page_seconds is None else [F.floor(seconds_between(START, "event_time") / page_seconds).alias("page")]
-    sessions = (
-        label_events(events, keys, gap)
-        .groupBy(*keys, START, END, *pages)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.sort_array(F.collect_list(F.struct(*_member_fields(keys)))).alias("events"),
-        )
-    )
-    return sessions.select(*keys, opaque_session_id(keys).alias("session_id"), *sessions.columns[len(keys) :])
+    member, page = _member_fields(keys), [*keys, START, END, "page"]
+    number = F.floor(seconds_between(START, "event_time") / page_seconds)
+    folded = pin(fold_copies(label_events(events, keys, gap).withColumn("page", number).select(*page, *member)))
+    counted = running(folded, "_through", "sum", "copies", page, member, time_cell("event_time", 60))
+    part = F.floor((F.col("_through") - F.col("copy_number")) / part_events)
+    return _collected(unfold_copies(counted).withColumn("part", part), keys, "page", "part")
 
 
 def merge_sessions(*tables: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP) -> DataFrame:
@@ -99,6 +107,13 @@ def explode_sessions(sessions: DataFrame) -> DataFrame:
     return members.select(*columns, "session_id", START, END)
 
 
+def _collected(labelled: DataFrame, keys: Sequence[str], *within: str) -> DataFrame:
+    sessions = labelled.groupBy(*keys, START, END, *within).agg(
+        F.count("*").alias("event_count"), F.sort_array(F.collect_list(F.struct(*_member_fields(keys)))).alias("events")
+    )
+    return sessions.select(*keys, opaque_session_id(keys).alias("session_id"), *sessions.columns[len(keys) :])
+
+
 def _without_copies(sessions: DataFrame) -> DataFrame:
     """Each stored row once. Copies are told by their other columns, which spares comparing the lists."""
     return sessions.dropDuplicates(sessions.drop("events").columns)

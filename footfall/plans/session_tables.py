@@ -59,14 +59,17 @@ def collect_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLECT_SESSION_PAGES_SQL = f"""
-SELECT user_id, category, {OPAQUE_ID} AS session_id, {BOUNDS},
-       date_diff('second', session_start_time, event_time) // 900 AS page, count(*) AS event_count, {_MEMBERS} AS events
-FROM {LABELLED} GROUP BY ALL"""
+SELECT user_id, category, {OPAQUE_ID} AS session_id, {BOUNDS}, page, part, count(*) AS event_count, {_MEMBERS} AS events
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY user_id, category, n, page
+                                  ORDER BY event_time, product NULLS FIRST, event_type NULLS FIRST) - 1) // 1000 AS part
+    FROM (SELECT *, date_diff('second', session_start_time, event_time) // 900 AS page FROM {LABELLED}))
+GROUP BY ALL"""
 
 
 def collect_session_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions with their events listed by the quarter of an hour, so that an endless one makes no huge row."""
-    return tables.collect_sessions(category_events(spark, data_dir), page_seconds=900)
+    """Sessions with their events listed by the quarter of an hour and the thousand, so that no row grows huge."""
+    return tables.collect_session_pages(category_events(spark, data_dir))
 
 
 MERGE_SESSIONS_SQL = f"""

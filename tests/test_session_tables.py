@@ -8,7 +8,7 @@ from footfall.plans.inputs import category_events
 from footfall.reports.quality import audit_sessions
 from footfall.schema import END, EVENT_COLUMNS, START
 from footfall.sources.tables import read_table
-from tests.builders import events, stored_sessions, values
+from tests.builders import event, events, stored_sessions, values
 
 
 def test_a_long_session_reaches_past_those_it_contains(spark):
@@ -55,3 +55,11 @@ def test_the_audit_finds_one_long_pause_among_very_many_members(spark):
     members = F.transform(seconds, lambda second: first.withField("event_time", plus_seconds(START, second)))
     audited = audit_sessions(stored_sessions(spark, (0, 200_301)).withColumn("events", members))
     assert values(audited) == [("s1", False, False, True, False, False)]
+
+
+def test_a_burst_and_copies_spread_over_parts_and_explode_back_to_the_same_events(spark):
+    rows = events(spark, *(event(number % 800, f"p{number}") for number in range(1050)), *[1000] * 230)
+    pages = footfall.collect_session_pages(rows, part_events=100)
+    full = [(0, part, 100) for part in range(10)]
+    assert values(pages, "page", "part", "event_count") == [*full, (0, 10, 50), (1, 0, 100), (1, 1, 100), (1, 2, 30)]
+    assert values(footfall.explode_sessions(pages)) == values(footfall.aggregate_sessions(rows))
