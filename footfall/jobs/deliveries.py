@@ -1,11 +1,11 @@
 """Keep stored sessions and reports current as deliveries of events come in, each applied exactly once."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import days_covered, week_of
+from footfall.functions.clock import days_covered, midnight, week_of
 from footfall.jobs.stored_sessions import StoredSessions
 from footfall.operators.gaps import gap_session_table
 from footfall.reports.traffic import daily_report
@@ -44,11 +44,11 @@ class WeeklySessions:
         """Deliver a feed by the week of ``received_at``, oldest first. Each week in it must be complete.
 
         One pass reduces every outstanding week to its own sessions, in a folder of its own, so that no delivery
-        has to scan the feed for its rows.
+        has to scan the feed for its rows. The applied weeks are left out by ranges that Spark passes to the source.
         """
         week = F.col("last_delivery")
-        dated = usable_events(feed).withColumn("last_delivery", week_of("received_at"))
-        outstanding = dated.where(~week.cast("string").isin(*self._store.sources()))
+        unapplied = feed.where(_outside_weeks({date.fromisoformat(monday) for monday in self._store.sources()}))
+        outstanding = usable_events(unapplied).withColumn("last_delivery", week_of("received_at"))
         reduced = gap_session_table(outstanding, [*SESSION_KEYS, "last_delivery"], self._gap)
         backlog = replace_table(reduced, scratch_folder(feed.sparkSession, "deliveries"), "last_delivery")
         for monday in sorted(partition_names(backlog, week)):
@@ -125,6 +125,16 @@ class RestatedReport:
         return self._store.read(DAILY_REPORT)
 
 
+def _outside_weeks(mondays: set[date]) -> Column:
+    """Whether ``received_at`` lies in none of the weeks, as one plain range test for each unbroken stretch of them."""
+    week, received, outside = timedelta(weeks=1), F.col("received_at"), F.lit(True)
+    starts = sorted(monday for monday in mondays if monday - week not in mondays)
+    ends = sorted(monday + week for monday in mondays if monday + week not in mondays)
+    for start, end in zip(starts, ends):
+        outside &= (received < midnight(start)) | (received >= midnight(end))
+    return outside
+
+
 def _compare_reports(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The current rows and those that vanished, each with whether it ``differs`` from the stored one."""
     keys = ["session_day", "category"]

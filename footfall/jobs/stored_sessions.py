@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of, days_covered, plus_seconds
 from footfall.operators.gaps import gap_session_table
-from footfall.operators.joins import stack
+from footfall.operators.joins import broadcast_if_small, stack
 from footfall.operators.spans import Folds, fuse_spans
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, SESSION_SCHEMA, START
 from footfall.sources.scratch import pin
@@ -16,20 +16,16 @@ from footfall.sources.store import Store, Table, partition_names
 
 
 class Merge(NamedTuple):
-    """What went into a merge: the sessions of the new events alone, and the stored partitions they were fused with."""
+    """What went into a merge: the sessions of the new events alone, and their keys' stored sessions near them."""
 
     arrivals: DataFrame
-    stored: DataFrame
+    before: DataFrame
     gap: int
 
-    def before(self) -> DataFrame:
-        """The stored sessions of the users and categories that got new events."""
-        return self.stored.join(self.arrivals.select(*SESSION_KEYS).distinct(), list(SESSION_KEYS), "left_semi")
-
     def after(self) -> DataFrame:
         """What became of them, with the ``added_events`` and the number of ``replaced_sessions`` in each."""
         parts = stack(
-            self.before().withColumns({"added_events": F.lit(0), "replaced_sessions": F.lit(1)}),
+            self.before.withColumns({"added_events": F.lit(0), "replaced_sessions": F.lit(1)}),
             self.arrivals.withColumns({"added_events": F.col("event_count"), "replaced_sessions": F.lit(0)}),
         )
         counters = dict.fromkeys(["event_count", "added_events", "replaced_sessions"], F.sum)
@@ -54,7 +50,7 @@ class StoredSessions:
 
     def __init__(self, store: Store, gap: int = DEFAULT_GAP, schema: str = SESSION_SCHEMA, folds: Folds | None = None):
         self._store, self._gap = store, gap
-        self._table = Table("sessions", schema, _day_range)
+        self._table = Table("sessions", schema, _day_range, counters=["event_count"])
         self._folds = {"event_count": F.sum, **(folds or {})}
         store.require_setting("gap", gap)
 
@@ -68,17 +64,20 @@ class StoredSessions:
         return nearby.where(day_of(START).cast("string").isin(*days))
 
     def merge(self, events: DataFrame) -> Merge:
-        """Widen, fuse and add sessions, rewriting only the partitions within the gap of a new event."""
+        """Widen, fuse and add sessions. Only partitions near a new event are read, and only changes are written."""
         return self.merge_table(pin(gap_session_table(events, gap=self._gap, folds=self._folds)))
 
     def merge_table(self, arrivals: DataFrame) -> Merge:
         """The same for new events that are already reduced to their own session table. It is read more than once."""
         reach = days_covered(plus_seconds(START, -self._gap), plus_seconds(END, self._gap))
         touched = self._partitions_touching(partition_names(arrivals, reach))
-        stored = self._store.read(self._table, touched)
-        fused = _fuse(stored.unionByName(arrivals), self._gap, self._folds) if touched else arrivals
-        self._store.replace(self._table, fused, touched)
-        return Merge(arrivals, stored, self._gap)
+        before, changes = self._store.scan(self._table, touched), arrivals
+        if touched:
+            keys = broadcast_if_small(arrivals.select(*SESSION_KEYS).distinct())
+            before = self._table.net(before.join(keys, list(SESSION_KEYS), "left_semi"))
+            changes = stack(_fuse(before.unionByName(arrivals), self._gap, self._folds), self._table.negated(before))
+        self._store.append(self._table, changes)
+        return Merge(arrivals, before, self._gap)
 
     def _partitions_touching(self, days: Collection[str]) -> list[str]:
         ranges = {name: name.split("_") for name in self._store.partitions(self._table)}

@@ -12,7 +12,7 @@ from footfall.streaming.deadline import DeadlineSessionStream
 from footfall.streaming.gap_sessions import CategoryReportStream, GapSessionStream
 from footfall.streaming.intake import SessionMatchStream, match_summary
 from footfall.streaming.job import StreamJob
-from footfall.streaming.monitor import feed_health, start_health_log
+from footfall.streaming.monitor import FeedHealthStream
 from footfall.streaming.product_sessions import ProductSessionStream, TopProductStream
 
 
@@ -101,17 +101,19 @@ def stream_match_sessions(spark: SparkSession, data_dir: str, folder: str | None
 
 
 STREAM_FEED_HEALTH_SQL = """
-SELECT time_bucket(INTERVAL 5 MINUTE, received_at) AS period_start, count(*) AS row_count,
-       count(*) FILTER (user_id IS NULL OR category IS NULL OR event_time IS NULL) AS unusable_rows,
-       count(*) FILTER (product IS NULL) AS null_product_rows,
+WITH periods AS (
+    SELECT unnest(generate_series(earliest, latest, INTERVAL 5 MINUTE)) AS period_start, latest
+    FROM (SELECT time_bucket(INTERVAL 5 MINUTE, min(received_at)) AS earliest, max(received_at) AS latest
+          FROM shop_events))
+SELECT period_start, count(received_at) AS row_count,
+       count(received_at) FILTER (user_id IS NULL OR category IS NULL OR event_time IS NULL) AS unusable_rows,
+       count(received_at) FILTER (product IS NULL) AS null_product_rows,
        count(*) FILTER (received_at > event_time + INTERVAL 300 SECOND) AS late_rows,
-       count(*) FILTER (received_at < event_time) AS early_rows
-FROM shop_events WHERE period_start + INTERVAL 6 MINUTE <= (SELECT max(received_at) FROM shop_events) GROUP BY ALL"""
+       count(*) FILTER (received_at < event_time) AS early_rows, 0::BIGINT AS overdue_rows,
+       period_start + INTERVAL 6 MINUTE <= latest AS is_final
+FROM periods LEFT JOIN shop_events ON time_bucket(INTERVAL 5 MINUTE, received_at) = period_start GROUP BY ALL"""
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """A log of arrivals and faulty rows for every finished five minutes of the feed, to notice an outage at once."""
-    folder = folder or scratch_folder(spark, "feed_health")
-    health = feed_health(stream_table(spark, data_dir, "shop_events"))
-    start_health_log(health, folder).awaitTermination()
-    return spark.read.schema(health.schema).parquet(folder)
+    """A log of arrivals and faulty rows for every five minutes of the feed, in which an outage shows as zeros."""
+    return _over_shop_events(FeedHealthStream, spark, data_dir, folder)

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.files import Folder
+
+_CHECKPOINTS: ContextVar[list[str] | None] = ContextVar("checkpoints", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may leave it unset."""
@@ -27,4 +34,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a reliable checkpoint, for reuse or to cut the lineage of a loop."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (made := _CHECKPOINTS.get()) is not None:
+        made.append(pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return pinned
+
+
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that :func:`pin` makes in the block when it ends. Their rows are unreadable after that."""
+    token = _CHECKPOINTS.set(made := [])
+    try:
+        yield
+    finally:
+        _CHECKPOINTS.reset(token)
+        for parent, _, name in (path.rpartition("/") for path in made):
+            Folder(spark, parent).remove(name)

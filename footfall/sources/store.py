@@ -11,8 +11,9 @@ and the applied inputs. A stop before that leaves the previous state intact. The
 import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources.files import Folder
-from footfall.sources.scratch import pin
+
+# The most folders that a partition has, however many batches added to it.
+MAX_FOLDERS = 12
 
 
 def _undivided() -> Column:
@@ -28,11 +31,27 @@ def _undivided() -> Column:
 
 
 class Table(NamedTuple):
-    """A stored table: its name, its columns as DDL, and the expression that names a row's partition."""
+    """A stored table: its name, its columns as DDL, and the expression that names a row's partition.
+
+    A table with ``counters`` is changed by appending signed amounts, so a change costs its own size and no more.
+    """
 
     name: str
     schema: str
     partition: Callable[[], Column] = _undivided
+    counters: Sequence[str] = ()
+
+    def net(self, rows: DataFrame) -> DataFrame:
+        """Sum any counters over rows that agree in all other columns, and drop those that come to nothing."""
+        if not self.counters:
+            return rows
+        keys = [name for name in rows.columns if name not in self.counters]
+        totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.counters))
+        return totals.where(sum(F.abs(name) for name in self.counters) > 0).select(*rows.columns)
+
+    def negated(self, rows: DataFrame) -> DataFrame:
+        """The changes that take the rows out of the table."""
+        return rows.withColumns({name: -F.col(name) for name in self.counters})
 
 
 def partition_names(rows: DataFrame, partition: Column) -> set[str]:
@@ -87,29 +106,41 @@ class Store:
             raise
         # Readers get one more version to finish. What an earlier run wrote is never removed.
         self._made_here.add(_manifest_name(self._state))
-        for name in self._made_here - _in_use(previous) - _in_use(self._state):
-            self._folder.remove(name)
-            self._made_here.remove(name)
+        self._remove_own_except(_in_use(previous) | _in_use(self._state))
 
     def partitions(self, table: Table) -> set[str]:
-        """The names of the table's partitions that hold rows."""
+        """The names of the table's partitions that hold files."""
         return set(self._folders(table))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions."""
+        return table.net(self.scan(table, partitions))
+
+    def scan(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The same rows as they lie in the files, for a caller who narrows them down before :meth:`Table.net`."""
         live = self._folders(table)
         chosen = live if partitions is None else partitions
-        paths = [f"{self._folder.path}/{folder}" for name in sorted(chosen) for folder in live.get(name, [])]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self._load(table, [folder for name in sorted(chosen) for folder in live.get(name, [])])
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
-        """Add the rows, without any columns that the table lacks, and return the partitions they went to."""
-        return self.replace(table, rows, partitions=())
+        """Add the rows, without any columns that the table lacks, and return the partitions they went to.
+
+        Where a partition then has too many folders, its smallest are merged.
+        """
+        written = self.replace(table, rows, partitions=())
+        live = self._folders(table)
+        if small := {name: self._smallest(live[name]) for name in written if len(live[name]) > MAX_FOLDERS}:
+            for name, folders in small.items():
+                if rest := [folder for folder in live.pop(name) if folder not in folders]:
+                    live[name] = rest
+            self.replace(table, self._load(table, chain.from_iterable(small.values())), partitions=())
+        return written
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> set[str]:
         """Put the rows in place of the given partitions, or of all, and return the partitions they went to."""
         target = f"{table.name}/{self._state['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
-        typed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition().cast("string"))
+        typed = table.net(rows.to(StructType.fromDDL(table.schema)))
+        typed = typed.withColumn("part", table.partition().cast("string"))
         if table.partition is not _undivided:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             typed = typed.hint("rebalance", "part")
@@ -128,15 +159,10 @@ class Store:
             live.setdefault(name, []).append(folder)
         return set(written)
 
-    def add(self, table: Table, changes: DataFrame, counters: Sequence[str]) -> DataFrame:
-        """Add signed ``counters`` to the rows that agree in all other columns, and return the net changes.
-
-        Rows whose counters reach zero disappear. Only the partitions with a net change are rewritten.
-        """
-        changes = pin(net_counts(changes.to(StructType.fromDDL(table.schema)), counters))
-        if touched := partition_names(changes, table.partition()):
-            self.replace(table, net_counts(self.read(table, touched).unionByName(changes), counters), touched)
-        return changes
+    def drop_old_versions(self) -> list[str]:
+        """Remove at once all that this run wrote and has since superseded, and return the :meth:`unused_folders`."""
+        self._remove_own_except(_in_use(self._state))
+        return self.unused_folders()
 
     def unused_folders(self) -> list[str]:
         """Paths left by earlier runs or failed writes, which a retention job may clear while no writer is running."""
@@ -146,6 +172,22 @@ class Store:
             unused += [name for name in parts if name not in in_use] if write in in_use else [write]
         return [f"{self._folder.path}/{name}" for name in unused]
 
+    def _remove_own_except(self, in_use: set[str]) -> None:
+        for name in self._made_here - in_use:
+            self._folder.remove(name)
+            self._made_here.remove(name)
+
+    def _load(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
+
+    def _smallest(self, folders: Sequence[str]) -> list[str]:
+        """The folders worth merging: all but those larger than the smaller ones together, and at least two."""
+        sizes = {folder: self._folder.size(folder) for folder in folders}
+        chosen = sorted(folders, key=sizes.get)
+        while len(chosen) > 2 and sizes[chosen[-1]] > sum(map(sizes.get, chosen[:-1])):
+            chosen.pop()
+        return chosen
+
     def _latest_version(self) -> int:
         published = [name for name in self._folder.entries("_manifests") if name.endswith(".json")]
         return int(published[-1].removesuffix(".json")) if published else 0
@@ -154,13 +196,6 @@ class Store:
         return self._state["tables"].setdefault(table.name, {})
 
 
-def net_counts(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Sum the counters over rows that agree in all other columns, and drop those that come to nothing."""
-    keys = [name for name in rows.columns if name not in counters]
-    totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
-    return totals.where(sum(F.abs(name) for name in counters) > 0)
-
-
 def _manifest_name(state: dict) -> str:
     return f"_manifests/{state['version']:012d}.json"
 

@@ -2,6 +2,6 @@
 
 Events can be days late and still count, and one user can send a third of a batch. A watermark would drop the former,
 and state keyed by user would give the latter to one task. So each micro-batch goes through the same operators as a
-batch job, and the state is a set of Parquet tables that change in one transaction per batch. Only the feed monitor,
-which goes by arrival time, is a plain watermarked aggregation.
+batch job, and the state is a set of Parquet tables that change in one transaction per batch. Sessions and totals
+change by signed rows, so a batch writes about as much as it changes, and its checkpoints are removed when it ends.
 """

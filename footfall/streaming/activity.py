@@ -26,6 +26,7 @@ WINDOWS = Table(
     "windows",
     "category string, window_start timestamp_ntz, event_count bigint, users bigint, checkouts bigint",
     lambda: day_of("window_start"),
+    counters=["event_count", "users", "checkouts"],
 )
 CHECKOUTS = Table(
     "checkouts", "user_id string, product string, checkout_time timestamp_ntz", lambda: day_of("checkout_time")
@@ -73,7 +74,7 @@ class CategoryActivityStream(StreamJob):
         )
         run_together(
             self.store.spark,
-            lambda: self.store.add(WINDOWS, gains, ["event_count", "users", "checkouts"]),
+            lambda: self.store.append(WINDOWS, gains),
             lambda: self.store.append(PRESENCE, arrivals),
         )
 

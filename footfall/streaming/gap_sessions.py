@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.sessions import session_weight
 from footfall.jobs.concurrency import run_together
 from footfall.jobs.stored_sessions import StoredSessions
-from footfall.operators.joins import stack
+from footfall.operators.joins import broadcast_if_small, stack
 from footfall.operators.ranks import lower_medians
 from footfall.reports.time_spent import STANDARD_BUCKETS
 from footfall.schema import DEFAULT_GAP, SESSION_KEYS
@@ -17,11 +17,12 @@ from footfall.streaming.job import StreamJob
 
 USER_PARTITIONS = 16
 
-HISTOGRAM = Table("session_histogram", "category string, seconds bigint, sessions bigint")
+HISTOGRAM = Table("session_histogram", "category string, seconds bigint, sessions bigint", counters=["sessions"])
 USER_TOTALS = Table(
     "user_totals",
     "user_id string, category string, seconds bigint",
     lambda: F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTITIONS)),
+    counters=["seconds"],
 )
 REPORT = Table(
     "report", "category string, median bigint, " + ", ".join(f"{name} bigint" for name in STANDARD_BUCKETS.names)
@@ -51,26 +52,27 @@ class CategoryReportStream(GapSessionStream):
 
     def absorb(self, batch: DataFrame) -> None:
         merge = self.sessions.merge(usable_events(batch))
-        signed = stack(merge.before().withColumn("sessions", F.lit(-1)), merge.after().withColumn("sessions", F.lit(1)))
+        signed = stack(merge.before.withColumn("sessions", F.lit(-1)), merge.after().withColumn("sessions", F.lit(1)))
         by_length = pin(signed.select(*SESSION_KEYS, "sessions", session_weight().alias("seconds")))
-        by_user = by_length.withColumn("seconds", F.col("seconds") * F.col("sessions"))
-        _, gains = run_together(
+        gains = by_length.groupBy(*SESSION_KEYS).agg(F.sum(F.col("seconds") * F.col("sessions")).alias("seconds"))
+        _, partitions = run_together(
             self.store.spark,
-            lambda: self.store.add(HISTOGRAM, by_length, ["sessions"]),
-            lambda: self.store.add(USER_TOTALS, by_user, ["seconds"]),
+            lambda: self.store.append(HISTOGRAM, by_length),
+            lambda: self.store.append(USER_TOTALS, gains),
         )
         histogram = self.store.read(HISTOGRAM)
         medians = lower_medians(histogram, ["category"], F.col("seconds"), {"median": F.col("sessions")})
-        figures = stack(medians, self.store.read(REPORT).drop("median"), self._bucket_moves(gains))
+        figures = stack(medians, self.store.read(REPORT).drop("median"), self._bucket_moves(gains, partitions))
         totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("median", *STANDARD_BUCKETS.names)]
         self.store.replace(REPORT, figures.groupBy("category").agg(*totals))
 
     def result(self) -> DataFrame:
         return self.store.read(REPORT)
 
-    def _bucket_moves(self, gains: DataFrame) -> DataFrame:
+    def _bucket_moves(self, gains: DataFrame, partitions: set[str]) -> DataFrame:
         """For each user whose total changed, -1 for the bucket they left and +1 for the one they are in now."""
-        changed = self.store.read(USER_TOTALS).join(gains.withColumnRenamed("seconds", "gain"), list(SESSION_KEYS))
+        gains = broadcast_if_small(gains.withColumnRenamed("seconds", "gain"))
+        changed = USER_TOTALS.net(self.store.scan(USER_TOTALS, partitions).join(gains, list(SESSION_KEYS)))
         earlier = F.col("seconds") - F.col("gain")
         is_in, was_in = STANDARD_BUCKETS.tests(F.col("seconds")), STANDARD_BUCKETS.tests(earlier)
         moves = [(is_in[name].cast("int") - (was_in[name] & (earlier > 0)).cast("int")).alias(name) for name in is_in]

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.scratch import temporary_pins
 from footfall.sources.store import Store
 
 
@@ -34,7 +35,7 @@ class StreamJob(ABC):
         if self.store.has_applied("stream", batch_id + 1):
             raise RuntimeError(f"the saved progress in {self.folder} is behind its tables, so rows would be skipped")
         if not self.store.has_applied("stream", batch_id):
-            with self.store.transaction("stream", batch_id):
+            with temporary_pins(self.store.spark), self.store.transaction("stream", batch_id):
                 self.absorb(batch)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,32 +1,71 @@
-"""A live health log of the event feed.
+"""A live health log of the event feed, in which an outage shows as periods without rows."""
 
-It goes by the collector's clock, which only moves forward, and every figure is a count that combines on the map side.
-So unlike the session jobs it can use a watermark and Spark's own state, and run every few seconds.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import epoch_seconds, from_epoch_seconds
+from footfall.functions.clock import epoch_seconds, from_epoch_seconds, time_cell
+from footfall.operators.joins import stack
 from footfall.reports.quality import fault_counts
-from footfall.streaming.job import trigger
-
-
-def feed_health(feed: DataFrame, period: str = "5 minutes", patience: str = "1 minute") -> DataFrame:
-    """Counts of all and of faulty rows per ``period`` of arrival, final once the feed is ``patience`` beyond it."""
-    # A watermark needs a zoned time. Going through epoch seconds gives one without involving the session's zone.
-    arrival = F.timestamp_seconds(epoch_seconds("received_at"))
-    counts = (
-        feed.withColumn("arrival", arrival)
-        .withWatermark("arrival", patience)
-        .groupBy(F.window("arrival", period))
-        .agg(*fault_counts())
-    )
-    return counts.select(from_epoch_seconds(epoch_seconds("window.start")).alias("period_start"), "*").drop("window")
-
-
-def start_health_log(health: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each finished period exactly once to the Parquet table in ``folder``."""
-    writer = health.writeStream.format("parquet").trigger(**trigger(every))
-    return writer.option("checkpointLocation", f"{folder}/_progress").start(folder)
+from footfall.sources.scratch import pin
+from footfall.sources.store import Table
+from footfall.streaming.job import StreamJob
+
+_COUNTS = ["row_count", "unusable_rows", "null_product_rows", "late_rows", "early_rows", "overdue_rows"]
+
+FINAL_PERIODS = Table("final_periods", ", ".join(f"{name} bigint" for name in ["period", *_COUNTS]))
+OPEN_PERIODS = Table("open_periods", FINAL_PERIODS.schema)
+
+
+class FeedHealthStream(StreamJob):
+    """Logs all and faulty rows for every ``period`` seconds of arrival, from the feed's first on and without gaps.
+
+    A period is final once the time is ``patience`` seconds beyond it. The time is that of the latest arrival or,
+    if a batch has a column ``tick``, of its latest tick; such rows are not counted. A row that turns up after its
+    period is final counts in the first open one instead, and there among the ``overdue_rows``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period: int = 300, patience: int = 60):
+        super().__init__(spark, folder)
+        self._period, self._patience = period, patience
+        self.store.require_setting("period", period)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """A run at an interval adds clock ticks, in the session's zone, so the log goes on when the feed stops."""
+        if every is not None:
+            ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+            stream = stack(stream, ticks.select(F.col("timestamp").cast("timestamp_ntz").alias("tick")))
+        return super().start(stream, every)
+
+    def absorb(self, batch: DataFrame) -> None:
+        batch = batch if "tick" in batch.columns else batch.withColumn("tick", F.lit(None).cast("timestamp_ntz"))
+        moment = epoch_seconds(F.coalesce("tick", "received_at"))
+        earliest, latest = batch.select(F.min(moment), F.max(moment)).first()
+        if latest is None:
+            return
+        first_open = int(self.store.notes.get("first_open", earliest // self._period))
+        now = max(latest, int(self.store.notes.get("now", latest)))
+        still_open = max(first_open, (now - self._patience) // self._period)
+        self.store.notes.update(first_open=str(still_open), now=str(now))
+
+        own_period = time_cell("received_at", self._period)
+        arrivals = (
+            batch.where(F.isnull("tick"))
+            .groupBy(F.greatest(own_period, F.lit(first_open)).alias("period"))
+            .agg(*fault_counts(), F.count_if(own_period < first_open).alias("overdue_rows"))
+        )
+        every_period = self.store.spark.range(first_open, now // self._period + 1).toDF("period")
+        periods = pin(
+            stack(every_period, self.store.read(OPEN_PERIODS), arrivals)
+            .groupBy("period")
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+        )
+        self.store.append(FINAL_PERIODS, periods.where(F.col("period") < still_open))
+        self.store.replace(OPEN_PERIODS, periods.where(F.col("period") >= still_open))
+
+    def result(self) -> DataFrame:
+        """The periods that are final, and the latest ones as they stand."""
+        final, others = self.store.read(FINAL_PERIODS), self.store.read(OPEN_PERIODS)
+        periods = stack(final.withColumn("is_final", F.lit(True)), others.withColumn("is_final", F.lit(False)))
+        start = from_epoch_seconds(F.col("period") * self._period)
+        return periods.select(start.alias("period_start"), *_COUNTS, "is_final")

@@ -11,14 +11,16 @@ from footfall.operators.runs import count_steps, run_table
 from footfall.reports.time_spent import leading_products, time_spent
 from footfall.schema import DEFAULT_TOP_N, END, START
 from footfall.sources.events import usable_events
+from footfall.sources.scratch import pin
 from footfall.sources.store import Table
 from footfall.streaming.job import StreamJob
 
-PRODUCT_TOTALS = Table("product_totals", "product string, category string, session_duration bigint")
-RANKING = Table("ranking", PRODUCT_TOTALS.schema)
+RANKING = Table("ranking", "product string, category string, session_duration bigint")
+PRODUCT_TOTALS = Table("product_totals", RANKING.schema, counters=["session_duration"])
 
 # The partition of runs whose user has not come back yet. Its name sorts after every day.
 _NOT_YET = "open"
+_DAY_FOLDS = {"first_time": F.min, "last_time": F.max, "event_count": F.sum}
 
 
 class ProductSessionStream(StreamJob):
@@ -26,54 +28,56 @@ class ProductSessionStream(StreamJob):
 
     Runs have no timeout, so a new event can prolong a run that ended weeks ago. A run is therefore filed under the
     day on which its user next came back: events from some day on can only change runs filed under that day or a
-    later one. These are rebuilt, for the batch's users, from the stored steps of those days and from an outline that
-    each run keeps of its earlier part. Nothing older is read.
+    later one. These are rebuilt for each user of a batch, from that user's own first day in it, and only the
+    differences are written. A run has one row for each day on which it has events, and these rows stand in for its
+    older steps, which are never read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, detail: Sequence[str] = ()):
         super().__init__(spark, folder)
         self._detail = tuple(detail)
         labels = ", ".join(f"{name} string" for name in ("user_id", "product", *detail))
-        span = f"{START} timestamp_ntz, {END} timestamp_ntz, event_count bigint"
+        times = ", ".join(f"{name} timestamp_ntz" for name in (START, END, "first_time", "last_time"))
         self.steps = Table(
             "steps", f"{labels}, event_time timestamp_ntz, event_count bigint", lambda: day_of("event_time")
         )
         self.runs = Table(
-            "product_sessions",
-            f"{labels}, {span}, pieces array<struct<{span}>>, next_active_day date",
+            "run_days",
+            f"{labels}, {times}, next_active_day date, event_count bigint",
             lambda: F.coalesce(F.col("next_active_day").cast("string"), F.lit(_NOT_YET)),
+            counters=["event_count"],
         )
 
     def absorb(self, batch: DataFrame) -> None:
         events = usable_events(batch, ["user_id"])
         if days := self.store.append(self.steps, count_steps(events, *self._detail)):
-            self._rebuild(events.select("user_id").distinct(), min(days))
+            first_day = F.min(self.steps.partition()).cast("string").alias("first_day")
+            self._record(self._changes(broadcast_if_small(events.groupBy("user_id").agg(first_day)), min(days)))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.runs).where(F.isnotnull("product")).drop("pieces", "next_active_day")
-
-    def _rebuild(self, users: DataFrame, first_day: str) -> None:
-        steps = self._read_from(self.steps, first_day)
-        if reopened := self._partitions_from(self.runs, first_day):
-            stored, users = self.store.read(self.runs, reopened), broadcast_if_small(users)
-            steps = steps.unionByName(_outline(stored, first_day).select(*steps.columns))
-            rebuilt = self._filed_runs(steps.join(users, "user_id", "left_semi"))
-            runs = rebuilt.unionByName(stored.join(users, "user_id", "left_anti"))
-        else:
-            runs = self._filed_runs(steps)
-        self.store.replace(self.runs, runs, reopened)
+        days = self.store.read(self.runs).where(F.isnotnull("product"))
+        return days.groupBy("user_id", "product", START, END).agg(F.sum("event_count").alias("event_count"))
 
-    def _filed_runs(self, steps: DataFrame) -> DataFrame:
-        active = steps.select("user_id", day_of("event_time").alias("day")).distinct()
-        returns = active.withColumn("next_active_day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")))
-        runs = run_table(steps, detail=self._detail, keep_pieces=True)
-        return look_up(runs.withColumn("day", day_of(END)), returns, ["user_id", "day"]).drop("day")
+    def _record(self, changes: DataFrame) -> None:
+        self.store.append(self.runs, changes)
+
+    def _changes(self, users: DataFrame, earliest_day: str) -> DataFrame:
+        def affected(table: Table) -> DataFrame:
+            partitions = [name for name in self.store.partitions(table) if name >= earliest_day]
+            own = self.store.scan(table, partitions).join(users, "user_id")
+            return table.net(own.where(table.partition().cast("string") >= F.col("first_day")))
 
-    def _partitions_from(self, table: Table, first_day: str) -> list[str]:
-        return [name for name in self.store.partitions(table) if name >= first_day]
+        steps, stored = affected(self.steps).drop("first_day"), affected(self.runs)
+        rebuilt = self._filed_runs(steps.unionByName(_outline(stored).select(*steps.columns)))
+        return rebuilt.unionByName(self.runs.negated(stored.drop("first_day")))
 
-    def _read_from(self, table: Table, first_day: str) -> DataFrame:
-        return self.store.read(table, self._partitions_from(table, first_day))
+    def _filed_runs(self, steps: DataFrame) -> DataFrame:
+        time = F.col("event_time")
+        steps = steps.withColumns({"day": day_of(time), "first_time": time, "last_time": time})
+        next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+        returns = steps.select("user_id", "day").distinct().withColumn("next_active_day", next_day)
+        runs = run_table(steps, detail=[*self._detail, "day"], folds=_DAY_FOLDS)
+        return look_up(runs.withColumn("day", day_of(END)), returns, ["user_id", "day"]).drop("day")
 
 
 class TopProductStream(ProductSessionStream):
@@ -86,20 +90,18 @@ class TopProductStream(ProductSessionStream):
     def result(self) -> DataFrame:
         return self.store.read(RANKING)
 
-    def _rebuild(self, users: DataFrame, first_day: str) -> None:
-        taken_back = self._read_from(self.runs, first_day).withColumn("event_count", -F.col("event_count"))
-        super()._rebuild(users, first_day)
-        gains = time_spent(self._read_from(self.runs, first_day).unionByName(taken_back), ["product", "category"])
-        self.store.add(PRODUCT_TOTALS, gains, ["session_duration"])
+    def _record(self, changes: DataFrame) -> None:
+        changes = pin(changes)
+        super()._record(changes)
+        self.store.append(PRODUCT_TOTALS, time_spent(changes, ["product", "category"]))
         self.store.replace(RANKING, leading_products(self.store.read(PRODUCT_TOTALS), self._n))
 
 
-def _outline(runs: DataFrame, first_day: str) -> DataFrame:
-    """Steps in place of the runs' events before the day: each piece's first second, and its last with the count."""
+def _outline(runs: DataFrame) -> DataFrame:
+    """Steps in place of the runs' events before ``first_day``: each day's first second, and its last with the count."""
+    is_last = F.col("event_time") == F.col("last_time")
     return (
-        runs.drop(START, END, "event_count")
-        .select("*", F.inline("pieces"))
-        .where(day_of(END) < F.lit(first_day).cast("date"))
-        .withColumn("event_time", F.explode(F.array_distinct(F.array(START, END))))
-        .withColumn("event_count", F.when(F.col("event_time") == F.col(END), F.col("event_count")).otherwise(0))
+        runs.where(day_of("last_time").cast("string") < F.col("first_day"))
+        .withColumn("event_time", F.explode(F.array_distinct(F.array("first_time", "last_time"))))
+        .withColumn("event_count", F.when(is_last, F.col("event_count")).otherwise(0))
     )

@@ -16,13 +16,14 @@ from footfall.sources.store import Store, Table
 from footfall.sources.tables import read_table
 from tests.builders import event, events, values
 from tests.comparison import assert_matches_sql
+from tests.measures import plans_run_by
 
-COUNTS = Table("counts", "name string, count bigint", lambda: F.col("name"))
+COUNTS = Table("counts", "name string, count bigint", lambda: F.col("name"), counters=["count"])
 
 
 def add(store: Store, source: str, **counts: int) -> None:
     with store.transaction(source):
-        store.add(COUNTS, store.spark.createDataFrame(list(counts.items()), COUNTS.schema), ["count"])
+        store.append(COUNTS, store.spark.createDataFrame(list(counts.items()), COUNTS.schema))
 
 
 def test_a_failed_transaction_changes_nothing(spark, tmp_path):
@@ -36,11 +37,13 @@ def test_a_failed_transaction_changes_nothing(spark, tmp_path):
         assert view.has_applied("first") and not view.has_applied("second")
 
 
-def test_a_row_that_nets_to_zero_takes_its_partition_along(spark, tmp_path):
+def test_many_changes_are_merged_and_a_row_that_nets_to_zero_takes_its_partition_along(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.store.MAX_FOLDERS", 3)
     store = Store(spark, str(tmp_path))
-    add(store, "first", a=1, b=2)
-    add(store, "second", a=-1, b=3)
-    assert store.partitions(COUNTS) == {"b"} and values(store.read(COUNTS)) == [("b", 5)]
+    for number in range(4):
+        add(store, f"batch {number}", a=(-1) ** number, b=2)
+        assert values(store.read(COUNTS)) == [("a", 1), ("b", 2 * number + 2)][number % 2 :]
+    assert store.partitions(COUNTS) == {"b"} and len(store.read(COUNTS).inputFiles()) == 1
 
 
 def test_a_second_writer_is_turned_away(spark, tmp_path):
@@ -57,7 +60,8 @@ def test_a_run_clears_away_only_its_own_old_versions(spark, tmp_path: Path):
     inherited = set(tmp_path.rglob("*.parquet"))
     store = Store(spark, str(tmp_path))
     for source in "wxyz":
-        add(store, source, a=1)
+        with store.transaction(source):
+            store.replace(COUNTS, store.read(COUNTS))
     assert inherited <= set(tmp_path.rglob("*.parquet"))
     assert len(list((tmp_path / "counts").iterdir())) == 3
     assert store.unused_folders() == [str(path.parents[1]) for path in inherited]
@@ -81,6 +85,15 @@ def test_weekly_deliveries_resume_after_a_failure_and_ignore_replays(spark, awkw
     assert_matches_sql(resumed.sessions(), awkward_shop, INCREMENTAL_SESSION_TABLE_SQL)
 
 
+def test_a_resume_passes_the_applied_weeks_to_the_scan_as_one_range(spark, tiny_shop, tmp_path):
+    feed, table = read_table(spark, tiny_shop, "shop_events"), WeeklySessions(spark, str(tmp_path))
+    for day in (3, 10, 17, 24):
+        table.deliver(date(2025, 3, day), events(spark))
+    wanted = "Or(LessThan(received_at,2025-03-03T00:00),GreaterThanOrEqual(received_at,2025-03-31T00:00))"
+    assert any(wanted in plan for plan in plans_run_by(spark, lambda: table.catch_up(feed)))
+    assert min(values(table.sessions(), "last_delivery")) == (date(2025, 3, 31),)
+
+
 def test_an_upsert_offered_twice_leaves_exactly_the_current_sessions(spark, awkward_shop, tmp_path):
     logs = []
     for _ in range(2):
@@ -99,7 +112,8 @@ def test_a_late_event_finds_a_session_of_many_days_and_leaves_other_days_alone(s
     before = set(table.sessions().inputFiles())
     table.upsert("late", events(spark, DAY + 5000))
     assert values(table.changes("late"), START, END, "change") == [(-2 * DAY, 3 * DAY, "grown")]
-    assert len(before) == 2 and len(before & set(table.sessions().inputFiles())) == 1
+    (added,) = set(table.sessions().inputFiles()) - before
+    assert len(before) == 2 and spark.read.parquet(added).count() == 1
 
 
 def test_restating_moves_a_session_to_the_day_before_and_keeps_other_files(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs over several batches, with stops, failures and replays in between."""
 
 import random
+import time
 from collections.abc import Callable
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,16 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY
+from footfall.operators.joins import stack
 from footfall.plans import streams
 from footfall.schema import END, EVENT_SCHEMA, START
+from footfall.sources.scratch import shared_folder
 from footfall.sources.tables import read_table, stream_table
 from footfall.streaming.activity import CartCheckoutStream, CategoryActivityStream
 from footfall.streaming.deadline import OPEN_SESSIONS, RECENT_EVENTS, DeadlineSessionStream
 from footfall.streaming.gap_sessions import CategoryReportStream, GapSessionStream
 from footfall.streaming.intake import CsvIngestStream, SessionMatchStream, match_summary, watch_csv_folder
 from footfall.streaming.job import StreamJob
+from footfall.streaming.monitor import FeedHealthStream
 from footfall.streaming.product_sessions import ProductSessionStream, TopProductStream
 from tests.builders import at, event, events, values
 from tests.comparison import assert_matches_sql
@@ -93,6 +98,63 @@ def test_the_health_log_resumes_with_the_periods_that_were_still_open(spark, awk
     assert_matches_sql(log, awkward_shop, streams.STREAM_FEED_HEALTH_SQL)
 
 
+def arrivals(spark, *minutes: int):
+    rows = [(*event(60 * minute), at(60 * minute)) for minute in minutes]
+    return spark.createDataFrame(rows, f"{EVENT_SCHEMA}, received_at timestamp_ntz")
+
+
+def test_an_outage_shows_as_zero_rows_while_it_lasts_and_overdue_rows_are_counted(spark, tmp_path):
+    job, columns = FeedHealthStream(spark, str(tmp_path)), ["period_start", "row_count", "overdue_rows", "is_final"]
+    job.apply_batch(arrivals(spark, *range(10)), 0)
+    job.apply_batch(stack(arrivals(spark), spark.createDataFrame([(at(16 * 60),)], "tick timestamp_ntz")), 1)
+    working = [(0, 5, 0, True), (300, 5, 0, True)]
+    assert values(job.result(), *columns) == [*working, (600, 0, 0, True), (900, 0, 0, False)]
+    job.apply_batch(arrivals(spark, *range(40, 50)), 2)
+    job.apply_batch(arrivals(spark, 3, 20), 3)
+    outage = [(60 * minute, 0, 0, True) for minute in (10, 15, 20, 25, 30, 35)]
+    assert values(job.result(), *columns) == [*working, *outage, (2400, 5, 0, True), (2700, 7, 2, False)]
+
+
+def test_a_live_health_log_goes_on_by_the_clock_when_nothing_arrives(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    silent = spark.readStream.schema(arrivals(spark).schema).parquet(str(tmp_path / "feed"))
+    job = FeedHealthStream(spark, str(tmp_path / "log"), period=1, patience=0)
+    query, deadline = job.start(silent, every="1 second"), time.monotonic() + 120
+    while not job.store.has_applied("stream", 3) and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    query.stop()
+    log = FeedHealthStream(spark, str(tmp_path / "log"), period=1).result()
+    assert set(values(log.where("is_final"), "row_count")) == {(0,)}
+
+
+@pytest.mark.parametrize("job_type", [CategoryReportStream, TopProductStream])
+def test_one_event_writes_little_and_leaves_no_checkpoint(spark, small_shop, tmp_path, job_type):
+    def rows_by_file() -> dict[Path, int]:
+        files = [file for file in tmp_path.rglob("*.parquet") if file.parents[2].name not in ("report", "ranking")]
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    job, feed = job_type(spark, str(tmp_path)), read_table(spark, small_shop, "shop_events").dropna()
+    checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+    job.apply_batch(feed, 0)
+    assert sum(rows_by_file().values()) > 10_000
+    fresh, old = feed.orderBy(F.desc("event_time")).first(), feed.orderBy("event_time").first()
+    for number, row in enumerate([fresh, {**old.asDict(), "user_id": "newcomer"}], 1):
+        before = rows_by_file()
+        job.apply_batch(spark.createDataFrame([row], feed.schema), number)
+        assert 0 < sum(rows for file, rows in rows_by_file().items() if file not in before) < 10
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*")) <= checkpoints
+
+
+def test_folders_and_manifests_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.store.MAX_FOLDERS", 2)
+    job = GapSessionStream(spark, str(tmp_path))
+    for number in range(7):
+        job.apply_batch(events(spark, 100 * number), number)
+        assert len(job.result().inputFiles()) <= 2
+    assert values(job.result(), START, END, "event_count") == [(0, 600, 7)]
+    assert len(list(tmp_path.glob("sessions/*"))) <= 4 and len(list(tmp_path.glob("_manifests/*.json"))) == 2
+
+
 def test_each_csv_file_is_loaded_once_by_its_own_header(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
