@@ -1,12 +1,18 @@
-"""Queries that keep stored tables current as deliveries arrive. Run again on the same folder, they resume."""
+"""Queries that add deliveries to stored tables, or take rows out. Run again on the same folder, they resume."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.deliveries import RestatedReport, SessionUpserts, WeeklySessions
+from footfall.jobs.retention import ErasableHistory, ExpiringHistory
 from footfall.plans.sql_parts import BOUNDS, LABELLED, SESSIONS, gap_labelled, session_table, usable
+from footfall.schema import DEFAULT_GAP
 from footfall.sources.scratch import scratch_folder
 from footfall.sources.tables import read_table
 
+EXPIRY_CUTOFF = date(2025, 3, 24)
+
 INCREMENTAL_SESSION_TABLE_SQL = f"""
 SELECT user_id, category, {BOUNDS}, count(*) AS event_count, date_trunc('week', max(received_at))::DATE AS last_delivery
 FROM {LABELLED} GROUP BY ALL"""
@@ -59,3 +65,45 @@ def restate_daily_report(spark: SparkSession, data_dir: str, folder: str | None
     report.load(read_table(spark, data_dir, "shop_events"))
     report.restate("late_events", read_table(spark, data_dir, "late_events"))
     return report.report()
+
+
+ERASE_USERS_SQL = f"""
+SELECT table_name, stored_day, count(*) FILTER (is_robot) AS erased_rows,
+       count(DISTINCT user_id) FILTER (is_robot) AS erased_users, count(*) - erased_rows AS remaining_rows
+FROM (
+    SELECT 'events' AS table_name, event_time::DATE AS stored_day, user_id FROM shop_events
+    UNION ALL
+    SELECT 'sessions', session_start_time::DATE, user_id FROM {SESSIONS})
+LEFT JOIN robot_reviews USING (user_id) GROUP BY table_name, stored_day"""
+
+
+def erase_users(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the events and sessions by day, erase the known robots from both, and account for what was removed."""
+    history = ErasableHistory(spark, folder or scratch_folder(spark, "erasable_history"))
+    history.load(read_table(spark, data_dir, "shop_events"))
+    _require_cleared(history.erase("robots", read_table(spark, data_dir, "robot_reviews").where("is_robot")))
+    return history.account("robots")
+
+
+EXPIRE_OLD_EVENTS_SQL = f"""
+SELECT category, count(*) FILTER (expired) AS archived_sessions,
+       sum(expired::INT * event_count)::BIGINT AS deleted_events,
+       count(*) FILTER (NOT expired) AS kept_sessions, sum((NOT expired)::INT * event_count)::BIGINT AS kept_events,
+       min(session_start_time) FILTER (NOT expired) AS oldest_kept_time, quantile_disc(total, 0.5) AS median
+FROM (SELECT *, session_end_time < TIMESTAMP '{EXPIRY_CUTOFF}' - INTERVAL 300 SECOND AS expired FROM {SESSIONS})
+GROUP BY ALL"""
+
+
+def expire_old_events(
+    spark: SparkSession, data_dir: str, folder: str | None = None, cutoff: date = EXPIRY_CUTOFF, gap: int = DEFAULT_GAP
+) -> DataFrame:
+    """Store the events, replace those of old sessions by an archive row each, and report on both together."""
+    history = ExpiringHistory(spark, folder or scratch_folder(spark, "expiring_history"), gap)
+    history.load(read_table(spark, data_dir, "shop_events"))
+    _require_cleared(history.expire(cutoff))
+    return history.report()
+
+
+def _require_cleared(folders: list[str]) -> None:
+    if folders:
+        raise RuntimeError(f"removed rows remain in folders of an earlier run; clear them and run again: {folders}")

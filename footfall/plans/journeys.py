@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import cooccurrence, itemsets
 from footfall.plans.inputs import category_events
-from footfall.plans.sql_parts import DURATION, LABELLED
-from footfall.reports import journeys, paths
+from footfall.plans.sql_parts import DURATION, LABELLED, SESSIONS, usable
+from footfall.reports import attribution, journeys, paths
 from footfall.sources.tables import read_table
 
 SESSION_FUNNEL_SQL = f"""
@@ -114,3 +114,27 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that at least five users, and 0.3% of all, have looked at in full."""
     events = read_table(spark, data_dir, "shop_events").dropna(subset=["user_id", "product"])
     return itemsets.frequent_product_sets(events)
+
+
+ATTRIBUTE_CHECKOUTS_SQL = f"""
+WITH sales AS (
+    SELECT DISTINCT user_id, product, event_time, event_time - INTERVAL 7 DAY AS since, list_price
+    FROM {usable()} JOIN product_catalog USING (product) WHERE event_type = 'checkout' AND list_price IS NOT NULL),
+touches AS (
+    SELECT *, date_diff('second', greatest(session_start_time, since), least(session_end_time, event_time)) + 1 AS held
+    FROM sales JOIN {SESSIONS} USING (user_id) WHERE session_start_time <= event_time AND session_end_time >= since),
+placed AS (
+    SELECT *, row_number() OVER (sale ORDER BY session_start_time, category) AS place, count(*) OVER sale AS places,
+           held / sum(held) OVER sale AS share
+    FROM touches WINDOW sale AS (PARTITION BY user_id, product, event_time))
+SELECT category, count(DISTINCT (user_id, product, event_time)) AS sales,
+       sum(CASE WHEN place = 1 THEN list_price ELSE 0 END)::DECIMAL(20, 2) AS first_touch_value,
+       sum(CASE WHEN place = places THEN list_price ELSE 0 END)::DECIMAL(20, 2) AS last_touch_value,
+       sum(list_price::DOUBLE * share) AS time_weighted_value
+FROM placed GROUP BY ALL"""
+
+
+def attribute_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of sales credited to the categories browsed in the week before: by first, last and time spent."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return attribution.attribute_checkouts(category_events(spark, data_dir), catalog)

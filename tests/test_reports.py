@@ -1,11 +1,14 @@
 """Report formulas at their edges."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import DataFrame
 
 import footfall
 from footfall.plans.inputs import category_events
 from footfall.plans.journeys import TOP_SESSION_PATHS_SQL
+from footfall.reports.attribution import attribute_checkouts
 from footfall.reports.audience import user_engagement
 from footfall.reports.journeys import abandoned_carts, session_funnel
 from footfall.reports.paths import top_session_paths
@@ -78,6 +81,27 @@ def test_a_cart_is_abandoned_once_its_deadline_has_passed_without_a_checkout(spa
 
 
 @pytest.mark.parametrize("n", [1, 3, 10])
-def test_setting_hopeless_huge_sessions_aside_leaves_the_top_paths_exact(spark, awkward_shop, n):
-    leaders = top_session_paths(category_events(spark, awkward_shop), n, huge_session=2)
+def test_the_top_paths_are_exact_at_every_depth(spark, awkward_shop, n):
+    leaders = top_session_paths(category_events(spark, awkward_shop), n)
     assert_matches_sql(leaders, awkward_shop, f"FROM ({TOP_SESSION_PATHS_SQL}) WHERE path_rank <= {n}")
+
+
+def test_a_path_counts_as_one_however_it_is_cut_and_a_huge_one_is_returned_whole(spark):
+    def session(user: str, pause: int, actions: list[str]) -> list[tuple]:
+        return [event(index * pause, user=user, action=action) for index, action in enumerate(actions)]
+
+    endless = ["x", "y"] * 5000
+    rows = [*session("quick", 1, ["a", "b", "c"]), *session("slow", 250, ["a", "a", None, "a", "b", "b", "c"])]
+    rows += [*session("joined", 9, ["a>b", "c"]), *session("z", 7, [*endless, "z"]), *session("w", 99, [*endless, "w"])]
+    leaders = values(top_session_paths(events(spark, *rows), n=2), "path_rank", "path", "sessions")
+    assert leaders == [(1, "a>b>c", 3), (2, ">".join([*endless, "w"]), 1)]
+
+
+def test_a_sale_is_credited_to_the_sessions_within_its_span(spark):
+    browsing = [event(second, category="early") for second in (-1100, -991)] + [event(-1001, category="too early")]
+    browsing += [event(second, category="around") for second in (-29, 200)] + [event(1, category="after")]
+    sales = [*[event(0, action="checkout")] * 2, event(0, "unpriced", action="checkout"), event(-9)]
+    prices = [("p", Decimal(100)), ("unpriced", None)]
+    catalog = spark.createDataFrame(prices, "product string, list_price decimal(10,2)")
+    credited = attribute_checkouts(events(spark, *browsing, *sales), catalog, look_back=1000)
+    assert values(credited) == [("around", 1, 0, 0, 60), ("c", 1, 0, 100, 20), ("early", 1, 100, 0, 20)]
