@@ -1,4 +1,4 @@
-"""The graph and mining operators with blocks so small that their multi-block and multi-pass paths do the work."""
+"""The graph operators on hard shapes, and the mining operators with blocks so small that many are needed."""
 
 import random
 
@@ -22,12 +22,13 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     hub = [("star-hub", f"star{n}") for n in range(200)]
     cycle = [(f"ring{n}", f"ring{(n + 1) % 30}") for n in range(30)]
     edges = spark.createDataFrame([*chain, *hub, *cycle, *cycle, ("solo", "solo")], "a string, b string")
-    groups = connected_components(edges, edges_per_block=25).groupBy("component")
+    groups = connected_components(edges).groupBy("component")
     found = groups.agg(F.collect_set(F.left("node", F.lit(4))).alias("kinds"), F.count("*").alias("nodes"))
     assert values(found, "kinds", "nodes") == [(["chai"], 301), (["ring"], 30), (["solo"], 1), (["star"], 201)]
+    assert values(found, "component") == [("chain000",), ("ring0",), ("solo",), ("star-hub",)]
 
 
-def test_page_rank_over_several_blocks_equals_the_direct_solution(spark):
+def test_page_rank_with_dead_ends_equals_the_direct_solution(spark):
     rng, size, damping = random.Random(0), 30, 0.5
     weights = {(rng.randrange(size - 8), target): rng.randint(1, 9) for target in list(range(size)) * 3}
     matrix = np.zeros((size, size))
@@ -39,8 +40,8 @@ def test_page_rank_over_several_blocks_equals_the_direct_solution(spark):
 
     rows = [(str(source), str(target), weight) for (source, target), weight in weights.items()]
     edges = spark.createDataFrame(rows, "source string, target string, weight bigint")
-    scores = dict(page_rank(edges, damping, tolerance=1e-4, edges_per_block=6).collect())
-    assert sum(abs(scores[str(node)] - score) for node, score in enumerate(expected)) < 1e-4
+    scores = dict(page_rank(edges, damping).collect())
+    assert sum(abs(scores[str(node)] - score) for node, score in enumerate(expected)) < 1e-10
 
 
 @pytest.mark.parametrize("block_size", [3, 14])

@@ -1,8 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a large, skewed table."""
 
 import re
-import uuid
-from collections.abc import Callable
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -13,29 +12,24 @@ import footfall
 from footfall.functions.clock import DAY, HOUR, from_epoch_seconds
 from footfall.operators.boundaries import session_boundaries
 from footfall.operators.capped import capped_sessions
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.identity import stitch_user_ids
+from footfall.operators.joins import broadcast_if_small, stack
 from footfall.operators.moves import product_moves
+from footfall.operators.runs import product_time
 from footfall.plans.inputs import category_events, shop_sessions, user_events
 from footfall.reports.audience import flag_bursty_users
 from footfall.reports.journeys import entry_exit_products, session_funnel
 from footfall.reports.paths import top_session_paths
-from footfall.reports.products import weekly_top_product_moves
+from footfall.reports.products import product_rank, weekly_top_product_moves
 from footfall.reports.quality import event_quality_by_day
 from footfall.reports.session_rules import gap_sensitivity, site_visits
-from footfall.reports.time_spent import elapsed_time_report
+from footfall.reports.time_spent import elapsed_time_report, time_spent_by_level
 from footfall.sources.scratch import pin, shared_folder
+from tests.measures import CLUSTER_IN_MINIATURE, plans_run_by, shuffled_by
 from tests.settings import temporary_settings
 
 ROWS = 120_000
-
-# Spark's limits scaled down with the data, so that nothing is broadcast or merged just because the test is small.
-CLUSTER_IN_MINIATURE = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-}
+ROW_BYTES = 100
 
 SKEW_PROOF = {
     "gap_sessions": footfall.gap_sessions,
@@ -46,6 +40,7 @@ SKEW_PROOF = {
     "capped_sessions": capped_sessions,
     "product_moves": product_moves,
     "site_visits": site_visits,
+    "collect_session_pages": footfall.collect_session_pages,
     "entry_exit_products": entry_exit_products,
     "top_session_paths": top_session_paths,
     "flag_bursty_users": flag_bursty_users,
@@ -63,10 +58,10 @@ def final_plan(table: DataFrame) -> str:
 
 
 def skewed_events(spark, shape: str) -> DataFrame:
-    """A third of the rows are one user's: an endless session, a burst of two hours, or copies of a single event."""
+    """A third of the rows are one user's: ten days on end, one dense day, two hours, or copies of one event."""
     is_hot = F.col("id") % 3 == 0
     number = F.when(is_hot & F.lit(shape == "copies"), 0).otherwise(F.col("id"))
-    span = F.when(is_hot & F.lit(shape == "burst"), 2 * HOUR).otherwise(10 * DAY)
+    span = F.when(is_hot, {"burst": 2 * HOUR, "dense": DAY}.get(shape, 10 * DAY)).otherwise(10 * DAY)
 
     def spread(salt: int, choices: Column | int) -> Column:
         return F.pmod(F.xxhash64(number, F.lit(salt)), F.lit(choices))
@@ -80,31 +75,58 @@ def skewed_events(spark, shape: str) -> DataFrame:
     )
 
 
-def most_rows_shuffled_to_one_task(operator: Callable[[DataFrame], DataFrame], events: DataFrame) -> int:
-    spark, job_group = events.sparkSession, uuid.uuid4().hex
-    spark.sparkContext.setJobGroup(job_group, "skew test")
-    with temporary_settings(spark, CLUSTER_IN_MINIATURE):
-        operator(events).write.format("noop").mode("overwrite").save()
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker, most = spark.sparkContext.statusTracker(), 0
-    for stage in {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}:
-        tasks = context.statusStore().taskList(stage, 0, 1000)
-        for index in range(tasks.size()):
-            most = max(most, tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead())
-    return most
-
-
 @pytest.mark.parametrize("shape", ["endless", "burst", "copies"])
 @pytest.mark.parametrize("name", SKEW_PROOF)
 def test_no_task_receives_the_hot_third(spark, name, shape):
-    assert 0 < most_rows_shuffled_to_one_task(SKEW_PROOF[name], skewed_events(spark, shape)) < ROWS / 6
+    shuffled = shuffled_by(SKEW_PROOF[name], skewed_events(spark, shape))
+    assert 0 < shuffled.most_rows < ROWS / 6 and shuffled.most_bytes < ROWS / 6 * ROW_BYTES
+
+
+@pytest.mark.parametrize("name", ["global_session_ids", "capped_sessions"])
+def test_no_task_receives_the_hot_seconds_packed_in_arrays(spark, name):
+    hot = skewed_events(spark, "dense").where("user_id = 'hot'")
+    assert shuffled_by(SKEW_PROOF[name], hot).most_bytes < ROWS / 3 * 6
+
+
+@pytest.mark.parametrize("operator", [stitch_user_ids, product_rank], ids=lambda operator: operator.__name__)
+def test_no_task_receives_a_graph_or_its_hub(spark, operator):
+    number = F.col("id")
+    ends = [F.when(number % 3 == 0, -1).otherwise(number - number % 3 + 1).cast("string"), number.cast("string")]
+    edges = spark.range(0, ROWS // 4, 1, 8).select(*ends, *ends)
+    graph = edges.toDF("user_id", "linked_user_id", "from_product", "to_product")
+    few_passes = partial(operator, damping=0.01) if operator is product_rank else operator
+    assert 0 < shuffled_by(few_passes, graph).most_rows < ROWS / 4 / 4
+
+
+@pytest.mark.parametrize("operator", [footfall.product_sessions, session_boundaries, product_time])
+def test_all_events_are_shuffled_at_most_twice(spark, small_shop, operator):
+    events = user_events(spark, small_shop).drop("received_at")
+    assert sorted(shuffled_by(operator, events).written)[-3] < 0.55 * events.count()
+
+
+def test_summing_inner_runs_in_place_shuffles_fewer_rows_than_building_all_runs(spark, small_shop):
+    events = user_events(spark, small_shop)
+    in_place = shuffled_by(product_time, events)
+    whole = shuffled_by(lambda rows: footfall.time_spent(footfall.product_session_table(rows), ["product"]), events)
+    assert sum(in_place.written) < sum(whole.written)
+
+
+@pytest.mark.parametrize(
+    ("report", "scans", "shuffles"),
+    [(time_spent_by_level, 1, 7), (lambda events: stack(*footfall.session_report(events).values()), 3, 14)],
+    ids=["time spent", "session report"],
+)
+def test_reports_build_each_kind_of_session_once(spark, tiny_shop, report, scans, shuffles):
+    with temporary_settings(spark, CLUSTER_IN_MINIATURE):
+        plans = plans_run_by(spark, lambda: report(category_events(spark, tiny_shop)).collect())
+    final = "".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+    assert (final.count("Scan parquet"), final.count("- Exchange")) == (scans, shuffles)
 
 
 @pytest.mark.parametrize("report", [entry_exit_products, weekly_top_product_moves], ids=lambda report: report.__name__)
 def test_no_task_receives_all_products_of_a_session_or_category(spark, report):
     all_different = skewed_events(spark, "endless").withColumn("product", F.concat_ws("-", "product", "event_time"))
-    assert 0 < most_rows_shuffled_to_one_task(report, all_different) < ROWS / 6
+    assert 0 < shuffled_by(report, all_different).most_rows < ROWS / 6
 
 
 def test_the_median_reads_three_columns_once_with_filters_pushed_down(spark, tiny_shop):
@@ -123,9 +145,9 @@ def test_the_median_reads_three_columns_once_with_filters_pushed_down(spark, tin
         (category_events, gap_sensitivity, 1, 4),
         (shop_sessions, footfall.user_time_buckets, 1, 3),
         (shop_sessions, elapsed_time_report, 1, 5),
-        (user_events, footfall.product_sessions, 1, 5),
+        (user_events, footfall.product_sessions, 1, 4),
         (user_events, footfall.product_session_table, 1, 3),
-        (user_events, session_boundaries, 1, 4),
+        (user_events, session_boundaries, 1, 3),
     ],
 )
 def test_core_plans_stay_lean_and_inside_the_jvm(spark, tiny_shop, source, operator, scans, shuffles):
