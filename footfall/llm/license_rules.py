@@ -54,8 +54,8 @@ _WORDINGS = r"""
     ofl-1.1           permission is hereby granted free of charge to any person obtaining a copy of the font software
     unicode           permission is hereby granted free of charge to any person obtaining a copy of (the unicode )?data
     ncsa              permission is hereby granted free of charge (\w+ ){10,20}to deal with the software without
-    isc               permission to use copy modify and( or)? distribute this software (\w+ ){7}is hereby granted provided
-    0bsd              permission to use copy modify and( or)? distribute this software (\w+ ){7}is hereby granted the
+    isc               permission to use copy modify and( or)? distribute this software (\w+ ){8}hereby granted provided
+    0bsd              permission to use copy modify and( or)? distribute this software (\w+ ){8}hereby granted the
     postgresql        permission to use copy modify and distribute (\w+ ){8}without fee and without a written agreement
     hpnd              permission to use copy modify and distribute (\w+ ){8}and without fee is hereby granted
     hpnd-sell-variant permission to use copy modify distribute and sell this software and its documentation

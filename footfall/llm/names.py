@@ -27,7 +27,7 @@ SCRIPTS = {
             Margaret Maria María Marie Mary Monika Nancy Olivia Patricia Priya Rachel Sabine Sarah Sophie Susan""",
         men="""Ahmed Alejandro Andreas Andrew Anthony Antonio Brian Carlos Charles Christopher Daniel David Edward
             François George Giovanni Hans Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Louis Luis
-            Marco Matthew Michael Miguel Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William""",
+            Marco Matthew Michael Miguel Mohammed Paul Peter Pierre Rahul Richard Robert Stefan Thomas William""",
         stems="Ald Ash Bar Bel Bram Cal Car Dal Dun El Fair Gar Hal Hart Kel Lang Lind Mar Nor Pem Ros Stan Wal Win",
         links="a an den el en er i in ing le ling o ver",
         endings="berg by dale ez field ford ham ini ley mann mont son ton wood",

@@ -70,7 +70,8 @@ def test_odd_rows_round_trip(spark):
 def test_unknown_ids_decode_to_null(spark):
     lists = [[64, 65], [], None, [64, None], [-1], [50_256], [10**9]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id bigint, token_ids array<int>").coalesce(1)
-    assert [row["decoded"] for row in rows_of(decode_ids(rows, vocabulary_path(BYTE_RANKS)))] == [b"ab", b""] + [None] * 5
+    found = rows_of(decode_ids(rows, vocabulary_path(BYTE_RANKS)))
+    assert [row["decoded"] for row in found] == [b"ab", b""] + [None] * 5
 
 
 def test_an_empty_table_and_an_incomplete_vocabulary(spark):

@@ -86,8 +86,8 @@ def test_the_longest_match_is_tracked_past_and_below_the_limit(spark):
 
 def test_spans_are_cut_and_everything_else_stays(spark):
     items = items_of(spark, ["the quick brown fox", "red herring"])
-    texts = ["Ça va? The quick,\nbrown FOX! Süß. Red herring", "red herring.", "red the quick brown fox herring", None, ""]
-    docs = with_clashing_columns(documents(spark, [*texts, (9, "a quick fox"), (9, "a quick fox")]))
+    texts = ["Ça va? The quick,\nbrown FOX! Süß. Red herring", "red herring.", "red the quick brown fox herring"]
+    docs = with_clashing_columns(documents(spark, [*texts, None, "", (9, "a quick fox"), (9, "a quick fox")]))
     clean = decontaminate(docs, items)
     kept = rows_of(clean)
     assert clean.columns == docs.columns

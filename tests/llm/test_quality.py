@@ -54,8 +54,8 @@ def test_odd_rows_are_scored_and_junk_is_filtered(spark):
     rng = random.Random(0)
     # Every odd-numbered text is turned into junk on purpose.
     texts = [prose(rng, 60).replace(" ", "$$$ " if number % 2 else " ") for number in range(200)]
-    odd = [*((1000 + number, text) for number, text in enumerate(ODD_TEXTS)), (None, prose(rng, 100_000)), (0, texts[0])]
-    docs = with_clashing_columns(documents(spark, [*texts, *odd])).withColumn("score", F.lit("mine"))
+    odd = [*((1000 + number, text) for number, text in enumerate(ODD_TEXTS)), (None, prose(rng, 100_000))]
+    docs = with_clashing_columns(documents(spark, [*texts, *odd, (0, texts[0])])).withColumn("score", F.lit("mine"))
     marks = [*((number, 1 - number % 2) for number in range(150)), (None, 1), (3, None), (4, 0), (6, 9), (5000, 1)]
     model = train_quality_model(docs, spark.createDataFrame(marks, LABELS), max_rows=60)
 

@@ -81,8 +81,8 @@ def test_an_empty_table_deals_the_slots_out_evenly(spark, tmp_path):
 
 
 def test_the_query_places_every_document(spark, small_shop):
-    texts = texts_by_id(small_shop).values()
-    found = [{**row, "text": text} for row, text in zip(rows_of(balanced_shards(spark, small_shop)), texts, strict=True)]
+    placed, texts = rows_of(balanced_shards(spark, small_shop)), texts_by_id(small_shop).values()
+    found = [{**row, "text": text} for row, text in zip(placed, texts, strict=True)]
     for row in found:
         assert (row["size"], row["text_crc32"]) == (size_of(row["text"]), zlib.crc32(row["text"].encode()))
     assert imbalance(found, 24) < 0.02 and len({(row["text"], row["shard"]) for row in found}) == len(set(texts))

@@ -89,7 +89,8 @@ def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
 
 
 def test_an_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).count() == drop_near_duplicates(documents(spark, [])).count() == 0
+    docs = documents(spark, [])
+    assert near_duplicate_groups(docs).count() == drop_near_duplicates(docs).count() == 0
 
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, small_shop):

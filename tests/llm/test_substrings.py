@@ -48,7 +48,8 @@ def test_the_wavelet_tree_ranks_and_finds_minima(symbols, rng):
     cases = [(rng.choice(symbols), *sorted(rng.sample(range(len(symbols) + 1), 2))) for _ in range(10)]
     asked, bounds = np.array(cases).T[0], np.array(cases).T[1:]
     assert tree.smallest(bounds).tolist() == [min(symbols[low:high]) for _, low, high in cases]
-    assert tree.rank(asked, bounds).T.tolist() == [[symbols[:at].count(symbol) for at in ends] for symbol, *ends in cases]
+    ranks = [[symbols[:at].count(symbol) for at in ends] for symbol, *ends in cases]
+    assert tree.rank(asked, bounds).T.tolist() == ranks
 
 
 def test_the_wavelet_tree_takes_about_the_entropy():
@@ -58,7 +59,9 @@ def test_the_wavelet_tree_takes_about_the_entropy():
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.text("123", max_size=20))), st.text("0123", min_size=1), st.integers(0, 5))
+@given(
+    st.lists(st.tuples(st.integers(0, 4), st.text("123", max_size=20))), st.text("0123", min_size=1), st.integers(0, 5)
+)
 def test_matching_statistics_count_only_earlier_documents(held, pattern, doc_id):
     held = [*held, (4, "123")]
     ids, texts = zip(*held)
