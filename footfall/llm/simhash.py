@@ -98,7 +98,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile:
         .repartition(*bucket, "tile", "other_value", "other_tile")
     )
     verify = partial(_verified_links, max_distance=max_distance)
-    return candidates.select("members", "other_members").mapInArrow(verify, "a bigint, b bigint")
+    # A task that runs again may find another forest. Pinning keeps a later shuffle from mixing parts of two.
+    return pin(candidates.select("members", "other_members").mapInArrow(verify, "a bigint, b bigint"))
 
 
 def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
