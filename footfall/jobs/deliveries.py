@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import days_covered, midnight, week_of
@@ -45,9 +45,10 @@ class WeeklySessions:
 
         One pass reduces every outstanding week to its own sessions, in a folder of its own, so that no delivery
         has to scan the feed for its rows. The applied weeks are left out by ranges that Spark passes to the source.
+        Its Parquet reader skips nothing by a zone-free time, so partition a large feed by a date ``received_day``.
         """
         week = F.col("last_delivery")
-        unapplied = feed.where(_outside_weeks({date.fromisoformat(monday) for monday in self._store.sources()}))
+        unapplied = _without_weeks(feed, {date.fromisoformat(monday) for monday in self._store.sources()})
         outstanding = usable_events(unapplied).withColumn("last_delivery", week_of("received_at"))
         reduced = gap_session_table(outstanding, [*SESSION_KEYS, "last_delivery"], self._gap)
         backlog = replace_table(reduced, scratch_folder(feed.sparkSession, "deliveries"), "last_delivery")
@@ -125,14 +126,16 @@ class RestatedReport:
         return self._store.read(DAILY_REPORT)
 
 
-def _outside_weeks(mondays: set[date]) -> Column:
-    """Whether ``received_at`` lies in none of the weeks, as one plain range test for each unbroken stretch of them."""
-    week, received, outside = timedelta(weeks=1), F.col("received_at"), F.lit(True)
+def _without_weeks(feed: DataFrame, mondays: set[date]) -> DataFrame:
+    """The rows received in other weeks, chosen by one plain range test for each unbroken stretch of these."""
+    week, time, day = timedelta(weeks=1), F.col("received_at"), F.col("received_day")
     starts = sorted(monday for monday in mondays if monday - week not in mondays)
     ends = sorted(monday + week for monday in mondays if monday + week not in mondays)
     for start, end in zip(starts, ends):
-        outside &= (received < midnight(start)) | (received >= midnight(end))
-    return outside
+        feed = feed.where((time < midnight(start)) | (time >= midnight(end)))
+        if "received_day" in feed.columns:
+            feed = feed.where((day < start) | (day >= end))
+    return feed
 
 
 def _compare_reports(stored: DataFrame, current: DataFrame) -> DataFrame:

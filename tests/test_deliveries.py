@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, midnight
+from footfall.functions.clock import DAY, day_of, midnight
 from footfall.jobs.deliveries import RestatedReport, SessionUpserts, WeeklySessions
 from footfall.plans.deliveries import INCREMENTAL_SESSION_TABLE_SQL
 from footfall.plans.sql_parts import SESSION, gap_labelled, session_table, usable
 from footfall.schema import END, START
 from footfall.sources.store import Store, Table
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, replace_table
 from tests.builders import event, events, values
 from tests.comparison import assert_matches_sql
 from tests.measures import plans_run_by
@@ -94,6 +94,18 @@ def test_a_resume_passes_the_applied_weeks_to_the_scan_as_one_range(spark, tiny_
     assert min(values(table.sessions(), "last_delivery")) == (date(2025, 3, 31),)
 
 
+def test_a_resume_opens_no_file_of_an_applied_week_in_a_feed_divided_by_day(spark, tmp_path):
+    rows = events(spark, 0, 7 * DAY - 100, 7 * DAY + 100).withColumn("received_at", F.col("event_time"))
+    feed = replace_table(rows.withColumn("received_day", day_of("received_at")), str(tmp_path / "feed"), "received_day")
+    table = WeeklySessions(spark, str(tmp_path / "table"))
+    table.deliver(date(2024, 1, 1), feed.where("received_day < '2024-01-08'"))
+    # The first week's files are emptied on purpose: reading either again would fail.
+    for file in tmp_path.glob("feed/received_day=2024-01-0[17]/*.parquet"):
+        file.write_bytes(b"")
+    table.catch_up(feed)
+    assert values(table.sessions(), START, "event_count") == [(0, 1), (7 * DAY - 100, 2)]
+
+
 def test_an_upsert_offered_twice_leaves_exactly_the_current_sessions(spark, awkward_shop, tmp_path):
     logs = []
     for _ in range(2):
