@@ -164,3 +164,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+QUERIES = (
+    quality_scores,
+    simhash_groups,
+    repeated_passages,
+    benchmark_contamination,
+    personal_data_surrogates,
+    license_scan,
+    embedding_neighbours,
+    byte_bpe_round_trip,
+    packed_token_files,
+    balanced_shards,
+)
