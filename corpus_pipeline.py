@@ -5,10 +5,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 input, and an empty table passes through every stage.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.byte_bpe import encode_texts
+from footfall.llm.columns import unused_name
 from footfall.llm.decontamination import decontaminate
 from footfall.llm.quality import filter_by_quality
 from footfall.llm.queries import BYTE_RANKS, quality_model, surrogate_key, token_digests
@@ -31,12 +35,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts, and drop documents that hold nothing else. Null stays null."""
-    return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
+    return _edited(docs, partial(decontaminate, items=read_table(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays, and null stays null."""
-    return _recounted(replace_entities(docs, surrogate_key(spark), report=None))
+    return _edited(docs, partial(replace_entities, key=surrogate_key(spark), report=None))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +69,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date with changed texts, if the table has it."""
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an edit of the texts, and bring any column ``n_chars`` up to date where a text's length has changed."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return edit(docs)
+    length, before = F.length("text"), unused_name(docs, "length")
+    n_chars = F.when(length != F.col(before), length.cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
