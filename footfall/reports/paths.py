@@ -12,7 +12,7 @@ from footfall.functions.arrays import without_repeats
 from footfall.functions.frames import all_rows, rows_before
 from footfall.functions.sessions import session_duration
 from footfall.operators.ranks import first_rows
-from footfall.operators.spans import CELL, event_spans, span_cells
+from footfall.operators.spans import CELL, cell_of, event_spans, hull, join_labels, number_cells
 from footfall.schema import DEFAULT_GAP, END, SESSION_KEYS, START
 from footfall.sources.scratch import pin
 
@@ -50,31 +50,51 @@ def top_session_paths(events: DataFrame, n: int = 10, gap: int = DEFAULT_GAP) ->
 def _path_pieces(events: DataFrame, gap: int) -> DataFrame:
     """The ``text`` that each cell adds to its session's path, where it stands there, and its share of the digest."""
     action = F.when(F.isnotnull("event_type"), F.struct("event_time", "event_type"))
-    cells = span_cells(event_spans(events).withColumn("actions", action), SESSION_KEYS, gap, {"actions": F.collect_set})
-    session = Window.partitionBy(*SESSION_KEYS, "session_number").orderBy(CELL)
-    continues = F.element_at("actions", 1) == F.lag(F.element_at("actions", -1)).over(session)
-    # A type may hold the separator itself, so the digest goes by the parts of the text and not by the actions.
-    parts = F.split("text", SEPARATOR)
-
-    def before(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value).over(rows_before(session)))
+    actions = without_repeats(F.sort_array(F.collect_set(action))["event_type"]).alias("actions")
+    cells = pin(event_spans(events).groupBy(*SESSION_KEYS, cell_of(START, gap)).agg(*hull({}), actions))
 
     def digest(seed: str) -> Column:
-        hashes = F.transform(parts, lambda part, place: F.xxhash64(F.lit(seed), F.col("parts_before") + place, part))
+        def hashed(part: Column, place: Column) -> Column:
+            return F.xxhash64(F.lit(seed), F.col("parts_before") + place, part)
+
+        # A type may hold the separator itself, so the digest goes by the parts of the text and not by the actions.
+        hashes = F.transform(F.split("text", SEPARATOR), hashed)
         return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)).alias(seed)
 
     return (
-        cells.withColumns({START: F.min(START).over(all_rows(session)), END: F.max(END).over(all_rows(session))})
-        .where(F.size("actions") > 0)
-        .withColumn("actions", without_repeats(F.sort_array("actions")["event_type"]))
-        .withColumn("actions", F.slice("actions", F.when(continues, 2).otherwise(1), F.size("actions")))
+        join_labels(cells.drop(START, END), _places(cells, gap), SESSION_KEYS)
+        .withColumn("actions", F.slice("actions", F.when(F.col("continues"), 2).otherwise(1), F.size("actions")))
         .where(F.size("actions") > 0)
         .withColumn("text", F.array_join("actions", SEPARATOR))
-        .withColumns({"characters_before": before(F.length("text") + 1), "parts_before": before(F.size(parts))})
         .select(*_SESSION, END, "text", "characters_before", *map(digest, _DIGEST))
     )
 
 
+def _places(cells: DataFrame, gap: int) -> DataFrame:
+    """Each cell's session, how much of the path comes before it, and whether it ``continues`` the last action.
+
+    Only the cells' sizes and outer actions are gathered per key.
+    """
+    session = Window.partitionBy(*SESSION_KEYS, "session_number").orderBy(CELL)
+
+    def sizes(text: Column) -> dict[str, Column]:
+        return {"characters": F.length(text) + len(SEPARATOR), "parts": F.size(F.split(text, SEPARATOR))}
+
+    def before(measure: str) -> Column:
+        added = F.col(measure) - F.when(F.col("continues"), sizes(F.col("first"))[measure]).otherwise(0)
+        return F.zeroifnull(F.sum(added).over(rows_before(session))).alias(f"{measure}_before")
+
+    ends = {"first": F.get("actions", 0), "last": F.try_element_at("actions", F.lit(-1))}
+    outlines = cells.withColumns({**ends, **sizes(F.array_join("actions", SEPARATOR))}).drop("actions")
+    return (
+        number_cells(outlines, SESSION_KEYS, gap)
+        .withColumns({START: F.min(START).over(all_rows(session)), END: F.max(END).over(all_rows(session))})
+        .where(F.isnotnull("first"))
+        .withColumn("continues", F.col("first") == F.lag("last").over(session))
+        .select(*_SESSION, END, CELL, "continues", before("characters"), before("parts"))
+    )
+
+
 def _spelled(wanted: Column) -> Column:
     """An aggregate that joins a session's wanted pieces in order."""
     pieces = F.sort_array(F.collect_list(F.when(wanted, F.struct("characters_before", "text"))))

@@ -40,12 +40,12 @@ def test_merging_again_fuses_nothing(spark, awkward_shop):
 def test_collecting_and_exploding_equals_labelling(spark, awkward_shop):
     rows = category_events(spark, awkward_shop).select(*EVENT_COLUMNS)
     labelled = values(footfall.aggregate_sessions(rows))
-    for page_seconds in (None, 600):
-        assert values(footfall.explode_sessions(footfall.collect_sessions(rows, page_seconds=page_seconds))) == labelled
+    for collected in (footfall.collect_sessions(rows), footfall.collect_session_pages(rows, page_seconds=600)):
+        assert values(footfall.explode_sessions(collected)) == labelled
 
 
 def test_pages_split_the_members_but_not_the_session(spark):
-    pages = footfall.collect_sessions(events(spark, 0, 299, 300, 600), page_seconds=300)
+    pages = footfall.collect_session_pages(events(spark, 0, 299, 300, 600), page_seconds=300)
     assert values(pages, "page", START, END, "event_count") == [(0, 0, 600, 2), (1, 0, 600, 1), (2, 0, 600, 1)]
 
 
