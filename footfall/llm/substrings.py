@@ -13,7 +13,7 @@ Hashes only decide where text meets. What is removed is decided on the words the
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from footfall.llm.columns import map_texts, text_slices, unused_name
 from footfall.llm.fm_index import ABSENT, FmIndex
-from footfall.llm.ragged import covered, owners, ranges, run_starts
+from footfall.llm.ragged import bounds_of, covered, owners, ranges, run_starts
 from footfall.llm.words import SPANS, Words, cut_spans
 from footfall.operators.joins import look_up
 from footfall.sources.scratch import pin
@@ -91,7 +91,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep: Sequence[s
 
 def _shared_anchors(texts: DataFrame, window: int, hot_pieces: int) -> DataFrame:
     """Each row's anchors that several pieces have, and whether so many do that the anchor ``is_hot``."""
-    anchors = texts.mapInArrow(partial(_count_anchors, window=window), "anchor bigint, key bigint, pieces int")
+    anchors = _in_slices(texts, partial(_count_anchors, window=window), "anchor bigint, key bigint, pieces int")
     # A row that counts no pieces is already known to be shared, so it need not meet the others of its anchor.
     together = Window.partitionBy("anchor", F.when(F.col("pieces") == 0, F.col("key")))
     shared = pin(anchors.withColumn("total", F.sum("pieces").over(together)).where(F.col("total") != 1))
@@ -101,18 +101,23 @@ def _shared_anchors(texts: DataFrame, window: int, hot_pieces: int) -> DataFrame
 
 def _repeated_intervals(touched: DataFrame, window: int, shards: int) -> DataFrame:
     """Deal the shared pieces into shards, the earliest copy of each in front, and search every shard."""
-    pieces = touched.mapInArrow(
-        partial(_cut_pieces, window=window, shards=shards), f"{_INTERVALS}, shard int, piece binary"
-    )
-    copy = F.row_number().over(Window.partitionBy("piece", "shard").orderBy("doc_id"))
+    cut = partial(_cut_pieces, window=window, shards=shards)
+    pieces = _in_slices(touched, cut, f"{_INTERVALS}, shard int, piece binary")
+    copies = Window.partitionBy("piece", "shard").orderBy("doc_id")
+    is_indexed = F.isnotnull("piece") & (F.row_number().over(copies) == 1)
     return (
         pieces.repartitionById(shards, "shard")
-        .withColumn("is_indexed", F.isnotnull("piece") & (copy == 1))
+        .withColumns({"is_indexed": is_indexed, "is_later": F.rank().over(copies) > 1})
         .sortWithinPartitions(F.desc("is_indexed"))
         .mapInArrow(partial(_search_shard, window=window), _INTERVALS)
     )
 
 
+def _in_slices(texts: DataFrame, combine: Callable, schema: str) -> DataFrame:
+    """Apply a step whose rows depend on which texts share a slice. Sorting makes a retried task repeat them exactly."""
+    return texts.sortWithinPartitions("key", "doc_id").mapInArrow(combine, schema)
+
+
 def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
     """Slices of the distinct rows that have an id, with their words and a hash of each word."""
     for rows in text_slices(batches, "text"):
@@ -212,21 +217,34 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _matches(index: FmIndex, vocabulary: pa.Array, rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The intervals of the pieces that earlier documents hold, where they are at least a window long."""
+    """The intervals of the pieces that earlier documents hold, where they are at least a window long.
+
+    All copies of a piece outside its earliest document have the same statistics, so one search serves them all.
+    """
+    kinds = 2 * rows["piece"].dictionary_encode().indices.to_numpy() + np.asarray(rows["is_later"])
+    _, examples, kind, _ = np.unique_all(kinds)
+    searched, offsets, lengths = _long_matches(index, vocabulary, rows.take(examples), window)
+    counts = np.bincount(searched, minlength=len(examples))
+    row, match = owners(counts[kind]), np.argsort(searched)[ranges(bounds_of(counts)[kind], counts[kind])]
+    places = [rows["first_word"].to_numpy()[row] + offsets[match], lengths[match]]
+    return pa.record_batch([rows["key"].take(row), rows["doc_id"].take(row), *places], names=_INTERVAL)
+
+
+def _long_matches(index: FmIndex, vocabulary: pa.Array, rows: pa.RecordBatch, window: int) -> np.ndarray:
+    """Three rows that give the piece, first word and length of each matching statistic of a window or more."""
     words, doc_ids = Words(rows["piece"]), rows["doc_id"].to_numpy()
     symbols = pc.index_in(words.array(), vocabulary).fill_null(ABSENT - 1).to_numpy() + 1
     starts, stops = words.bounds[:-1], words.bounds[1:]
-    lengths = index.matching_statistics(symbols, starts, stops, doc_ids)
-    # A match of the whole piece contains all others. Otherwise each of its earlier windows may end a match too.
-    further = np.where(lengths < words.counts, words.counts - window, 0)
-    piece, ends = owners(further), ranges(starts + window, further)
+    # A later copy will match as a whole, so its search begins at its end. Any other begins with its first window.
+    probes = np.where(rows["is_later"], stops, starts + window)
+    lengths = index.matching_statistics(symbols, starts, probes, doc_ids)
+    # A match grows by at most one with each word, so after a short one the next few ends need no search.
+    resumed = probes + (window - lengths).clip(1)
+    further = (stops - resumed + 1).clip(0)
+    piece, ends = owners(further), ranges(resumed, further)
     lengths = np.append(lengths, index.matching_statistics(symbols, starts[piece], ends, doc_ids[piece]))
-    piece, ends = np.append(np.arange(len(rows)), piece), np.append(stops, ends)
-
-    first_word = rows["first_word"].to_numpy()[piece] + ends - lengths - starts[piece]
-    places = [first_word.astype(np.int32), lengths.astype(np.int32)]
-    found = pa.record_batch([rows["key"].take(piece), doc_ids[piece], *places], names=_INTERVAL)
-    return found.filter(lengths >= window)
+    piece, ends = np.append(np.arange(len(rows)), piece), np.append(probes, ends)
+    return np.stack([piece, ends - lengths - starts[piece], lengths], dtype=np.int32)[:, lengths >= window]
 
 
 def _merged(texts: pa.Array, intervals: pa.ListArray) -> tuple:
