@@ -1,6 +1,7 @@
 """Turn texts into token ids, encoding each distinct word once per worker."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from itertools import chain
 from typing import TypeVar
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from footfall.llm.ragged import bounds_of
-from footfall.llm.words import Words
+from footfall.llm.words import Words, cut_at, is_among
 
 Tool = TypeVar("Tool")
 
@@ -20,6 +21,9 @@ ENCODING_BYTES = 8 * 1024 * 1024
 
 _MEMO_BYTES = 48 * 1024 * 1024
 _PIECES_PER_CALL = 4096
+_LETTERS = string.ascii_letters.encode()
+# Punctuation that is part of no contraction, compound or special token.
+_MARKS = b'.,;:!?")#$%&*'
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -78,7 +82,8 @@ class Memo:
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library. It adds no special tokens, never truncates, and takes null as empty.
 
-    ``by_word`` is many times faster, and right for a tokenizer that splits at white space and drops it.
+    ``by_word`` is many times faster. It is right for a tokenizer that drops white space, and splits text both there
+    and between a letter and the punctuation after it, as those of CLIP and BERT do.
     """
 
     def __init__(self, definition: bytes, by_word: bool = False):
@@ -94,7 +99,12 @@ class JsonTokenizer:
         if self._memo is None:
             return self._encode(texts.fill_null("").to_pylist())
         words = Words(texts)
-        return joined(self._memo(words.array()), words.bounds)
+        # With its space in front, a word is the same piece whether or not punctuation follows it.
+        data = b" " + words.spaced
+        cut = is_among(b" " + data, _LETTERS) & is_among(data + b" ", _MARKS)
+        cut[words.offsets] = True
+        cuts = np.flatnonzero(cut)
+        return joined(self._memo(cut_at(data, cuts)), np.searchsorted(cuts, words.offsets[words.bounds]))
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
         return id_lists([found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
