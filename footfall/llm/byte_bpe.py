@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.columns import map_texts
 from footfall.llm.ragged import bounds_of
-from footfall.llm.tokens import ENCODING_BYTES, Memo, id_lists, joined, once_per_worker
+from footfall.llm.tokens import Memo, id_lists, joined, once_per_worker
 from footfall.llm.words import WHITESPACE, cut_at, end_to_end, is_among
 
 # The pre-tokens of the GPT-2 family. No token reaches across two of them.
@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _TO_LETTERS = {code: 0x100 + code for code in range(256)}
 _FROM_LETTERS = {letter: code for code, letter in _TO_LETTERS.items()}
 
+_MEMO_BYTES = 32 * 1024 * 1024
 _PRINTABLE = bytes(range(0x21, 0x7F))
 # The first UTF-8 bytes of all white space characters.
 _SPACE_LEADS = WHITESPACE + b"\xc2\xe1\xe2\xe3"
@@ -55,7 +56,7 @@ def encode_texts(
         return [ids, codec().decode(ids)] if decode else [ids]
 
     schema = "token_ids array<int>" + (", decoded binary" if decode else "")
-    return map_texts(docs, encode, schema, keep=keep, slice_bytes=ENCODING_BYTES)
+    return map_texts(docs, encode, schema, keep=keep)
 
 
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -100,7 +101,7 @@ class ByteBpe:
         tokens = [None if piece.isascii() else piece.translate(_FROM_LETTERS).encode("latin-1") for piece in pieces]
         self._tokens = pa.array(tokens, pa.binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._memo = Memo(self._encode_words)
+        self._memo = Memo(self._encode_words, _MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.

@@ -45,7 +45,6 @@ def map_texts(
     schema: str,
     inputs: Sequence[Column | str] = ("text",),
     keep: Sequence[str] | None = None,
-    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from Arrow arrays of the inputs, the first being text.
 
@@ -57,9 +56,11 @@ def map_texts(
     kinds = [to_arrow_type(field.dataType) for field in added]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, f"c{len(kept)}", slice_bytes):
+        for rows in text_slices(batches, f"c{len(kept)}"):
             made = [pa.array(values).cast(kind) for values, kind in zip(compute(*rows.columns[len(kept) :]), kinds)]
             yield pa.record_batch([*rows.columns[: len(kept)], *made], names=result.names)
+            # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     sent = docs.select(*map(named, kept), *inputs)
     return sent.toDF(*(f"c{number}" for number in range(len(kept) + len(inputs)))).mapInArrow(extend, result)

@@ -4,7 +4,7 @@ The items' normalised words go into a generalised suffix automaton. Documents st
 no shuffle, and it tells at every word how long the longest match with any item is.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.automaton import UNKNOWN, SuffixAutomaton
-from footfall.llm.columns import map_texts
+from footfall.llm.columns import map_texts, unused_name
 from footfall.llm.ragged import bounds_of, covered, owners, ranges
 from footfall.llm.words import NOT_ALPHANUMERIC, SPANS, Words, cut_spans
 from footfall.operators.scans import total_before
@@ -26,6 +26,7 @@ from footfall.sources.scratch import pin
 BLOCK_BYTES = 8 * 1024 * 1024
 
 _FINDINGS = f"n_words bigint, n_hit bigint, longest_match bigint, spans {SPANS}, item_ids array<string>"
+_NOTHING_FOUND = ["0", f"cast(array() as {SPANS})", "cast(array() as array<string>)", "false"]
 
 
 class Limits(NamedTuple):
@@ -66,7 +67,9 @@ def find_contamination(
     one without an id matches but is not listed. Items are broadcast in blocks of ``block_bytes`` plus at most one
     item, and each further block costs one more pass over the documents.
     """
-    return _scan(docs, F.col("text"), _indexes(items, limits, block_bytes), keep)
+    closes_up = unused_name(docs, "closes_up")
+    found = _scan(docs, _indexes(items, limits, block_bytes), closes_up, keep).drop(closes_up)
+    return found.withColumn("item_ids", F.array_sort(F.array_distinct(F.array_compact("item_ids"))))
 
 
 def decontaminate(
@@ -78,13 +81,12 @@ def decontaminate(
     texts and repeated rows.
     """
     indexes = _indexes(items, limits, block_bytes)
-    found = _scan(docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), "text"), F.col("text"), indexes)
-    changed = F.col("n_hit") > 0
-    cut = found.where(~changed | (F.col("n_hit") < F.col("n_words"))).select(
-        "doc", changed.alias("changed"), cut_spans(F.col("text"), F.col("spans")).alias("text")
-    )
-    clean = _scan(cut, F.when(F.col("changed"), F.col("text")), indexes).where(F.col("n_hit") == 0)
-    return clean.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
+    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), "text")
+    # Whether cuts close up can only be told once all are known, so the earlier blocks get a second pass.
+    found = _scan(packed, [*indexes, *indexes[:-1]], "closes_up")
+    kept = found.where(~F.col("closes_up") & ((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words"))))
+    cut = F.col("doc").withField("text", cut_spans(F.col("text"), F.col("spans")))
+    return kept.select(cut.alias("doc")).select("doc.*")
 
 
 def _indexes(items: DataFrame, limits: Limits, block_bytes: int) -> list[Broadcast]:
@@ -105,7 +107,7 @@ def _index(items: pa.Table, limits: Limits) -> tuple:
     coded = words.array().dictionary_encode()
     ids = coded.indices.to_numpy() + 1
     automaton = SuffixAutomaton.of(item.tolist() for item in np.split(ids, words.bounds[1:-1]))
-    windows = _windows(automaton, words, _stream(automaton, words, ids)[0], limits)
+    windows = _windows(automaton, words, _stream(automaton, ids, words.text_of)[0], limits)
     return coded.dictionary, items["item_id"].combine_chunks(), tuple(automaton), tuple(windows)
 
 
@@ -129,53 +131,69 @@ def _windows(automaton: SuffixAutomaton, words: Words, states: np.ndarray, limit
     return _Windows(longest, shorter, size, bounds_of(np.bincount(window)), item[np.argsort(window)])
 
 
-def _scan(docs: DataFrame, text: Column, indexes: list[Broadcast], keep: Sequence[str] | None = None) -> DataFrame:
-    """Stream a text through each index in turn. Pinning between passes keeps one index in a task at a time."""
-    so_far = [F.lit(0), F.array().cast(SPANS), F.array().cast("array<string>")]
-    for number, index in enumerate(indexes):
-        kept = keep if index is indexes[-1] else None
-        docs = map_texts(pin(docs) if number else docs, partial(_findings, index), _FINDINGS, [text, *so_far], kept)
-        so_far = ["longest_match", "spans", "item_ids"]
-    return docs.withColumn("item_ids", F.array_sort(F.array_distinct(F.array_compact("item_ids"))))
+def _scan(docs: DataFrame, indexes: list[Broadcast], closes_up: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Stream the texts through each index in turn. Pinning between passes keeps one index in a task at a time."""
+    so_far, schema = list(map(F.expr, _NOTHING_FOUND)), f"{_FINDINGS}, {closes_up} boolean"
+    for index in indexes[:-1]:
+        docs = pin(map_texts(docs, partial(_findings, index), schema, ["text", *so_far]))
+        so_far = ["longest_match", "spans", "item_ids", closes_up]
+    return map_texts(docs, partial(_findings, indexes[-1]), schema, ["text", *so_far], keep)
 
 
-def _stream(automaton: SuffixAutomaton, words: Words, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _stream(automaton: SuffixAutomaton, ids: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The state and match length at every word, starting afresh with each text."""
-    place = np.arange(len(words)) + words.text_of
-    apart = np.full(len(words) + len(words.counts), UNKNOWN)
+    place = np.arange(len(ids)) + text_of
+    apart = np.full(place.max(initial=0) + 1, UNKNOWN)
     apart[place] = ids
     states, lengths = automaton.stream(apart)
     return states[place], lengths[place]
 
 
-def _occurrences(windows: _Windows, states: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+def _occurrences(windows: _Windows, states: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Pairs of a word and a window that ends with it, as two rows."""
     word, window = np.arange(len(states)), windows.longest[states]
-    yield np.empty((2, 0), np.int64)
+    found = [np.empty((2, 0), np.int64)]
     while (left := window >= 0).any():
         word, window = word[left], window[left]
-        yield np.stack([word, window])[:, windows.size[window] <= lengths[word]]
+        found.append(np.stack([word, window])[:, windows.size[window] <= lengths[word]])
         window = windows.shorter[window]
+    return np.hstack(found)
 
 
-def _findings(index: Broadcast, texts: pa.Array, longest: pa.Array, spans: pa.Array, item_ids: pa.Array) -> tuple:
-    """What the texts share with one block of items, merged with what the earlier blocks gave."""
+def _findings(
+    index: Broadcast, texts: pa.Array, longest: pa.Array, spans: pa.Array, item_ids: pa.Array, closes_up: pa.Array
+) -> tuple:
+    """What the texts share with one block of items, merged with what the earlier blocks gave.
+
+    The last column tells whether the words that are not hit hold a match once they stand together.
+    """
     vocabulary, names, automaton, windows = index.value
-    windows = _Windows(*windows)
+    automaton, windows = SuffixAutomaton(*automaton), _Windows(*windows)
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     ids = pc.index_in(words.array(), vocabulary).fill_null(UNKNOWN - 1).to_numpy() + 1
-    states, lengths = _stream(SuffixAutomaton(*automaton), words, ids)
+    states, lengths = _stream(automaton, ids, words.text_of)
     longest = longest.to_numpy().astype(np.int64)
     np.maximum.at(longest, words.text_of, lengths)
 
-    last, window = np.hstack(list(_occurrences(windows, states, lengths)))
-    hit = covered(last + 1 - windows.size[window], last + 1, len(words)) | words.inside(spans)
+    last, window = _occurrences(windows, states, lengths)
+    was_hit = words.inside(spans)
+    hit = covered(last + 1 - windows.size[window], last + 1, len(words)) | was_hit
+    n_hit = np.bincount(words.text_of[hit], minlength=len(texts))
+    item_ids = _with_holders(item_ids, names, windows, np.stack([words.text_of[last], window]))
+
+    rest, closes_up = np.flatnonzero(np.repeat(n_hit > 0, words.counts) & ~hit), np.array(closes_up)
+    closes_up[words.text_of[hit & ~was_hit]] = False
+    last, _ = _occurrences(windows, *_stream(automaton, ids[rest], words.text_of[rest]))
+    closes_up[words.text_of[rest[last]]] = True
+    return words.counts, n_hit, longest, words.spans(hit), item_ids, closes_up
+
 
-    text, window = np.unique(np.stack([words.text_of[last], window]), axis=1)
+def _with_holders(item_ids: pa.ListArray, names: pa.Array, windows: _Windows, found: np.ndarray) -> pa.ListArray:
+    """Each text's list of ids, extended by those of the items that hold a window ``found`` in that text."""
+    text, window = np.unique(found, axis=1)
     holders = windows.item_bounds[window + 1] - windows.item_bounds[window]
     pairs = np.stack([np.repeat(text, holders), windows.items[ranges(windows.item_bounds[window], holders)]])
     text, item = np.unique(pairs, axis=1)
     text = np.concatenate([text, owners(item_ids.value_lengths().to_numpy())])
     listed = pa.concat_arrays([names.take(item), item_ids.flatten()]).take(np.argsort(text))
-    item_ids = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(texts))), listed)
-    return words.counts, np.bincount(words.text_of[hit], minlength=len(texts)), longest, words.spans(hit), item_ids
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(item_ids))), listed)
