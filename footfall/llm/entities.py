@@ -52,7 +52,9 @@ _TITLES = rf"(?:(?:{'|'.join(TITLES.split())})\.? ){{1,3}}"
 _FULL_NAME = rf"(?=\p{{Lu}})(?:{_GIVEN_NAME})(?:-{_CAPITALISED})?(?: \p{{Lu}}\.)?(?: {_NAME_PART}){{1,2}}"
 _PERSON = f"{_TITLES}{_NAME_PART}(?: {_NAME_PART}){{0,2}}|{_FULL_NAME}"
 _STRUCTURED = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS.values())
-_OPEN, _CLOSE = r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])"
+# Most words are plain lower-case ones that begin no mention, and are passed over before any kind is tried.
+_PLAIN_WORD = r"[a-zß-ÿ]++[.,]?+\s(?![:=])"
+_OPEN, _CLOSE = rf"(?<![\p{{L}}\p{{N}}])(?!{_PLAIN_WORD})(?=[\p{{L}}\p{{N}}+(])(?:", r")(?![\p{L}\p{N}])"
 
 
 def has_entities(text: Column) -> Column:
