@@ -17,6 +17,7 @@ from footfall.llm.additive_model import AdditiveModel, Boosting, fit_additive_mo
 from footfall.llm.columns import map_texts, unused_name
 from footfall.llm.ragged import run_starts
 from footfall.llm.words import WHITESPACE, Words, cut_at, end_to_end, is_among
+from footfall.sources.scratch import pin
 
 TRAINING_ROWS = 50_000
 THRESHOLD = 0.3
@@ -56,7 +57,7 @@ def train_quality_model(
     Other labels and null ids are ignored, differing labels of one document are averaged, and repeated rows count
     once. Without any labelled document every score is one half. The model's terms refer to :data:`FEATURES`.
     """
-    marks = (
+    marks = pin(
         labels.where(F.col("quality").cast("double").isin(0.0, 1.0))
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("label"))
