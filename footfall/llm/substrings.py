@@ -29,7 +29,7 @@ from footfall.llm.columns import map_texts, text_slices, unused_name
 from footfall.llm.fm_index import ABSENT, FmIndex
 from footfall.llm.ragged import bounds_of, covered, owners, ranges, run_starts
 from footfall.llm.words import SPANS, Words, cut_spans
-from footfall.operators.joins import look_up
+from footfall.operators.joins import broadcast_if_small, look_up
 from footfall.sources.scratch import pin
 
 WINDOW_WORDS = 13
@@ -71,7 +71,9 @@ def find_repeats(
     shared = _shared_anchors(texts, window, hot_pieces=pieces_per_shard // 4)
     pieces = shared.select(F.sum(F.col("pieces") * F.when(F.col("is_hot"), window).otherwise(1))).first()[0]
 
-    anchors = shared.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct("anchor", "is_hot")).alias(found))
+    hot = F.when(F.col("is_hot"), F.col("anchor"))
+    lists = F.collect_set("anchor").alias("shared"), F.collect_set(hot).alias("hot")
+    anchors = shared.groupBy(F.col("key").alias(key)).agg(F.struct(*lists).alias(found))
     touched = look_up(keyed, anchors, [key], "inner").select(key, F.col("doc_id").cast("bigint"), "text", found)
     shards = max(1, math.ceil((pieces or 0) / pieces_per_shard))
     intervals = _repeated_intervals(touched.toDF("key", "doc_id", "text", "anchors"), window, shards)
@@ -94,9 +96,10 @@ def _shared_anchors(texts: DataFrame, window: int, hot_pieces: int) -> DataFrame
     anchors = _in_slices(texts, partial(_count_anchors, window=window), "anchor bigint, key bigint, pieces int")
     # A row that counts no pieces is already known to be shared, so it need not meet the others of its anchor.
     together = Window.partitionBy("anchor", F.when(F.col("pieces") == 0, F.col("key")))
-    shared = pin(anchors.withColumn("total", F.sum("pieces").over(together)).where(F.col("total") != 1))
-    hot = shared.where(F.col("total") > hot_pieces).select("anchor", F.lit(True).alias("is_hot")).distinct()
-    return look_up(shared, pin(hot), ["anchor"])
+    counted = anchors.withColumn("total", F.sum("pieces").over(together)).where(F.col("total") != 1)
+    shared = pin(counted.select(*anchors.columns, (F.col("total") > hot_pieces).alias("is_hot")))
+    hot = shared.where("is_hot").select("anchor", "is_hot").distinct()
+    return look_up(shared.drop("is_hot"), broadcast_if_small(hot), ["anchor"])
 
 
 def _repeated_intervals(touched: DataFrame, window: int, shards: int) -> DataFrame:
@@ -173,8 +176,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int, shards: int) ->
     """
     for rows, words, hashes in _distinct_texts(batches):
         first, size, anchor = _pieces(words, hashes, window)
-        shared, hot = rows["anchors"].flatten().flatten()
-        is_hot = np.isin(anchor, shared.filter(hot))
+        shared, hot = (lists.flatten() for lists in rows["anchors"].flatten())
+        is_hot = np.isin(anchor, hot)
         whole, singles = np.isin(anchor, shared) & ~is_hot, ranges(first[is_hot], size[is_hot] - window + 1)
         first, size = np.append(first[whole], singles), np.append(size[whole], np.full(len(singles), window))
         route = np.append(anchor[whole], _run_hashes(hashes, window)[singles])
