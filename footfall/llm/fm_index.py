@@ -64,14 +64,15 @@ class WaveletTree:
         leaves, result = np.empty(bounds.shape[1], np.int64), np.empty_like(bounds)
         live, node = np.arange(len(leaves)), np.zeros(len(leaves), np.int64)
         while len(live):
-            ones = self._ones(bounds + self._start[node]) - self._ones_at_start[node]
+            ones = self._ones(bounds + self._start.take(node)) - self._ones_at_start.take(node)
             zeros = bounds - ones
-            right = zeros[0] == zeros[1] if symbols is None else symbols[live] >= self._split[node]
-            bounds, node = zeros + right * (ones - zeros), self._children[2 * node + right]
-            if len(done := np.flatnonzero(node < 0)):
-                leaves[live[done]], result[:, live[done]] = ~node[done], bounds[:, done]
-                going = np.flatnonzero(node >= 0)
-                live, node, bounds = live[going], node[going], bounds.take(going, axis=1)
+            right = zeros[0] == zeros[1] if symbols is None else symbols.take(live) >= self._split.take(node)
+            bounds, node = np.where(right, ones, zeros), self._children.take(2 * node + right)
+            if len(done := (node < 0).nonzero()[0]):
+                ended, going = live.take(done), (node >= 0).nonzero()[0]
+                leaves[ended] = ~node.take(done)
+                result[0, ended], result[1, ended] = bounds.take(done, axis=1)
+                live, node, bounds = live.take(going), node.take(going), bounds.take(going, axis=1)
         return leaves, result
 
 
