@@ -84,11 +84,12 @@ def test_the_longest_match_is_tracked_past_and_below_the_limit(spark):
     assert [(row["longest_match"], row["n_hit"]) for row in found] == [(200, 200), (9, 0), (0, 0)]
 
 
-def test_spans_are_cut_and_everything_else_stays(spark):
-    items = items_of(spark, ["the quick brown fox", "red herring"])
+@pytest.mark.parametrize("block_bytes", [1000, 1])
+def test_spans_are_cut_and_everything_else_stays(spark, block_bytes):
+    items = items_of(spark, ["red herring", "the quick brown fox"])
     texts = ["Ça va? The quick,\nbrown FOX! Süß. Red herring", "red herring.", "red the quick brown fox herring"]
     docs = with_clashing_columns(documents(spark, [*texts, None, "", (9, "a quick fox"), (9, "a quick fox")]))
-    clean = decontaminate(docs, items)
+    clean = decontaminate(docs, items, block_bytes=block_bytes)
     kept = rows_of(clean)
     assert clean.columns == docs.columns
     assert [row["text"] for row in kept] == ["Ça va? ! Süß. ", None, "", "a quick fox", "a quick fox"]
