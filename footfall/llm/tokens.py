@@ -21,6 +21,7 @@ ENCODING_BYTES = 8 * 1024 * 1024
 
 _MEMO_BYTES = 48 * 1024 * 1024
 _PIECES_PER_CALL = 4096
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _LETTERS = string.ascii_letters.encode()
 # Punctuation that is part of no contraction, compound or special token.
 _MARKS = b'.,;:!?")#$%&*'
@@ -90,7 +91,8 @@ class JsonTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = Memo(self._encode) if by_word else None
+        self._memo = Memo(self._encode_words) if by_word else None
+        self._spellings = _letter_spellings(self._tokenizer)
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -108,3 +110,28 @@ class JsonTokenizer:
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
         return id_lists([found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _encode_words(self, pieces: list[str]) -> pa.ListArray:
+        """A word of known letters goes straight to the tokenizer's model, which is a quarter of the whole cost."""
+        letters, table, model = set(self._spellings), str.maketrans(self._spellings), self._tokenizer.model
+
+        def ids(word: str) -> list[int]:
+            if letters.issuperset(word):
+                return [token.id for token in model.tokenize(word.translate(table))]
+            return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+        return id_lists([ids(piece.removeprefix(" ")) for piece in pieces])
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer hands each Latin letter to its model, for those that it treats alike anywhere in a word."""
+
+    def prepared(word: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer is not None else word
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return {}
+    alone = {letter: "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    return {letter: own for letter, own in alone.items() if prepared(f"{letter}a{letter}a") == [f"{own}a{own}a"]}

@@ -60,6 +60,12 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(library, by_word, text
     assert by_word.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_words_of_any_latin_letters_get_the_ids_of_the_whole_text(library, by_word):
+    rng, letters = random.Random(0), [letter for letter in map(chr, range(0x300)) if letter.isalpha()]
+    text = " ".join("".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(20_000))
+    assert by_word.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
+
+
 def test_a_full_memo_forgets_but_stays_right():
     asked = []
     memo = Memo(lambda pieces: asked.extend(pieces) or id_lists([[int(piece)] * 2 for piece in pieces]), max_bytes=300)
