@@ -85,6 +85,9 @@ class FmIndex:
         self._doc_ids, doc_ranks = np.unique(doc_ids, return_inverse=True)
         self._preceding = WaveletTree(text[suffixes - 1])
         self._documents = WaveletTree(doc_ranks.astype(np.int32)[owners(sizes + 1)[suffixes]])
+        # The first step of a search needs no tree: a symbol's range is known, and so is its earliest document.
+        self._earliest = np.full(len(self._preceding.below) - 1, len(self._doc_ids))
+        np.minimum.at(self._earliest, symbols, np.repeat(doc_ranks, sizes))
 
     def matching_statistics(
         self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, doc_ids: np.ndarray
@@ -94,8 +97,9 @@ class FmIndex:
         Backward search extends a match one symbol at a time, narrowing the range of suffixes that begin with it.
         """
         earlier = np.searchsorted(self._doc_ids, doc_ids)
-        reached, live = stops.copy(), np.arange(len(stops))
-        bounds = np.outer([0, self._preceding.below[-1]], np.ones(len(stops), np.int64))
+        begun = (stops > starts) & (self._earliest[symbols[stops - 1]] < earlier)
+        reached, live = stops - begun, np.flatnonzero(begun)
+        bounds = self._preceding.below[symbols[reached[live]] + np.array([[0], [1]])]
         while len(live):
             going = (reached[live] > starts[live]) & (symbols[reached[live] - 1] != ABSENT)
             live, bounds = live[going], bounds.compress(going, axis=1)

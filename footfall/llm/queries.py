@@ -154,7 +154,8 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat 13 or more of an earlier one, and a digest of the words that stay."""
-    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    # The pattern matches every run of white space but a single space.
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
     return remove_repeats(read_table(spark, data_dir, "documents"), keep=["doc_id"]).select(
         "doc_id", "n_words", F.col("n_repeated").alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256")
     )

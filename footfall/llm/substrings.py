@@ -15,7 +15,7 @@ Hashes only decide where text meets. What is removed is decided on the words the
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +39,7 @@ PIECES_PER_SHARD = 60_000
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 48
+_BATCHES_PER_SEARCH = 3
 _INTERVAL = ["key", "doc_id", "first_word", "n_words"]
 _INTERVALS = "key bigint, doc_id bigint, first_word int, n_words int"
 
@@ -214,7 +215,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     words = Words(indexed["piece"])
     coded = words.array().dictionary_encode()
     index = FmIndex(coded.indices.to_numpy() + 1, words.counts, indexed["doc_id"].to_numpy())
-    for batch in chain(held, batches):
+    for batch in map(pa.concat_batches, batched(chain(held, batches), _BATCHES_PER_SEARCH)):
         yield batch.filter(batch["piece"].is_null()).select(_INTERVAL)
         yield _matches(index, coded.dictionary, batch.filter(batch["piece"].is_valid()), window)
 
