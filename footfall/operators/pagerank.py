@@ -14,7 +14,7 @@ from footfall.sources.scratch import pin
 _STEPS_PER_CHECKPOINT = 5
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of every ``node`` of the distinct edges ``(source, target, weight)``. Scores add up to 1.
 
     It goes on until their summed absolute error is below ``tolerance``.

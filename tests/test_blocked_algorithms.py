@@ -41,7 +41,7 @@ def test_page_rank_with_dead_ends_equals_the_direct_solution(spark):
     rows = [(str(source), str(target), weight) for (source, target), weight in weights.items()]
     edges = spark.createDataFrame(rows, "source string, target string, weight bigint")
     scores = dict(page_rank(edges, damping).collect())
-    assert sum(abs(scores[str(node)] - score) for node, score in enumerate(expected)) < 1e-10
+    assert sum(abs(scores[str(node)] - score) for node, score in enumerate(expected)) < 1e-12
 
 
 @pytest.mark.parametrize("block_size", [3, 14])
