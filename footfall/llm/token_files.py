@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from footfall.llm.columns import text_slices
 from footfall.llm.pfor import BLOCK, pack_blocks, unpack_blocks
 from footfall.llm.ragged import bounds_of, portions
-from footfall.llm.tokens import ENCODING_BYTES, JsonTokenizer, once_per_worker
+from footfall.llm.tokens import JsonTokenizer, once_per_worker
 from footfall.llm.words import cut_at
 from footfall.operators.scans import total_before
 from footfall.sources.files import Folder
@@ -133,10 +133,11 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: Callable[[], JsonTokenizer], end_id: int) -> Iterator[tuple]:
     """For each slice of documents: their ids, their numbers of tokens, and the tokens end to end."""
-    for rows in text_slices(batches, "text", ENCODING_BYTES):
+    for rows in text_slices(batches, "text"):
         ids = tokenizer().encode(rows["text"])
         sizes = ids.value_lengths().to_numpy()
         yield rows["doc_id"], sizes + 1, np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id)
+        pa.default_memory_pool().release_unused()
 
 
 def _write_file(sink: pa.NativeFile, parts: Iterator[tuple], percentile: float, enough: int) -> dict[str, int]:

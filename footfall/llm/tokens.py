@@ -16,9 +16,6 @@ from footfall.llm.words import Words, cut_at, is_among
 
 Tool = TypeVar("Tool")
 
-# Text per call of an encoder. Each call hashes the remembered words again, so it should be well above their size.
-ENCODING_BYTES = 8 * 1024 * 1024
-
 _MEMO_BYTES = 48 * 1024 * 1024
 _PIECES_PER_CALL = 4096
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
