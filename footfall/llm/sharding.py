@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.functions.frames import rows_before
 from footfall.llm.columns import unused_name
 from footfall.operators.joins import broadcast_if_small
+from footfall.operators.scans import running
 from footfall.sources.files import Folder
 from footfall.sources.scratch import pin
 
@@ -23,13 +24,16 @@ SLOTS = 4096
 FILE_BYTES = 32 * 1024 * 1024
 
 _ID_BYTES = 8
+# Repeated rows are numbered in blocks of at most two to this power.
+_BLOCK_BITS = 14
 
 
 class SlotMap(NamedTuple):
     """One version of the map: the shard that owns each slot, and the bytes that were measured in each.
 
     Equal texts share a slot. Only those in ``spread``, the hashes of texts whose copies outweigh a whole shard, are
-    dealt over the slots by ``doc_id``.
+    dealt over the slots by ``doc_id``. Where the rows of one id and text outweigh a shard too, their hash is in
+    ``repeated``, and they take the slots in turn.
     """
 
     version: int
@@ -37,6 +41,7 @@ class SlotMap(NamedTuple):
     owners: list[int]
     slot_bytes: list[int]
     spread: list[int]
+    repeated: Sequence[int] = ()
 
 
 def record_size() -> Column:
@@ -58,15 +63,16 @@ def rebalance(docs: DataFrame, folder: str, shards: int, slots: int = SLOTS, tol
 
     records = pin(docs.select("doc_id", F.xxhash64("text").alias("content"), record_size().alias("size")))
     fair_share = (records.select(F.sum("size")).first()[0] or 0) / shards
-    groups = records.groupBy("content").agg(F.sum("size").alias("size"))
-    # Fewer groups than there are shards can exceed a fair share.
-    heavy = groups.where(F.col("size") > fair_share).collect()
-    spread = sorted({*previous.spread, *(group.content for group in heavy)})
-    measured = dict(records.groupBy(_slot(F.col("content"), spread, slots)).agg(F.sum("size")).collect())
+    content = F.col("content")
+    spread = sorted({*previous.spread, *_heavy_groups(records, content, fair_share)})
+    digest = _digest(content, spread)
+    repeated = sorted({*previous.repeated, *_heavy_groups(records.where(content.isin(*spread)), digest, fair_share)})
+    slotted = _with_slots(records, digest, repeated, slots, "copy")
+    measured = dict(slotted.groupBy("virtual_slot").agg(F.sum("size")).collect())
     slot_bytes = [measured.get(slot, 0) for slot in range(slots)]
 
     owners = edit_owners(previous.owners, slot_bytes, shards, tolerance)
-    edited = SlotMap(previous.version + 1, shards, owners, slot_bytes, spread)
+    edited = SlotMap(previous.version + 1, shards, owners, slot_bytes, spread, repeated)
     Folder(docs.sparkSession, folder).publish_text(_map_name(edited.version), json.dumps(edited._asdict()))
     return edited
 
@@ -102,13 +108,13 @@ def edit_owners(owners: Sequence[int], slot_bytes: Sequence[int], shards: int, t
 
 
 def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add each row's ``virtual_slot`` and ``shard``, without a shuffle. It works for unmeasured documents too.
+    """Add each row's ``virtual_slot`` and ``shard``. It works for unmeasured documents too.
 
-    Null texts are one group and empty texts another. Rows that agree in both id and text always stay together.
+    Null texts are one group and empty texts another. Nothing is shuffled but the map's ``repeated`` rows: each slot
+    always gets the same number of those, but if they differ in other columns, not always the same ones.
     """
-    slot = _slot(F.xxhash64("text"), slot_map.spread, len(slot_map.owners))
-    owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
-    return docs.withColumn("virtual_slot", slot).withColumn("shard", F.get(owners, "virtual_slot"))
+    copy = unused_name(docs, "copy")
+    return _placed(docs, slot_map, copy).drop(copy)
 
 
 def write_shards(docs: DataFrame, folder: str, slot_map: SlotMap, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -118,9 +124,9 @@ def write_shards(docs: DataFrame, folder: str, slot_map: SlotMap, file_bytes: in
     is written in parts of about ``file_bytes``, so no task ever holds a large shard whole.
     """
     parts = max(1, math.ceil(sum(slot_map.slot_bytes) / slot_map.shards / file_bytes))
-    part, before = unused_name(docs, "part"), unused_name(docs, "before")
-    mix = F.xxhash64("text", "doc_id")
-    placed = assign_shards(docs, slot_map).withColumn(part, (F.col("shard") * parts + F.pmod(mix, parts)).cast("int"))
+    part, before, copy = (unused_name(docs, name) for name in ("part", "before", "copy"))
+    mix = F.xxhash64("text", "doc_id", copy)
+    placed = _placed(docs, slot_map, copy).withColumn(part, (F.col("shard") * parts + F.pmod(mix, parts)).cast("int"))
     earlier = F.sum("count").over(rows_before(Window.partitionBy("shard").orderBy(part)))
     offsets = placed.groupBy("shard", part).count().select(part, F.zeroifnull(earlier).alias(before))
     number = F.row_number().over(Window.partitionBy(part).orderBy(mix, "doc_id"))
@@ -128,16 +134,46 @@ def write_shards(docs: DataFrame, folder: str, slot_map: SlotMap, file_bytes: in
         placed.repartitionById(slot_map.shards * parts, part)
         .join(broadcast_if_small(offsets), part)
         .withColumn("position", F.col(before) + number - 1)
-        .drop(part, before)
+        .drop(part, before, copy)
     )
     path = f"{folder}/shards/{slot_map.version:08d}"
     numbered.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
-def _slot(content: Column, spread: Sequence[int], slots: int) -> Column:
-    salt = F.when(content.isin(*spread), F.col("doc_id").cast("bigint"))
-    return F.pmod(F.xxhash64(content, salt), F.lit(slots)).cast("int")
+def _heavy_groups(records: DataFrame, key: Column, fair_share: float) -> list[int]:
+    """The keys of several records that together exceed a shard's share. There are fewer of them than shards."""
+    groups = records.groupBy(key.alias("key")).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    return [group.key for group in groups.where((F.col("size") > fair_share) & (F.col("rows") > 1)).collect()]
+
+
+def _digest(content: Column, spread: Sequence[int]) -> Column:
+    return F.xxhash64(content, F.when(content.isin(*spread), F.col("doc_id").cast("bigint")))
+
+
+def _placed(docs: DataFrame, slot_map: SlotMap, copy: str) -> DataFrame:
+    digest = _digest(F.xxhash64("text"), slot_map.spread)
+    owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
+    slotted = _with_slots(docs, digest, slot_map.repeated, len(slot_map.owners), copy)
+    return slotted.withColumn("shard", F.get(owners, "virtual_slot"))
+
+
+def _with_slots(rows: DataFrame, digest: Column, repeated: Sequence[int], slots: int, copy: str) -> DataFrame:
+    """Add ``virtual_slot``, and as ``copy`` a row's number among those of its digest if that is in ``repeated``."""
+
+    def slot(number: Column) -> Column:
+        return F.pmod(number, F.lit(slots)).cast("int")
+
+    hashed = rows.withColumns({"virtual_slot": slot(digest), copy: F.lit(None).cast("bigint")})
+    if not repeated:
+        return hashed
+    packed = hashed.where(digest.isin(*repeated)).select(F.struct("*").alias("doc"), digest.alias("digest"))
+    # Row numbers are safe to order by because they are pinned.
+    copies = pin(packed.withColumn("row", F.monotonically_increasing_id())).withColumn("one", F.lit(1))
+    numbered = running(copies, "number", "sum", "one", ["digest"], ["row"], F.shiftright("row", _BLOCK_BITS))
+    doc, number = F.col("doc"), F.col("number")
+    dealt = doc.withField("virtual_slot", slot(doc["virtual_slot"] + number - 1)).withField(copy, number)
+    return hashed.where(~digest.isin(*repeated)).union(numbered.select(dealt.alias("doc")).select("doc.*"))
 
 
 def _map_name(version: int) -> str:

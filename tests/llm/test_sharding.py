@@ -74,6 +74,20 @@ def test_odd_rows_and_a_third_of_copies_are_written_in_balance(spark, tmp_path):
     assert_clashing_columns_kept(written)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_third_of_the_rows_may_agree_in_both_id_and_text(spark, tmp_path, doc_id):
+    rng, folder = random.Random(2), str(tmp_path)
+    rows = [*enumerate(prose(rng, 20) for _ in range(2000)), *[(doc_id, prose(rng, 20))] * 1000]
+    docs = with_clashing_columns(documents(spark, rows))
+    slot_map = rebalance(docs, folder, 8)
+    written = rows_of(write_shards(docs.repartition(5), folder, load_slot_map(spark, folder), file_bytes=20_000))
+    assert Counter((row["doc_id"], row["text"]) for row in written) == Counter(rows)
+    filled = np.bincount([row["virtual_slot"] for row in written], [size_of(row["text"]) for row in written], 4096)
+    assert filled.tolist() == slot_map.slot_bytes and imbalance(written, 8) < 0.011
+    assert_gapless(written, "position")
+    assert_clashing_columns_kept(written)
+
+
 def test_an_empty_table_deals_the_slots_out_evenly(spark, tmp_path):
     slot_map = rebalance(documents(spark, []), str(tmp_path), 4)
     assert set(Counter(slot_map.owners).values()) == {1024}

@@ -38,8 +38,7 @@ def skewed_corpus(spark) -> DataFrame:
 
 def shards(docs: DataFrame) -> DataFrame:
     folder = scratch_folder(docs.sparkSession, "shards")
-    distinct = docs.distinct()
-    return write_shards(distinct, folder, rebalance(distinct, folder, 6), file_bytes=20_000)
+    return write_shards(docs, folder, rebalance(docs, folder, 12), file_bytes=20_000)
 
 
 def token_files(docs: DataFrame) -> DataFrame:
