@@ -4,12 +4,13 @@ Streaming every document through every shard would take quadratic time, so shard
 of a window of words is the least hash of its shorter runs of words, and equal windows have equal anchors. Consecutive
 windows with one anchor form a *piece*, which goes to the shard of that anchor.
 
-1. Count the anchors. A piece whose anchor is unique in the corpus can match nothing, and is not sent anywhere.
-2. In each shard, index the distinct pieces, stream all pieces through the index, and report the intervals in which
+1. Reduce the copies of a text to the one with the smallest id. The others repeat it from end to end.
+2. Count the anchors. A piece whose anchor no other text has can match nothing, and is not sent anywhere.
+3. In each shard, index the distinct pieces, stream all pieces through the index, and report the intervals in which
    the match with a document of smaller id is at least a window long.
-3. Merge each document's intervals.
+4. Merge each document's intervals.
 
-Hashes only decide where text meets. What is removed is decided on the words themselves.
+Whole texts are told apart by their hashes. What one text repeats of another is decided on the words themselves.
 """
 
 import math
@@ -29,7 +30,7 @@ from footfall.llm.columns import map_texts, text_slices, unused_name
 from footfall.llm.fm_index import ABSENT, FmIndex
 from footfall.llm.ragged import bounds_of, covered, owners, ranges, run_starts
 from footfall.llm.words import SPANS, Words, cut_spans
-from footfall.operators.joins import broadcast_if_small, look_up
+from footfall.operators.joins import broadcast_if_small, look_up, stack
 from footfall.sources.scratch import pin
 
 WINDOW_WORDS = 13
@@ -67,23 +68,30 @@ def find_repeats(
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")
     key, found = unused_name(docs, "row_key"), unused_name(docs, "intervals")
-    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
-    texts = keyed.select(F.col(key).alias("key"), F.col("doc_id").cast("bigint"), "text")
+    content, doc_id = F.xxhash64("text"), F.col("doc_id").cast("bigint")
+    keyed = docs.withColumn(key, F.xxhash64(content, doc_id))
+    texts = docs.where(F.isnotnull("doc_id")).select(content.alias("key"), doc_id, "text")
+    originals = _originals(texts)
     shared = _shared_anchors(texts, window, hot_pieces=pieces_per_shard // 4)
     pieces = shared.select(F.sum(F.col("pieces") * F.when(F.col("is_hot"), window).otherwise(1))).first()[0]
 
     hot = F.when(F.col("is_hot"), F.col("anchor"))
     lists = F.collect_set("anchor").alias("shared"), F.collect_set(hot).alias("hot")
-    anchors = shared.groupBy(F.col("key").alias(key)).agg(F.struct(*lists).alias(found))
-    touched = look_up(keyed, anchors, [key], "inner").select(key, F.col("doc_id").cast("bigint"), "text", found)
+    by_text = shared.groupBy(F.col("key").alias("content")).agg(F.struct(*lists).alias(found))
+    anchors = by_text.join(originals, "content").select(F.col("key").alias(key), found)
+    touched = look_up(keyed, anchors, [key], "inner").select(key, doc_id, "text", found)
     shards = max(1, math.ceil((pieces or 0) / pieces_per_shard))
     intervals = _repeated_intervals(touched.toDF("key", "doc_id", "text", "anchors"), window, shards)
 
-    by_row = intervals.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.struct(*_INTERVAL[1:])).alias(found))
-    own = F.filter(found, lambda interval: interval["doc_id"] == F.col("doc_id"))
+    # Every original gets an empty interval, so a later copy is known by having none and never meets its fellows.
+    marks = originals.select("key", "doc_id", F.lit(0).alias("first_word"), F.lit(0).alias("n_words"))
+    listed = F.collect_set(F.struct(*_INTERVAL[1:])).alias(found)
+    by_row = stack(intervals, marks).groupBy(F.col("key").alias(key)).agg(listed)
+    own = F.filter(found, lambda interval: interval["doc_id"] == doc_id)
+    is_copy = F.isnotnull(doc_id) & F.isnull(F.get(own, 0))
     schema = f"n_words bigint, n_repeated bigint, spans {SPANS}"
     keep = docs.columns if keep is None else keep
-    return map_texts(look_up(keyed, by_row, [key]), _merged, schema, ["text", own], keep)
+    return map_texts(look_up(keyed, by_row, [key]), partial(_merged, window), schema, ["text", own, is_copy], keep)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep: Sequence[str] | None = None) -> DataFrame:
@@ -92,13 +100,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, keep: Sequence[s
     return found.withColumn("text", cut_spans(F.col("text"), F.col("spans")))
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """For each distinct text its hash as ``content``, its smallest ``doc_id``, and the ``key`` of that row."""
+    copies = texts.groupBy(F.unhex(F.sha2("text", 256)), F.col("key").alias("content"))
+    earliest = copies.agg(F.min("doc_id").alias("doc_id"))
+    return pin(earliest.select("content", "doc_id", F.xxhash64("content", "doc_id").alias("key")))
+
+
 def _shared_anchors(texts: DataFrame, window: int, hot_pieces: int) -> DataFrame:
-    """Each row's anchors that several pieces have, and whether so many do that the anchor ``is_hot``."""
-    anchors = _in_slices(texts, partial(_count_anchors, window=window), "anchor bigint, key bigint, pieces int")
+    """Each text's anchors that another text has too, and whether so many pieces do that the anchor ``is_hot``."""
+    schema = "anchor bigint, key bigint, pieces int, is_shared boolean"
+    anchors = _in_slices(texts, partial(_count_anchors, window=window), schema)
     # A row that counts no pieces is already known to be shared, so it need not meet the others of its anchor.
     together = Window.partitionBy("anchor", F.when(F.col("pieces") == 0, F.col("key")))
-    counted = anchors.withColumn("total", F.sum("pieces").over(together)).where(F.col("total") != 1)
-    shared = pin(counted.select(*anchors.columns, (F.col("total") > hot_pieces).alias("is_hot")))
+    is_shared = F.max("is_shared").over(together) | (F.min("key").over(together) != F.max("key").over(together))
+    judged = anchors.withColumns({"is_shared": is_shared, "is_hot": F.sum("pieces").over(together) > hot_pieces})
+    shared = pin(judged.where("is_shared").drop("is_shared"))
     hot = shared.where("is_hot").select("anchor", "is_hot").distinct()
     return look_up(shared.drop("is_hot"), broadcast_if_small(hot), ["anchor"])
 
@@ -123,10 +140,11 @@ def _in_slices(texts: DataFrame, combine: Callable, schema: str) -> DataFrame:
 
 
 def _distinct_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
-    """Slices of the distinct rows that have an id, with their words and a hash of each word."""
+    """Slices of the rows that have an id, one for each key and text, with their words and a hash of each word."""
     for rows in text_slices(batches, "text"):
         rows = rows.filter(rows["doc_id"].is_valid())
-        rows = rows.take(np.unique(np.stack([rows["doc_id"], rows["key"]]), axis=1, return_index=True)[1])
+        identities = np.stack([rows["key"], rows["text"].fill_null("").dictionary_encode().indices])
+        rows = rows.take(np.unique(identities, axis=1, return_index=True)[1])
         words = Words(rows["text"])
         coded = words.array().dictionary_encode()
         hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
@@ -157,7 +175,10 @@ def _pieces(words: Words, hashes: np.ndarray, window: int) -> _Pieces:
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """A row for each anchor of each text. Within a slice, only the first row of an anchor counts its pieces."""
+    """A row for each anchor of each text, and whether it ``is_shared`` with another text of the slice.
+
+    Within a slice, only the first row of an anchor counts its pieces.
+    """
     for rows, words, hashes in _distinct_texts(batches):
         pieces = _pieces(words, hashes, window)
         text = words.text_of[pieces.first]
@@ -165,7 +186,9 @@ def _count_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         counts = np.zeros(len(text), np.int32)
         counts[first] = uses
         once = np.unique(text << 32 | number, return_index=True)[1]
-        yield pa.record_batch({"anchor": pieces.anchor, "key": rows["key"].take(text), "pieces": counts}).take(once)
+        is_shared = np.bincount(number[once])[number] > 1
+        columns = {"anchor": pieces.anchor, "key": rows["key"].take(text), "pieces": counts, "is_shared": is_shared}
+        yield pa.record_batch(columns).take(once)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], window: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -251,7 +274,7 @@ def _long_matches(index: FmIndex, vocabulary: pa.Array, rows: pa.RecordBatch, wi
     return np.stack([piece, ends - lengths - starts[piece], lengths], dtype=np.int32)[:, lengths >= window]
 
 
-def _merged(texts: pa.Array, intervals: pa.ListArray) -> tuple:
+def _merged(window: int, texts: pa.Array, intervals: pa.ListArray, is_copy: pa.Array) -> tuple:
     words = Words(texts)
-    repeated = words.inside(intervals)
+    repeated = words.inside(intervals) | np.repeat(np.asarray(is_copy) & (words.counts >= window), words.counts)
     return words.counts, np.diff(np.searchsorted(np.flatnonzero(repeated), words.bounds)), words.spans(repeated)

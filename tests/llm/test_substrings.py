@@ -21,6 +21,7 @@ from tests.llm.corpora import (
     texts_by_id,
     with_clashing_columns,
 )
+from tests.measures import shuffled_by
 from tests.settings import temporary_settings
 
 
@@ -92,6 +93,18 @@ def test_repeats_equal_brute_force_on_odd_and_hot_rows(spark, window, pieces_per
     assert_clashing_columns_kept(found)
 
 
+def test_only_the_earliest_copy_of_a_text_keeps_words(spark):
+    text, short = "a b c d e f", "x y"
+    rows = [(None, text), (1, "z a b c"), (2, text), (2, text), (3, text), (3, text), (4, short), (5, short)]
+    found = rows_of(find_repeats(documents(spark, [*rows, (6, None), (7, None)]), window=3))
+    assert [row["n_repeated"] for row in found] == [0, 0, 3, 3, 6, 6, 0, 0, 0, 0]
+
+
+def test_copies_and_repeats_within_a_text_send_no_pieces(spark):
+    text = f"{prose(random.Random(0), 100)} " * 200
+    assert max(shuffled_by(find_repeats, documents(spark, [text] * 6)).written) < 200
+
+
 def test_removal_keeps_the_first_copy_and_the_text_around_later_ones(spark):
     texts = ["über den Fluß und weiter", "Süß:\n über  den\tFluß \nEnde", "Über den Fluß", "den Fluß und", None]
     found = rows_of(remove_repeats(documents(spark, texts), window=3))
