@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -10,11 +12,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_digits(text: Column | str, name: str) -> Column:
     """A top-level member, number or string, if it is all ASCII digits and ``text`` is exactly one JSON object."""
     # Spark's parser ignores whatever follows the first value. So the text is read as the first of exactly two array
-    # elements, and the second holds a digest of the text, which the text itself cannot supply.
-    seal = F.sha2(text, 256)
+    # elements, and the second holds a string as long as the whole text, which the text has no room to supply.
+    seal = F.repeat(F.lit("x"), F.octet_length(text))
     # The parser would read -0 as 0.
     signed = F.regexp_replace(text, r"-0(?![0-9])", "-1")
-    envelope = F.concat(F.lit("["), signed, F.lit(","), F.to_json(F.struct(seal.alias(name))), F.lit("]"))
+    envelope = F.concat(F.lit("["), signed, F.lit(f',{{{json.dumps(name)}:"'), seal, F.lit('"}]'))
     members = F.from_json(envelope, ArrayType(StructType().add(name, StringType())), _STRICT)[name]
 
     def checked(values: Column) -> Column:

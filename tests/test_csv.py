@@ -73,6 +73,7 @@ def test_a_byte_order_mark_is_no_part_of_the_header_in_files_or_in_stored_lines(
 def test_only_the_digits_of_exactly_one_json_object_are_bound(spark):
     forged = ['{"k":5},"x":1', '{"k":8},"closed":true}', 'null,"body":{"k":9}', '{"k":-0}', '{"k":5},{"k":6}']
     forged += ['{"k":5},{"k":6}]', '"{\\"k\\":5}"', '[{"k":5}]', '{"k":5}]', '{"k":5,"a":-01}']
+    forged += ['{"k":5},{"k":"' + "x" * length + '"}]' for length in range(40)]
     sound = {'{"k":0}': "0", '{"a":-0.5e-0,"k":"07"}': "07"}
     texts = spark.createDataFrame([(text,) for text in [*forged, *sound]], "props string")
     assert dict(texts.select("props", json_digits("props", "k")).collect()) == dict.fromkeys(forged) | sound
