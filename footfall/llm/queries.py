@@ -152,6 +152,25 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_texts(docs, vocabulary_path(BYTE_RANKS), ["doc_id"], decode=True).select("doc_id", *token_digests())
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words
+    FROM documents),
+placed AS (SELECT doc, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+passages AS (
+    SELECT doc, doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13),
+repeats AS (SELECT doc, place FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+removed AS (SELECT doc, unnest(range(place, place + 13)) AS place FROM repeats),
+kept AS (
+    SELECT doc, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM placed ANTI JOIN removed USING (doc, place) GROUP BY doc)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc)"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat 13 or more of an earlier one, and a digest of the words that stay."""
     # The pattern matches every run of white space but a single space.

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.fm_index import FmIndex, WaveletTree
-from footfall.llm.queries import repeated_passages
+from footfall.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from footfall.llm.substrings import find_repeats, remove_repeats
+from tests.comparison import assert_matches_sql
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -123,3 +124,10 @@ def test_the_query_equals_brute_force(spark, small_shop):
         words = plain_words(text)
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
         assert list(row.values())[1:] == [len(words), len(removed), digest(kept)]
+
+
+def test_the_query_equals_its_sql_on_repeated_and_odd_rows(spark, tiny_shop, tmp_path):
+    rows = [*texts_by_id(tiny_shop).items(), *enumerate(ODD_TEXTS)]
+    copies = [(other, text) for doc_id, text in rows[::9] for other in (None, doc_id, -doc_id)]
+    documents(spark, [*rows, *copies]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_matches_sql(repeated_passages(spark, str(tmp_path)), str(tmp_path), REPEATED_PASSAGES_SQL)
