@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up
-from footfall.sources.scratch import pin
+from footfall.sources.scratch import RollingPin, pin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,12 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # A link always leads from a node to a smaller one, its parent.
     given = pin(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct())
     links = given.where(node != parent)
+    pin_around, pin_links = RollingPin(), RollingPin()
     while True:
-        around = pin(_neighbourhoods(links))
+        around = pin_around(_neighbourhoods(links))
         if not around.where((lowest < node) & (F.col("degree") > 1)).count():
             members = around.select(node, lowest).union(given.where(node == parent))
             return members.groupBy("node").agg(F.min(lowest).alias("component"))
-        links = pin(_small_star(_large_star(links, around)))
+        links = pin_links(_small_star(_large_star(links, around)))
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:

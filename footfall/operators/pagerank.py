@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up, stack
-from footfall.sources.scratch import pin
+from footfall.sources.scratch import RollingPin, pin
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -23,10 +23,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     routes = pin(_routes(pin(edges), damping))
     mass = routes.where("stays").select("source", F.lit(0.0).alias("kept"), F.lit(1.0).alias("pending"))
+    pin_mass = RollingPin()
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             mass = _push(mass, routes)
-        mass = pin(mass)
+        mass = pin_mass(mass)
         kept, unsettled, mean = mass.select(F.sum("kept"), F.sum(F.abs("pending")), F.avg("pending")).first()
         if not unsettled or 2 * unsettled / (1 - damping) < tolerance * kept:
             return mass.select(F.col("source").alias("node"), (F.col("kept") / F.lit(kept)).alias("score"))

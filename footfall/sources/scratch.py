@@ -36,10 +36,24 @@ def pin(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     pinned = rows.checkpoint()
     if (made := _CHECKPOINTS.get()) is not None:
-        made.append(pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        made.append(_checkpoint_path(pinned))
     return pinned
 
 
+class RollingPin:
+    """Pins the successive states of a loop and keeps only the latest, so that its disk use does not grow by pass."""
+
+    def __init__(self):
+        self._path = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        pinned = pin(rows)
+        if self._path is not None:
+            _remove_checkpoint(rows.sparkSession, self._path)
+        self._path = _checkpoint_path(pinned)
+        return pinned
+
+
 @contextmanager
 def temporary_pins(spark: SparkSession) -> Iterator[None]:
     """Remove the checkpoints that :func:`pin` makes in the block when it ends. Their rows are unreadable after that."""
@@ -48,5 +62,14 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _CHECKPOINTS.reset(token)
-        for parent, _, name in (path.rpartition("/") for path in made):
-            Folder(spark, parent).remove(name)
+        for path in made:
+            _remove_checkpoint(spark, path)
+
+
+def _checkpoint_path(pinned: DataFrame) -> str:
+    return pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
+def _remove_checkpoint(spark: SparkSession, path: str) -> None:
+    parent, _, name = path.rpartition("/")
+    Folder(spark, parent).remove(name)

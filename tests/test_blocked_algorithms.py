@@ -12,6 +12,8 @@ from footfall.operators.itemsets import frequent_product_sets
 from footfall.operators.pagerank import page_rank
 from footfall.plans.inputs import category_events
 from footfall.plans.journeys import FREQUENT_PRODUCT_SETS_SQL, PRODUCTS_SEEN_TOGETHER_SQL
+from footfall.sources.files import Folder
+from footfall.sources.scratch import shared_folder, temporary_pins
 from footfall.sources.tables import read_table
 from tests.builders import event, events, values
 from tests.comparison import assert_matches_sql
@@ -44,6 +46,18 @@ def test_page_rank_with_dead_ends_equals_the_direct_solution(spark):
     assert sum(abs(scores[str(node)] - score) for node, score in enumerate(expected)) < 1e-12
 
 
+@pytest.mark.parametrize("algorithm", [connected_components, lambda edges: page_rank(edges, damping=0.2)])
+def test_a_loop_keeps_only_the_checkpoints_of_its_last_pass(spark, algorithm):
+    chain = spark.range(20).selectExpr("id AS a", "id + 1 AS b", "id AS source", "id + 1 AS target", "1 AS weight")
+    shared_folder(spark)
+    parent, _, name = spark.sparkContext.getCheckpointDir().rpartition("/")
+    earlier = set(Folder(spark, parent).entries(name))
+    with temporary_pins(spark):
+        assert len(algorithm(chain).collect()) == 21
+        assert len(set(Folder(spark, parent).entries(name)) - earlier) == 3
+    assert set(Folder(spark, parent).entries(name)) == earlier
+
+
 @pytest.mark.parametrize("block_size", [3, 14])
 def test_partners_from_several_tiles_and_shards(spark, awkward_shop, block_size):
     partners = products_seen_together(category_events(spark, awkward_shop), block_size=block_size)
