@@ -1,16 +1,50 @@
 """Fold identical rows into one before a window, and unfold them after it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.scans import SLICE, time_slice
+
 COPIES_PER_CHUNK = 10_000
 
+# Slices are counted in a fixed number of hash buckets, so the counts stay small however large the table is.
+_BUCKETS = 4096
+
 
 def fold_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``. Copies meet on the map side, before the shuffle."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def crowded_slices(events: DataFrame, keys: Sequence[str] = ("user_id",)) -> Column | bool:
+    """Read the keys and times once, and return a condition for the events whose slice may overload a task.
+
+    It holds in every bucket of slices that has a chunk of rows more than twice its share.
+    """
+    bucket = F.pmod(F.xxhash64(*keys, time_slice("event_time")), F.lit(_BUCKETS))
+    sizes = dict(events.groupBy(bucket).count().collect())
+    limit = 2 * sum(sizes.values()) / _BUCKETS + COPIES_PER_CHUNK
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return bucket.isin(crowded) if crowded else False
+
+
+def gather_slices(events: DataFrame, keys: Sequence[str], crowded: Column | bool = True) -> DataFrame:
+    """The events with their ``copies``, partitioned by key and slice of the time axis.
+
+    Folding takes a shuffle of its own, so only ``crowded`` events are folded. Each other row counts as one copy.
+    """
+    single = events.withColumn("copies", F.lit(1).cast("bigint"))
+    if isinstance(crowded, bool):
+        rows = fold_copies(events) if crowded else single
+    else:
+        is_crowded = crowded.eqNullSafe(True)
+        rows = single.where(~is_crowded).union(fold_copies(events.where(is_crowded)))
+    own_slice = time_slice("event_time")
+    return rows.repartition(*keys, own_slice).withColumn(SLICE, own_slice)
+
+
 def has_many_copies(chunk_size: int = COPIES_PER_CHUNK) -> Column:
     """Whether a folded row stands for more copies than one task should unfold."""
     return F.col("copies") > chunk_size
@@ -30,5 +64,7 @@ def unfold_copies(rows: DataFrame, heavy: DataFrame | None = None, chunk_size: i
 
     one = F.lit(1).cast("bigint")
     heavy = (rows if heavy is None else heavy).where(has_many_copies(chunk_size)).select(*rows.columns)
-    further = heavy.withColumn("_first_copy", F.explode(F.sequence(one + chunk_size, "copies", F.lit(chunk_size))))
+    # Where ``copies`` is a constant, Spark evaluates the sequence while planning, before any row is filtered out.
+    firsts = F.sequence(one + chunk_size, F.greatest("copies", one + chunk_size), F.lit(chunk_size))
+    further = heavy.withColumn("_first_copy", F.explode(firsts))
     return unfolded(rows, one).union(unfolded(further.repartition(*further.columns), F.col("_first_copy")))

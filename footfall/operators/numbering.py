@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.sessions import readable_session_id
-from footfall.operators.copies import fold_copies, unfold_copies
-from footfall.operators.scans import running, time_slice, total_before
+from footfall.operators.copies import gather_slices, unfold_copies
+from footfall.operators.scans import SLICE, running, total_before
 from footfall.operators.spans import CELL, cell_of, event_spans, join_labels, span_cells
 from footfall.schema import DEFAULT_GAP, END, EVENT_ORDER, SESSION_KEYS, START
 
 
 def keyed_session_ids(
-    flagged: DataFrame, flag: str, keys: Sequence[str] = SESSION_KEYS, ties: Sequence[str] = EVENT_ORDER[1:]
+    flagged: DataFrame,
+    flag: str,
+    keys: Sequence[str] = SESSION_KEYS,
+    ties: Sequence[str] = EVENT_ORDER[1:],
+    gathered: bool = False,
 ) -> DataFrame:
     """Add ``session_id`` for any rule of your own, given as a 0/1 column that marks the events that start a session.
 
     The id is the keys and the number of starts up to the event, joined by underscores. Events of one second are
-    ordered by ``ties``; those that are still level share a number.
+    ordered by ``ties``; those that are still level share a number. Rows that are already ``gathered`` by
+    ``gather_slices`` are numbered where they lie, and their flag marks only the first of their copies.
     """
-    folded = fold_copies(flagged).withColumn("_starts", F.col(flag) * F.col("copies"))
-    order = ["event_time", *ties]
-    counted = running(folded, "session_number", "sum", "_starts", keys, order, time_slice("event_time"))
-    return unfold_copies(counted).select(*flagged.columns, readable_session_id(keys).alias("session_id"))
+    rows = flagged if gathered else gather_slices(flagged, keys)
+    starts = F.col(flag) if gathered else F.col(flag) * F.col("copies")
+    order, columns = ["event_time", *ties], rows.drop(SLICE, "copies").columns
+    counted = running(rows.withColumn("_starts", starts), "session_number", "sum", "_starts", keys, order, F.col(SLICE))
+    return unfold_copies(counted).select(*columns, readable_session_id(keys).alias("session_id"))
 
 
 def global_session_ids(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:

@@ -1,16 +1,21 @@
-"""Page views: what a user does on a product's page from opening it until leaving, reloading or falling idle."""
+"""Page views: what a user does on a product's page from opening it until leaving, reloading or falling idle.
 
-from pyspark.sql import DataFrame
+Events are shuffled once, into slices of the time axis, and labelled where they lie. One row per slice is gathered
+for each user, to settle the views that cross from slice to slice.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import seconds_between
-from footfall.operators.joins import look_up
+from footfall.functions.frames import all_rows, rows_before, rows_so_far
+from footfall.operators.copies import crowded_slices, gather_slices
 from footfall.operators.numbering import keyed_session_ids
-from footfall.operators.scans import Previous, with_previous
+from footfall.operators.scans import SLICE
 from footfall.schema import DEFAULT_GAP, END, OPEN_PAGE, START
-from footfall.sources.scratch import pin
 
-_STEP = ["user_id", "event_time", "product"]
+_KEYS = ["user_id"]
+_STEP = ["event_time", "product"]
 
 
 def page_views(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
@@ -19,12 +24,69 @@ def page_views(events: DataFrame, gap: int = DEFAULT_GAP) -> DataFrame:
     A view also begins on a change of product, null being one, and after a pause of more than ``gap`` seconds; then
     ``page_was_opened`` is false. A user's events of one second are ordered by product, and share a view on each.
     """
-    steps = events.groupBy(*_STEP).agg(F.bool_or(F.col("event_type").eqNullSafe(OPEN_PAGE)).alias("opens"))
-    known = with_previous(steps, _STEP[:1], _STEP[1:], time=Previous("event_time"), page=Previous("product"))
-    stays = F.col("product").eqNullSafe(F.col("page")) & (seconds_between("time", "event_time") <= gap)
-    flagged = pin(known.select(*steps.columns, F.when(stays & ~F.col("opens"), 0).otherwise(1).alias("starts")))
-    numbered = pin(keyed_session_ids(flagged, "starts", ["user_id"], ties=["product"]))
-    views = numbered.groupBy("user_id", "session_id").agg(
-        F.min("event_time").alias(START), F.max("event_time").alias(END), F.bool_or("opens").alias("page_was_opened")
+    # Ordering by every column makes all uses of these rows need the same ones, so that they share their shuffle.
+    order = [*_STEP, F.desc("_opens"), *events.drop(*_KEYS, *_STEP).columns, "copies"]
+    in_slice = Window.partitionBy(*_KEYS, SLICE).orderBy(*order)
+    marked = (
+        gather_slices(events, _KEYS, crowded_slices(events, _KEYS))
+        .withColumn("_opens", F.col("event_type").eqNullSafe(OPEN_PAGE))
+        .withColumns({"_reached": F.lag("event_time").over(in_slice), "_page": F.lag("product").over(in_slice)})
+        .withColumn("_begins", F.isnotnull("_reached") & _begins_view(gap))
+        .withColumns({"_opening": _opening(), "_closing": F.when(F.col("_begins"), F.col("_reached"))})
+    )
+    local = marked.withColumns(
+        {"_view": F.last("_opening", ignorenulls=True).over(rows_so_far(in_slice)), END: _next_closing(in_slice)}
+    )
+    view = F.coalesce("_view", "_first_view")
+    flagged = local.join(_seams(marked, gap).hint("merge"), [*_KEYS, SLICE], "left").select(
+        *events.columns,
+        SLICE,
+        "copies",
+        F.when(F.isnull("_reached"), F.col("_first_begins")).otherwise(F.col("_begins")).cast("int").alias("_flag"),
+        view["event_time"].alias(START),
+        F.coalesce(END, "_last_end").alias(END),
+        view["_opens"].alias("page_was_opened"),
+    )
+    numbered = keyed_session_ids(flagged, "_flag", _KEYS, ties=["product"], gathered=True)
+    return numbered.select(*events.columns, "session_id", START, END, "page_was_opened")
+
+
+def _seams(marked: DataFrame, gap: int) -> DataFrame:
+    """For each slice: whether its first event begins a view, how that event's view began, and when its last ends."""
+    latest_opening = F.max(F.when(F.col("_begins"), F.struct(*_STEP, "_opening")))
+    slices = marked.groupBy(*_KEYS, SLICE).agg(
+        *(F.max(F.when(F.isnull("_reached"), F.col(name))).alias(name) for name in (*_STEP, "_opens")),
+        F.max("event_time").alias("_last_time"),
+        F.max(F.struct(*_STEP))["product"].alias("_last_page"),
+        latest_opening["_opening"].alias("_last_opening"),
+        F.min("_closing").alias("_closing"),
+    )
+    in_order = Window.partitionBy(*_KEYS).orderBy(SLICE)
+    left_open = F.last(F.coalesce("_last_opening", _opening()), ignorenulls=True).over(rows_before(in_order))
+    before = {"_reached": F.lag("_last_time").over(in_order), "_page": F.lag("_last_page").over(in_order)}
+    return (
+        slices.withColumns(before)
+        .withColumn("_begins", F.isnull("_reached") | _begins_view(gap))
+        .withColumn("_closing", F.when(F.col("_begins"), F.col("_reached")).otherwise(F.col("_closing")))
+        .select(
+            *_KEYS,
+            SLICE,
+            F.col("_begins").alias("_first_begins"),
+            F.coalesce(_opening(), left_open).alias("_first_view"),
+            F.coalesce(_next_closing(in_order), F.max("_last_time").over(all_rows(in_order))).alias("_last_end"),
+        )
     )
-    return look_up(events, look_up(numbered.select(*_STEP, "session_id"), views, ["user_id", "session_id"]), _STEP)
+
+
+def _begins_view(gap: int) -> Column:
+    """Whether an event begins a view, given the time ``_reached`` and the ``_page`` of the event before it."""
+    pause = seconds_between("_reached", "event_time")
+    return ~(F.col("product").eqNullSafe(F.col("_page")) & ((pause == 0) | ((pause <= gap) & ~F.col("_opens"))))
+
+
+def _opening() -> Column:
+    return F.when(F.col("_begins"), F.struct("event_time", "_opens"))
+
+
+def _next_closing(window: WindowSpec) -> Column:
+    return F.expr("lead(_closing) IGNORE NULLS").over(window)
