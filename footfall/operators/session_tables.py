@@ -18,7 +18,6 @@ from footfall.operators.joins import stack
 from footfall.operators.scans import least_from, running
 from footfall.operators.spans import label_spans
 from footfall.schema import DEFAULT_GAP, END, EVENT_COLUMNS, SESSION_KEYS, START
-from footfall.sources.scratch import pin
 
 
 def usable_sessions(sessions: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
@@ -42,14 +41,18 @@ def collect_session_pages(
     """The same in rows of bounded size, with no member lost.
 
     Each ``page_seconds`` of a session's life are a ``page``, and each ``part_events`` members of a page, in order,
-    are a ``part``. Both count from 0.
+    are a ``part``. Both count from 0. Only the members of sessions that exceed one part have to be counted off.
     """
     member, page = _member_fields(keys), [*keys, START, END, "page"]
     number = F.floor(seconds_between(START, "event_time") / page_seconds)
-    folded = pin(fold_copies(label_events(events, keys, gap).withColumn("page", number).select(*page, *member)))
-    counted = running(folded, "_through", "sum", "copies", page, member, time_cell("event_time", 60))
+    labelled = label_events(events, keys, gap).withColumn("page", number)
+    fits, minute = F.col("session_rows") <= part_events, time_cell("event_time", 60)
+    folded = fold_copies(labelled.where(~fits).select(*page, *member)).repartition(*page, minute)
+    counted = running(folded, "_through", "sum", "copies", page, member, minute)
     part = F.floor((F.col("_through") - F.col("copy_number")) / part_events)
-    return _collected(unfold_copies(counted).withColumn("part", part), keys, "page", "part")
+    small = labelled.where(fits).select(*page, *member, F.lit(0).alias("part"))
+    large = unfold_copies(counted).select(*page, *member, part.alias("part"))
+    return _collected(small.union(large), keys, "page", "part")
 
 
 def merge_sessions(*tables: DataFrame, keys: Sequence[str] = SESSION_KEYS, gap: int = DEFAULT_GAP) -> DataFrame:

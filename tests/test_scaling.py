@@ -104,6 +104,11 @@ def test_all_events_are_shuffled_at_most_twice(spark, small_shop, operator):
     assert sorted(shuffled_by(operator, events).written)[-3] < 0.55 * events.count()
 
 
+def test_paging_counts_off_only_the_sessions_that_exceed_a_part(spark, tiny_shop):
+    events = category_events(spark, tiny_shop).drop("received_at")
+    assert sum(shuffled_by(footfall.collect_session_pages, events).written) < 3 * events.count()
+
+
 def test_summing_inner_runs_in_place_shuffles_fewer_rows_than_building_all_runs(spark, small_shop):
     events = user_events(spark, small_shop)
     in_place = shuffled_by(product_time, events)
