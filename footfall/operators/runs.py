@@ -4,6 +4,7 @@ Runs are first found inside slices of the time axis, where they are called piece
 of a slice can continue in another, so only those are gathered per user.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,6 +19,9 @@ from footfall.operators.scans import SLICE, time_slice
 from footfall.operators.spans import Folds, hull
 from footfall.schema import END, EVENT_ORDER, START
 
+# A task holds its steps in several sorts and hash tables at once, at many times the shuffled size that Spark goes by.
+STEPS_PER_TASK = 250_000
+
 
 def count_steps(events: DataFrame, *detail: str) -> DataFrame:
     """The ``event_count`` of every user, second, product and any further columns. Such rows are called steps."""
@@ -31,14 +35,17 @@ def run_table(
     detail: Sequence[str] = (),
     timeout: int | None = None,
     folds: Folds | None = None,
+    step_count: int = 0,
 ) -> DataFrame:
     """One row per run and value of ``detail``, with the bounds of the whole run.
 
     A key's steps are ordered by ``event_time``, then ``by``. A run ends where a ``by`` column changes or is null,
     or after a pause of more than ``timeout`` seconds. ``folds`` defaults to summing ``event_count``.
+    ``step_count`` is the number of steps or an upper bound. It only sets how many tasks share the work.
     """
     folds = {"event_count": F.sum} if folds is None else folds
-    return _runs(_folded_pieces(steps, keys, by, detail, timeout, folds), keys, by, detail, timeout, folds)
+    pieces = _folded_pieces(steps, keys, by, detail, timeout, folds, step_count)
+    return _runs(_dealt(pieces, [*keys, "_lane"], step_count), keys, by, detail, timeout, folds)
 
 
 def product_session_table(events: DataFrame, *detail: str) -> DataFrame:
@@ -55,7 +62,7 @@ def product_time(events: DataFrame, *detail: str) -> DataFrame:
     Runs that lie inside a slice are summed where they are found. Only a slice's outer pieces are shuffled again.
     """
     keys, by, folds = ["user_id"], ["product"], {"event_count": F.sum}
-    pieces = _folded_pieces(count_steps(events, *detail), keys, by, detail, None, folds)
+    pieces = _folded_pieces(count_steps(events, *detail), keys, by, detail, None, folds, 0)
     inner = _with_whole_bounds(pieces.where(F.isnotnull("_lane")), [*keys, SLICE, "_piece"])
     outer = _runs(pieces.where(F.isnull("_lane")), keys, by, detail, None, folds)
     return stack(inner, outer).groupBy(*by, *detail).agg(F.sum(session_weight()).alias("session_duration"))
@@ -95,6 +102,12 @@ def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), colu
     return unfold_copies(labelled, outer).select(*events.columns, session_id, START, END)
 
 
+def _dealt(rows: DataFrame, keys: Sequence[str], step_count: int) -> DataFrame:
+    """The rows partitioned by the keys, with a task for every ``STEPS_PER_TASK`` steps and at least one per core."""
+    tasks = math.ceil(step_count / STEPS_PER_TASK)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+
+
 def _pieces(steps: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: int | None) -> DataFrame:
     """The steps as spans, with the number of their ``_piece`` within the slice and the ``_lane`` it is stitched in.
 
@@ -106,17 +119,23 @@ def _pieces(steps: DataFrame, keys: Sequence[str], by: Sequence[str], timeout: i
     openings = F.count_if("_opens")
     is_inner = (F.col("_piece") > 1) & (F.col("_piece") < F.col("_last_piece"))
     return (
-        steps.withColumn(SLICE, time_slice(time))
-        .withColumn("_opens", opens)
+        steps.withColumn("_opens", opens)
         .withColumns({"_piece": openings.over(rows_so_far(in_slice)), "_last_piece": openings.over(all_rows(in_slice))})
         .withColumns({START: time, END: time, "_lane": F.when(is_inner, F.col(SLICE))})
     )
 
 
 def _folded_pieces(
-    steps: DataFrame, keys: Sequence[str], by: Sequence[str], detail: Sequence[str], timeout: int | None, folds: Folds
+    steps: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    detail: Sequence[str],
+    timeout: int | None,
+    folds: Folds,
+    step_count: int,
 ) -> DataFrame:
-    return _pieces(steps, keys, by, timeout).groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail).agg(*hull(folds))
+    sliced = _dealt(steps.withColumn(SLICE, time_slice("event_time")), [*keys, SLICE], step_count)
+    return _pieces(sliced, keys, by, timeout).groupBy(*keys, SLICE, "_lane", "_piece", *by, *detail).agg(*hull(folds))
 
 
 def _runs(

@@ -55,8 +55,8 @@ class ProductSessionStream(StreamJob):
             self._record(self._changes(broadcast_if_small(events.groupBy("user_id").agg(first_day)), min(days)))
 
     def result(self) -> DataFrame:
-        days = self.store.read(self.runs).where(F.isnotnull("product"))
-        return days.groupBy("user_id", "product", START, END).agg(F.sum("event_count").alias("event_count"))
+        signed = self.store.scan(self.runs).where(F.isnotnull("product"))
+        return self.runs.net(signed.select("user_id", "product", START, END, "event_count"))
 
     def _record(self, changes: DataFrame) -> None:
         self.store.append(self.runs, changes)
@@ -65,18 +65,19 @@ class ProductSessionStream(StreamJob):
         def affected(table: Table) -> DataFrame:
             partitions = [name for name in self.store.partitions(table) if name >= earliest_day]
             own = self.store.scan(table, partitions).join(users, "user_id")
-            return table.net(own.where(table.partition().cast("string") >= F.col("first_day")))
+            return own.where(table.partition().cast("string") >= F.col("first_day"))
 
-        steps, stored = affected(self.steps).drop("first_day"), affected(self.runs)
-        rebuilt = self._filed_runs(steps.unionByName(_outline(stored).select(*steps.columns)))
+        steps, signed = affected(self.steps).drop("first_day"), affected(self.runs)
+        stored, step_count = self.runs.net(signed), steps.count() + 2 * signed.count()
+        rebuilt = self._filed_runs(steps.unionByName(_outline(stored).select(*steps.columns)), step_count)
         return rebuilt.unionByName(self.runs.negated(stored.drop("first_day")))
 
-    def _filed_runs(self, steps: DataFrame) -> DataFrame:
+    def _filed_runs(self, steps: DataFrame, step_count: int) -> DataFrame:
         time = F.col("event_time")
         steps = steps.withColumns({"day": day_of(time), "first_time": time, "last_time": time})
         next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
         returns = steps.select("user_id", "day").distinct().withColumn("next_active_day", next_day)
-        runs = run_table(steps, detail=[*self._detail, "day"], folds=_DAY_FOLDS)
+        runs = run_table(steps, detail=[*self._detail, "day"], folds=_DAY_FOLDS, step_count=step_count)
         return look_up(runs.withColumn("day", day_of(END)), returns, ["user_id", "day"]).drop("day")
 
 
