@@ -16,6 +16,9 @@ HEADER_NAMES = {
     "session_duration": "sessionDuration",
 }
 
+# Values may hold line breaks, so a reader cannot split a file: one task reads all of it.
+ROWS_PER_FILE = 250_000
+
 # Quotes are doubled, and no other character is special or trimmed.
 _DIALECT = {
     "header": True,
@@ -34,7 +37,7 @@ def header_name(column: str) -> str:
 
 
 def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace the folder with the rows as CSV, a header in every file.
+    """Replace the folder with the rows as CSV, in files that each have a header and at most ``ROWS_PER_FILE`` rows.
 
     Null is written as nothing and empty text as ``""``. ``single_file`` sends all rows through one task, so it is
     meant for reports and small extracts.
@@ -42,7 +45,7 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     named = rows.toDF(*map(header_name, rows.columns))
     if single_file:
         named = named.repartition(1)
-    named.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    named.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str, empty_as_null: bool = False) -> DataFrame:

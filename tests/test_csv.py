@@ -118,6 +118,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert only.read_text().splitlines() == [HEADER, *["c,p,u,2024-01-01 00:00:04,open_page"] * 2]
 
 
+def test_a_large_partition_is_cut_into_files_unless_a_single_one_is_wanted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("footfall.sources.csv_exports.ROWS_PER_FILE", 2)
+    rows = events(spark, 1, 2, 3, 4, 5).coalesce(1)
+    for single_file, sizes in ((False, [1, 2, 2]), (True, [5])):
+        assert values(export_csv(rows, str(tmp_path), single_file)) == values(rows)
+        files = [part.read_text().splitlines() for part in tmp_path.glob("*.csv")]
+        assert sorted((header, len(body)) for header, *body in files) == [(HEADER, size) for size in sizes]
+
+
 def test_binding_drops_unreadable_times_and_refuses_unknown_columns(spark):
     table = spark.createDataFrame([("c", "p", 7, time, "x") for time in ("2024-01-01 00:00:01.9", "x", None)])
     bound = footfall.bind_events(table, dict(zip(EVENT_COLUMNS, table.columns)))
