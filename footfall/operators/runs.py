@@ -53,7 +53,7 @@ def product_session_table(events: DataFrame, *detail: str) -> DataFrame:
 
     Events without a product each stand alone; those of one second share a row, which lasts that second.
     """
-    return run_table(count_steps(events, *detail), detail=detail)
+    return run_table(count_steps(events, *detail), detail=detail, step_count=events.count())
 
 
 def product_time(events: DataFrame, *detail: str) -> DataFrame:
@@ -61,10 +61,10 @@ def product_time(events: DataFrame, *detail: str) -> DataFrame:
 
     Runs that lie inside a slice are summed where they are found. Only a slice's outer pieces are shuffled again.
     """
-    keys, by, folds = ["user_id"], ["product"], {"event_count": F.sum}
-    pieces = _folded_pieces(count_steps(events, *detail), keys, by, detail, None, folds, 0)
+    keys, by, folds, step_count = ["user_id"], ["product"], {"event_count": F.sum}, events.count()
+    pieces = _folded_pieces(count_steps(events, *detail), keys, by, detail, None, folds, step_count)
     inner = _with_whole_bounds(pieces.where(F.isnotnull("_lane")), [*keys, SLICE, "_piece"])
-    outer = _runs(pieces.where(F.isnull("_lane")), keys, by, detail, None, folds)
+    outer = _runs(_dealt(pieces.where(F.isnull("_lane")), [*keys, "_lane"], step_count), keys, by, detail, None, folds)
     return stack(inner, outer).groupBy(*by, *detail).agg(F.sum(session_weight()).alias("session_duration"))
 
 

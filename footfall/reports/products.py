@@ -23,7 +23,7 @@ def top_products_with_timeout(
     """Each category's ``top_n`` products by elapsed page time. A stay ends on a change of page or on inactivity."""
     steps = events.select("user_id", "event_time", "product", "category").distinct()
     totals = (
-        run_table(steps, by=["product", "category"], timeout=gap, folds={})
+        run_table(steps, by=["product", "category"], timeout=gap, folds={}, step_count=events.count())
         .groupBy("category", "product")
         .agg(F.count("*").alias("stays"), F.sum(session_duration()).alias("total_seconds"))
     )

@@ -5,8 +5,9 @@ from collections.abc import Callable
 
 import pytest
 
+from footfall.operators.runs import product_session_table, product_time
 from footfall.schema import END, START
-from footfall.streaming.product_sessions import ProductSessionStream
+from footfall.streaming.product_sessions import ProductSessionStream, TopProductStream
 from tests.builders import events, values
 from tests.measures import plans_run_by
 
@@ -28,3 +29,17 @@ def test_a_batch_of_product_sessions_gets_tasks_by_its_size(spark, tmp_path, ste
     tasks = tasks_finding_runs(spark, lambda: job.apply_batch(events(spark, *range(steps)), 0))
     assert tasks == {("_slice", steps // 2), ("_lane", steps // 2)}
     assert values(job.result(), START, END, "event_count") == [(0, steps - 1, steps)]
+
+
+def test_a_batch_of_top_products_gets_tasks_for_the_steps_it_reopens(spark, tmp_path, steps):
+    job = TopProductStream(spark, str(tmp_path))
+    job.apply_batch(events(spark, *range(1, steps)), 0)
+    tasks = tasks_finding_runs(spark, lambda: job.apply_batch(events(spark, 0), 1))
+    assert tasks == {("_slice", steps // 2 + 1), ("_lane", steps // 2 + 1)}
+    assert values(job.result()) == [("p", "c", steps * steps)]
+
+
+@pytest.mark.parametrize("operator", [product_time, product_session_table])
+def test_reports_on_runs_get_tasks_by_their_events(spark, steps, operator):
+    tasks = tasks_finding_runs(spark, lambda: operator(events(spark, *range(steps))).collect())
+    assert tasks == {("_slice", steps // 2), ("_lane", steps // 2)}
