@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.sessions import readable_session_id
 from footfall.jobs.concurrency import run_together
 from footfall.operators.bounds import session_bounds
+from footfall.operators.copies import crowded_slices
 from footfall.operators.numbering import global_session_ids
 from footfall.operators.runs import product_sessions
 from footfall.operators.spans import cell_labels, cell_of, event_spans, join_labels, labelled_sessions
@@ -30,19 +31,23 @@ def session_report(
     top_n: int = DEFAULT_TOP_N,
     numbering: Numbering = "keyed",
     exact_median: bool = True,
+    cheap_to_reread: bool = False,
 ) -> dict[str, DataFrame]:
     """The job's five tables by name. Each kind of session is computed once, right away, and feeds all its tables.
 
     With ``numbering="global"`` gap sessions carry one counter through the table, and the median and buckets follow
-    the sessions as that counter cuts them.
+    the sessions as that counter cuts them. Events that are ``cheap_to_reread`` are read once more, which saves a
+    shuffle of them.
     """
     if numbering not in ("keyed", "global"):
         raise ValueError(f"numbering must be 'keyed' or 'global', not {numbering!r}")
     label = _with_keyed_ids if numbering == "keyed" else _with_global_ids
+    of_users = usable_events(events, ["user_id"])
+    crowded = crowded_slices(of_users) if cheap_to_reread else True
     (labelled, sessions), stays = run_together(
         events.sparkSession,
         lambda: label(usable_events(events), gap),
-        lambda: pin(product_sessions(usable_events(events, ["user_id"]))),
+        lambda: pin(product_sessions(of_users, crowded=crowded)),
     )
     return {
         "gap_sessions": labelled,
@@ -70,7 +75,7 @@ def run_session_report(
 ) -> dict[str, DataFrame]:
     """Replace five CSV folders under ``output_folder``, and return their contents by name."""
     require_separate(spark, input_folder, output_folder)
-    tables = session_report(load_events(spark, input_folder), gap, top_n, numbering, exact_median)
+    tables = session_report(load_events(spark, input_folder), gap, top_n, numbering, exact_median, cheap_to_reread=True)
     exports = [partial(export_csv, rows, f"{output_folder}/{name}", single_file) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, *exports)))
 

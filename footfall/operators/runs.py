@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import seconds_between
 from footfall.functions.frames import all_rows, rows_before, rows_so_far
 from footfall.functions.sessions import readable_session_id, session_weight
-from footfall.operators.copies import fold_copies, has_many_copies, unfold_copies
+from footfall.operators.copies import gather_slices, has_many_copies, unfold_copies
 from footfall.operators.joins import stack
 from footfall.operators.scans import SLICE, time_slice
 from footfall.operators.spans import Folds, hull
@@ -68,10 +68,14 @@ def product_time(events: DataFrame, *detail: str) -> DataFrame:
     return stack(inner, outer).groupBy(*by, *detail).agg(F.sum(session_weight()).alias("session_duration"))
 
 
-def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), column: str = "product") -> DataFrame:
+def product_sessions(
+    events: DataFrame, keys: Sequence[str] = ("user_id",), column: str = "product", crowded: Column | bool = True
+) -> DataFrame:
     """Every event with the bounds of its run and an id made of the keys and the run's number within them.
 
     An event whose ``column`` is null always counts as a start; identical ones share the last of their numbers.
+    The events are read once and shuffled twice. Where reading them again is cheap, pass their ``crowded_slices`` as
+    ``crowded``: the result is the same, and all other events are shuffled once.
     """
     time = F.col("event_time")
     order = ["event_time", column, *EVENT_ORDER]
@@ -82,15 +86,17 @@ def product_sessions(events: DataFrame, keys: Sequence[str] = ("user_id",), colu
     previous_time, next_time = F.lag(time).over(in_slice), F.lead(time).over(in_slice)
     starts = F.when(F.isnull(column), F.col("copies")).otherwise(F.col("opens_run").cast("int"))
     local = (
-        fold_copies(events)
-        .withColumn(SLICE, time_slice(time))
+        gather_slices(events, keys, crowded)
         .withColumns({"opens_run": ~_continues([column], in_slice), "_reached": previous_time, "_next": next_time})
         .withColumns({"_piece": F.sum(starts).over(with_ties), **_run_bounds(in_slice, "event_time", "event_time")})
         .withColumns({"_is_first": F.isnull("_reached"), "_is_last": F.isnull("_next")})
     )
     # Rows with many copies go along with the outer ones, so that their further copies need no second look at a slice.
     is_outer = F.col("_is_first") | F.col("_is_last") | has_many_copies()
-    outer = _in_whole_runs(local.where(is_outer), keys, column, full_order)
+    # Only those rows need their other values there.
+    others = {name: F.when(has_many_copies(), F.col(name)) for name in events.drop(*keys, "event_time", column).columns}
+    outer_order = [F.desc("_is_first"), "_is_last", *full_order]
+    outer = _in_whole_runs(local.where(is_outer).withColumns(others), keys, column, outer_order)
     labelled = local.join(_seams(outer, keys), [*keys, SLICE], "left").select(
         *events.columns,
         "copies",
@@ -161,7 +167,7 @@ def _stitched(pieces: DataFrame, keys: Sequence[str], by: Sequence[str], timeout
     return pieces.withColumn("_opens", opens).withColumn("_run", F.count_if("_opens").over(rows_so_far(in_lane)))
 
 
-def _in_whole_runs(outer_rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[str]) -> DataFrame:
+def _in_whole_runs(outer_rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[Column | str]) -> DataFrame:
     """Give the first and last row of each slice, and any between, the ``session_number`` and bounds of their runs."""
     in_order = Window.partitionBy(*keys).orderBy(SLICE, *order)
     is_first, is_last = F.col("_is_first"), F.col("_is_last")

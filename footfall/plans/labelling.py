@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.sessions import session_duration
 from footfall.operators import boundaries, bounds, gaps, numbering, runs
+from footfall.operators.copies import crowded_slices
 from footfall.operators.page_views import page_views
 from footfall.plans.inputs import category_events, tracked_events, user_events
 from footfall.plans.sql_parts import (
@@ -50,7 +51,8 @@ def product_sessions(
     spark: SparkSession, data_dir: str, folder: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Export every event with the id and bounds of its run of consecutive events on one product."""
-    labelled = runs.product_sessions(user_events(spark, data_dir).select(*EVENT_COLUMNS))
+    events = user_events(spark, data_dir).select(*EVENT_COLUMNS)
+    labelled = runs.product_sessions(events, crowded=crowded_slices(events))
     return export_csv(labelled, folder or scratch_folder(spark, "product_sessions"), single_file)
 
 
